@@ -1,0 +1,44 @@
+"""Run the whole system on a past day."""
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ridewait.functions.times import wall_clock
+from ridewait.jobs.logs import build_message_log
+from ridewait.jobs.profile import ProfileStore
+from ridewait.jobs.publish import publish_to_folder
+from ridewait.operators.eventlog import usable_trips
+from ridewait.operators.live import profile_at_clock
+from ridewait.operators.parsing import accepted, parse_log_lines, with_zone
+from ridewait.operators.profile import typical_day
+from ridewait.session import materialize
+from ridewait.sources.files import scan_lines
+from ridewait.sources.topic import stream_records
+from ridewait.streaming.live import LiveZones
+
+
+def rehearse_day(trip_rows: DataFrame, until: datetime, output: str) -> DataFrame:
+    """Trips to log, log to topic, topic to live view, as things stood at ``until``.
+
+    The day is that of ``until``; the trips of all earlier days make the typical day. Every stage
+    stays in a subfolder of ``output``. Returns the live view with each zone's typical mean.
+    """
+    spark, day = trip_rows.sparkSession, until.date()
+
+    history = usable_trips(trip_rows).where(F.col("pickup_ts") < wall_clock(day))
+    typical = ProfileStore(spark, f"{output}/typical_day")
+    typical.replace(typical_day(with_zone(history).withColumnRenamed("pickup_ts", "ts")))
+
+    build_message_log(trip_rows, day, f"{output}/messages")
+    log = accepted(parse_log_lines(scan_lines(spark, f"{output}/messages/log")))
+    sent = log.where(F.col("ts") <= wall_clock(until)).select(F.col("seq").alias("line_id"), "line")
+    publish_to_folder(materialize(sent), f"{output}/topic")
+
+    live = LiveZones(spark, f"{output}/live")
+    live.catch_up(stream_records(spark, [f"{output}/topic"]), f"{output}/checkpoint")
+
+    usual = profile_at_clock(typical.profile(), until.hour * 60 + until.minute)
+    baseline = usual.select("zone", F.col("avg_eta").alias("typical_avg_eta"))
+    return live.result().drop("store_key").join(F.broadcast(baseline), "zone", "left")
