@@ -4,33 +4,42 @@ Parsers are stricter than Spark's casts, which would trim blanks and accept ``Na
 They return null for any other text and never raise.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ridewait.functions.times import MINUTE
 
-_ID = r"\A[0-9]{1,18}\z"
-_NUMBER = r"\A-?[0-9]+(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?\z"
-_DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_TIME_OF_DAY = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
-_SEPARATOR_POSITION = len("yyyy-MM-dd") + 1
 
+class TextFormat(NamedTuple):
+    """How values of one type are written. In Java's patterns ``\\d`` is an ASCII digit."""
+
+    pattern: str
+    data_type: str
 
-def parse_id(text: Column) -> Column:
-    """One to eighteen digits as a ``bigint``."""
-    return F.when(text.rlike(_ID), text.try_cast("bigint"))
+    def parse(self, text: Column, known_to_match: Column | None = None) -> Column:
+        """The value of a text that matches as a whole; ``known_to_match`` skips that test."""
+        matches = text.rlike(rf"\A(?:{self.pattern})\z")
+        if known_to_match is not None:
+            matches = known_to_match | matches
+        return F.when(matches, text.try_cast(self.data_type))
 
 
-def parse_number(text: Column) -> Column:
-    """A decimal number, with optional minus sign, fraction and exponent, as a ``double``."""
-    return F.when(text.rlike(_NUMBER), text.try_cast("double"))
+ID = TextFormat(r"\d{1,18}", "bigint")
+NUMBER = TextFormat(r"-?\d++(?:\.\d++)?(?:[eE][-+]?\d++)?", "double")
+# The cast then refuses dates and times of day that do not exist.
+TIME = TextFormat(r"(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d", "timestamp_ntz")
+
+_SEPARATOR_POSITION = len("yyyy-MM-dd") + 1
 
 
 def parse_timestamp(text: Column, separator: str = " ") -> Column:
-    """A real date and time written as ``yyyy-MM-dd``, ``separator``, ``HH:mm:ss``."""
-    well_formed = text.rlike(rf"\A{_DATE}\Q{separator}\E{_TIME_OF_DAY}\z")
-    spaced = text if separator == " " else F.overlay(text, F.lit(" "), _SEPARATOR_POSITION)
-    return F.when(well_formed, spaced.try_cast("timestamp_ntz"))
+    """A real date and time written as ``yyyy-MM-dd``, one ``separator``, and ``HH:mm:ss``."""
+    if separator == " ":
+        return TIME.parse(text)
+    is_separated = F.substring(text, _SEPARATOR_POSITION, 1) == separator
+    return F.when(is_separated, TIME.parse(F.overlay(text, F.lit(" "), _SEPARATOR_POSITION)))
 
 
 def format_timestamp(ts: Column, separator: str = " ") -> Column:

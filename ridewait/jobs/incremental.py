@@ -85,9 +85,7 @@ class RollingTypicalDay(IncrementalTable):
         dated = load.select("ts", "zone", "wait_time", date_of("ts").alias("pickup_date"))
         with cached(dated) as pickups:
             newest = pickups.agg(F.max("pickup_date").cast("string")).first()[0]
-            known = filter(None, (newest, draft.notes.get("last_date")))
-            draft.notes["last_date"] = max(known, default=None)
-            last_date = F.lit(draft.notes["last_date"]).cast("date")
+            last_date = F.lit(draft.keep_greatest("last_date", newest)).cast("date")
             first_date = F.date_sub(last_date, self._days - 1)
 
             new = tally_pickups(bucket_pickups(pickups), by_date)

@@ -15,7 +15,13 @@ from ridewait.functions.messages import decode_message_type
 from ridewait.functions.times import time_bucket
 from ridewait.operators import eventlog
 from ridewait.operators.eventlog import UPDATE_STEP
-from ridewait.operators.parsing import accepted, parse_log_lines, parse_part_lines, rejected
+from ridewait.operators.parsing import (
+    accepted,
+    parse_log_lines,
+    parse_part_lines,
+    rejected,
+    rejected_log_lines,
+)
 from ridewait.schemas import PART_FIELDS
 from ridewait.session import task_count
 from ridewait.sources.files import scan_lines, write_lines, write_message_log, write_message_parts
@@ -78,11 +84,15 @@ def merge_message_files(part_lines: DataFrame, output: str) -> None:
         write_message_log(log, f"{folder}/log")
 
 
-def build_message_log(trip_rows: DataFrame, day: date, output: str, step: int = UPDATE_STEP) -> None:
-    """Write one day's complete ``log`` straight from the trips, with no files in between."""
+def build_message_log(
+    trip_rows: DataFrame, day: date, output: str, step: int = UPDATE_STEP
+) -> DataFrame:
+    """Write one day's complete ``log`` straight from the trips, and return its messages."""
     with new_output(trip_rows.sparkSession, output) as folder:
         rides = eventlog.assign_ride_ids(eventlog.filter_day(_screen_trips(trip_rows, folder), day))
-        write_message_log(eventlog.message_log(rides, step), f"{folder}/log")
+        log = eventlog.message_log(rides, step)
+        write_message_log(log, f"{folder}/log")
+    return log
 
 
 def export_json_lines(part_lines: DataFrame, output: str) -> None:
@@ -96,11 +106,10 @@ def load_message_log(lines: DataFrame, output: str, strict: bool = False) -> Non
 
     With ``strict``, a rejected line raises :class:`RejectedLineError` and there is no output.
     """
-    parsed = parse_log_lines(lines)
-    rejects = rejected(parsed, lines.columns)
+    rejects = rejected_log_lines(lines)
     if strict and (bad := rejects.first()):
         raise RejectedLineError(f"line rejected for its {bad.reason}: {bad.line!r}")
-    messages = accepted(parsed).withColumns(
+    messages = accepted(parse_log_lines(lines)).withColumns(
         {
             "message_type": decode_message_type(F.col("msg_type")),
             "zone": grid_zone(),
@@ -116,7 +125,7 @@ def collect_rejected_lines(log_lines: DataFrame, records: DataFrame, output: str
     """Write one ``quarantine`` of the unusable log lines and topic payloads, text unchanged."""
 
     def rejects_of(rows: DataFrame, source: str, row_id: str, text: str) -> DataFrame:
-        return rejected(parse_log_lines(rows, text), [row_id, text]).select(
+        return rejected_log_lines(rows, text).select(
             F.lit(source).alias("source_table"),
             F.col(row_id).alias("row_id"),
             "reason",

@@ -8,8 +8,8 @@ from ridewait.operators.parsing import (
     accepted,
     logged_pickups,
     parse_json_lines,
-    parse_log_lines,
     rejected,
+    rejected_log_lines,
     with_zone,
 )
 from ridewait.operators.profile import typical_day
@@ -76,7 +76,7 @@ def profile_logs(spark: SparkSession, logs: str, store: ProfileStore, grid: Grid
     """Store the typical day of the log files at ``logs``."""
     lines = scan_lines(spark, logs)
     profile = typical_day(with_zone(logged_pickups(lines), grid), store.period)
-    store.replace(profile, rejected(parse_log_lines(lines), ["line"]))
+    store.replace(profile, rejected_log_lines(lines))
 
 
 def profile_json_archive(

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridewait.functions.times import as_wall_clock, epoch_micros
-from ridewait.operators.parsing import drop_header_rows, ride_field
+from ridewait.operators.parsing import drop_header_rows
 from ridewait.primitives.ordered import cut_points, split_at, sum_before, with_running, with_slices
 from ridewait.schemas import TOPIC_RECORDS
 from ridewait.sources.stores import AppendTable
@@ -49,9 +49,8 @@ def _append_unsent(lines: DataFrame, records: AppendTable, shards: int) -> None:
     sizes = {end.shard: end.shard_offset + 1 for end in ends}
     shard_size = F.get(F.lit([sizes.get(shard, 0) for shard in range(shards)]), "shard")
 
-    keyed = _sendable(with_slices(lines, ["line_id"])).withColumn(
-        "shard", F.pmod(F.hash(ride_field("line")), F.lit(shards))
-    )
+    sliced = _sendable(with_slices(lines, ["line_id"]))
+    keyed = sliced.withColumn("shard", F.pmod(F.hash("ride"), F.lit(shards)))
     queued = with_running(keyed, ["shard"], ["line_id"], {"ahead": sum_before(F.lit(1))})
     records.append(
         records.next_batch(),
@@ -71,7 +70,6 @@ def publish_to_kafka(lines: DataFrame, location: str, commits: int = 1) -> None:
     Order needs one producer per ride, so more ranges are what limits a stuck ride's share of a
     task. Kafka delivers at least once; the de-duplicating stream job drops what a retry repeats.
     """
-    ride = ride_field("line")
     for part in split_at(lines, "line_id", cut_points(lines, ["line_id"], commits)[0]):
-        in_order = _sendable(part).repartition(ride).sortWithinPartitions("line_id")
-        write_to_kafka(in_order, ride, _payload(), location)
+        in_order = _sendable(part).repartition("ride").sortWithinPartitions("line_id")
+        write_to_kafka(in_order, F.col("ride"), _payload(), location)

@@ -11,10 +11,9 @@ from ridewait.jobs.profile import ProfileStore
 from ridewait.jobs.publish import publish_to_folder
 from ridewait.operators.eventlog import usable_trips
 from ridewait.operators.live import profile_at_clock
-from ridewait.operators.parsing import accepted, parse_log_lines, with_zone
+from ridewait.operators.parsing import with_zone
 from ridewait.operators.profile import typical_day
-from ridewait.session import materialize
-from ridewait.sources.files import scan_lines
+from ridewait.sources.files import format_log_lines
 from ridewait.sources.topic import stream_records
 from ridewait.streaming.live import LiveZones
 
@@ -31,10 +30,9 @@ def rehearse_day(trip_rows: DataFrame, until: datetime, output: str) -> DataFram
     typical = ProfileStore(spark, f"{output}/typical_day")
     typical.replace(typical_day(with_zone(history).withColumnRenamed("pickup_ts", "ts")))
 
-    build_message_log(trip_rows, day, f"{output}/messages")
-    log = accepted(parse_log_lines(scan_lines(spark, f"{output}/messages/log")))
-    sent = log.where(F.col("ts") <= wall_clock(until)).select(F.col("seq").alias("line_id"), "line")
-    publish_to_folder(materialize(sent), f"{output}/topic")
+    log = build_message_log(trip_rows, day, f"{output}/messages")
+    sent = log.where(F.col("ts") <= wall_clock(until))
+    publish_to_folder(format_log_lines(sent), f"{output}/topic")
 
     live = LiveZones(spark, f"{output}/live")
     live.catch_up(stream_records(spark, [f"{output}/topic"]), f"{output}/checkpoint")

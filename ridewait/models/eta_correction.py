@@ -1,7 +1,7 @@
 """How the cars' estimates err, and their correction.
 
-Cars plan without knowing the traffic, so their error is a factor that depends on the hour. The model
-is a small table of such factors, by hour of the day and type of message.
+Cars plan without knowing the traffic, so their error is a factor that depends on the hour. The
+model is a small table of such factors, by hour of the day and type of message.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window

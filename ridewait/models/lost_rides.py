@@ -1,9 +1,10 @@
 """The risk, at the time of a request, that the ride is never picked up."""
 
 from math import tau
+from operator import mul
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +12,6 @@ from ridewait.functions.grid import CITY, Grid, zone_column, zone_row
 from ridewait.functions.messages import PICKUP, REQUEST, is_type
 from ridewait.functions.times import DAY, SECOND, time_bucket
 from ridewait.operators.rides import first_of_type
-from ridewait.session import materialize
 
 # Beyond this many seconds a longer first estimate adds risk only through its logarithm.
 _PATIENCE = 1_200
@@ -42,15 +42,18 @@ def score_risk(training: DataFrame, requests: DataFrame, grid: Grid = CITY) -> D
 
     If training lacks either outcome, every request gets the same smoothed rate.
     """
-    features = array_to_vector(F.array(*_features(grid))).alias("features")
-    examples = materialize(training.select(features, F.col("no_pickup").cast("int").alias("label")))
+    features = _features(grid)
+    examples = training.select(
+        array_to_vector(F.array(*features)).alias("features"),
+        F.col("no_pickup").cast("int").alias("label"),
+    )
     total, lost = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if lost in (0, total):
         return requests.withColumn("risk", F.lit((lost + 1) / (total + 2)))
 
     model = LogisticRegression(regParam=1e-3, maxIter=25, tol=1e-4).fit(examples)
-    scored = model.transform(requests.select("*", features))
-    return scored.select(*requests.columns, vector_to_array(F.col("probability"))[1].alias("risk"))
+    terms = map(mul, features, model.coefficients.toArray().tolist())
+    return requests.withColumn("risk", 1 / (1 + F.exp(-sum(terms, model.intercept))))
 
 
 def _features(grid: Grid) -> list[Column]:

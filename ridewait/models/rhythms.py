@@ -24,7 +24,8 @@ def zone_rhythms(rides: DataFrame, min_rides: int = 5) -> DataFrame:
         F.sequence(F.lit(0), F.lit(HOURS_PER_DAY - 1)),
         lambda hour: F.zeroifnull(F.try_element_at("by_hour", hour)) / F.col("ride_count"),
     )
-    return zones.where(F.col("ride_count") >= min_rides).withColumn("rhythm", rhythm).drop("by_hour")
+    busy_enough = zones.where(F.col("ride_count") >= min_rides)
+    return busy_enough.withColumn("rhythm", rhythm).drop("by_hour")
 
 
 def cluster_rhythms(zones: DataFrame, clusters: int = 4) -> DataFrame:

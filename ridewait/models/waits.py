@@ -49,9 +49,10 @@ def fit_wait_table(rides: DataFrame, share: float, grid: Grid = CITY) -> DataFra
 
     predicted = _predict_cells(cells, grid).select(*ZONE_AND_HOUR, "train_count", "prediction")
     residual = F.col("label") - F.col("prediction")
-    shift = examples.join(F.broadcast(predicted), ZONE_AND_HOUR).agg(F.percentile_approx(residual, share))
-    wait = F.exp(F.col("prediction") + shift.first()[0]) - _LOG_OFFSET
-    return predicted.select(*ZONE_AND_HOUR, "train_count", F.greatest(wait, F.lit(0.0)).alias("wait"))
+    fitted = examples.join(F.broadcast(predicted), ZONE_AND_HOUR)
+    (shift,) = fitted.agg(F.percentile_approx(residual, share)).first()
+    wait = F.greatest(F.exp(F.col("prediction") + shift) - _LOG_OFFSET, F.lit(0.0))
+    return predicted.select(*ZONE_AND_HOUR, "train_count", wait.alias("wait"))
 
 
 def predict_waits(rides: DataFrame, table: DataFrame) -> DataFrame:
@@ -78,11 +79,12 @@ def _predict_cells(cells: DataFrame, grid: Grid) -> DataFrame:
     flags = [f"is_{factor}" for factor in factors]
     cells = cells.withColumns(districts)
     encoder = OneHotEncoder(inputCols=factors, outputCols=flags, dropLast=False).fit(cells)
-    cells = VectorAssembler(inputCols=flags, outputCol="features").transform(encoder.transform(cells))
+    assembler = VectorAssembler(inputCols=flags, outputCol="features")
+    cells = assembler.transform(encoder.transform(cells))
 
     training = cells.where(F.col("train_count") > 0)
-    weight, label = F.col("train_count"), F.col("label")
-    rides, total, squares = training.agg(*(F.sum(weight * label**power) for power in range(3))).first()
+    moments = (F.sum(F.col("train_count") * F.col("label") ** power) for power in range(3))
+    rides, total, squares = training.agg(*moments).first()
     # MLlib divides the loss by the total weight, and the penalty by the spread of the labels.
     spread = max(squares / rides - (total / rides) ** 2, 0.0) ** 0.5
     regression = LinearRegression(

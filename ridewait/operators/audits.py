@@ -14,11 +14,18 @@ from ridewait.functions.times import (
 )
 from ridewait.operators.eventlog import UPDATE_STEP
 from ridewait.operators.parsing import HEADER, is_rejected
-from ridewait.operators.rides import filter_pickups, first_of_type, labelled_estimates
+from ridewait.operators.rides import first_of_type, labelled_estimates
 from ridewait.operators.traffic import counts_by_type
-from ridewait.primitives.ordered import SLICE, last_before, max_before, with_running, with_slices
+from ridewait.primitives.ordered import (
+    SLICE,
+    distinct_with_slices,
+    last_before,
+    max_before,
+    with_running,
+    with_slices,
+)
 from ridewait.primitives.quantiles import describe
-from ridewait.primitives.skew import hot_keys, salted_join
+from ridewait.primitives.skew import salted_join
 from ridewait.session import materialize
 
 
@@ -51,17 +58,24 @@ def log_file_audit(parsed: DataFrame) -> DataFrame:
 
 def ride_log_audit(messages: DataFrame) -> DataFrame:
     """Whether each ride sent one request, then updates, then one pickup with the right wait."""
-    once = messages.select("seq", "ride_id", "ts", "wait_time", "msg_type", "zone").distinct()
-    closings = filter_pickups(messages).groupBy("ride_id").agg(F.min("seq").alias("closing_seq"))
-    marked = salted_join(once, closings, "ride_id", hot_keys(messages, "ride_id"), "seq", "left")
+    request, pickup = first_of_type(REQUEST), first_of_type(PICKUP, "wait_time")
+    ends = (
+        messages.where(is_type(REQUEST, PICKUP))
+        .groupBy("ride_id")
+        .agg(
+            F.min(F.when(is_type(PICKUP), F.col("seq"))).alias("closing_seq"),
+            (seconds_between(request["ts"], pickup["ts"]) - pickup["wait_time"]).alias("wait_gap"),
+        )
+    )
+    narrow = messages.select("seq", "ride_id", "msg_type", "zone")
+    marked = salted_join(narrow, ends, "ride_id", row_id="seq", how="left", distinct=True)
 
     is_straggler = ~is_type(PICKUP) & (F.col("seq") > F.col("closing_seq"))
-    request, pickup = first_of_type(REQUEST), first_of_type(PICKUP, "wait_time")
     rides = marked.groupBy("ride_id").agg(
         *counts_by_type(),
         F.count_if(is_straggler).alias("after_pickup_count"),
-        F.size(F.collect_set("zone")).alias("zone_count"),
-        (seconds_between(request["ts"], pickup["ts"]) - pickup["wait_time"]).alias("wait_gap"),
+        F.count_distinct("zone").cast("int").alias("zone_count"),
+        F.max("wait_gap").alias("wait_gap"),
     )
     complete = (F.col("request_count") == 1) & (F.col("pickup_count") == 1)
     consistent = (F.col("after_pickup_count") == 0) & (F.col("wait_gap") == 0)
@@ -70,7 +84,7 @@ def ride_log_audit(messages: DataFrame) -> DataFrame:
 
 def late_messages(messages: DataFrame, allowed_seconds: int = 120) -> DataFrame:
     """Messages stored more than ``allowed_seconds`` behind the newest ``ts`` before them."""
-    once = with_slices(messages.select("seq", "ride_id", "ts"), ["seq"]).distinct()
+    once = distinct_with_slices(messages.select("seq", "ride_id", "ts"), [], ["seq"])
     clocked = with_running(once, [], ["seq"], {"clock_ts": max_before(F.col("ts"))})
     return clocked.withColumns(
         {
@@ -89,7 +103,7 @@ def update_gaps(messages: DataFrame, step: int = UPDATE_STEP) -> DataFrame:
     estimates = messages.where(is_type(REQUEST, UPDATE)).select(
         "ride_id", epoch_seconds("ts").alias("second"), "seq", "wait_time"
     )
-    slices = _summarise_steps(with_slices(estimates, ["second", "seq"]).distinct(), step)
+    slices = _summarise_steps(distinct_with_slices(estimates, ["ride_id"], ["second", "seq"]), step)
 
     in_ride = Window.partitionBy("ride_id").orderBy(SLICE)
     offset = F.sum("size").over(in_ride) - F.col("size")

@@ -19,14 +19,15 @@ from ridewait.functions.text import format_timestamp, parse_timestamp
 from ridewait.functions.times import shift_seconds, wall_clock
 from ridewait.operators.parsing import accepted, split_fields
 from ridewait.primitives.ordered import number_rows
-from ridewait.schemas import LOG_FIELDS, PART_FIELDS
+from ridewait.primitives.projection import with_columns_once
+from ridewait.schemas import LOG_FIELDS, NUMBER_FIELDS, PART_FIELDS
 
 UPDATE_STEP = 2
 
 
 def parse_trips(rows: DataFrame) -> DataFrame:
     """Add ``pickup_ts`` to rows of the trip file, or the ``reason`` why there is none."""
-    timed = rows.withColumn("pickup_ts", parse_timestamp(F.col("pickup_datetime")))
+    timed = with_columns_once(rows, {"pickup_ts": parse_timestamp(F.col("pickup_datetime"))})
     return timed.withColumn("reason", F.when(F.isnull("pickup_ts"), "time"))
 
 
@@ -135,7 +136,7 @@ def to_json_lines(messages: DataFrame) -> DataFrame:
     fields = F.col("fields")
     members = F.struct(
         format_timestamp(F.col("ts"), separator=":").alias("timestamp"),
-        *(fields[PART_FIELDS.index(name)].alias(name) for name in PART_FIELDS[2:]),
+        *(fields[PART_FIELDS.index(name)].alias(name) for name in NUMBER_FIELDS),
     )
     split = messages.withColumn("fields", split_fields("line", len(PART_FIELDS)))
     return split.select(F.to_json(members).alias("line"))

@@ -1,5 +1,6 @@
 """Where cars are, where they should wait, and how to get them there."""
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,15 +9,15 @@ from ridewait.functions.grid import CITY, Grid, grid_zone
 from ridewait.functions.text import parse_timestamp
 from ridewait.functions.times import HOUR, date_of, floor_time, hour_of_day
 from ridewait.kernels.transport import plan_moves
+from ridewait.primitives.projection import with_columns_once
 from ridewait.session import empty_table, materialize, task_count
 
 # Kilometres per degree at the latitude of the city.
 KM_PER_LONGITUDE = 84
 KM_PER_LATITUDE = 111
 
-_STAGING_POINTS = (
-    "centre_id int, longitude double, latitude double, ride_count bigint, avg_wait double"
-)
+_CENTRES = "centre_id int, longitude double, latitude double"
+_STAGING_POINTS = f"{_CENTRES}, ride_count bigint, avg_wait double"
 
 Centres = dict[int, tuple[float, float]]
 
@@ -40,12 +41,10 @@ def _car_movements(trips: DataFrame, dropoff_ts: Column) -> DataFrame:
 
 def zone_car_balance(trips: DataFrame, grid: Grid = CITY) -> DataFrame:
     """Drop-offs against pickups for each zone and calendar hour, and added up since midnight."""
-    timed = _with_trip_zones(trips, grid).withColumn(
-        "dropoff_ts", parse_timestamp(F.col("dropoff_datetime"))
-    )
+    timed = with_columns_once(trips, {"dropoff_ts": parse_timestamp(F.col("dropoff_datetime"))})
     plausible_ts = F.when(F.col("dropoff_ts") >= F.col("pickup_ts"), F.col("dropoff_ts"))
     hours = (
-        _car_movements(timed, plausible_ts)
+        _car_movements(_with_trip_zones(timed, grid), plausible_ts)
         .dropna()
         .groupBy("zone", floor_time("ts", HOUR).alias("hour_start"))
         .agg(
@@ -95,28 +94,28 @@ def staging_points(rides: DataFrame, count: int = 16, iterations: int = 10) -> D
     Rides are pooled by exact point first. Each iteration is one aggregate over those points, from
     which only the centres come back.
     """
-    points = materialize(
-        rides.groupBy("zone", "longitude", "latitude").agg(
-            F.count("*").alias("rides"), F.sum("wait_time").alias("total_wait")
-        )
+    spark = rides.sparkSession
+    pooled = rides.groupBy(F.col("zone").alias("centre_id"), "longitude", "latitude").agg(
+        F.count("*").alias("rides"), F.sum("wait_time").alias("total_wait")
     )
-    busiest = _mean_points(points, F.col("zone")).orderBy(F.desc("ride_count"), "centre_id")
-    centres = _collect_centres(busiest.limit(count))
+    points = materialize(pooled)
+    busiest = _means_by_centre(points).orderBy(F.desc("ride_count"), "centre_id").limit(count)
+    centres = _collect_centres(busiest)
     if not centres:
-        return empty_table(rides.sparkSession, _STAGING_POINTS)
+        return empty_table(spark, _STAGING_POINTS)
     for _ in range(iterations):
-        centres |= _collect_centres(_mean_points(points, _nearest(centres)))
+        centres |= _collect_centres(_means_by_centre(_assign(points, centres)))
 
-    served = _mean_points(points, _nearest(centres)).select("centre_id", "ride_count", "avg_wait")
-    placed = rides.sparkSession.range(1).select(F.inline(_as_array(centres)))
+    served = _means_by_centre(_assign(points, centres)).drop("longitude", "latitude")
+    placed = spark.createDataFrame([(name, *point) for name, point in centres.items()], _CENTRES)
     return placed.join(served, "centre_id", "left").fillna({"ride_count": 0})
 
 
-def _mean_points(points: DataFrame, centre_id: Column) -> DataFrame:
+def _means_by_centre(points: DataFrame) -> DataFrame:
     def mean(total: Column) -> Column:
         return F.sum(total) / F.sum("rides")
 
-    return points.groupBy(centre_id.alias("centre_id")).agg(
+    return points.groupBy("centre_id").agg(
         *(mean(F.col(axis) * F.col("rides")).alias(axis) for axis in ("longitude", "latitude")),
         F.sum("rides").alias("ride_count"),
         mean(F.col("total_wait")).alias("avg_wait"),
@@ -127,19 +126,17 @@ def _collect_centres(means: DataFrame) -> Centres:
     return {row.centre_id: (row.longitude, row.latitude) for row in means.collect()}
 
 
-def _as_array(centres: Centres) -> Column:
-    rows = ", ".join(f"({name}, {lng!r}d, {lat!r}d)" for name, (lng, lat) in sorted(centres.items()))
-    return F.expr(f"array({rows})").cast(
-        "array<struct<centre_id int, longitude double, latitude double>>"
+def _assign(points: DataFrame, centres: Centres) -> DataFrame:
+    """Set ``centre_id`` to that of the nearest centre; the smaller id wins a tie."""
+    ids = sorted(centres)
+    distances = []
+    for longitude, latitude in map(centres.get, ids):
+        east = f"({KM_PER_LONGITUDE} * (longitude - {longitude!r}d))"
+        north = f"({KM_PER_LATITUDE} * (latitude - {latitude!r}d))"
+        distances.append(f"sqrt({east} * {east} + {north} * {north})")
+    nearest = F.array_position("distances", F.array_min("distances")).cast("int")
+    return (
+        points.withColumn("distances", F.expr(f"array({', '.join(distances)})"))
+        .withColumn("centre_id", F.element_at(F.lit(np.array(ids, dtype=np.int32)), nearest))
+        .drop("distances")
     )
-
-
-def _nearest(centres: Centres) -> Column:
-    """The id of the centre nearest to a row's point; the smaller id wins a tie."""
-
-    def distance_and_id(centre: Column) -> Column:
-        east = KM_PER_LONGITUDE * (F.col("longitude") - centre["longitude"])
-        north = KM_PER_LATITUDE * (F.col("latitude") - centre["latitude"])
-        return F.struct(F.sqrt(east * east + north * north), centre["centre_id"].alias("centre_id"))
-
-    return F.array_min(F.transform(_as_array(centres), distance_and_id))["centre_id"]

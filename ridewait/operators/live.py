@@ -1,6 +1,7 @@
 """The live view of open rides, its history, and its comparison with the typical day."""
 
 from collections.abc import Sequence
+from math import inf
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ _NO_ZONE = -1
 
 
 def live_zone_stats(
-    rides: DataFrame, keys: Sequence[str] = (), weight: str | None = None
+    rides: DataFrame, keys: Sequence[str] = (), weight: str | None = None, most_etas: float = inf
 ) -> DataFrame:
     """Count, mean and exact p90 of the ``eta`` of open rides, for each zone that holds any."""
     return describe(
@@ -29,6 +30,7 @@ def live_zone_stats(
         mean="avg_eta",
         percentiles={"p90_eta": P90},
         weight=weight,
+        most_values=most_etas,
     )
 
 
@@ -72,7 +74,7 @@ def compare_to_typical(
 
 
 def state_changes(messages: DataFrame, order: Sequence[str]) -> DataFrame:
-    """The messages that open, move or close a ride, with ``change_type`` and the zones around it."""
+    """The messages that open, move or close a ride, with ``change_type``, old and new zone."""
     is_pickup = is_type(PICKUP)
     before = {
         "was_open": last_before(~is_pickup),
@@ -156,14 +158,13 @@ def snapshots_before(messages: DataFrame, order: Sequence[str], last_period: int
 
 
 def last_occupants(messages: DataFrame, order: Sequence[str], last_period: int) -> DataFrame:
-    """For each zone, its open rides at the last ``period`` before ``last_period`` that had any."""
-    spans = materialize(
-        open_spans(messages, order)
-        .where(F.col("since") < last_period)
-        .select("zone", "eta", F.coalesce("until", F.lit(last_period)).alias("period"))
+    """Each zone's open rides in ``last_period``, and in the last ``period`` before it with any."""
+    spans = materialize(open_spans(messages, order))
+    earlier = spans.where(F.col("since") < last_period).withColumn(
+        "period", F.coalesce("until", F.lit(last_period))
     )
-    ends = spans.groupBy("zone").agg(F.max("period").alias("period"))
+    ends = earlier.groupBy("zone").agg(F.max("period").alias("period"))
     one_per_zone = F.broadcast(ends.join(_periods(messages), "period"))
-    return spans.join(one_per_zone, ["zone", "period"]).select(
-        "zone", "eta", F.col("prior").alias("period")
-    )
+    before = earlier.join(one_per_zone, ["zone", "period"]).select("zone", "eta", "prior")
+    now = spans.where(F.isnull("until")).select("zone", "eta", F.lit(last_period))
+    return before.union(now).toDF("zone", "eta", "period")

@@ -1,32 +1,43 @@
 """From raw lines and rows to typed messages.
 
-The ``parse_`` functions keep every input row and column. They add the typed fields and a ``reason``,
-which is null for a usable line. :func:`accepted` and :func:`rejected` then part the two.
+The ``parse_`` functions keep every input row and column. They add the typed fields and a
+``reason``, which is null for a usable line. :func:`accepted` and :func:`rejected` part the two.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridewait.functions.grid import CITY, Grid, grid_zone
 from ridewait.functions.messages import PICKUP, REQUEST, TYPE_NAMES, UPDATE, is_type, is_valid_wait
-from ridewait.functions.text import parse_id, parse_number, parse_timestamp
+from ridewait.functions.text import ID, NUMBER, TIME, TextFormat, parse_timestamp
 from ridewait.functions.times import SECOND, floor_time
-from ridewait.schemas import JSON_LINE, LOG_FIELDS, PART_FIELDS
+from ridewait.primitives.projection import with_columns_once
+from ridewait.schemas import JSON_LINE, LOG_FIELDS, NUMBER_FIELDS, PART_FIELDS
 
 HEADER = "header"
 # The kinds of five-field file, and the type of the messages in each.
 KIND_TYPES = {"request": REQUEST, "eta": UPDATE, "pickup": PICKUP}
 
-_FIELD_PARSERS = {
-    "seq": parse_id,
-    "ride_id": parse_id,
-    "ts": parse_timestamp,
-    "longitude": parse_number,
-    "latitude": parse_number,
-    "wait_time": parse_number,
-    "msg_type": lambda text: text,
+_FIELD_FORMATS = {
+    "seq": ID,
+    "ride_id": ID,
+    "ts": TIME,
+    "longitude": NUMBER,
+    "latitude": NUMBER,
+    "wait_time": NUMBER,
+    "msg_type": TextFormat("|".join(TYPE_NAMES), "string"),
+}
+# Narrower patterns that also prove the value valid. They leave out leap days and very long waits.
+_SURELY_VALID = {
+    "ts": (
+        r"(?!0000)\d{4}-(?!02-29|02-3|0[469]-31|11-31)(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])"
+        r" (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
+    ),
+    "wait_time": r"\d{1,4}(?:\.\d++)?",
 }
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -36,14 +47,10 @@ def split_fields(line: Column | str, limit: int) -> Column:
     return F.split(F.rtrim(line, F.lit("\r\n")), ",", limit)
 
 
-def ride_field(log_line: Column | str) -> Column:
-    """The text that stands where a log line has its ride id."""
-    return F.get(split_fields(log_line, 3), 1)
-
-
-def drop_header_rows(lines: DataFrame, column: str = "line") -> DataFrame:
-    """Remove log headers by their content, wherever they stand."""
-    return lines.where(~_is_header(ride_field(column)))
+def drop_header_rows(lines: DataFrame) -> DataFrame:
+    """Remove log headers wherever they stand, and add the ``ride`` field as unvalidated text."""
+    keyed = with_columns_once(lines, {"ride": F.get(split_fields("line", 3), 1)})
+    return keyed.where(~_is_header(F.col("ride")))
 
 
 def parse_log_lines(lines: DataFrame, column: str = "line") -> DataFrame:
@@ -53,13 +60,13 @@ def parse_log_lines(lines: DataFrame, column: str = "line") -> DataFrame:
     ``wait`` and ``type``.
     """
     faults = {
-        HEADER: _is_header(F.get("_fields", 1)),
-        "fields": ~F.size("_fields").eqNullSafe(len(LOG_FIELDS)),
+        HEADER: F.col("_is_header"),
+        "fields": F.col("_miscounted"),
         "id": F.isnull("seq") | F.isnull("ride_id"),
         **_value_faults(),
-        "type": ~is_type(*TYPE_NAMES),
+        "type": F.isnull("msg_type"),
     }
-    return _with_reason(_with_csv_fields(lines, column, LOG_FIELDS), faults).drop("_fields")
+    return _with_reason(_with_csv_fields(lines, column, LOG_FIELDS), faults)
 
 
 def parse_part_lines(lines: DataFrame) -> DataFrame:
@@ -67,32 +74,32 @@ def parse_part_lines(lines: DataFrame) -> DataFrame:
     types = F.map_from_arrays(F.lit(list(KIND_TYPES)), F.lit(list(KIND_TYPES.values())))
     labelled = lines.withColumn("msg_type", F.try_element_at(types, "kind"))
     faults = {
-        "fields": ~F.size("_fields").eqNullSafe(len(PART_FIELDS)),
+        "fields": F.col("_miscounted"),
         "id": F.isnull("ride_id"),
         **_value_faults(),
         "type": F.isnull("msg_type"),
     }
-    return _with_reason(_with_csv_fields(labelled, "line", PART_FIELDS), faults).drop("_fields")
+    return _with_reason(_with_csv_fields(labelled, "line", PART_FIELDS), faults)
 
 
 def parse_json_lines(lines: DataFrame) -> DataFrame:
-    """Parse archived pickups. A line that is not exactly one JSON object has the reason ``json``."""
+    """Parse archived pickups. A line that is not just one JSON object has the reason ``json``."""
     # from_json ignores whatever follows the first value. Inside an array that is a syntax error.
     enclosed = F.concat(F.lit("["), "line", F.lit(",null]"))
     values = lines.withColumn(
         "_values", F.from_json(enclosed, f"array<struct<{JSON_LINE}>>", _STRICT_JSON)
     )
     members = F.get("_values", 0)
-    typed = _with_columns_once(
+    typed = with_columns_once(
         values,
         {
             "_is_object": F.size("_values").eqNullSafe(2) & members.isNotNull(),
             "ts": parse_timestamp(members["timestamp"], separator=":"),
-            **{name: parse_number(members[name]) for name in ("longitude", "latitude", "wait_time")},
+            **{name: NUMBER.parse(members[name]) for name in NUMBER_FIELDS},
         },
     )
     faults = {"json": ~F.col("_is_object"), **_value_faults()}
-    return _with_reason(typed, faults).drop("_values", "_is_object")
+    return _with_reason(typed, faults)
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
@@ -110,10 +117,22 @@ def rejected(parsed: DataFrame, columns: Sequence[str]) -> DataFrame:
     return parsed.where(is_rejected()).select(*columns, "reason")
 
 
+def rejected_log_lines(lines: DataFrame, column: str = "line") -> DataFrame:
+    """The unusable log lines with their ``reason``. Only lines that raise a doubt are parsed."""
+    doubtful = lines.where(~_matches_line(column, LOG_FIELDS, _SURELY_VALID).eqNullSafe(True))
+    return rejected(parse_log_lines(doubtful, column), lines.columns)
+
+
+def logged_messages(lines: DataFrame, msg_types: Sequence[str], column: str = "line") -> DataFrame:
+    """The messages of some types among log lines. A substring test spares parsing the others."""
+    mentions = (F.col(column).contains(f",{msg_type}") for msg_type in msg_types)
+    candidates = lines.where(reduce(or_, mentions))
+    return accepted(parse_log_lines(candidates, column)).where(is_type(*msg_types))
+
+
 def logged_pickups(lines: DataFrame) -> DataFrame:
-    """The pickups among log lines. Most lines are updates; a substring test spares parsing those."""
-    candidates = lines.where(F.col("line").contains(f",{PICKUP}"))
-    return accepted(parse_log_lines(candidates)).where(is_type(PICKUP))
+    """The pickups among log lines."""
+    return logged_messages(lines, [PICKUP])
 
 
 def valid_messages(rows: DataFrame) -> DataFrame:
@@ -128,8 +147,8 @@ def with_zone(messages: DataFrame, grid: Grid = CITY) -> DataFrame:
     return messages.withColumn("zone", grid_zone(grid=grid))
 
 
-def _is_header(ride_text: Column) -> Column:
-    return ride_text.eqNullSafe("ride_id")
+def _is_header(ride_field: Column) -> Column:
+    return ride_field.eqNullSafe("ride_id")
 
 
 def _value_faults() -> dict[str, Column]:
@@ -141,21 +160,29 @@ def _value_faults() -> dict[str, Column]:
 
 
 def _with_reason(typed: DataFrame, faults: Mapping[str, Column]) -> DataFrame:
+    """Name the first fault that holds, and drop the working columns."""
     first_fault = F.coalesce(*(F.when(holds, reason) for reason, holds in faults.items()))
-    return typed.withColumn("reason", first_fault)
+    kept = (name for name in typed.columns if not name.startswith("_"))
+    return typed.select(*kept, first_fault.alias("reason"))
 
 
-def _with_csv_fields(lines: DataFrame, column: str, names: Sequence[str]) -> DataFrame:
-    split = _with_columns_once(lines, {"_fields": split_fields(column, len(names) + 1)})
-    typed = {name: _FIELD_PARSERS[name](F.get("_fields", at)) for at, name in enumerate(names)}
-    return _with_columns_once(split, typed)
-
+def _matches_line(column: str, names: Sequence[str], narrower: Mapping[str, str]) -> Column:
+    fields = ",".join(f"(?:{narrower.get(name, _FIELD_FORMATS[name].pattern)})" for name in names)
+    return F.col(column).rlike(rf"\A{fields}[\r\n]*\z")
 
-def _with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """Add costly columns through a one-row generator.
 
-    Filters are pushed below a projection by copying its expressions, which would parse a line again
-    for every test of a field. They are not pushed below the generator of the columns they read.
-    """
-    values = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return rows.select("*", F.inline(F.array(values)))
+def _with_csv_fields(lines: DataFrame, column: str, names: Sequence[str]) -> DataFrame:
+    """Add the typed fields. One pattern clears a sound line; only others are tested by field."""
+    split = lines.withColumns(
+        {
+            "_fields": split_fields(column, len(names) + 1),
+            "_sound": _matches_line(column, names, {}),
+        }
+    )
+    fields, sound = F.col("_fields"), F.col("_sound")
+    columns = {
+        name: _FIELD_FORMATS[name].parse(F.get(fields, at), sound) for at, name in enumerate(names)
+    }
+    columns["_miscounted"] = ~F.size(fields).eqNullSafe(len(names))
+    columns["_is_header"] = _is_header(F.get(fields, 1))
+    return with_columns_once(split, columns)

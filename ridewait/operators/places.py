@@ -30,7 +30,8 @@ def frequent_pickup_points(pickups: DataFrame, one_in: int = 500) -> DataFrame:
     The counts are exact: tasks add up a busy point before the shuffle, so no sketch is needed.
     """
     points = filter_in_grid(pickups).groupBy("longitude", "latitude", "zone")
-    return _with_share_of(points.agg(F.count("*").alias("pickup_estimate")), "pickup_estimate", one_in)
+    frequent = _with_share_of(points.count(), "count", one_in)
+    return frequent.withColumnRenamed("count", "pickup_estimate")
 
 
 def pickup_hotspots(

@@ -11,6 +11,7 @@ from functools import reduce
 from itertools import batched
 from typing import NamedTuple
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,9 +26,10 @@ from ridewait.functions.times import (
     time_bucket,
     wrap_bucket,
 )
+from ridewait.kernels.sweep import sweep_block
 from ridewait.operators.rides import filter_in_grid, filter_pickups
 from ridewait.schemas import CELL, PROFILE, STATS
-from ridewait.session import empty_table, task_count
+from ridewait.session import empty_table, materialize, task_count
 
 TALLIES = "zone int, time_bucket int, steps int, pickups bigint"
 P90 = 0.9
@@ -35,6 +37,9 @@ P90 = 0.9
 SKETCH_ACCURACY = 200
 
 _GRIDS_PER_PASS = 32
+# Periods of up to this many seconds are swept in blocks of that many buckets.
+_FINE_PERIOD = 10
+_BLOCK = 128
 
 
 class GridSetting(NamedTuple):
@@ -106,10 +111,48 @@ def profile_from_tallies(
     )
 
 
+def fine_profile_from_tallies(
+    tallies: DataFrame, keys: Sequence[str], period: Column | int
+) -> DataFrame:
+    """The same as :func:`profile_from_tallies`, for periods of a few seconds.
+
+    A wait then spans hundreds of buckets. Instead of a row for each, it is shuffled as one row per
+    block of buckets that it touches, and a task sweeps the block.
+    """
+    bucket_count = F.lit(DAY / period).cast("int")
+    first, last, end, block = (F.col(name) for name in ("first", "last", "end", "block"))
+    # Seen from the day before, the same pickup supplies the part of its wait before midnight.
+    both_days = F.array("time_bucket", F.col("time_bucket") + bucket_count)
+    waits = (
+        tallies.withColumn("end", F.explode(both_days))
+        .withColumn("first", F.greatest(end - F.col("steps"), F.lit(0)))
+        .withColumn("last", F.least(end, bucket_count) - 1)
+        .where(first <= last)
+        .withColumn("block", F.explode(F.sequence(first - first % _BLOCK, last, F.lit(_BLOCK))))
+        .withColumns({"first": F.greatest(first, block), "last": F.least(last, block + _BLOCK - 1)})
+        .groupBy(*keys, "zone", "block", "first", "last", "end")
+        .agg(F.sum("pickups").alias("pickups"))
+    )
+    group = [*keys, "zone", "block"]
+
+    def sweep(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        return sweep_block(rows, P90).assign(**dict(zip(group, key)))
+
+    swept = "time_bucket int, ride_count bigint, mean double, percentile double"
+    cells = (
+        waits.repartition(task_count(tallies.sparkSession), *group)
+        .groupBy(*group)
+        .applyInPandas(sweep, f"{waits.select(*group).schema.toDDL()}, {swept}")
+    )
+    mean, p90 = (F.col(name) * period for name in ("mean", "percentile"))
+    return cells.select(*keys, *CELL, "ride_count", mean.alias("avg_eta"), p90.alias("p90_eta"))
+
+
 def typical_day(pickups: DataFrame, period: int = MINUTE) -> DataFrame:
     """The typical day of pickups (``ts``, ``zone``, ``wait_time``), with all dates pooled."""
     tallies = tally_pickups(bucket_pickups(pickups, check_period(period)))
-    return profile_from_tallies(tallies, period=period)
+    summarise = fine_profile_from_tallies if period <= _FINE_PERIOD else profile_from_tallies
+    return summarise(tallies, (), period)
 
 
 def sketched_typical_day(pickups: DataFrame, period: int = MINUTE) -> DataFrame:
@@ -189,8 +232,10 @@ def typical_day_by_grid(pickups: DataFrame, settings: Iterable[GridSetting]) ->
     def one_pass(some: Sequence[GridSetting]) -> DataFrame:
         keys, period = ("grid_id", "period"), F.col("period")
         placed = pickups.select("ts", "wait_time", F.inline(F.array(*map(placement, some))))
-        tallies = tally_pickups(bucket_pickups(placed, period), keys)
-        return profile_from_tallies(tallies, keys, period).drop("period")
+        tallies = materialize(tally_pickups(bucket_pickups(placed, period), keys))
+        coarse = profile_from_tallies(tallies.where(period > _FINE_PERIOD), keys, period)
+        fine = fine_profile_from_tallies(tallies.where(period <= _FINE_PERIOD), keys, period)
+        return coarse.union(fine).drop("period")
 
     no_rows = empty_table(pickups.sparkSession, f"grid_id bigint, {PROFILE}")
     return reduce(DataFrame.union, map(one_pass, batched(settings, _GRIDS_PER_PASS)), no_rows)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ridewait.functions.messages import PICKUP, REQUEST, UPDATE, is_type
 from ridewait.functions.times import HOUR, epoch_seconds, hour_of_day, seconds_between
 from ridewait.primitives.ordered import last_before, position, sum_before, with_running, with_slices
-from ridewait.primitives.skew import hot_keys, salted_join
+from ridewait.primitives.skew import salted_join
 
 _PEER_GROUP = ["zone", "hour_of_day"]
 
@@ -66,7 +66,7 @@ def overdue_alerts(messages: DataFrame, order: Sequence[str], max_slip: float =
     slip = seconds_between("promise.ts", "ts") + (F.col("wait_time") - F.col("promise.wait_time"))
     alert = F.struct("record_no", "ts", "zone", slip.alias("slip_seconds"))
     return (
-        salted_join(updates, rides, "ride_id", hot_keys(updates, "ride_id"), row_id="record_no")
+        salted_join(updates, rides, "ride_id", row_id="record_no")
         .where(is_open & (slip > max_slip))
         .groupBy("ride_id")
         .agg(F.min_by(alert, place).alias("alert"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ridewait.functions.messages import PICKUP, REQUEST, UPDATE, is_type
 from ridewait.functions.times import seconds_between, shift_seconds, wall_clock
 from ridewait.primitives.ordered import position
-from ridewait.primitives.skew import hot_keys, salted_join
+from ridewait.primitives.skew import salted_join
 
 _FIRST_MESSAGE = "struct<ts timestamp_ntz, seq bigint, wait_time double>"
 RIDE_SUMMARY = (
@@ -52,18 +52,19 @@ def served_rides(messages: DataFrame) -> DataFrame:
 
 def labelled_estimates(messages: DataFrame) -> DataFrame:
     """Each estimate of a served ride up to its pickup, once, with the ``actual_wait`` left then."""
-    estimates = messages.where(is_type(REQUEST, UPDATE))
+    estimates = messages.where(is_type(REQUEST, UPDATE)).select(
+        "seq", "ride_id", "ts", "wait_time", "msg_type"
+    )
     pickups = filter_pickups(messages).groupBy("ride_id").agg(F.min("ts").alias("pickup_ts"))
-    once = estimates.select("seq", "ride_id", "ts", "wait_time", "msg_type").distinct()
     return (
-        salted_join(once, pickups, "ride_id", hot_keys(estimates, "ride_id"), row_id="seq")
+        salted_join(estimates, pickups, "ride_id", row_id="seq", distinct=True)
         .where(F.col("ts") <= F.col("pickup_ts"))
         .withColumn("actual_wait", seconds_between("ts", "pickup_ts"))
     )
 
 
 def sets_zone() -> Column:
-    """Whether a message decides its ride's zone: a pickup clears it, a point in the grid sets it."""
+    """Whether a message decides its ride's zone: a pickup clears it, a known zone sets it."""
     return is_type(PICKUP) | F.isnotnull("zone")
 
 

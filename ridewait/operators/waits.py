@@ -23,7 +23,7 @@ from ridewait.operators.rides import filter_in_grid, first_of_type
 from ridewait.primitives.ordered import SLICE, sum_before, with_running
 from ridewait.primitives.quantiles import describe
 from ridewait.primitives.spans import merge_runs
-from ridewait.session import materialize
+from ridewait.session import materialize, spread
 
 ALL = -1
 SLOW_WAIT = 450
@@ -32,7 +32,8 @@ SLOW_WAIT = 450
 def _wait_tallies(rides: DataFrame, **dimensions: Column) -> DataFrame:
     """The number of ``rides`` for each zone, value of the dimensions and wait, computed once."""
     grouped = rides.withColumns(dimensions).groupBy("zone", *dimensions, "wait_time")
-    return materialize(grouped.agg(F.count("*").alias("rides")))
+    tallies = grouped.agg(F.count("*").alias("rides"))
+    return spread(materialize(tallies))
 
 
 def _tallied_wait() -> Column:

@@ -9,10 +9,11 @@ from pathlib import Path
 _FOLDER = Path(__file__).parent
 
 
+def with_terms(select: str) -> str:
+    """Make a statement that uses the shared notions self-contained."""
+    return f"{(_FOLDER / 'terms.sql').read_text()}SELECT * FROM (\n{select})"
+
+
 def sql_definitions() -> dict[str, str]:
-    """A self-contained statement for each query that has a definition, by the query's name."""
-    terms = (_FOLDER / "terms.sql").read_text()
-    return {
-        path.stem: f"{terms}SELECT * FROM (\n{path.read_text()})"
-        for path in sorted(_FOLDER.glob("*/*.sql"))
-    }
+    """The statement of each query that has a definition, by the query's name."""
+    return {path.stem: with_terms(path.read_text()) for path in sorted(_FOLDER.glob("*/*.sql"))}

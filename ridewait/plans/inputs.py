@@ -19,7 +19,7 @@ from ridewait.operators.parsing import (
 )
 from ridewait.operators.rides import filter_in_grid, filter_pickups, served_rides
 from ridewait.primitives.ordered import cut_points, split_at
-from ridewait.session import new_workspace, task_count
+from ridewait.session import new_workspace, spread, task_count
 from ridewait.sources.files import scan_trips_csv, write_lines, write_trips_csv
 from ridewait.sources.folders import FileSystem
 from ridewait.sources.tables import read_table
@@ -27,6 +27,11 @@ from ridewait.sources.tables import read_table
 LOADS = 3
 
 
+def raw_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of text that is about to be parsed, in enough partitions for all cores."""
+    return spread(read_table(spark, data_dir, name))
+
+
 def messages(spark: SparkSession, data_dir: str, until: datetime | None = None) -> DataFrame:
     """The messages of the stored log with their zones, optionally only up to a second."""
     rows = read_table(spark, data_dir, "ride_messages")
@@ -53,20 +58,20 @@ def archived_pickups(lines: DataFrame) -> DataFrame:
 
 def trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the trip table that have a pickup time."""
-    return accepted(parse_trips(read_table(spark, data_dir, "taxi_trips")))
+    return accepted(parse_trips(raw_table(spark, data_dir, "taxi_trips")))
 
 
 def trip_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trip table unpacked into CSV files, as read from those."""
     folder = new_workspace(spark)
-    write_trips_csv(read_table(spark, data_dir, "taxi_trips"), folder)
+    write_trips_csv(raw_table(spark, data_dir, "taxi_trips"), folder)
     return scan_trips_csv(spark, folder)
 
 
 def log_files(spark: SparkSession, data_dir: str) -> str:
     """Unpack the raw log lines into text files, and return their folder."""
     folder = new_workspace(spark)
-    write_lines(read_table(spark, data_dir, "log_lines"), folder)
+    write_lines(raw_table(spark, data_dir, "log_lines"), folder)
     return folder
 
 
@@ -75,7 +80,7 @@ def part_files(
 ) -> DataFrame:
     """The staged lines unpacked into a set of text files for each kind, as read from those."""
     folder = new_workspace(spark)
-    lines = read_table(spark, data_dir, "staged_lines").where(F.col("kind").isin(*kinds))
+    lines = raw_table(spark, data_dir, "staged_lines").where(F.col("kind").isin(*kinds))
     write_lines(lines, folder, "kind")
     paths = {kind: f"{folder}/kind={kind}" for kind in kinds}
     for path in paths.values():
@@ -106,7 +111,7 @@ def archive_loads(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     folders = lines.select("folder").distinct().repartitionByRange(LOADS, "folder")
     starts = folders.groupBy(F.spark_partition_id()).agg(F.min("folder").alias("folder")).collect()
     cuts = sorted(start.folder for start in starts)[1:]
-    return [archived_pickups(load) for load in split_at(lines, "folder", cuts)]
+    return [archived_pickups(spread(load)) for load in split_at(lines, "folder", cuts)]
 
 
 def apply_loads(table: IncrementalTable, loads: Sequence[DataFrame]) -> DataFrame:

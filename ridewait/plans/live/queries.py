@@ -49,7 +49,7 @@ def now_vs_typical_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each zone's waits are now better or worse than the raw logs show for this minute."""
     store = ProfileStore(spark, new_workspace(spark))
     store.replace(typical_day(with_zone(logged_pickups(read_table(spark, data_dir, "log_lines")))))
-    job = NowVsTypical(spark, new_workspace(spark), profile=store.profile())
+    job = NowVsTypical(spark, new_workspace(spark), typical=store)
     return replay(job, _topic(spark, data_dir))
 
 
@@ -126,7 +126,7 @@ def stream_slow_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_worse_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Zones whose live waits stayed above the stored log's typical day for three minutes or more."""
+    """Runs of three minutes or more with live waits above the stored log's typical day."""
     profile = typical_day(inputs.pickups(spark, data_dir))
     job = WorseStreaks(spark, new_workspace(spark), profile=profile)
     return replay(job, _topic(spark, data_dir))

@@ -83,7 +83,7 @@ def export_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_message_log(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The raw log lines as a typed table, with type name, zone and time bucket."""
     output = new_workspace(spark)
-    lines = read_table(spark, data_dir, "log_lines").select("line_id", "line")
+    lines = inputs.raw_table(spark, data_dir, "log_lines").select("line_id", "line")
     logs.load_message_log(lines, output, strict)
     return spark.read.parquet(f"{output}/messages")
 

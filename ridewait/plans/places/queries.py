@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ridewait.operators import fleet, places
 from ridewait.plans import inputs
-from ridewait.sources.tables import read_table
 
 
 def frequent_pickup_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,7 +23,7 @@ def slow_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fill_profile_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """A baseline for every zone, spread from the archive's observed zones into the others."""
-    pickups = inputs.archived_pickups(read_table(spark, data_dir, "archive_lines"))
+    pickups = inputs.archived_pickups(inputs.raw_table(spark, data_dir, "archive_lines"))
     return places.fill_profile_gaps(pickups)
 
 

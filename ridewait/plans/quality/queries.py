@@ -8,7 +8,6 @@ from ridewait.operators.parsing import accepted, parse_log_lines, parse_part_lin
 from ridewait.operators.sketches import distinct_rides
 from ridewait.plans import inputs
 from ridewait.schemas import LOG_FIELDS
-from ridewait.sources.tables import read_table
 
 
 def messages_per_second(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,7 +17,7 @@ def messages_per_second(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def peak_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The busiest second of the staged messages, with all ties."""
-    staged = accepted(parse_part_lines(read_table(spark, data_dir, "staged_lines")))
+    staged = accepted(parse_part_lines(inputs.raw_table(spark, data_dir, "staged_lines")))
     return traffic.timestamp_mode(staged)
 
 
@@ -30,8 +29,8 @@ def busiest_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
 def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of the trip table and of each kind of staged file, raw and usable."""
     return traffic.row_counts(
-        parse_trips(read_table(spark, data_dir, "taxi_trips")),
-        parse_part_lines(read_table(spark, data_dir, "staged_lines")),
+        parse_trips(inputs.raw_table(spark, data_dir, "taxi_trips")),
+        parse_part_lines(inputs.raw_table(spark, data_dir, "staged_lines")),
     )
 
 
@@ -47,7 +46,7 @@ def distinct_rides_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bad, lost, repeated and out-of-order lines in each log file."""
-    return audits.log_file_audit(parse_log_lines(read_table(spark, data_dir, "log_lines")))
+    return audits.log_file_audit(parse_log_lines(inputs.raw_table(spark, data_dir, "log_lines")))
 
 
 def ride_log_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,8 @@ WITH counts AS (
            count(*) FILTER (msg_type <> 'PKP' AND seq > pickup_seq) AS after_pickup_count,
            count(DISTINCT zone)::INTEGER AS zone_count
     FROM (
-        SELECT DISTINCT *, min(seq) FILTER (msg_type = 'PKP') OVER (PARTITION BY ride_id) AS pickup_seq
+        SELECT DISTINCT *,
+               min(seq) FILTER (msg_type = 'PKP') OVER (PARTITION BY ride_id) AS pickup_seq
         FROM messages
     )
     GROUP BY ride_id

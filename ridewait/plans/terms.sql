@@ -132,7 +132,7 @@ typical_days AS NOT MATERIALIZED (
 day_rides AS (
     SELECT row_number() OVER (ORDER BY pickup_ts - to_seconds(trip_wait), trip_id) - 1 AS ride_id,
            pickup_ts - to_seconds(trip_wait) AS request_ts, pickup_ts,
-           pickup_longitude AS longitude, pickup_latitude AS latitude, trip_wait AS wait_time, trip_id
+           pickup_longitude AS longitude, pickup_latitude AS latitude, trip_wait AS wait_time
     FROM trips
     WHERE pickup_ts > TIMESTAMP '2013-01-07' AND pickup_ts < TIMESTAMP '2013-01-08'
 ),

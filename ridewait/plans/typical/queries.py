@@ -1,4 +1,4 @@
-"""The typical day: count, mean and p90 of the remaining wait for each minute of the day and zone."""
+"""The typical day: count, mean and p90 of the remaining wait by minute of the day and zone."""
 
 import logging
 
@@ -54,11 +54,11 @@ def typical_day_rolling_week(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def typical_day_by_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archive's typical day for every usable grid setting; the others are logged and skipped."""
+    """The archive's typical day for each usable grid setting; others are logged and skipped."""
     settings, skipped = profile.check_grid_settings(read_table(spark, data_dir, "grid_settings"))
     for grid_id, fault in skipped.items():
         _log.warning("grid %s is skipped: %s", grid_id, fault)
-    pickups = inputs.archived_pickups(read_table(spark, data_dir, "archive_lines"))
+    pickups = inputs.archived_pickups(inputs.raw_table(spark, data_dir, "archive_lines"))
     return profile.typical_day_by_grid(pickups, settings)
 
 
@@ -81,7 +81,7 @@ def serving_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive's typical day with that of the raw logs written over it, cell by cell."""
-    archived = inputs.archived_pickups(read_table(spark, data_dir, "archive_lines"))
+    archived = inputs.archived_pickups(inputs.raw_table(spark, data_dir, "archive_lines"))
     logged = with_zone(logged_pickups(read_table(spark, data_dir, "log_lines")))
     store = ProfileStore(spark, new_workspace(spark))
     store.replace(profile.typical_day(archived))

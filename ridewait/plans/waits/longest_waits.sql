@@ -1,5 +1,4 @@
 -- The ten longest waits of each zone.
-SELECT zone,
-       (row_number() OVER (PARTITION BY zone ORDER BY wait_time DESC, ts, ride_id))::INTEGER AS place,
-       ride_id, ts AS pickup_ts, wait_time
-FROM zoned_rides QUALIFY place <= 10
+SELECT zone, (row_number() OVER longest)::INTEGER AS place, ride_id, ts AS pickup_ts, wait_time
+FROM zoned_rides WINDOW longest AS (PARTITION BY zone ORDER BY wait_time DESC, ts, ride_id)
+QUALIFY place <= 10

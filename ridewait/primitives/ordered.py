@@ -52,7 +52,26 @@ def with_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     keys are skewed. A value of the first column that is frequent is bound to be a cut point; the
     second column then splits its rows.
     """
-    cuts = cut_points(rows, order, _SLICES_PER_TASK * task_count(rows.sparkSession))
+    return _slice(rows, order, cut_points(rows, order, _slice_count(rows)))
+
+
+def distinct_with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """:func:`with_slices` for rows of which each counts once; the last of ``order`` is their id.
+
+    Copies share a key and a slice, so one shuffle serves both to drop them and for the windows. A
+    flood of copies shows as a repeated cut point; then they are dropped before that shuffle.
+    """
+    cuts = cut_points(rows, order, _slice_count(rows))
+    if len(cuts[-1]) < _slice_count(rows) - 1:
+        return _slice(rows.distinct(), order, cuts)
+    return _slice(rows, order, cuts).repartition(*keys, SLICE).distinct()
+
+
+def _slice_count(rows: DataFrame) -> int:
+    return _SLICES_PER_TASK * task_count(rows.sparkSession)
+
+
+def _slice(rows: DataFrame, order: Sequence[str], cuts: list[list]) -> DataFrame:
     sliced = _with_cuts_passed(rows, SLICE, order[0], cuts[0])
     if len(order) == 1 or not cuts[0]:
         return sliced

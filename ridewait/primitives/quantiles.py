@@ -1,6 +1,7 @@
 """Exact, interpolated percentiles of durations, for groups of any size."""
 
 from collections.abc import Mapping, Sequence
+from math import inf
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,14 +22,16 @@ def describe(
     percentiles: Mapping[str, float],
     sums: Mapping[str, Column] | None = None,
     weight: str | None = None,
+    most_values: float = inf,
 ) -> DataFrame:
     """Count, mean and percentiles of ``value``, in seconds, for each group of ``keys``.
 
     ``count``, ``mean`` and the keys of ``percentiles`` name the result's columns; ``sums`` adds
     further totals. A row stands for ``weight`` equal values. Keys and values must not be null.
 
-    A first pass counts the distinct values, so ``rows`` should be cheap to read twice. Whole
-    seconds always fit in memory; with more values than that, percentiles are found by selection.
+    The whole seconds of a day always fit in memory; among more distinct values than that, the
+    percentiles are found by selection. Unless the bound ``most_values`` settles the matter, a first
+    pass counts the values, so ``rows`` should be cheap to read twice.
     """
     sums = sums or {}
     weighted = rows.select(
@@ -43,7 +46,9 @@ def describe(
         *(F.sum(name).alias(name) for name in sums),
     ]
     columns = [*keys, count, mean, *percentiles, *sums]
-    if weighted.agg(F.approx_count_distinct("_value")).first()[0] <= MAX_VALUES_IN_MEMORY:
+    if most_values > MAX_VALUES_IN_MEMORY:
+        most_values = weighted.agg(F.approx_count_distinct("_value")).first()[0]
+    if most_values <= MAX_VALUES_IN_MEMORY:
         found = F.percentile("_value", list(percentiles.values()), F.col("_weight"))
         named = (found[index].alias(name) for index, name in enumerate(percentiles))
         return weighted.groupBy(*keys).agg(*totals, *named).select(*columns)

@@ -1,7 +1,5 @@
 """A lookup join that spreads very frequent keys over many tasks."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +7,8 @@ from ridewait.session import task_count
 
 HOT_KEY_ROWS = 50_000
 
+_SHARES_PER_TASK = 4
+
 
 def hot_keys(rows: DataFrame, key: str) -> list:
     """The most frequent keys, as far as they are large enough to hold up a task.
@@ -21,16 +21,27 @@ def hot_keys(rows: DataFrame, key: str) -> list:
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, key: str, hot: Sequence, row_id: str, how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    *,
+    row_id: str,
+    how: str = "inner",
+    distinct: bool = False,
 ) -> DataFrame:
     """An inner or left join of ``rows`` with a ``lookup`` that has one row per key.
 
-    The rows of each ``hot`` key are dealt out by a hash of ``row_id``, and its lookup row is
-    repeated for each share. The result is that of a plain join, whichever keys are called hot.
+    The rows of each hot key are dealt out by a hash of ``row_id``, and its lookup row is repeated
+    for each share. With ``distinct``, copies among the rows are dropped: within the join's own
+    shuffle if no key is hot, and else before it, since copies cannot be dealt apart.
     """
+    hot = hot_keys(rows, key)
     if not hot:
-        return rows.join(lookup, key, how)
-    shares = F.when(F.col(key).isin(*hot), 4 * task_count(rows.sparkSession)).otherwise(1)
+        return (rows.repartition(key).distinct() if distinct else rows).join(lookup, key, how)
+
+    hot_shares = _SHARES_PER_TASK * task_count(rows.sparkSession)
+    shares = F.when(F.col(key).isin(*hot), hot_shares).otherwise(1)
+    rows = rows.distinct() if distinct else rows
     dealt = rows.withColumn("_salt", F.pmod(F.hash(row_id), shares))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), shares - 1)))
     return dealt.join(repeated, [key, "_salt"], how).drop("_salt")

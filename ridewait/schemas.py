@@ -10,7 +10,8 @@ ZONE_STATS = "zone int, ride_count bigint, avg_eta double, p90_eta double"
 PROFILE = f"time_bucket int, {ZONE_STATS}"
 
 # Field order of a five-field message file and of a seven-field log.
-PART_FIELDS = ("ride_id", "ts", "longitude", "latitude", "wait_time")
+NUMBER_FIELDS = ("longitude", "latitude", "wait_time")
+PART_FIELDS = ("ride_id", "ts", *NUMBER_FIELDS)
 LOG_FIELDS = ("seq", *PART_FIELDS, "msg_type")
 
 CELL = ("time_bucket", "zone")

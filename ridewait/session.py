@@ -4,14 +4,23 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# No result depends on these. They cut the fixed cost of each query and micro-batch.
+RECOMMENDED_SETTINGS = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate data that every executor can reach.
@@ -58,6 +67,20 @@ def task_count(spark: SparkSession) -> int:
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal a scan out over all cores before costly work, if it has too few splits to use them."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+
+
+def run_together(spark: SparkSession, *actions: Callable[[], object]) -> None:
+    """Run independent actions at the same time. If one fails, raise once all have ended."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    for action in running:
+        action.result()
+
+
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table without rows, which the optimizer removes from unions and joins."""
     row = F.lit(None).cast(f"struct<{schema}>")

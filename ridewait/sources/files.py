@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridewait.functions.text import format_timestamp, format_wait
+from ridewait.primitives.ordered import number_rows
+from ridewait.primitives.projection import with_columns_once
 from ridewait.schemas import JSON_LINE, LOG_FIELDS, MESSAGE_PART, MESSAGES, PART_FIELDS
 
 # The header line of a log. The first column, the position in the log, has no name.
@@ -16,7 +18,18 @@ LOG_HEADER = ",ride_id,timestamp,longitude,latitude,wait_time,msg_type"
 
 def scan_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every ``line`` of a text file, or of all files in and below a folder. Only LF ends a line."""
-    return spark.read.text(path, lineSep="\n", recursiveFileLookup=True).toDF("line")
+    return spark.read.schema("line string").text(path, lineSep="\n", recursiveFileLookup=True)
+
+
+def scan_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Like :func:`scan_lines`, with a ``line_id`` that counts through the files in name order."""
+    place = {
+        "file": F.col("_metadata.file_path"),
+        "split": F.col("_metadata.file_block_start"),
+        "place": F.monotonically_increasing_id(),
+    }
+    lines = scan_lines(spark, path).withColumns(place)
+    return number_rows(lines, list(place), "line_id").select("line_id", "line")
 
 
 def write_lines(lines: DataFrame, path: str, *folders: str) -> None:
@@ -32,7 +45,7 @@ def write_lines(lines: DataFrame, path: str, *folders: str) -> None:
 def scan_trips_csv(spark: SparkSession, path: str) -> DataFrame:
     """The pickups of trip files with a header, by column name; other columns are not parsed.
 
-    ``wait_time`` and ``trip_id`` may be absent. Trips are then numbered by their place in the files.
+    ``wait_time`` and ``trip_id`` may be absent. Trips then get ids by their place in the files.
     """
     rows = spark.read.csv(path, header=True, enforceSchema=False, escape='"')
     defaults = {"trip_id": F.monotonically_increasing_id(), "wait_time": F.lit(None)}
@@ -47,9 +60,10 @@ def scan_trips_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_trips_csv(trips: DataFrame, path: str) -> None:
-    """Write trip rows with a header. Line breaks in text are spelled out, to keep one row a line."""
+    """Write trip rows with a header. Line breaks are spelled out, so each row stays one line."""
     texts = (name for name, kind in trips.dtypes if kind == "string")
-    trips.withColumns({name: F.regexp_replace(name, r"[\r\n]", r"\\n") for name in texts}).write.csv(
+    one_line = {name: F.regexp_replace(name, r"[\r\n]", r"\\n") for name in texts}
+    trips.withColumns(one_line).write.csv(
         path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )
 
@@ -65,6 +79,14 @@ def write_message_log(log: DataFrame, path: str) -> None:
     fields.write.csv(path, header=True, emptyValue="")
 
 
+def format_log_lines(log: DataFrame) -> DataFrame:
+    """Each message as the ``line`` that a log file has for it, with its ``seq`` as ``line_id``."""
+    fields = F.array(*(F.col(name).cast("string") for name in LOG_FIELDS))
+    line = F.array_join(fields, ",", null_replacement="")
+    lines = with_columns_once(_as_text(log), {"line": line})
+    return lines.select(F.col("seq").alias("line_id"), "line")
+
+
 def _as_text(messages: DataFrame) -> DataFrame:
     return messages.withColumns(
         {"ts": format_timestamp(F.col("ts")), "wait_time": format_wait(F.col("wait_time"))}

@@ -26,6 +26,10 @@ class FileSystem:
         names = (status.getPath().getName() for status in found)
         return sorted(name for name in names if name.startswith(prefix))
 
+    def size(self, folder: str) -> int:
+        """The bytes of all files in and below a folder."""
+        return self._system.getContentSummary(self._path(folder)).getLength()
+
     def make_folder(self, path: str) -> None:
         """Create a folder and its parents, unless they exist."""
         self._system.mkdirs(self._path(path))

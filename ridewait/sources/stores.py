@@ -50,6 +50,16 @@ class Draft:
         """A table written to this draft, for use while the draft is open."""
         return self.spark.read.schema(self.schemas[table]).parquet(f"{self.folder}/{table}")
 
+    def size(self, table: str) -> int:
+        """The bytes of a written table: a bound on its distinct values that takes no Spark job."""
+        return FileSystem(self.spark, self.folder).size(f"{self.folder}/{table}")
+
+    def keep_greatest[T](self, note: str, value: T | None) -> T | None:
+        """Raise a note to ``value`` if that is greater, and return the note."""
+        known = (candidate for candidate in (self.notes.get(note), value) if candidate is not None)
+        self.notes[note] = max(known, default=None)
+        return self.notes[note]
+
 
 class SnapshotStore:
     """Tables that are replaced together, as ``<root>/version=<n>/<table>``.

@@ -40,7 +40,9 @@ def from_kafka(rows: DataFrame, time_zone: str = "UTC") -> DataFrame:
     )
 
 
-def stream_records(spark: SparkSession, sources: Sequence[str], time_zone: str = "UTC") -> DataFrame:
+def stream_records(
+    spark: SparkSession, sources: Sequence[str], time_zone: str = "UTC"
+) -> DataFrame:
     """One stream of the records of all ``sources``, each a topic folder or a Kafka location."""
 
     def read(source: str) -> DataFrame:

@@ -5,14 +5,14 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ridewait.functions.grid import CITY, Grid
+from ridewait.functions.messages import TYPE_NAMES
 from ridewait.functions.times import epoch_micros
-from ridewait.operators.parsing import accepted, parse_log_lines, with_zone
-from ridewait.session import cached
+from ridewait.operators.parsing import logged_messages, parse_log_lines, with_zone
 from ridewait.sources.stores import AppendTable, Draft, SnapshotStore
 
 ARRIVAL_ORDER = ("arrival", "record_no")
@@ -27,6 +27,8 @@ class StreamJob(ABC):
     crash takes effect once, and a job started again on its checkpoint goes on where it stopped.
     """
 
+    # The job sees only messages of these types; with None, every record and its ``reason``.
+    message_types: ClassVar[Sequence[str] | None] = tuple(TYPE_NAMES)
     output_mode: ClassVar[str] = "append"
     settings: ClassVar[Mapping[str, str]] = {}
 
@@ -37,7 +39,7 @@ class StreamJob(ABC):
 
     def prepare(self, parsed: DataFrame) -> DataFrame:
         """The streaming part of the job, from parsed records with ``zone`` and ``arrival``."""
-        return accepted(parsed).select(*MESSAGE_COLUMNS)
+        return parsed.select(*MESSAGE_COLUMNS)
 
     @abstractmethod
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -49,10 +51,16 @@ class StreamJob(ABC):
 
     def parse(self, records: DataFrame) -> DataFrame:
         """Turn topic records into the rows that :meth:`process` takes."""
-        parsed = with_zone(parse_log_lines(records, "payload"), self.grid)
-        return self.prepare(parsed.withColumn("arrival", epoch_micros("arrived_at")))
-
-    def start(self, records: DataFrame, checkpoint: str, interval: str = "1 second") -> StreamingQuery:
+        if self.message_types is None:
+            parsed = parse_log_lines(records, "payload")
+        else:
+            parsed = logged_messages(records, self.message_types, "payload")
+        placed = with_zone(parsed, self.grid)
+        return self.prepare(placed.withColumn("arrival", epoch_micros("arrived_at")))
+
+    def start(
+        self, records: DataFrame, checkpoint: str, interval: str = "1 second"
+    ) -> StreamingQuery:
         """Process a stream of records every ``interval`` until the query is stopped."""
         return self._start(records, checkpoint, processingTime=interval)
 
@@ -84,28 +92,21 @@ class SnapshotJob(StreamJob):
         self.state = SnapshotStore(spark, f"{folder}/state", self.tables)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        if self.state.is_at(batch_id):
-            return
-        with cached(batch):
-            summary = batch.agg(F.max("arrival").alias("last_arrival"), *self.summaries()).first()
-            if summary.last_arrival is not None:
-                with self.state.new_version(batch_id) as draft:
-                    self.advance(batch, draft, summary)
-
-    def summaries(self) -> list[Column]:
-        """Aggregates over a whole batch that :meth:`advance` needs besides ``last_arrival``."""
-        return []
+        if not self.state.is_at(batch_id):
+            with self.state.new_version(batch_id) as draft:
+                self.advance(batch, draft)
 
     @abstractmethod
-    def advance(self, batch: DataFrame, draft: Draft, summary: Row) -> None:
-        """Write the next version of every table, for a batch that is not empty."""
+    def advance(self, batch: DataFrame, draft: Draft) -> None:
+        """Write the next version of every table. The batch may be empty."""
 
 
 def latest_by_key(table: AppendTable, keys: Sequence[str]) -> DataFrame:
     """The current rows of a table of revisions: for each key, that of the latest batch."""
     revisions = table.read_batches()
     values = F.struct(*(name for name in revisions.columns if name not in {*keys, "batch"}))
-    return revisions.groupBy(*keys).agg(F.max_by(values, "batch").alias("row")).select(*keys, "row.*")
+    latest = revisions.groupBy(*keys).agg(F.max_by(values, "batch").alias("row"))
+    return latest.select(*keys, "row.*")
 
 
 @contextmanager

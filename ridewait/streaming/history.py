@@ -8,7 +8,7 @@ may add to it. Its view follows from the open rides alone and is treated as prov
 from abc import abstractmethod
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridewait.functions.grid import CITY, Grid
@@ -25,7 +25,7 @@ from ridewait.functions.times import (
 from ridewait.operators.live import last_occupants, live_zone_stats, snapshots_before
 from ridewait.primitives.spans import merge_runs
 from ridewait.schemas import CELL, STATS, ZONE_STATS
-from ridewait.session import materialize
+from ridewait.session import cached, materialize, run_together
 from ridewait.sources.stores import Draft
 from ridewait.streaming.base import ARRIVAL_ORDER
 from ridewait.streaming.rides import OpenRides
@@ -36,19 +36,25 @@ _SNAPSHOTS = f"minute_start timestamp_ntz, {ZONE_STATS}"
 class _PeriodicView(OpenRides):
     period: ClassVar[int]
 
-    def advance(self, batch: DataFrame, draft: Draft, summary: Row) -> None:
-        micros = self.period * MICROS_PER_SECOND
-        carried_period = F.lit(draft.notes.get("unfinished"))
-        messages = self.with_open_rides(batch).withColumn(
-            "period", F.coalesce(floor_div(F.col("arrival"), micros), carried_period)
-        )
-        draft.notes["unfinished"] = summary.last_arrival // micros
-        self.write_open_rides(batch, draft)
-        self.record(messages, draft, draft.notes["unfinished"])
+    def prepare(self, parsed: DataFrame) -> DataFrame:
+        period = floor_div(F.col("arrival"), self.period * MICROS_PER_SECOND)
+        return super().prepare(parsed).withColumn("period", period).drop("ts")
+
+    def advance(self, batch: DataFrame, draft: Draft) -> None:
+        # The stored rides stand for the period in which the previous batch ended.
+        period = F.coalesce("period", F.lit(draft.notes.get("unfinished")))
+        with cached(batch):
+            unfinished = draft.keep_greatest("unfinished", batch.agg(F.max("period")).first()[0])
+            messages = self.with_open_rides(batch).withColumn("period", period)
+            run_together(
+                self.spark,
+                lambda: self.write_open_rides(batch, draft),
+                lambda: self.record(messages, draft, unfinished or 0),
+            )
 
     @abstractmethod
     def record(self, messages: DataFrame, draft: Draft, unfinished: int) -> None:
-        """Store what follows from the open rides and a batch's messages, each with its ``period``."""
+        """Store what follows from the open rides and the new messages, all with a ``period``."""
 
     def unfinished_view(self) -> DataFrame:
         """The provisional view of the unfinished period."""
@@ -134,8 +140,7 @@ class LastKnownZones(_PeriodicView):
     tables = {**OpenRides.tables, "entries": f"{ZONE_STATS}, period bigint, provisional boolean"}
 
     def record(self, messages: DataFrame, draft: Draft, unfinished: int) -> None:
-        now = draft.read("open_rides").select("zone", "eta", F.lit(unfinished).alias("period"))
-        occupants = materialize(last_occupants(messages, ARRIVAL_ORDER, unfinished).union(now))
+        occupants = materialize(last_occupants(messages, ARRIVAL_ORDER, unfinished))
         upserts = live_zone_stats(occupants, ["period"]).withColumn(
             "provisional", F.col("period") == unfinished
         )

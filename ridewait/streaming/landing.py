@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ridewait.operators.parsing import accepted, is_rejected
 from ridewait.schemas import LOG_FIELDS, MESSAGES
-from ridewait.session import cached
+from ridewait.session import cached, run_together
 from ridewait.sources.archive import HOUR_FOLDERS, append_to_archive, scan_archive
 from ridewait.streaming.base import ARRIVAL_ORDER, QUARANTINE, StreamJob
 
@@ -18,6 +18,8 @@ class HourlyArchiver(StreamJob):
     It is meant to be run periodically with :meth:`catch_up`.
     """
 
+    message_types = None
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.archive = f"{folder}/archive"
@@ -29,8 +31,11 @@ class HourlyArchiver(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            self.quarantine.append(batch_id, batch.where(is_rejected()))
-            append_to_archive(accepted(batch).drop("payload"), self.archive, batch_id)
+            run_together(
+                self.spark,
+                lambda: self.quarantine.append(batch_id, batch.where(is_rejected())),
+                lambda: append_to_archive(accepted(batch).drop("payload"), self.archive, batch_id),
+            )
 
     def result(self) -> DataFrame:
         archived = scan_archive(self.spark, self.archive, _NUMBERED_MESSAGES)
@@ -57,9 +62,9 @@ class Deduplicator(StreamJob):
         # In a stream this is the time of the micro-batch, which a retry takes from the checkpoint.
         this_batch = F.current_timestamp()
         first_copies = (
-            accepted(parsed)
+            parsed.withColumn("seen_in", this_batch)
             .groupBy(*LOG_FIELDS)
-            .agg(F.min(F.struct(this_batch.alias("seen_in"), *ARRIVAL_ORDER)).alias("first"))
+            .agg(F.min(F.struct("seen_in", *ARRIVAL_ORDER)).alias("first"))
         )
         new = first_copies.where(F.col("first.seen_in") == this_batch)
         return new.select("first.record_no", *LOG_FIELDS)

@@ -1,15 +1,17 @@
 """The live view: count, mean and p90 of the remaining wait in each zone, after every batch."""
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridewait.functions.grid import CITY, Grid
 from ridewait.functions.messages import PICKUP, WAIT_TOLERANCE, is_type
 from ridewait.functions.times import DAY, MICROS_PER_SECOND, MINUTE, epoch_seconds, time_bucket
+from ridewait.jobs.profile import ProfileStore
 from ridewait.operators.live import compare_to_typical, live_zone_stats, sketched_zone_stats
 from ridewait.operators.parsing import accepted, is_rejected
 from ridewait.operators.serving import RECORD, current_record, record_stats
 from ridewait.schemas import ZONE_STATS
+from ridewait.session import cached, run_together
 from ridewait.sources.folders import FileSystem
 from ridewait.sources.keyvalue import CLOCK_CHANNEL, KeyValueSink
 from ridewait.sources.stores import Draft
@@ -32,6 +34,7 @@ class LiveZones(OpenRides):
     if there is one. Unusable records are kept in ``quarantine``.
     """
 
+    message_types = None
     tables = {**OpenRides.tables, "current": RECORD}
 
     def __init__(
@@ -47,7 +50,7 @@ class LiveZones(OpenRides):
         super().__init__(spark, folder, grid)
         self.period = period
         self.quarantine = self._table("quarantine", QUARANTINE)
-        self._zone_stats = live_zone_stats if exact else sketched_zone_stats
+        self._exact = exact
         self._sink = sink
         self._clock_files = FileSystem(spark, folder)
 
@@ -55,24 +58,35 @@ class LiveZones(OpenRides):
         payload = F.when(is_rejected(), F.col("payload")).alias("payload")
         return parsed.select(*MESSAGE_COLUMNS, "reason", payload)
 
-    def summaries(self) -> list[Column]:
+    def advance(self, batch: DataFrame, draft: Draft) -> None:
+        with cached(batch):
+            run_together(
+                self.spark,
+                lambda: self._write_view(accepted(batch), draft),
+                lambda: self._inspect(batch, draft),
+            )
+
+    def _write_view(self, messages: DataFrame, draft: Draft) -> None:
+        rides = self.write_open_rides(messages, draft)
+        if self._exact:
+            view = live_zone_stats(rides, most_etas=draft.size("open_rides"))
+        else:
+            view = sketched_zone_stats(rides)
+        draft.write("current", current_record(view))
+
+    def _inspect(self, batch: DataFrame, draft: Draft) -> None:
+        """Note the batch's clock and the newest time so far, and set its rejects aside."""
         ts = F.when(F.isnull("reason"), F.col("ts"))
-        return [
-            F.count_if(is_rejected()).alias("rejected"),
-            F.max(time_bucket(ts, self.period)).alias("clock"),
-            F.max(epoch_seconds(ts)).alias("newest"),
-        ]
-
-    def advance(self, batch: DataFrame, draft: Draft, summary: Row) -> None:
-        if summary.rejected:
+        draft.notes["clock"], newest, has_rejects = batch.agg(
+            F.max(time_bucket(ts, self.period)), F.max(epoch_seconds(ts)), F.bool_or(is_rejected())
+        ).first()
+        draft.keep_greatest("newest", newest)
+        if has_rejects:
             self.quarantine.append(draft.number, batch.where(is_rejected()))
-        rides = self.write_open_rides(accepted(batch), draft)
-        draft.write("current", current_record(self._zone_stats(rides)))
-        draft.notes["clock"] = summary.clock
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         super().process(batch, batch_id)
-        if self.state.is_at(batch_id) and (clock := self.state.notes()["clock"]) is not None:
+        if (clock := self.state.notes()["clock"]) is not None:
             self._announce(clock, batch_id)
 
     def _announce(self, clock: int, batch_id: int) -> None:
@@ -90,7 +104,10 @@ class LiveZones(OpenRides):
 
 
 class NowVsTypical(LiveZones):
-    """Also compares the live view with a typical day, at the time of the newest message so far."""
+    """Also compares the live view with a typical day, at the time of the newest message so far.
+
+    Every batch looks up the store's latest version, so a rebuilt typical day needs no restart.
+    """
 
     tables = {**LiveZones.tables, "comparison": _COMPARISON}
 
@@ -100,22 +117,19 @@ class NowVsTypical(LiveZones):
         folder: str,
         grid: Grid = CITY,
         *,
-        profile: DataFrame,
-        period: int = MINUTE,
+        typical: ProfileStore,
         tolerance: float = WAIT_TOLERANCE,
         sink: KeyValueSink | None = None,
     ) -> None:
-        super().__init__(spark, folder, grid, period=period, sink=sink)
-        self._profile = profile
+        super().__init__(spark, folder, grid, period=typical.period, sink=sink)
+        self._typical = typical
         self._tolerance = tolerance
 
-    def advance(self, batch: DataFrame, draft: Draft, summary: Row) -> None:
-        super().advance(batch, draft, summary)
-        if summary.newest is not None:
-            draft.notes["newest"] = max(summary.newest, draft.notes.get("newest", summary.newest))
-        bucket = draft.notes.get("newest", 0) % DAY // self.period
-        live = record_stats(draft.read("current"))
-        draft.write("comparison", compare_to_typical(live, self._profile, bucket, self._tolerance))
+    def advance(self, batch: DataFrame, draft: Draft) -> None:
+        super().advance(batch, draft)
+        bucket = (draft.notes["newest"] or 0) % DAY // self.period
+        live, profile = record_stats(draft.read("current")), self._typical.profile()
+        draft.write("comparison", compare_to_typical(live, profile, bucket, self._tolerance))
 
     def result(self) -> DataFrame:
         return self.state.read("comparison")
@@ -128,6 +142,8 @@ class ExpiringLiveZones(SnapshotJob):
     its pickup does not reopen the ride.
     """
 
+    # The arrival of an unusable record moves the time on, too.
+    message_types = None
     tables = {
         "recent": (
             "ride_id bigint, is_pickup boolean, ts timestamp_ntz, record_no bigint, zone int, "
@@ -143,20 +159,13 @@ class ExpiringLiveZones(SnapshotJob):
         self._max_age = max_age
 
     def prepare(self, parsed: DataFrame) -> DataFrame:
-        # Unusable records stay for now: their arrival moves the time on, too.
         return parsed.select(*MESSAGE_COLUMNS, "reason", is_type(PICKUP).alias("is_pickup"))
 
-    def advance(self, batch: DataFrame, draft: Draft, summary: Row) -> None:
-        now = summary.last_arrival // MICROS_PER_SECOND
-        stored = self.state.read("recent")
-        messages = stored.union(accepted(batch).select(*stored.columns))
-        # Of a ride's messages of one kind only the newest can matter, and it is the last to expire.
-        newest = (
-            messages.where(epoch_seconds("ts") > now - self._max_age)
-            .groupBy("ride_id", "is_pickup", F.isnull("zone"))
-            .agg(F.max(F.struct("ts", "record_no", "zone", "wait_time")).alias("message"))
-        )
-        recent = draft.write("recent", newest.select("ride_id", "is_pickup", "message.*"))
+    def advance(self, batch: DataFrame, draft: Draft) -> None:
+        with cached(batch):
+            last_arrival = draft.keep_greatest("arrival", batch.agg(F.max("arrival")).first()[0])
+            now = (last_arrival or 0) // MICROS_PER_SECOND
+            recent = draft.write("recent", self._recent_messages(accepted(batch), now))
 
         place = F.struct("ts", "record_no")
         rides = recent.groupBy("ride_id").agg(
@@ -164,7 +173,19 @@ class ExpiringLiveZones(SnapshotJob):
             F.max_by("zone", F.when(F.isnotnull("zone"), place)).alias("zone"),
             F.max_by("wait_time", place).alias("eta"),
         )
-        draft.write("view", live_zone_stats(rides.where(~F.col("picked_up"))))
+        waiting = rides.where(~F.col("picked_up"))
+        draft.write("view", live_zone_stats(waiting, most_etas=draft.size("recent")))
+
+    def _recent_messages(self, messages: DataFrame, now: int) -> DataFrame:
+        """Of a ride's messages of one kind only the newest matters, and it expires last."""
+        stored = self.state.read("recent")
+        return (
+            stored.union(messages.select(*stored.columns))
+            .where(epoch_seconds("ts") > now - self._max_age)
+            .groupBy("ride_id", "is_pickup", F.isnull("zone"))
+            .agg(F.max(F.struct("ts", "record_no", "zone", "wait_time")).alias("message"))
+            .select("ride_id", "is_pickup", "message.*")
+        )
 
     def result(self) -> DataFrame:
         return self.state.read("view")

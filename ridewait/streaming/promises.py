@@ -8,8 +8,8 @@ from ridewait.functions.messages import PICKUP, REQUEST, UPDATE, is_type
 from ridewait.functions.times import HOUR, shift_seconds, wall_clock
 from ridewait.models.eta_correction import correct_etas
 from ridewait.operators.promises import match_requests, overdue_alerts, peer_waits, rank_among_peers
-from ridewait.operators.rides import filter_in_grid, filter_pickups
-from ridewait.primitives.skew import hot_keys, salted_join
+from ridewait.operators.rides import filter_in_grid
+from ridewait.primitives.skew import salted_join
 from ridewait.session import cached, materialize
 from ridewait.streaming.base import ARRIVAL_ORDER, StreamJob, latest_by_key
 
@@ -37,6 +37,8 @@ class RequestPickupMatcher(StreamJob):
     own times, and appends a revised row for every request that it may have changed.
     """
 
+    message_types = (REQUEST, PICKUP)
+
     def __init__(
         self, spark: SparkSession, folder: str, grid: Grid = CITY, *, max_wait: int = HOUR
     ) -> None:
@@ -45,9 +47,6 @@ class RequestPickupMatcher(StreamJob):
         self._events = self._table("events", _EVENTS)
         self._matches = self._table("matches", _MATCHES)
 
-    def prepare(self, parsed: DataFrame) -> DataFrame:
-        return super().prepare(parsed).where(is_type(REQUEST, PICKUP))
-
     def process(self, batch: DataFrame, batch_id: int) -> None:
         new = self._events.append(batch_id, batch)
         first, last = new.agg(F.min("ts"), F.max("ts")).first()
@@ -57,7 +56,7 @@ class RequestPickupMatcher(StreamJob):
         latest = shift_seconds(wall_clock(last), self._max_wait)
         nearby = self._events.read().where(F.col("ts").between(earliest, latest))
         rides = new.select("ride_id").distinct()
-        touched = salted_join(nearby, rides, "ride_id", hot_keys(nearby, "ride_id"), "record_no")
+        touched = salted_join(nearby, rides, "ride_id", row_id="record_no")
         matches = match_requests(materialize(touched), self._max_wait)
         self._matches.append(batch_id, matches.where(F.col("request_ts") <= wall_clock(last)))
 
@@ -101,6 +100,8 @@ class OverdueAlerts(StreamJob):
 class SlowPickups(StreamJob):
     """Ranks each pickup's wait among the served rides of ``history`` in its zone and hour."""
 
+    message_types = (PICKUP,)
+
     def __init__(
         self, spark: SparkSession, folder: str, grid: Grid = CITY, *, history: DataFrame
     ) -> None:
@@ -109,7 +110,7 @@ class SlowPickups(StreamJob):
         self._scores = self._table("scores", _SCORES)
 
     def prepare(self, parsed: DataFrame) -> DataFrame:
-        return filter_in_grid(filter_pickups(super().prepare(parsed)))
+        return filter_in_grid(super().prepare(parsed))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
@@ -122,14 +123,15 @@ class SlowPickups(StreamJob):
 class EtaCorrector(StreamJob):
     """Appends every estimate together with its correction by a trained ``model``."""
 
+    message_types = (REQUEST, UPDATE)
+
     def __init__(self, spark: SparkSession, folder: str, *, model: DataFrame) -> None:
         super().__init__(spark, folder)
         self._model = model
         self._corrections = self._table("corrections", _CORRECTIONS)
 
     def prepare(self, parsed: DataFrame) -> DataFrame:
-        estimates = super().prepare(parsed).where(is_type(REQUEST, UPDATE))
-        return correct_etas(estimates, self._model).withColumnRenamed("wait_time", "reported_eta")
+        return correct_etas(parsed, self._model).withColumnRenamed("wait_time", "reported_eta")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self._corrections.append(batch_id, batch)

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from ridewait.functions.times import wall_clock
 from ridewait.primitives.ordered import cut_points
+from ridewait.session import spread
 from ridewait.sources.folders import FileSystem
 from ridewait.sources.topic import stream_records
 from ridewait.streaming.base import StreamJob
 
-DELIVERIES = 3
+DELIVERIES = 2
 
 
 def replay(
@@ -52,10 +53,11 @@ def replay(
 def _deliver(
     records: DataFrame, pauses: Sequence[datetime], files: FileSystem, topic: str
 ) -> Iterator[str]:
-    """Write all deliveries in one pass without a shuffle, then move them in one at a time."""
+    """Write all deliveries in one pass, then move them in one at a time."""
     passed = ((F.col("arrived_at") >= wall_clock(pause)).cast("int") for pause in pauses)
     waiting = f"{topic}-waiting"
-    records.withColumn("part", sum(passed, F.lit(0))).write.partitionBy("part").parquet(waiting)
+    numbered = spread(records).withColumn("part", sum(passed, F.lit(0)))
+    numbered.write.partitionBy("part").parquet(waiting)
     for name in (f"part={number}" for number in range(len(pauses) + 1)):
         if files.exists(f"{waiting}/{name}"):
             files.move(f"{waiting}/{name}", f"{topic}/{name}")

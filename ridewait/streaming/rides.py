@@ -1,11 +1,12 @@
 """The table of open rides, kept from the stream, and the feed of its changes."""
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridewait.functions.messages import UPDATE
 from ridewait.operators.live import state_changes
 from ridewait.operators.rides import open_rides
+from ridewait.session import cached, run_together
 from ridewait.sources.stores import Draft
 from ridewait.streaming.base import ARRIVAL_ORDER, SnapshotJob
 
@@ -21,7 +22,7 @@ class OpenRides(SnapshotJob):
     tables = {"open_rides": "ride_id bigint, zone int, eta double, last_record_no bigint"}
 
     def with_open_rides(self, messages: DataFrame) -> DataFrame:
-        """Put an update for each stored ride before ``messages``; a null ``arrival`` sorts first."""
+        """Add an update for each stored ride, with a null ``arrival`` so that it sorts first."""
         carried = (
             self.state.read("open_rides")
             .withColumnsRenamed({"eta": "wait_time", "last_record_no": "record_no"})
@@ -34,7 +35,7 @@ class OpenRides(SnapshotJob):
         rides = open_rides(self.with_open_rides(messages), ARRIVAL_ORDER, last=["record_no"])
         return draft.write("open_rides", rides)
 
-    def advance(self, batch: DataFrame, draft: Draft, summary: Row) -> None:
+    def advance(self, batch: DataFrame, draft: Draft) -> None:
         self.write_open_rides(batch, draft)
 
     def result(self) -> DataFrame:
@@ -44,11 +45,17 @@ class OpenRides(SnapshotJob):
 class RideStateChanges(OpenRides):
     """Appends a row for every opening of a ride, move between zones and closing."""
 
-    def advance(self, batch: DataFrame, draft: Draft, summary: Row) -> None:
+    def advance(self, batch: DataFrame, draft: Draft) -> None:
+        with cached(batch):
+            run_together(
+                self.spark,
+                lambda: self.write_open_rides(batch, draft),
+                lambda: self._append_changes(batch, draft.number),
+            )
+
+    def _append_changes(self, batch: DataFrame, batch_id: int) -> None:
         changes = state_changes(self.with_open_rides(batch), ARRIVAL_ORDER)
-        new_changes = changes.where(F.isnotnull("arrival"))
-        self._table("changes", _CHANGES).append(draft.number, new_changes)
-        self.write_open_rides(batch, draft)
+        self._table("changes", _CHANGES).append(batch_id, changes.where(F.isnotnull("arrival")))
 
     def result(self) -> DataFrame:
         return self._table("changes", _CHANGES).read()

@@ -2,7 +2,7 @@
 
 from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame, GroupedData, Row, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from ridewait.functions.grid import CITY, Grid
@@ -18,7 +18,7 @@ from ridewait.functions.times import (
     period_start,
     time_bucket,
 )
-from ridewait.operators.parsing import accepted, is_rejected
+from ridewait.operators.parsing import is_rejected
 from ridewait.operators.rides import filter_in_grid
 from ridewait.primitives.spans import merge_runs
 from ridewait.sources.stores import Draft
@@ -68,7 +68,7 @@ class StreamClock(_ArrivalAggregate):
     keys = ("tick",)
 
     def prepare(self, parsed: DataFrame) -> DataFrame:
-        ticks = _by_arrival(accepted(parsed), "1 second").agg(
+        ticks = _by_arrival(parsed, "1 second").agg(
             F.max(time_bucket("ts")).cast("string").alias("value"), F.max("ts").alias("max_ts")
         )
         return ticks.withColumn("tick", as_wall_clock("window.start"))
@@ -81,6 +81,7 @@ class StreamClock(_ArrivalAggregate):
 class DeliveryLag(_ArrivalAggregate):
     """Volume, unusable records and delivery delay for each shard and minute of arrival."""
 
+    message_types = None
     output = "lag"
     schema = (
         "shard int, minute_start timestamp_ntz, record_count bigint, rejected_count bigint, "
@@ -107,6 +108,7 @@ class DemandWindows(_ArrivalAggregate):
     parts, one for each hour in which its messages arrived, so that its state expires.
     """
 
+    message_types = (REQUEST, PICKUP)
     output = "demand"
     schema = (
         "window_start timestamp_ntz, zone int, arrival_hour timestamp_ntz, "
@@ -117,8 +119,8 @@ class DemandWindows(_ArrivalAggregate):
     def prepare(self, parsed: DataFrame) -> DataFrame:
         in_time = _delay_micros() <= MAX_DEMAND_DELAY * MICROS_PER_SECOND
         counted = (
-            filter_in_grid(accepted(parsed))
-            .where(is_type(REQUEST, PICKUP) & in_time)
+            filter_in_grid(parsed)
+            .where(in_time)
             .withColumn("quarter", F.window("ts", "15 minutes", "5 minutes"))
             .withColumn("window_start", F.col("quarter.start"))
         )
@@ -146,6 +148,7 @@ class RequestBursts(SnapshotJob):
     stored bursts, so a request may unite two bursts however late it comes.
     """
 
+    message_types = (REQUEST,)
     tables = {
         "bursts": "zone int, first bigint, last bigint, request_count bigint, total_wait double"
     }
@@ -157,10 +160,9 @@ class RequestBursts(SnapshotJob):
         self._max_pause = max_pause
 
     def prepare(self, parsed: DataFrame) -> DataFrame:
-        requests = filter_in_grid(accepted(parsed)).where(is_type(REQUEST))
-        return requests.select("arrival", "zone", epoch_seconds("ts").alias("second"), "wait_time")
+        return filter_in_grid(super().prepare(parsed)).withColumn("second", epoch_seconds("ts"))
 
-    def advance(self, batch: DataFrame, draft: Draft, summary: Row) -> None:
+    def advance(self, batch: DataFrame, draft: Draft) -> None:
         stretch = floor_div(F.col("second"), self._max_pause + 1).alias("stretch")
         stretches = batch.groupBy("zone", stretch).agg(
             F.min("second").alias("first"),

@@ -2,10 +2,12 @@
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from ridewait.plans.definitions import sql_definitions, with_terms
 from ridewait.sources.tables import TABLE_SCHEMAS
 
 
@@ -17,6 +19,21 @@ def duck_tables(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def run_sql(data_dir: str, select: str) -> pd.DataFrame:
+    """The result of a statement that may use the notions of the queries' definitions."""
+    return duck_tables(data_dir).sql(with_terms(select)).df()
+
+
+def rows_of(table: DataFrame) -> list[tuple]:
+    """The rows as plain tuples, sorted by all columns."""
+    return [tuple(row) for row in table.orderBy(*table.columns).collect()]
+
+
+def assert_matches_definition(actual: DataFrame, name: str, data_dir: str) -> None:
+    """``actual`` is what the SQL definition of query ``name`` gives for the data folder."""
+    assert_same_table(actual, duck_tables(data_dir).sql(sql_definitions()[name]).to_arrow_table())
+
+
 def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
     """The same columns, types and rows in any order, with doubles equal but for rounding."""
     assert actual.schema.simpleString() == from_arrow_schema(expected.schema, True).simpleString()
