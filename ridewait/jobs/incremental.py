@@ -1,7 +1,9 @@
 """Tables that are brought up to date load by load, from what is stored and the new load alone."""
 
+import posixpath
+import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,10 +17,17 @@ from ridewait.operators.profile import (
     profile_from_tallies,
     tally_pickups,
 )
-from ridewait.operators.rides import RIDE_SUMMARY, filter_pickups, merge_into_summaries, ride_table
+from ridewait.operators.rides import (
+    RIDE_SUMMARY,
+    filter_pickups,
+    merge_summaries,
+    ride_table,
+    summarise_rides,
+)
 from ridewait.schemas import PROFILE
-from ridewait.session import cached
-from ridewait.sources.stores import Draft, SnapshotStore
+from ridewait.session import cached, materialize
+from ridewait.sources.folders import FileSystem
+from ridewait.sources.stores import Draft, SnapshotStore, read_parquet
 
 
 class IncrementalTable(ABC):
@@ -100,12 +109,45 @@ class RollingTypicalDay(IncrementalTable):
 
 
 class RideTable(IncrementalTable):
-    """One row per ride, right whatever the order in which its messages are loaded."""
+    """One row per ride, right whatever the order in which its messages are loaded.
+
+    The table grows without bound, so a load rewrites only the files that hold one of its rides.
+    Files cover ranges of ride ids, and a version is the list of those that are current. Files that
+    it replaces stay in place for readers of earlier versions.
+    """
+
+    tables = {}
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
+        self._spark = spark
+        self._rides = f"{folder}/rides"
 
-    tables = {"rides": RIDE_SUMMARY}
+    def files(self) -> list[str]:
+        """The current files, relative to the subfolder ``rides``."""
+        return self.store.notes().get("files", [])
 
     def _merge(self, load: DataFrame, draft: Draft) -> None:
-        draft.write("rides", merge_into_summaries(self.store.read("rides"), load))
+        new = materialize(summarise_rides(load))
+        touched = self._files_holding(new)
+        both = self._read(touched).unionByName(new)
+        part = uuid.uuid4().hex
+        merge_summaries(both.repartitionByRange("ride_id")).write.parquet(f"{self._rides}/{part}")
+        written = FileSystem(self._spark, self._rides).names(f"{self._rides}/{part}", "part-")
+        untouched = sorted(set(self.files()) - set(touched))
+        draft.notes["files"] = [*untouched, *(f"{part}/{name}" for name in written)]
+
+    def _files_holding(self, rides: DataFrame) -> list[str]:
+        by_name = {posixpath.basename(path): path for path in self.files()}
+        if not by_name:
+            return []
+        stored = self._read(self.files()).select("ride_id", "_metadata.file_name")
+        in_range = F.col("ride_id").between(*rides.agg(F.min("ride_id"), F.max("ride_id")).first())
+        holding = stored.where(in_range).join(rides, "ride_id", "left_semi")
+        return [by_name[name] for (name,) in holding.select("file_name").distinct().collect()]
+
+    def _read(self, files: Sequence[str]) -> DataFrame:
+        return read_parquet(self._spark, RIDE_SUMMARY, [f"{self._rides}/{path}" for path in files])
 
     def result(self) -> DataFrame:
-        return ride_table(self.store.read("rides"))
+        return ride_table(self._read(self.files()))

@@ -79,8 +79,7 @@ def write_eta_updates(request_lines: DataFrame, output: str, step: int = UPDATE_
 def merge_message_files(part_lines: DataFrame, output: str) -> None:
     """Merge request, update and pickup lines into one ordered, numbered ``log``."""
     with new_output(part_lines.sparkSession, output) as folder:
-        numbered = part_lines.withColumn("line_no", F.monotonically_increasing_id())
-        log = eventlog.assign_log_sequence(_screen_parts(numbered, folder), "line_no")
+        log = eventlog.assign_log_sequence(_screen_parts(part_lines, folder))
         write_message_log(log, f"{folder}/log")
 
 

@@ -1,5 +1,7 @@
 """Send stored log lines to a topic, unvalidated, keeping each ride's lines in order."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,39 +31,50 @@ def publish_to_folder(lines: DataFrame, topic: str, shards: int = 2, commits: in
     after a stop neither loses nor repeats a line.
     """
     records = AppendTable(lines.sparkSession, topic, PUBLISHED_RECORDS)
-    for part in split_at(lines, "line_id", cut_points(lines, ["line_id"], commits)[0]):
-        _append_unsent(part, records, shards)
+    end, latest = _TopicEnd([0] * shards), records.read()
+    for part in _successive_parts(lines, commits):
+        end.move_past(latest)
+        latest = records.append(records.next_batch(), end.records_after(part))
     return records.read()
 
 
-def _append_unsent(lines: DataFrame, records: AppendTable, shards: int) -> None:
-    ends = (
-        records.read()
-        .withColumn("arrival", epoch_micros("arrived_at"))
-        .groupBy("shard")
-        .agg(*(F.max(name).alias(name) for name in ("record_no", "arrival", "shard_offset")))
-        .collect()
-    )
-    sent_at = F.current_timestamp()
-    if ends:
-        lines = lines.where(F.col("line_id") > max(end.record_no for end in ends))
-        sent_at = F.greatest(sent_at, F.timestamp_micros(F.lit(max(end.arrival for end in ends))))
-    sizes = {end.shard: end.shard_offset + 1 for end in ends}
-    shard_size = F.get(F.lit([sizes.get(shard, 0) for shard in range(shards)]), "shard")
-
-    sliced = _sendable(with_slices(lines, ["line_id"]))
-    keyed = sliced.withColumn("shard", F.pmod(F.hash("ride"), F.lit(shards)))
-    queued = with_running(keyed, ["shard"], ["line_id"], {"ahead": sum_before(F.lit(1))})
-    records.append(
-        records.next_batch(),
-        queued.select(
+def _successive_parts(lines: DataFrame, count: int) -> list[DataFrame]:
+    (cuts,) = cut_points(lines, ["line_id"], count)
+    return split_at(lines, "line_id", cuts)
+
+
+@dataclass
+class _TopicEnd:
+    """Where a topic stands: the size of each shard, and its last line and time of arrival."""
+
+    shard_sizes: list[int]
+    last_line: int | None = None
+    last_arrival: int = 0
+
+    def move_past(self, records: DataFrame) -> None:
+        """Take in records that follow all those seen before."""
+        ends = records.groupBy("shard").agg(
+            F.max("record_no").alias("line"), F.max(epoch_micros("arrived_at")), F.count("*")
+        )
+        for shard, line, arrival, size in sorted(ends.collect(), key=lambda end: end.line):
+            self.shard_sizes[shard] += size
+            self.last_line, self.last_arrival = line, arrival
+
+    def records_after(self, lines: DataFrame) -> DataFrame:
+        """The records that continue the topic with those of ``lines`` that it does not hold."""
+        if self.last_line is not None:
+            lines = lines.where(F.col("line_id") > self.last_line)
+        shard = F.pmod(F.hash("ride"), F.lit(len(self.shard_sizes)))
+        keyed = _sendable(with_slices(lines, ["line_id"])).withColumn("shard", shard)
+        queued = with_running(keyed, ["shard"], ["line_id"], {"ahead": sum_before(F.lit(1))})
+        sent_at = F.greatest(F.current_timestamp(), F.timestamp_micros(F.lit(self.last_arrival)))
+        return queued.select(
             F.col("line_id").alias("record_no"),
             "shard",
             as_wall_clock(sent_at).alias("arrived_at"),
             _payload().alias("payload"),
-            (shard_size + F.col("ahead")).alias("shard_offset"),
-        ),
-    )
+            (F.get(F.lit(self.shard_sizes), "shard") + F.col("ahead")).alias("shard_offset"),
+        )
 
 
 def publish_to_kafka(lines: DataFrame, location: str, commits: int = 1) -> None:
@@ -70,6 +83,6 @@ def publish_to_kafka(lines: DataFrame, location: str, commits: int = 1) -> None:
     Order needs one producer per ride, so more ranges are what limits a stuck ride's share of a
     task. Kafka delivers at least once; the de-duplicating stream job drops what a retry repeats.
     """
-    for part in split_at(lines, "line_id", cut_points(lines, ["line_id"], commits)[0]):
+    for part in _successive_parts(lines, commits):
         in_order = _sendable(part).repartition("ride").sortWithinPartitions("line_id")
         write_to_kafka(in_order, F.col("ride"), _payload(), location)

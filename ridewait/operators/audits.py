@@ -18,11 +18,11 @@ from ridewait.operators.rides import first_of_type, labelled_estimates
 from ridewait.operators.traffic import counts_by_type
 from ridewait.primitives.ordered import (
     SLICE,
-    distinct_with_slices,
     last_before,
     max_before,
     with_running,
     with_slices,
+    with_slices_unflooded,
 )
 from ridewait.primitives.quantiles import describe
 from ridewait.primitives.skew import salted_join
@@ -84,14 +84,15 @@ def ride_log_audit(messages: DataFrame) -> DataFrame:
 
 def late_messages(messages: DataFrame, allowed_seconds: int = 120) -> DataFrame:
     """Messages stored more than ``allowed_seconds`` behind the newest ``ts`` before them."""
-    once = distinct_with_slices(messages.select("seq", "ride_id", "ts"), [], ["seq"])
-    clocked = with_running(once, [], ["seq"], {"clock_ts": max_before(F.col("ts"))})
-    return clocked.withColumns(
+    sliced = with_slices_unflooded(messages.select("seq", "ride_id", "ts"), ["seq"])
+    clocked = with_running(sliced, [], ["seq"], {"clock_ts": max_before(F.col("ts"))}).withColumns(
         {
             "behind_seconds": seconds_between("ts", "clock_ts"),
             "missed_hour": period_index("ts", HOUR) != period_index("clock_ts", HOUR),
         }
-    ).where(F.col("behind_seconds") > allowed_seconds)
+    )
+    # A copy never moves the clock, so it is enough to drop copies among the late messages.
+    return clocked.where(F.col("behind_seconds") > allowed_seconds).distinct()
 
 
 def update_gaps(messages: DataFrame, step: int = UPDATE_STEP) -> DataFrame:
@@ -103,7 +104,9 @@ def update_gaps(messages: DataFrame, step: int = UPDATE_STEP) -> DataFrame:
     estimates = messages.where(is_type(REQUEST, UPDATE)).select(
         "ride_id", epoch_seconds("ts").alias("second"), "seq", "wait_time"
     )
-    slices = _summarise_steps(distinct_with_slices(estimates, ["ride_id"], ["second", "seq"]), step)
+    sliced = with_slices_unflooded(estimates, ["second", "seq"])
+    # One shuffle serves both to drop the copies and for the windows.
+    slices = _summarise_steps(sliced.repartition("ride_id", SLICE).distinct(), step)
 
     in_ride = Window.partitionBy("ride_id").orderBy(SLICE)
     offset = F.sum("size").over(in_ride) - F.col("size")

@@ -108,15 +108,14 @@ def sort_by_time(part: DataFrame) -> DataFrame:
     return part.orderBy("ts", "ride_id")
 
 
-def assign_log_sequence(messages: DataFrame, *tie_breaks: str) -> DataFrame:
+def assign_log_sequence(messages: DataFrame) -> DataFrame:
     """Sort messages into a log and number them from 0 as ``seq``.
 
     Within a second, requests come first and pickups last, so a ride without a wait still opens
-    before it closes. ``tie_breaks`` let many copies of one message be split between tasks.
+    before it closes.
     """
     order = ["ts", type_rank(F.col("msg_type")), "ride_id", "wait_time", "longitude", "latitude"]
-    narrow = messages.select(*PART_FIELDS, "msg_type", *tie_breaks)
-    return number_rows(narrow, [*order, *tie_breaks], "seq").select(*LOG_FIELDS)
+    return number_rows(messages.select(*PART_FIELDS, "msg_type"), order, "seq").select(*LOG_FIELDS)
 
 
 def message_log(rides: DataFrame, step: int = UPDATE_STEP) -> DataFrame:

@@ -93,11 +93,8 @@ def open_rides_as_of(messages: DataFrame, moment: datetime) -> DataFrame:
     return rides.withColumn("silent_seconds", seconds_between("last_ts", wall_clock(moment)))
 
 
-def merge_into_summaries(summaries: DataFrame, messages: DataFrame) -> DataFrame:
-    """Bring rows of ``RIDE_SUMMARY`` up to date with more messages.
-
-    Every field is a minimum or a maximum, so order and repetition of the messages do not matter.
-    """
+def summarise_rides(messages: DataFrame) -> DataFrame:
+    """One row of ``RIDE_SUMMARY`` for each ride among the messages."""
     message = F.struct("ts", "seq", "wait_time")
     singles = messages.select(
         "ride_id",
@@ -106,9 +103,14 @@ def merge_into_summaries(summaries: DataFrame, messages: DataFrame) -> DataFrame
         F.col("ts").alias("last_ts"),
         F.when(F.isnotnull("zone"), F.struct("ts", "seq", "zone")).alias("last_placed"),
     )
+    return merge_summaries(singles)
+
+
+def merge_summaries(summaries: DataFrame) -> DataFrame:
+    """Unite each ride's summaries. All fields are minima or maxima, so repeats do not matter."""
     earliest = (F.min(name).alias(name) for name in ("request", "pickup"))
     latest = (F.max(name).alias(name) for name in ("last_ts", "last_placed"))
-    return summaries.unionByName(singles).groupBy("ride_id").agg(*earliest, *latest)
+    return summaries.groupBy("ride_id").agg(*earliest, *latest)
 
 
 def ride_table(summaries: DataFrame) -> DataFrame:

@@ -41,7 +41,7 @@ def with_components(nodes: DataFrame, node: str, neighbours: Column) -> DataFram
         edges = _relabel(placed.where(~is_inner), "left", merges)
         edges = _relabel(edges, "right", merges).select("left", "right").distinct()
         width *= BLOCKS_PER_MERGE
-    return labelled
+    return labelled.select(*nodes.columns, "component")
 
 
 def _relabel(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:

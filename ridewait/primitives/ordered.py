@@ -18,6 +18,8 @@ from ridewait.session import materialize, task_count
 SLICE = "_slice"
 
 _SLICES_PER_TASK = 4
+_SAMPLE_PER_PART = 20
+_MIN_SAMPLE = 2_000
 # monotonically_increasing_id() holds the row's place in these low bits, and its partition above.
 _PLACE_BITS = 33
 
@@ -27,13 +29,23 @@ def position(order: Sequence[str]) -> Column:
     return F.col(order[0]) if len(order) == 1 else F.struct(*order)
 
 
-def cut_points(rows: DataFrame, columns: Sequence[Column | str], parts: int) -> list[list]:
-    """For each numeric column, fewer than ``parts`` values that cut it into similar shares."""
-    if parts < 2:
+def cut_points(rows: DataFrame, columns: Sequence[str], parts: int) -> list[list]:
+    """For each number or time column, under ``parts`` values that cut it into similar shares.
+
+    They come from a sample whose size depends on ``parts`` alone. Sketches of all rows would have
+    to be merged in one task, one for every split of the input.
+    """
+    size = rows.count() if parts > 1 else 0
+    if not size:
         return [[] for _ in columns]
-    shares = F.lit(np.arange(1, parts) / parts)
-    estimates = (F.percentile_approx(column, shares, max(100, 4 * parts)) for column in columns)
-    return [sorted(set(cuts or ())) for cuts in rows.agg(*estimates).first()]
+    wanted = max(_MIN_SAMPLE, _SAMPLE_PER_PART * parts)
+    sample = rows.select(*columns).sample(min(1.0, wanted / size), seed=0).collect()
+    cuts = []
+    for column in columns:
+        values = sorted(row[column] for row in sample if row[column] is not None)
+        places = (len(values) * part // parts for part in range(1, parts) if values)
+        cuts.append(sorted({values[place] for place in places}))
+    return cuts
 
 
 def split_at(rows: DataFrame, column: str, cuts: Sequence) -> list[DataFrame]:
@@ -55,16 +67,15 @@ def with_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return _slice(rows, order, cut_points(rows, order, _slice_count(rows)))
 
 
-def distinct_with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """:func:`with_slices` for rows of which each counts once; the last of ``order`` is their id.
+def with_slices_unflooded(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """:func:`with_slices` for rows whose copies are not needed; the last of ``order`` is their id.
 
-    Copies share a key and a slice, so one shuffle serves both to drop them and for the windows. A
-    flood of copies shows as a repeated cut point; then they are dropped before that shuffle.
+    Copies share a slice. A flood of them shows as a repeated cut point, and only then is a shuffle
+    spent on dropping them first.
     """
     cuts = cut_points(rows, order, _slice_count(rows))
-    if len(cuts[-1]) < _slice_count(rows) - 1:
-        return _slice(rows.distinct(), order, cuts)
-    return _slice(rows, order, cuts).repartition(*keys, SLICE).distinct()
+    is_flooded = len(cuts[-1]) < _slice_count(rows) - 1
+    return _slice(rows.distinct() if is_flooded else rows, order, cuts)
 
 
 def _slice_count(rows: DataFrame) -> int:
@@ -159,13 +170,14 @@ def with_running(
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Sort by ``order`` and number the rows from 0 without gaps, in a single shuffle.
 
-    The result stays sorted across its partitions, so files written from it are in order. End
-    ``order`` with a unique column, or many equal rows will share a task.
+    The result stays sorted across its partitions, so files written from it are in order. Rows that
+    tie are told apart by the partition they come from, so even a flood of them is split up.
     """
     tasks = task_count(rows.sparkSession)
     # Range boundaries come from a sample, so the sorted rows must be fixed before they are counted.
     ranged = materialize(
-        rows.repartitionByRange(tasks, *order)
+        rows.withColumn(name, F.spark_partition_id())
+        .repartitionByRange(tasks, *order, name)
         .sortWithinPartitions(*order)
         .withColumn(name, F.monotonically_increasing_id())
     )

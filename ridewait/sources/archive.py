@@ -17,11 +17,13 @@ def write_archive(messages: DataFrame, path: str) -> None:
     """File messages under the date and hour of their ``ts``, in a new archive.
 
     Tasks take equal ranges of time, not whole hours. A quiet hour thus gets one file, and a busy
-    hour, or even a busy second, is shared by as many tasks as it needs.
+    hour, a busy second or a flood of copies is shared by as many tasks as it needs.
     """
     filed = messages.withColumns({"archive_date": date_of("ts"), "archive_hour": hour_of_day("ts")})
     (
-        filed.repartitionByRange(task_count(messages.sparkSession), "ts", F.hash(*messages.columns))
+        filed.withColumn("tie", F.hash(*messages.columns, F.spark_partition_id()))
+        .repartitionByRange(task_count(messages.sparkSession), "ts", "tie")
+        .drop("tie")
         .sortWithinPartitions(*HOUR_FOLDERS, "ts")
         .write.partitionBy(*HOUR_FOLDERS)
         .parquet(path)

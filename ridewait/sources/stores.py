@@ -6,11 +6,13 @@ time.
 """
 
 import json
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ridewait.session import empty_table
@@ -19,13 +21,25 @@ from ridewait.sources.folders import FileSystem, new_output
 _VERSION = "version="
 _BATCH = "batch="
 _NOTES = "_notes.json"
-_VERSIONS_KEPT = 10
+VERSIONS_KEPT = 10
+
+
+def read_parquet(spark: SparkSession, schema: str, paths: Sequence[str]) -> DataFrame:
+    """The rows of any number of Parquet files or folders, even of none."""
+    return spark.read.schema(schema).parquet(*paths) if paths else empty_table(spark, schema)
 
 
 def _last_number(files: FileSystem, folder: str, prefix: str) -> int:
     return max((int(name.removeprefix(prefix)) for name in files.names(folder, prefix)), default=-1)
 
 
+def _is_retry(folder: str, last_stored: int, batch_id: int) -> bool:
+    """Spark repeats only the latest batch. An earlier one means that the checkpoint was changed."""
+    if last_stored > batch_id:
+        raise RuntimeError(f"{folder} is ahead of the stream; is this its checkpoint?")
+    return last_stored == batch_id
+
+
 def _conform(rows: DataFrame, schema: str) -> DataFrame:
     """The columns that ``schema`` declares, in its order and of its types."""
     return rows.to(StructType.fromDDL(schema))
@@ -80,17 +94,13 @@ class SnapshotStore:
 
     def is_at(self, batch_id: int) -> bool:
         """Whether a micro-batch is already applied, as when it is retried after a crash."""
-        version = self.version()
-        if version > batch_id:
-            raise RuntimeError(f"{self._root} is ahead of the stream; is this its checkpoint?")
-        return version == batch_id
+        return _is_retry(self._root, self.version(), batch_id)
 
     def read(self, table: str) -> DataFrame:
         """A table of the latest version; empty before the first."""
-        version, schema = self.version(), self._schemas[table]
-        if version < 0:
-            return empty_table(self._spark, schema)
-        return self._spark.read.schema(schema).parquet(f"{self._folder(version)}/{table}")
+        version = self.version()
+        paths = [f"{self._folder(version)}/{table}"] if version >= 0 else []
+        return read_parquet(self._spark, self._schemas[table], paths)
 
     def notes(self) -> dict:
         """The few JSON values that the latest version keeps beside its tables."""
@@ -107,7 +117,7 @@ class SnapshotStore:
             draft = Draft(self._spark, self._schemas, folder, number, self.notes())
             yield draft
             self._files.write_text(f"{folder}/{_NOTES}", json.dumps(draft.notes))
-        self._files.keep_last_written(_VERSIONS_KEPT)
+        self._files.keep_last_written(VERSIONS_KEPT)
 
     def _folder(self, version: int) -> str:
         return f"{self._root}/{_VERSION}{version}"
@@ -126,19 +136,26 @@ class AppendTable:
         """The number after that of the last batch."""
         return _last_number(self._files, self._root, _BATCH) + 1
 
+    def is_at(self, batch_id: int) -> bool:
+        """Whether a micro-batch is already appended, as when it is retried after a crash."""
+        is_stored = self._files.exists(self._folder(batch_id))
+        return is_stored and _is_retry(self._root, self.next_batch() - 1, batch_id)
+
     def append(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Add a batch unless it is there already, and return it as stored."""
-        if not self._files.exists(self._folder(batch_id)):
+        if not self.is_at(batch_id):
             with new_output(self._spark, self._folder(batch_id)) as folder:
                 _conform(rows, self._schema).write.parquet(folder)
-        return self._spark.read.schema(self._schema).parquet(self._folder(batch_id))
+        return self.read_only([batch_id])
+
+    def read_only(self, batch_ids: Sequence[int]) -> DataFrame:
+        """The rows of some batches, without listing the others."""
+        return read_parquet(self._spark, self._schema, [*map(self._folder, batch_ids)])
 
     def read_batches(self) -> DataFrame:
         """All rows, each with the number of its ``batch``."""
-        schema = f"{self._schema}, batch bigint"
-        if not self._files.exists(self._root):
-            return empty_table(self._spark, schema)
-        return self._spark.read.schema(schema).parquet(self._root)
+        paths = [self._root] if self._files.exists(self._root) else []
+        return read_parquet(self._spark, f"{self._schema}, batch bigint", paths)
 
     def read(self) -> DataFrame:
         """All rows."""
@@ -146,3 +163,34 @@ class AppendTable:
 
     def _folder(self, batch_id: int) -> str:
         return f"{self._root}/{_BATCH}{batch_id}"
+
+
+class KeyRanges:
+    """The range of a numeric key in each batch of a table.
+
+    A stream that looks into its own past through this opens only the batches that can hold what it
+    needs, so its lookups do not slow down with age. One scan rebuilds the ranges after a restart.
+    """
+
+    def __init__(self, table: AppendTable, key: Column) -> None:
+        self.table = table
+        self._key = key
+
+    @cached_property
+    def _ranges(self) -> dict[int, tuple[int, int]]:
+        batches = self.table.read_batches().groupBy("batch").agg(F.min(self._key), F.max(self._key))
+        return {batch_id: (lowest, highest) for batch_id, lowest, highest in batches.collect()}
+
+    def append(self, batch_id: int, rows: DataFrame, lowest: int, highest: int) -> None:
+        """Append a batch whose keys all lie from ``lowest`` to ``highest``."""
+        self._ranges[batch_id] = (lowest, highest)
+        self.table.append(batch_id, rows)
+
+    def read_before(self, batch_id: int, lowest: int, highest: int) -> DataFrame:
+        """The rows of earlier batches with a key from ``lowest`` to ``highest``."""
+        overlapping = [
+            number
+            for number, (first, last) in self._ranges.items()
+            if number < batch_id and first <= highest and last >= lowest
+        ]
+        return self.table.read_only(overlapping).where(self._key.between(lowest, highest))

@@ -30,10 +30,15 @@ def kafka_options(location: str, topic_option: str) -> dict[str, str]:
     return {"kafka.bootstrap.servers": brokers, topic_option: topics}
 
 
-def from_kafka(rows: DataFrame, time_zone: str = "UTC") -> DataFrame:
-    """Rows of the Kafka connector as records; ``arrived_at`` is on the clock of ``time_zone``."""
+def from_kafka(rows: DataFrame, topics: Sequence[str], time_zone: str) -> DataFrame:
+    """Rows of the Kafka connector as records; ``arrived_at`` is on the clock of ``time_zone``.
+
+    ``record_no`` interleaves the offsets of all partitions of ``topics``, so it is unique.
+    """
+    topic_no = F.array_position(F.lit(list(topics)), F.col("topic"))
+    offset = F.col("offset") * len(topics) + topic_no
     return rows.select(
-        (F.col("offset") * _MAX_KAFKA_PARTITIONS + F.col("partition")).alias("record_no"),
+        (offset * _MAX_KAFKA_PARTITIONS + F.col("partition")).alias("record_no"),
         F.col("partition").alias("shard"),
         as_wall_clock(F.from_utc_timestamp("timestamp", time_zone)).alias("arrived_at"),
         F.col("value").cast("string").alias("payload"),
@@ -48,7 +53,8 @@ def stream_records(
     def read(source: str) -> DataFrame:
         if is_kafka(source):
             options = kafka_options(source, "subscribe")
-            return from_kafka(spark.readStream.load(format="kafka", **options), time_zone)
+            rows = spark.readStream.load(format="kafka", **options)
+            return from_kafka(rows, options["subscribe"].split(","), time_zone)
         return spark.readStream.schema(TOPIC_RECORDS).parquet(source, recursiveFileLookup=True)
 
     if not sources:

@@ -101,6 +101,25 @@ class SnapshotJob(StreamJob):
         """Write the next version of every table. The batch may be empty."""
 
 
+class AggregateJob(StreamJob):
+    """A job that is a streaming aggregate; the rows that it emits are appended to ``output``."""
+
+    output_mode = "update"
+    output: ClassVar[str]
+    schema: ClassVar[str]
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        table = self._table(self.output, self.schema)
+        if table.is_at(batch_id):
+            # The rows are stored, but the state store advances only when a batch is computed.
+            batch.write.save(format="noop", mode="append")
+        else:
+            table.append(batch_id, batch)
+
+    def result(self) -> DataFrame:
+        return self._table(self.output, self.schema).read()
+
+
 def latest_by_key(table: AppendTable, keys: Sequence[str]) -> DataFrame:
     """The current rows of a table of revisions: for each key, that of the latest batch."""
     revisions = table.read_batches()

@@ -7,7 +7,7 @@ from ridewait.operators.parsing import accepted, is_rejected
 from ridewait.schemas import LOG_FIELDS, MESSAGES
 from ridewait.session import cached, run_together
 from ridewait.sources.archive import HOUR_FOLDERS, append_to_archive, scan_archive
-from ridewait.streaming.base import ARRIVAL_ORDER, QUARANTINE, StreamJob
+from ridewait.streaming.base import ARRIVAL_ORDER, QUARANTINE, AggregateJob, StreamJob
 
 _NUMBERED_MESSAGES = f"record_no bigint, {MESSAGES}"
 
@@ -42,7 +42,7 @@ class HourlyArchiver(StreamJob):
         return archived.select("record_no", *HOUR_FOLDERS, *LOG_FIELDS)
 
 
-class Deduplicator(StreamJob):
+class Deduplicator(AggregateJob):
     """Appends the first copy of each message to the table ``clean``.
 
     Copies may come any time apart, so the messages seen are kept for good, on disk in RocksDB.
@@ -50,7 +50,8 @@ class Deduplicator(StreamJob):
     arrive, and combines a flood of copies before the shuffle.
     """
 
-    output_mode = "update"
+    output = "clean"
+    schema = _NUMBERED_MESSAGES
     settings = {
         "spark.sql.streaming.stateStore.providerClass": (
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -68,9 +69,3 @@ class Deduplicator(StreamJob):
         )
         new = first_copies.where(F.col("first.seen_in") == this_batch)
         return new.select("first.record_no", *LOG_FIELDS)
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._table("clean", _NUMBERED_MESSAGES).append(batch_id, batch)
-
-    def result(self) -> DataFrame:
-        return self._table("clean", _NUMBERED_MESSAGES).read()

@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from ridewait.functions.grid import CITY, Grid
 from ridewait.functions.messages import PICKUP, REQUEST, UPDATE, is_type
-from ridewait.functions.times import HOUR, shift_seconds, wall_clock
+from ridewait.functions.times import HOUR, epoch_seconds
 from ridewait.models.eta_correction import correct_etas
 from ridewait.operators.promises import match_requests, overdue_alerts, peer_waits, rank_among_peers
 from ridewait.operators.rides import filter_in_grid
 from ridewait.primitives.skew import salted_join
-from ridewait.session import cached, materialize
+from ridewait.session import cached, materialize, run_together
+from ridewait.sources.stores import KeyRanges
 from ridewait.streaming.base import ARRIVAL_ORDER, StreamJob, latest_by_key
 
 _EVENTS = (
@@ -44,21 +45,29 @@ class RequestPickupMatcher(StreamJob):
     ) -> None:
         super().__init__(spark, folder, grid)
         self._max_wait = max_wait
-        self._events = self._table("events", _EVENTS)
+        self._events = KeyRanges(self._table("events", _EVENTS), epoch_seconds("ts"))
         self._matches = self._table("matches", _MATCHES)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        new = self._events.append(batch_id, batch)
-        first, last = new.agg(F.min("ts"), F.max("ts")).first()
-        if first is None:
-            return
-        earliest = shift_seconds(wall_clock(first), -self._max_wait)
-        latest = shift_seconds(wall_clock(last), self._max_wait)
-        nearby = self._events.read().where(F.col("ts").between(earliest, latest))
-        rides = new.select("ride_id").distinct()
-        touched = salted_join(nearby, rides, "ride_id", row_id="record_no")
-        matches = match_requests(materialize(touched), self._max_wait)
-        self._matches.append(batch_id, matches.where(F.col("request_ts") <= wall_clock(last)))
+        with cached(batch):
+            second = epoch_seconds("ts")
+            first, last = batch.agg(F.min(second), F.max(second)).first()
+            if first is None:
+                return
+            reach = self._max_wait
+            nearby = self._events.read_before(batch_id, first - reach, last + reach)
+            run_together(
+                self.spark,
+                lambda: self._events.append(batch_id, batch, first, last),
+                lambda: self._matches.append(batch_id, self._revisions(batch, nearby, last)),
+            )
+
+    def _revisions(self, batch: DataFrame, nearby: DataFrame, last_second: int) -> DataFrame:
+        rides = batch.select("ride_id").distinct()
+        known = materialize(salted_join(nearby, rides, "ride_id", row_id="record_no"))
+        matches = match_requests(batch.unionByName(known), self._max_wait)
+        # The batch cannot change a later request, and not all of its pickups were looked up.
+        return matches.where(epoch_seconds("request_ts") <= last_second)
 
     def result(self) -> DataFrame:
         return latest_by_key(self._matches, ["request_record_no"])
@@ -75,26 +84,32 @@ class OverdueAlerts(StreamJob):
     ) -> None:
         super().__init__(spark, folder, grid)
         self._max_slip = max_slip
-        self._milestones = self._table("milestones", _EVENTS)
-        self._alerts = self._table("alerts", _ALERTS)
+        self._milestones = KeyRanges(self._table("milestones", _EVENTS), F.col("ride_id"))
+        self._alerts = KeyRanges(self._table("alerts", _ALERTS), F.col("ride_id"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             lowest, highest = batch.agg(F.min("ride_id"), F.max("ride_id")).first()
             if lowest is None:
                 return
-            earlier = (F.col("batch") < batch_id) & F.col("ride_id").between(lowest, highest)
-            known = self._milestones.read_batches().where(earlier).drop("batch")
-            alerted = self._alerts.read_batches().where(earlier)
+            scope = (batch_id, lowest, highest)
+            known, alerted = self._milestones.read_before(*scope), self._alerts.read_before(*scope)
             alerts = overdue_alerts(batch.unionByName(known), ARRIVAL_ORDER, self._max_slip)
-            self._alerts.append(batch_id, alerts.join(alerted, "ride_id", "left_anti"))
-
-            first = F.min(F.struct(*ARRIVAL_ORDER, "ts", "zone", "wait_time")).alias("first")
-            firsts = batch.where(~is_type(UPDATE)).groupBy("ride_id", "msg_type").agg(first)
-            self._milestones.append(batch_id, firsts.select("ride_id", "msg_type", "first.*"))
+            new_alerts = alerts.join(alerted, "ride_id", "left_anti")
+            run_together(
+                self.spark,
+                lambda: self._alerts.append(batch_id, new_alerts, lowest, highest),
+                lambda: self._milestones.append(batch_id, _milestones(batch), lowest, highest),
+            )
 
     def result(self) -> DataFrame:
-        return self._alerts.read()
+        return self._alerts.table.read()
+
+
+def _milestones(messages: DataFrame) -> DataFrame:
+    first = F.min(F.struct(*ARRIVAL_ORDER, "ts", "zone", "wait_time")).alias("first")
+    firsts = messages.where(is_type(REQUEST, PICKUP)).groupBy("ride_id", "msg_type").agg(first)
+    return firsts.select("ride_id", "msg_type", "first.*")
 
 
 class SlowPickups(StreamJob):

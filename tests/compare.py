@@ -1,10 +1,12 @@
 """Comparing Spark's results with DuckDB's."""
 
+from collections.abc import Callable
+
 import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from ridewait.plans.definitions import sql_definitions, with_terms
@@ -21,7 +23,17 @@ def duck_tables(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 def run_sql(data_dir: str, select: str) -> pd.DataFrame:
     """The result of a statement that may use the notions of the queries' definitions."""
-    return duck_tables(data_dir).sql(with_terms(select)).df()
+    return duck_tables(data_dir).sql(with_terms(select)).to_arrow_table().to_pandas()
+
+
+def paired_with_sql(
+    spark: SparkSession, query: Callable[..., DataFrame], data_dir: str, select: str
+) -> pd.DataFrame:
+    """A query's rows beside those of a statement; they must agree in their shared columns."""
+    found = query(spark, data_dir).toArrow().to_pandas()
+    pairs = found.merge(run_sql(data_dir, select), how="outer", validate="1:1", indicator=True)
+    assert set(pairs.pop("_merge")) == {"both"}
+    return pairs
 
 
 def rows_of(table: DataFrame) -> list[tuple]:

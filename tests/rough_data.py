@@ -173,8 +173,8 @@ def _taxi_trips(random: Random) -> Iterator[tuple]:
         pickup = _some_time(random)
         dropoff = pickup + timedelta(seconds=random.choice([-1, 0, 600, 4_000]))
         times = (
-            str(moment) if random.random() < 0.9 else random.choice([None, f" {moment}", *_BAD_FIELDS])
-            for moment in (pickup, dropoff)
+            str(ts) if random.random() < 0.9 else random.choice([None, f" {ts}", *_BAD_FIELDS])
+            for ts in (pickup, dropoff)
         )
         ends = (random.choice([*_POINTS, (None, 40.75), (NAN, 40.75)]) for _ in range(2))
         wait = random.choice([None, None, -5, 0, 1, 2, 3, 301, 86_401])
