@@ -7,9 +7,8 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from ridewait.functions.times import MINUTE
-from ridewait.jobs import logs
+from ridewait.jobs import logs, profile
 from ridewait.jobs.compaction import compact_archive
-from ridewait.jobs.profile import ProfileStore, profile_json_archive, profile_logs
 from ridewait.jobs.publish import publish_to_folder, publish_to_kafka
 from ridewait.jobs.rehearsal import rehearse_day
 from ridewait.operators.eventlog import UPDATE_STEP
@@ -27,6 +26,11 @@ from ridewait.streaming.promises import OverdueAlerts, RequestPickupMatcher
 from ridewait.streaming.rides import OpenRides, RideStateChanges
 from ridewait.streaming.windows import DeliveryLag, DemandWindows, RequestBursts, StreamClock
 
+_PROFILE_JOBS = {
+    "log": profile.profile_logs,
+    "json": profile.profile_json_archive,
+    "archive": profile.profile_hourly_archive,
+}
 _STREAM_JOBS = {
     "archive": HourlyArchiver,
     "bursts": RequestBursts,
@@ -49,6 +53,7 @@ _ARGUMENTS = {
     "data_dir": {"help": "folder of Parquet tables"},
     "trips": {"help": "trip CSV file or folder, with a header"},
     "logs": {"help": "log file or folder"},
+    "history": {"help": "log files, JSON lines of pickups, or an hourly Parquet archive"},
     "requests": {"help": "five-field request file or folder"},
     "archive": {"help": "hourly Parquet archive"},
     "topic": {"help": "topic folder, or kafka://<brokers>/<topic>"},
@@ -63,7 +68,7 @@ _ARGUMENTS = {
     "--typical-day": {"help": "store of a typical day to compare with after every batch"},
     "--redis": {"type": KeyValueSink.redis, "metavar": "URL", "help": "also write to this server"},
     "--period": {"type": int, "default": MINUTE, "help": "seconds per time bucket (default: 60)"},
-    "--json": {"action": "store_true", "help": "the input is an hourly JSON archive of pickups"},
+    "--format": {"choices": _PROFILE_JOBS, "default": "log", "help": "default: %(default)s"},
     "--day": {"type": date.fromisoformat, "required": True, "help": "such as 2013-01-07"},
     "--until": {"type": datetime.fromisoformat, "required": True, "help": "a date and time"},
     "--step": {"type": int, "default": UPDATE_STEP, "help": "seconds between updates (default: 2)"},
@@ -88,11 +93,11 @@ def _command(*arguments: str) -> Callable[[Command], Command]:
     return register
 
 
-@_command("logs", "--store", "--json", "--period", "--redis")
+@_command("history", "--store", "--format", "--period", "--redis")
 def typical_day(spark: SparkSession, args: Namespace) -> None:
     """Build and store the typical day."""
-    store = ProfileStore(spark, args.store, args.period)
-    (profile_json_archive if args.json else profile_logs)(spark, args.logs, store)
+    store = profile.ProfileStore(spark, args.store, args.period)
+    _PROFILE_JOBS[args.format](spark, args.history, store)
     if args.redis:
         args.redis.write(store.records())
 
@@ -101,7 +106,7 @@ def typical_day(spark: SparkSession, args: Namespace) -> None:
 def live(spark: SparkSession, args: Namespace) -> None:
     """Keep the live view and the clock from a topic."""
     if args.typical_day:
-        typical = ProfileStore(spark, args.typical_day, args.period)
+        typical = profile.ProfileStore(spark, args.typical_day, args.period)
         job = NowVsTypical(spark, args.store, typical=typical, sink=args.redis)
     else:
         job = LiveZones(spark, args.store, period=args.period, sink=args.redis)

@@ -67,7 +67,9 @@ def epoch_seconds(ts: Column | str) -> Column:
 
 def floor_time(ts: Column | str, period: int) -> Column:
     """The start of the second, minute, hour or other period that holds ``ts``."""
-    return period_start(period_index(ts, period), period)
+    micros = epoch_micros(ts)
+    excess = F.pmod(micros, F.lit(period * MICROS_PER_SECOND))
+    return as_wall_clock(F.timestamp_micros(micros - excess))
 
 
 def shift_seconds(ts: Column | str, seconds: Column | int) -> Column:

@@ -12,15 +12,19 @@ from pyspark.sql import functions as F
 
 from ridewait.functions.grid import grid_zone
 from ridewait.functions.messages import decode_message_type
+from ridewait.functions.text import format_timestamp
 from ridewait.functions.times import time_bucket
 from ridewait.operators import eventlog
 from ridewait.operators.eventlog import UPDATE_STEP
 from ridewait.operators.parsing import (
     accepted,
+    parse_json_lines,
     parse_log_lines,
     parse_part_lines,
     rejected,
+    rejected_json_lines,
     rejected_log_lines,
+    with_zone,
 )
 from ridewait.schemas import PART_FIELDS
 from ridewait.session import task_count
@@ -120,6 +124,20 @@ def load_message_log(lines: DataFrame, output: str, strict: bool = False) -> Non
         messages.drop("line", "msg_type").write.parquet(f"{folder}/messages")
 
 
+def load_json_archive(lines: DataFrame, output: str) -> None:
+    """Parse the lines of an hourly JSON archive into the typed table ``pickups``.
+
+    ``misfiled`` marks those outside the ``folder`` of their own hour, which a reader of only some
+    folders would miss.
+    """
+    hour = F.substring(format_timestamp(F.col("ts")), 1, len("yyyy-MM-dd HH"))
+    misfiled = F.col("folder") != F.translate(hour, "- ", "//")
+    pickups = with_zone(accepted(parse_json_lines(lines))).withColumn("misfiled", misfiled)
+    with new_output(lines.sparkSession, output) as folder:
+        rejected_json_lines(lines).write.parquet(f"{folder}/quarantine")
+        pickups.drop("folder", "line").write.parquet(f"{folder}/pickups")
+
+
 def collect_rejected_lines(log_lines: DataFrame, records: DataFrame, output: str) -> None:
     """Write one ``quarantine`` of the unusable log lines and topic payloads, text unchanged."""
 

@@ -1,18 +1,21 @@
 """Build and store the typical day."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ridewait.functions.grid import CITY, Grid
-from ridewait.functions.times import MINUTE
+from ridewait.functions.times import MINUTE, check_period
 from ridewait.operators.parsing import (
     accepted,
     logged_pickups,
     parse_json_lines,
-    rejected,
+    rejected_json_lines,
     rejected_log_lines,
     with_zone,
 )
 from ridewait.operators.profile import typical_day
+from ridewait.operators.rides import filter_pickups
 from ridewait.operators.serving import (
     PROFILE_RECORD,
     nest_by_time_bucket,
@@ -20,8 +23,10 @@ from ridewait.operators.serving import (
     upsert_cells,
 )
 from ridewait.schemas import PROFILE
+from ridewait.session import run_together
+from ridewait.sources.archive import scan_archive
 from ridewait.sources.files import scan_lines
-from ridewait.sources.stores import SnapshotStore
+from ridewait.sources.stores import Draft, SnapshotStore
 
 _TABLES = {
     "records": PROFILE_RECORD,
@@ -38,7 +43,8 @@ class ProfileStore:
     """
 
     def __init__(self, spark: SparkSession, folder: str, period: int = MINUTE) -> None:
-        self.period = period
+        self.folder = folder
+        self.period = check_period(period)
         self._store = SnapshotStore(spark, folder, _TABLES)
         if (stored := self._store.notes().get("period", period)) != period:
             raise ValueError(f"{folder} has buckets of {stored} seconds, not {period}")
@@ -46,19 +52,25 @@ class ProfileStore:
     def replace(self, profile: DataFrame, quarantine: DataFrame | None = None) -> None:
         """Store a typical day in place of the old one, with the lines set aside for it."""
         with self._store.new_version() as draft:
-            draft.notes["period"] = self.period
-            draft.write("records", nest_by_time_bucket(profile, self.period))
-            if quarantine is not None:
-                draft.write("quarantine", quarantine)
+            self._write(draft, profile, quarantine)
 
     def upsert(self, profile: DataFrame) -> DataFrame:
         """Write a typical day over the stored one cell by cell; return all cells with outcomes."""
         with self._store.new_version() as draft:
-            draft.notes["period"] = self.period
-            cells = draft.write("upserted", upsert_cells(self.profile(), profile))
-            draft.write("records", nest_by_time_bucket(cells, self.period))
+            self._write(draft, draft.write("upserted", upsert_cells(self.profile(), profile)))
         return self._store.read("upserted")
 
+    def _write(self, draft: Draft, profile: DataFrame, quarantine: DataFrame | None = None) -> None:
+        tables = {"records": nest_by_time_bucket(profile, self.period)}
+        if quarantine is not None:
+            tables["quarantine"] = quarantine
+        draft.notes["period"] = self.period
+        run_together(draft.spark, *(partial(draft.write, *table) for table in tables.items()))
+
+    def exists(self) -> bool:
+        """Whether a typical day has been stored, be it an empty one."""
+        return self._store.version() >= 0
+
     def records(self) -> DataFrame:
         """The serving records."""
         return self._store.read("records")
@@ -68,7 +80,7 @@ class ProfileStore:
         return record_stats(self.records()).drop("store_key")
 
     def quarantine(self) -> DataFrame:
-        """The lines that the latest :meth:`replace` set aside."""
+        """The lines that were set aside for the latest version."""
         return self._store.read("quarantine")
 
 
@@ -83,6 +95,14 @@ def profile_json_archive(
     spark: SparkSession, archive: str, store: ProfileStore, grid: Grid = CITY
 ) -> None:
     """Store the typical day of the JSON pickups in all hourly folders below ``archive``."""
-    parsed = parse_json_lines(scan_lines(spark, archive))
-    profile = typical_day(with_zone(accepted(parsed), grid), store.period)
-    store.replace(profile, rejected(parsed, ["line"]))
+    lines = scan_lines(spark, archive)
+    profile = typical_day(with_zone(accepted(parse_json_lines(lines)), grid), store.period)
+    store.replace(profile, rejected_json_lines(lines))
+
+
+def profile_hourly_archive(
+    spark: SparkSession, archive: str, store: ProfileStore, grid: Grid = CITY
+) -> None:
+    """Store the typical day of the Parquet archive in which the topic was landed."""
+    pickups = filter_pickups(scan_archive(spark, archive))
+    store.replace(typical_day(with_zone(pickups, grid), store.period))

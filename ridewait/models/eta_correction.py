@@ -15,6 +15,7 @@ ETA_MODEL = "hour_of_day int, msg_type string, factor double"
 _KEYS = ["hour_of_day", "msg_type"]
 # Each factor is drawn towards the overall one with the weight of this many rides.
 _PRIOR_RIDES = 5
+_MAX_RATIO = 20
 
 
 def fit_eta_model(messages: DataFrame) -> DataFrame:
@@ -24,10 +25,12 @@ def fit_eta_model(messages: DataFrame) -> DataFrame:
         .groupBy("ride_id", hour_of_day("ts").alias("hour_of_day"), "msg_type")
         .agg(F.try_divide(F.sum("actual_wait"), F.sum("wait_time")).alias("ratio"))
     )
+    # Clipped and rounded, the ratios take few values, so their median is exact and repeatable.
+    ratio = F.rint(F.least("ratio", F.lit(_MAX_RATIO)) * 1_000) / 1_000
     medians = (
-        votes.where(F.col("ratio") < float("inf"))
+        votes.where(F.isnotnull("ratio"))
         .groupBy(*_KEYS)
-        .agg(F.count("*").alias("rides"), F.percentile_approx("ratio", 0.5).alias("ratio"))
+        .agg(F.count("*").alias("rides"), F.median(ratio).alias("ratio"))
     )
     rides, weighted = F.col("rides"), F.col("rides") * F.col("ratio")
     same_type = Window.partitionBy("msg_type")

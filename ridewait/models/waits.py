@@ -48,9 +48,10 @@ def fit_wait_table(rides: DataFrame, share: float, grid: Grid = CITY) -> DataFra
         return empty_table(spark, WAIT_TABLE)
 
     predicted = _predict_cells(cells, grid).select(*ZONE_AND_HOUR, "train_count", "prediction")
-    residual = F.col("label") - F.col("prediction")
+    # Rounded, the residuals take some thousand values, so their percentile is exact and repeatable.
+    residual = F.rint((F.col("label") - F.col("prediction")) * 1_000) / 1_000
     fitted = examples.join(F.broadcast(predicted), ZONE_AND_HOUR)
-    (shift,) = fitted.agg(F.percentile_approx(residual, share)).first()
+    (shift,) = fitted.agg(F.percentile(residual, share)).first()
     wait = F.greatest(F.exp(F.col("prediction") + shift) - _LOG_OFFSET, F.lit(0.0))
     return predicted.select(*ZONE_AND_HOUR, "train_count", wait.alias("wait"))
 

@@ -1,4 +1,4 @@
-"""Checks on log files, on the messages of each ride, and on the cars' estimates."""
+"""Checks on trips, on log files, on the messages of each ride, and on the cars' estimates."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,6 +28,34 @@ from ridewait.primitives.quantiles import describe
 from ridewait.primitives.skew import salted_join
 from ridewait.session import materialize
 
+_TRIP_CONTENT = (
+    "pickup_ts",
+    "dropoff_datetime",
+    "passenger_count",
+    "trip_distance",
+    "pickup_longitude",
+    "pickup_latitude",
+    "dropoff_longitude",
+    "dropoff_latitude",
+)
+
+
+def duplicate_trips(trips: DataFrame) -> DataFrame:
+    """The trips that repeat one with a smaller id, that ``original_id``, and how many are alike.
+
+    The wait is not compared, since it is often recorded for only one of them.
+    """
+    keyed = trips.select("trip_id", F.struct(*_TRIP_CONTENT).alias("content"))
+    originals = keyed.groupBy("content").agg(
+        F.min("trip_id").alias("original_id"), F.count("*").alias("copy_count")
+    )
+    repeated = originals.where(F.col("copy_count") > 1)
+    return (
+        salted_join(keyed, repeated, "content", row_id="trip_id")
+        .where(F.col("trip_id") != F.col("original_id"))
+        .select("trip_id", "original_id", "copy_count", "content.pickup_ts")
+    )
+
 
 def log_file_audit(parsed: DataFrame) -> DataFrame:
     """Per ``file_name`` of parsed log lines: bad, lost, repeated and out-of-order lines."""

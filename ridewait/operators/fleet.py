@@ -2,6 +2,7 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -107,7 +108,9 @@ def staging_points(rides: DataFrame, count: int = 16, iterations: int = 10) -> D
         centres |= _collect_centres(_means_by_centre(_assign(points, centres)))
 
     served = _means_by_centre(_assign(points, centres)).drop("longitude", "latitude")
-    placed = spark.createDataFrame([(name, *point) for name, point in centres.items()], _CENTRES)
+    longitudes, latitudes = zip(*centres.values())
+    final = pa.table({"centre_id": list(centres), "longitude": longitudes, "latitude": latitudes})
+    placed = spark.createDataFrame(final, _CENTRES)
     return placed.join(served, "centre_id", "left").fillna({"ride_count": 0})
 
 

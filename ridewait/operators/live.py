@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridewait.functions.messages import PICKUP, WAIT_TOLERANCE, is_type, verdict
+from ridewait.functions.times import MINUTE
 from ridewait.operators.profile import P90, sketched_stats
 from ridewait.operators.rides import filter_in_grid, ride_state, sets_zone
 from ridewait.primitives.ordered import last_before, with_running, with_slices
@@ -39,6 +40,15 @@ def sketched_zone_stats(rides: DataFrame) -> DataFrame:
     return filter_in_grid(rides).groupBy("zone").agg(*sketched_stats(F.col("eta")))
 
 
+def etas_by_zone(rides: DataFrame) -> DataFrame:
+    """Each zone's open rides by whole minutes left, and the share due by the end of each minute."""
+    minutes = F.floor(F.col("eta") / MINUTE).cast("int").alias("eta_minutes")
+    counts = filter_in_grid(rides).groupBy("zone", minutes).agg(F.count("*").alias("ride_count"))
+    zone, riders = Window.partitionBy("zone"), F.sum("ride_count")
+    share_due = riders.over(zone.orderBy("eta_minutes")) / riders.over(zone)
+    return counts.withColumn("share_due", share_due)
+
+
 def profile_at_clock(profile: DataFrame, bucket: int) -> DataFrame:
     """The cells of a typical day at one time bucket: at most one for each zone."""
     return profile.where(F.col("time_bucket") == bucket).drop("time_bucket")

@@ -31,8 +31,9 @@ _FIELD_FORMATS = {
     "wait_time": NUMBER,
     "msg_type": TextFormat("|".join(TYPE_NAMES), "string"),
 }
+_PATTERNS = {name: text_format.pattern for name, text_format in _FIELD_FORMATS.items()}
 # Narrower patterns that also prove the value valid. They leave out leap days and very long waits.
-_SURELY_VALID = {
+_SURELY_VALID = _PATTERNS | {
     "ts": (
         r"(?!0000)\d{4}-(?!02-29|02-3|0[469]-31|11-31)(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])"
         r" (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
@@ -42,9 +43,9 @@ _SURELY_VALID = {
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def split_fields(line: Column | str, limit: int) -> Column:
+def split_fields(column: str, limit: int) -> Column:
     """A line's comma-separated fields, without its ending; the last of ``limit`` holds the rest."""
-    return F.split(F.rtrim(line, F.lit("\r\n")), ",", limit)
+    return F.split(F.expr(rf"trim(TRAILING '\r\n' FROM `{column}`)"), ",", limit)
 
 
 def drop_header_rows(lines: DataFrame) -> DataFrame:
@@ -118,11 +119,20 @@ def rejected(parsed: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def rejected_log_lines(lines: DataFrame, column: str = "line") -> DataFrame:
-    """The unusable log lines with their ``reason``. Only lines that raise a doubt are parsed."""
-    doubtful = lines.where(~_matches_line(column, LOG_FIELDS, _SURELY_VALID).eqNullSafe(True))
+    """The unusable log lines with their ``reason``."""
+    doubtful = _unless_matching(lines, column, _csv_pattern(LOG_FIELDS, _SURELY_VALID))
     return rejected(parse_log_lines(doubtful, column), lines.columns)
 
 
+def rejected_json_lines(lines: DataFrame) -> DataFrame:
+    """The unusable archive lines with their ``reason``."""
+    values = {name: _SURELY_VALID[name] for name in NUMBER_FIELDS}
+    members = {"timestamp": _SURELY_VALID["ts"].replace(" ", ":"), **values}
+    usual_form = ", ?".join(f'"{name}": ?"{pattern}"' for name, pattern in members.items())
+    doubtful = _unless_matching(lines, "line", rf"\A\{{{usual_form}\}}\z")
+    return rejected(parse_json_lines(doubtful), lines.columns)
+
+
 def logged_messages(lines: DataFrame, msg_types: Sequence[str], column: str = "line") -> DataFrame:
     """The messages of some types among log lines. A substring test spares parsing the others."""
     mentions = (F.col(column).contains(f",{msg_type}") for msg_type in msg_types)
@@ -166,9 +176,14 @@ def _with_reason(typed: DataFrame, faults: Mapping[str, Column]) -> DataFrame:
     return typed.select(*kept, first_fault.alias("reason"))
 
 
-def _matches_line(column: str, names: Sequence[str], narrower: Mapping[str, str]) -> Column:
-    fields = ",".join(f"(?:{narrower.get(name, _FIELD_FORMATS[name].pattern)})" for name in names)
-    return F.col(column).rlike(rf"\A{fields}[\r\n]*\z")
+def _unless_matching(lines: DataFrame, column: str, surely_valid: str) -> DataFrame:
+    """Spares parsing, in a search for rejects, the many lines that one pattern can clear."""
+    return lines.where(~F.col(column).rlike(surely_valid).eqNullSafe(True))
+
+
+def _csv_pattern(names: Sequence[str], patterns: Mapping[str, str]) -> str:
+    fields = ",".join(f"(?:{patterns[name]})" for name in names)
+    return rf"\A{fields}[\r\n]*\z"
 
 
 def _with_csv_fields(lines: DataFrame, column: str, names: Sequence[str]) -> DataFrame:
@@ -176,7 +191,7 @@ def _with_csv_fields(lines: DataFrame, column: str, names: Sequence[str]) -> Dat
     split = lines.withColumns(
         {
             "_fields": split_fields(column, len(names) + 1),
-            "_sound": _matches_line(column, names, {}),
+            "_sound": F.col(column).rlike(_csv_pattern(names, _PATTERNS)),
         }
     )
     fields, sound = F.col("_fields"), F.col("_sound")

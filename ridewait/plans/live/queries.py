@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ridewait.jobs.profile import ProfileStore
 from ridewait.jobs.rehearsal import rehearse_day
+from ridewait.operators import live
 from ridewait.operators.parsing import logged_pickups, with_zone
 from ridewait.operators.profile import typical_day
+from ridewait.operators.serving import record_texts
 from ridewait.plans import inputs
 from ridewait.session import new_workspace
 from ridewait.sources.tables import read_table
@@ -29,6 +31,19 @@ def live_zone_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(LiveZones(spark, new_workspace(spark)), _topic(spark, data_dir))
 
 
+def current_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored live view as the key, field and value texts that the front end reads."""
+    job = LiveZones(spark, new_workspace(spark))
+    replay(job, _topic(spark, data_dir))
+    return record_texts(job.record())
+
+
+def etas_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distribution behind the live view: how soon each zone's waiting riders are due."""
+    rides = replay(OpenRides(spark, new_workspace(spark)), _topic(spark, data_dir))
+    return live.etas_by_zone(rides)
+
+
 def live_zone_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live view with p90 from a sketch, which is cheaper for zones with very many rides."""
     job = LiveZones(spark, new_workspace(spark), exact=False)

@@ -12,6 +12,7 @@ from ridewait.jobs.incremental import RideTable
 from ridewait.jobs.publish import publish_to_folder
 from ridewait.operators.eventlog import label_messages, union_messages
 from ridewait.operators.parsing import with_zone
+from ridewait.operators.repair import repair_lines
 from ridewait.plans import inputs
 from ridewait.schemas import LOG_FIELDS
 from ridewait.session import new_workspace
@@ -88,6 +89,13 @@ def load_message_log(spark: SparkSession, data_dir: str, strict: bool = False) -
     return spark.read.parquet(f"{output}/messages")
 
 
+def load_archived_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The JSON archive as a typed table, marking the pickups that lie in another hour's folder."""
+    output = new_workspace(spark)
+    logs.load_json_archive(inputs.raw_table(spark, data_dir, "archive_lines"), output)
+    return spark.read.parquet(f"{output}/pickups")
+
+
 def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every unusable log line and topic payload with its reason, whole, for repair and replay."""
     output = new_workspace(spark)
@@ -96,6 +104,11 @@ def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{output}/quarantine")
 
 
+def repaired_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The messages that can be recovered from the quarantine without guessing any value."""
+    return repair_lines(rejected_lines(spark, data_dir))
+
+
 def publish_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw log lines sent to a topic of two shards, each ride's lines in order on one."""
     lines = read_table(spark, data_dir, "log_lines")

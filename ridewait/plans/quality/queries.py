@@ -44,6 +44,11 @@ def distinct_rides_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_rides(inputs.messages(spark, data_dir))
 
 
+def duplicate_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips stored again under another id, each of which would become a ride of its own."""
+    return audits.duplicate_trips(inputs.trips(spark, data_dir))
+
+
 def log_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bad, lost, repeated and out-of-order lines in each log file."""
     return audits.log_file_audit(parse_log_lines(inputs.raw_table(spark, data_dir, "log_lines")))

@@ -5,7 +5,12 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from ridewait.jobs.incremental import IncrementalTypicalDay, RollingTypicalDay
-from ridewait.jobs.profile import ProfileStore, profile_json_archive, profile_logs
+from ridewait.jobs.profile import (
+    ProfileStore,
+    profile_hourly_archive,
+    profile_json_archive,
+    profile_logs,
+)
 from ridewait.operators import profile
 from ridewait.operators.parsing import logged_pickups, with_zone
 from ridewait.operators.serving import record_stats, record_texts
@@ -13,6 +18,8 @@ from ridewait.plans import inputs
 from ridewait.schemas import CELL, STATS
 from ridewait.session import new_workspace
 from ridewait.sources.tables import read_table
+from ridewait.streaming.landing import HourlyArchiver
+from ridewait.streaming.replay import replay
 
 _log = logging.getLogger(__name__)
 
@@ -36,6 +43,15 @@ def typical_day_from_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.profile()
 
 
+def typical_day_from_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole batch path: the topic is landed in the hourly archive, and that is profiled."""
+    archiver = HourlyArchiver(spark, new_workspace(spark))
+    replay(archiver, read_table(spark, data_dir, "topic_records"), restart=True)
+    store = ProfileStore(spark, new_workspace(spark))
+    profile_hourly_archive(spark, archiver.archive, store)
+    return store.profile()
+
+
 def typical_day_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typical day with exact counts and means, and p90 from a fixed-size sketch."""
     return profile.sketched_typical_day(inputs.pickups(spark, data_dir))

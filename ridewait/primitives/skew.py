@@ -1,6 +1,6 @@
 """A lookup join that spreads very frequent keys over many tasks."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridewait.session import task_count
@@ -10,14 +10,16 @@ HOT_KEY_ROWS = 50_000
 _SHARES_PER_TASK = 4
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
-    """The most frequent keys, as far as they are large enough to hold up a task.
+def hot_key_test(rows: DataFrame, key: str) -> Column | None:
+    """A test for the keys that are frequent enough to hold up a task; None if there is none.
 
-    There is at most one for each task: any further key has less than a task's share of the rows.
+    It names at most one key for each task, since any further key has less than a task's share of
+    the rows. Keys are known by their hash, so they may be of any type and width.
     """
-    large = rows.groupBy(key).count().where(F.col("count") >= HOT_KEY_ROWS)
-    largest = large.orderBy(F.desc("count")).limit(task_count(rows.sparkSession))
-    return [row[key] for row in largest.collect()]
+    digest = F.xxhash64(key)
+    large = rows.groupBy(digest).count().where(F.col("count") >= HOT_KEY_ROWS)
+    largest = large.orderBy(F.desc("count")).limit(task_count(rows.sparkSession)).collect()
+    return digest.isin(*(row[0] for row in largest)) if largest else None
 
 
 def salted_join(
@@ -35,12 +37,11 @@ def salted_join(
     for each share. With ``distinct``, copies among the rows are dropped: within the join's own
     shuffle if no key is hot, and else before it, since copies cannot be dealt apart.
     """
-    hot = hot_keys(rows, key)
-    if not hot:
+    is_hot = hot_key_test(rows, key)
+    if is_hot is None:
         return (rows.repartition(key).distinct() if distinct else rows).join(lookup, key, how)
 
-    hot_shares = _SHARES_PER_TASK * task_count(rows.sparkSession)
-    shares = F.when(F.col(key).isin(*hot), hot_shares).otherwise(1)
+    shares = F.when(is_hot, _SHARES_PER_TASK * task_count(rows.sparkSession)).otherwise(1)
     rows = rows.distinct() if distinct else rows
     dealt = rows.withColumn("_salt", F.pmod(F.hash(row_id), shares))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), shares - 1)))

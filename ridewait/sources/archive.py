@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ridewait.functions.times import date_of, hour_of_day, wall_clock
 from ridewait.schemas import MESSAGES
-from ridewait.session import empty_table, task_count
+from ridewait.session import task_count
 from ridewait.sources.folders import FileSystem, new_output
 
 HOUR_FOLDERS = ("archive_date", "archive_hour")
@@ -49,10 +49,7 @@ def append_to_archive(messages: DataFrame, path: str, batch_id: int) -> None:
 
 def scan_archive(spark: SparkSession, path: str, schema: str = MESSAGES) -> DataFrame:
     """All archived messages, with the ``archive_date`` and ``archive_hour`` of their folder."""
-    schema = f"{schema}, archive_date date, archive_hour int"
-    if not FileSystem(spark, path).exists(path):
-        return empty_table(spark, schema)
-    return spark.read.schema(schema).parquet(path)
+    return spark.read.schema(f"{schema}, archive_date date, archive_hour int").parquet(path)
 
 
 def scan_archive_range(spark: SparkSession, path: str, start: datetime, end: datetime) -> DataFrame:

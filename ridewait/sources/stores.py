@@ -97,9 +97,9 @@ class SnapshotStore:
         return _is_retry(self._root, self.version(), batch_id)
 
     def read(self, table: str) -> DataFrame:
-        """A table of the latest version; empty before the first."""
-        version = self.version()
-        paths = [f"{self._folder(version)}/{table}"] if version >= 0 else []
+        """A table of the latest version; empty if there is no version, or it lacks the table."""
+        path = f"{self._folder(self.version())}/{table}"
+        paths = [path] if self._files.exists(path) else []
         return read_parquet(self._spark, self._schemas[table], paths)
 
     def notes(self) -> dict:

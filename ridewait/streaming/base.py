@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from threading import Lock
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,8 @@ ARRIVAL_ORDER = ("arrival", "record_no")
 MESSAGE_COLUMNS = (*ARRIVAL_ORDER, "ride_id", "ts", "zone", "wait_time", "msg_type")
 QUARANTINE = "record_no bigint, payload string, reason string"
 
+_STARTING = Lock()
+
 
 class StreamJob(ABC):
     """A job that reads topic records and keeps its tables below ``folder``.
@@ -70,7 +73,7 @@ class StreamJob(ABC):
 
     def _start(self, records: DataFrame, checkpoint: str, **trigger: str | bool) -> StreamingQuery:
         writer = self.parse(records).writeStream.foreachBatch(self.process).trigger(**trigger)
-        with _session_settings(records.sparkSession, self.settings):
+        with _STARTING, _session_settings(records.sparkSession, self.settings):
             return writer.start(outputMode=self.output_mode, checkpointLocation=checkpoint)
 
     def _table(self, name: str, schema: str) -> AppendTable:

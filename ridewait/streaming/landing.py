@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from ridewait.operators.parsing import accepted, is_rejected
 from ridewait.schemas import LOG_FIELDS, MESSAGES
-from ridewait.session import cached, run_together
+from ridewait.session import cached
 from ridewait.sources.archive import HOUR_FOLDERS, append_to_archive, scan_archive
+from ridewait.sources.folders import FileSystem
 from ridewait.streaming.base import ARRIVAL_ORDER, QUARANTINE, AggregateJob, StreamJob
 
 _NUMBERED_MESSAGES = f"record_no bigint, {MESSAGES}"
@@ -23,6 +24,7 @@ class HourlyArchiver(StreamJob):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.archive = f"{folder}/archive"
+        FileSystem(spark, folder).make_folder(self.archive)
         self.quarantine = self._table("quarantine", QUARANTINE)
 
     def prepare(self, parsed: DataFrame) -> DataFrame:
@@ -31,11 +33,10 @@ class HourlyArchiver(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            run_together(
-                self.spark,
-                lambda: self.quarantine.append(batch_id, batch.where(is_rejected())),
-                lambda: append_to_archive(accepted(batch).drop("payload"), self.archive, batch_id),
-            )
+            rejects = batch.where(is_rejected())
+            if rejects.count():
+                self.quarantine.append(batch_id, rejects)
+            append_to_archive(accepted(batch).drop("payload"), self.archive, batch_id)
 
     def result(self) -> DataFrame:
         archived = scan_archive(self.spark, self.archive, _NUMBERED_MESSAGES)

@@ -1,11 +1,20 @@
 """The live view: count, mean and p90 of the remaining wait in each zone, after every batch."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridewait.functions.grid import CITY, Grid
 from ridewait.functions.messages import PICKUP, WAIT_TOLERANCE, is_type
-from ridewait.functions.times import DAY, MICROS_PER_SECOND, MINUTE, epoch_seconds, time_bucket
+from ridewait.functions.times import (
+    DAY,
+    MICROS_PER_SECOND,
+    MINUTE,
+    check_period,
+    epoch_seconds,
+    time_bucket,
+)
 from ridewait.jobs.profile import ProfileStore
 from ridewait.operators.live import compare_to_typical, live_zone_stats, sketched_zone_stats
 from ridewait.operators.parsing import accepted, is_rejected
@@ -19,6 +28,8 @@ from ridewait.streaming.base import MESSAGE_COLUMNS, QUARANTINE, SnapshotJob
 from ridewait.streaming.rides import OpenRides
 
 _CLOCK_FILES_KEPT = 600
+# Up to this size one task summarises the open rides sooner than two shuffles could start.
+_BYTES_FOR_ONE_TASK = 500_000
 _COMPARISON = (
     "zone int, time_bucket int, live_count bigint, live_avg_eta double, live_p90_eta double, "
     "typical_count bigint, typical_avg_eta double, typical_p90_eta double, avg_delta double, "
@@ -48,7 +59,7 @@ class LiveZones(OpenRides):
         sink: KeyValueSink | None = None,
     ) -> None:
         super().__init__(spark, folder, grid)
-        self.period = period
+        self.period = check_period(period)
         self.quarantine = self._table("quarantine", QUARANTINE)
         self._exact = exact
         self._sink = sink
@@ -59,31 +70,28 @@ class LiveZones(OpenRides):
         return parsed.select(*MESSAGE_COLUMNS, "reason", payload)
 
     def advance(self, batch: DataFrame, draft: Draft) -> None:
+        ts = F.when(F.isnull("reason"), F.col("ts"))
         with cached(batch):
-            run_together(
-                self.spark,
-                lambda: self._write_view(accepted(batch), draft),
-                lambda: self._inspect(batch, draft),
-            )
+            draft.notes["clock"], newest, has_rejects = batch.agg(
+                F.max(time_bucket(ts, self.period)),
+                F.max(epoch_seconds(ts)),
+                F.bool_or(is_rejected()),
+            ).first()
+            draft.keep_greatest("newest", newest)
+            writes = [partial(self._write_view, accepted(batch), draft)]
+            if has_rejects:
+                rejects = batch.where(is_rejected())
+                writes.append(partial(self.quarantine.append, draft.number, rejects))
+            run_together(self.spark, *writes)
 
     def _write_view(self, messages: DataFrame, draft: Draft) -> None:
         rides = self.write_open_rides(messages, draft)
-        if self._exact:
-            view = live_zone_stats(rides, most_etas=draft.size("open_rides"))
-        else:
-            view = sketched_zone_stats(rides)
+        size = draft.size("open_rides")
+        if size <= _BYTES_FOR_ONE_TASK:
+            rides = rides.coalesce(1)
+        view = live_zone_stats(rides, most_etas=size) if self._exact else sketched_zone_stats(rides)
         draft.write("current", current_record(view))
 
-    def _inspect(self, batch: DataFrame, draft: Draft) -> None:
-        """Note the batch's clock and the newest time so far, and set its rejects aside."""
-        ts = F.when(F.isnull("reason"), F.col("ts"))
-        draft.notes["clock"], newest, has_rejects = batch.agg(
-            F.max(time_bucket(ts, self.period)), F.max(epoch_seconds(ts)), F.bool_or(is_rejected())
-        ).first()
-        draft.keep_greatest("newest", newest)
-        if has_rejects:
-            self.quarantine.append(draft.number, batch.where(is_rejected()))
-
     def process(self, batch: DataFrame, batch_id: int) -> None:
         super().process(batch, batch_id)
         if (clock := self.state.notes()["clock"]) is not None:
@@ -96,11 +104,15 @@ class LiveZones(OpenRides):
                 self._clock_files.write_text(path, str(clock))
             self._clock_files.keep_last_written(_CLOCK_FILES_KEPT)
         if self._sink:
-            self._sink.write(self.state.read("current"))
+            self._sink.write(self.record())
             self._sink.publish_clock(clock)
 
+    def record(self) -> DataFrame:
+        """The stored serving record."""
+        return self.state.read("current")
+
     def result(self) -> DataFrame:
-        return record_stats(self.state.read("current"))
+        return record_stats(self.record())
 
 
 class NowVsTypical(LiveZones):
@@ -121,6 +133,8 @@ class NowVsTypical(LiveZones):
         tolerance: float = WAIT_TOLERANCE,
         sink: KeyValueSink | None = None,
     ) -> None:
+        if not typical.exists():
+            raise FileNotFoundError(f"no typical day is stored in {typical.folder}")
         super().__init__(spark, folder, grid, period=typical.period, sink=sink)
         self._typical = typical
         self._tolerance = tolerance

@@ -129,7 +129,8 @@ class SlowPickups(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            self._scores.append(batch_id, rank_among_peers(batch, self._peers))
+            if batch.count():
+                self._scores.append(batch_id, rank_among_peers(batch, self._peers))
 
     def result(self) -> DataFrame:
         return self._scores.read()

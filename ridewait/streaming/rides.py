@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ridewait.functions.messages import UPDATE
 from ridewait.operators.live import state_changes
 from ridewait.operators.rides import open_rides
-from ridewait.session import cached, run_together
+from ridewait.session import cached
 from ridewait.sources.stores import Draft
 from ridewait.streaming.base import ARRIVAL_ORDER, SnapshotJob
 
@@ -47,15 +47,10 @@ class RideStateChanges(OpenRides):
 
     def advance(self, batch: DataFrame, draft: Draft) -> None:
         with cached(batch):
-            run_together(
-                self.spark,
-                lambda: self.write_open_rides(batch, draft),
-                lambda: self._append_changes(batch, draft.number),
-            )
-
-    def _append_changes(self, batch: DataFrame, batch_id: int) -> None:
-        changes = state_changes(self.with_open_rides(batch), ARRIVAL_ORDER)
-        self._table("changes", _CHANGES).append(batch_id, changes.where(F.isnotnull("arrival")))
+            self.write_open_rides(batch, draft)
+            changes = state_changes(self.with_open_rides(batch), ARRIVAL_ORDER)
+            caused_by_batch = changes.where(F.isnotnull("arrival"))
+            self._table("changes", _CHANGES).append(draft.number, caused_by_batch)
 
     def result(self) -> DataFrame:
         return self._table("changes", _CHANGES).read()

@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 from ridewait.session import RECOMMENDED_SETTINGS
 from tests.rough_data import rough_tables, write_tables
 
+QUICK_STARTING_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
@@ -16,7 +18,8 @@ def spark() -> Iterator[SparkSession]:
     session = (
         SparkSession.builder.master("local[*]")
         .config(map=RECOMMENDED_SETTINGS)
-        .config("spark.driver.memory", "4g")
+        .config("spark.driver.memory", "6g")
+        .config("spark.driver.extraJavaOptions", QUICK_STARTING_JVM)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.ui.enabled", "false")

@@ -178,4 +178,7 @@ def _taxi_trips(random: Random) -> Iterator[tuple]:
         )
         ends = (random.choice([*_POINTS, (None, 40.75), (NAN, 40.75)]) for _ in range(2))
         wait = random.choice([None, None, -5, 0, 1, 2, 3, 301, 86_401])
-        yield trip_id, *times, 1, 2.5, *next(ends), *next(ends), wait
+        trip = (*times, 1, 2.5, *next(ends), *next(ends))
+        yield trip_id, *trip, wait
+        if random.random() < 0.1:
+            yield trip_id + 1_000, *trip, None

@@ -2,6 +2,7 @@
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
 from ridewait.cli import main
 from ridewait.sources.files import scan_message_log
@@ -40,7 +41,7 @@ def test_building_a_log_in_three_steps_equals_building_it_in_one(spark, tmp_path
 def test_a_published_log_is_compared_with_the_typical_day(tmp_path, run):
     run("requests-and-pickups ~/trips.csv ~/ends --day 2013-01-06")
     run("export-json ~/exported --pickup ~/ends/pickup")
-    run("typical-day ~/exported/json --json --store ~/typical")
+    run("typical-day ~/exported/json --format json --store ~/typical")
     (tmp_path / "log.csv").write_text("0,1,2013-01-07 08:00:10,-73.98,40.75,240,REQ\n")
     run("publish ~/log.csv ~/topic")
 
@@ -63,3 +64,13 @@ def test_a_query_writes_its_result(tmp_path, data_dirs, run):
 def test_merging_needs_some_input(run):
     with pytest.raises(SystemExit, match="--request"):
         run("merge ~/merged")
+
+
+def test_a_mistyped_archive_does_not_empty_the_typical_day(run):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        run("typical-day ~/nowhere --format archive --store ~/typical")
+
+
+def test_a_comparison_needs_a_stored_typical_day(run):
+    with pytest.raises(FileNotFoundError, match="nowhere"):
+        run("live ~ --store ~/live --checkpoint ~/a --typical-day ~/nowhere --once")

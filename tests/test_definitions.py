@@ -1,5 +1,7 @@
 """Every query that has a definition in plain SQL returns what that definition states."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from ridewait.plans.catalog import query_catalog
@@ -9,10 +11,27 @@ from tests.compare import assert_matches_definition
 QUERIES = query_catalog()
 
 
-@pytest.mark.parametrize("data", ["rough", "sf0.01", "empty"])
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dirs):
+    """Starts all selected comparisons, a few at a time: small queries mostly wait for Spark."""
+
+    def compare(name, data):
+        assert_matches_definition(QUERIES[name](spark, data_dirs[data]), name, data_dirs[data])
+
+    selected = [
+        (item.callspec.params["name"], item.callspec.params["data"])
+        for item in request.session.items
+        if "comparisons" in item.fixturenames
+    ]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(compare, *case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", sql_definitions())
-def test_query_matches_its_definition(spark, data_dirs, name, data):
-    assert_matches_definition(QUERIES[name](spark, data_dirs[data]), name, data_dirs[data])
+@pytest.mark.parametrize("data", ["rough", "sf0.01", "empty"])
+def test_query_matches_its_definition(comparisons, name, data):
+    comparisons[name, data].result()
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - sql_definitions().keys()))

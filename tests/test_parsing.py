@@ -7,6 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ridewait.operators import parsing
+from ridewait.operators.repair import repair_lines
 from ridewait.schemas import LOG_FIELDS, MESSAGES
 from ridewait.sources.files import LOG_HEADER, format_log_lines
 from tests.compare import rows_of
@@ -82,10 +83,11 @@ def test_headers_are_dropped_wherever_they_stand(spark):
 
 
 def test_an_archived_pickup_is_exactly_one_json_object(spark):
-    sound = '{"wait_time":657, "timestamp":"2013-01-09:07:15:53", "longitude":"1", "latitude":2}'
+    sound = '{"timestamp":"2013-01-09:07:15:53","longitude":"1","latitude":"2","wait_time":"657"}'
     reasons = {
         sound: None,
         sound.replace("{", '{"trace": {"wait_time": -1}, '): None,
+        '{"wait_time":657, "timestamp":"2013-01-09:07:15:53", "longitude":1, "latitude":2.0}': None,
         sound + sound: "json",
         sound[:-1]: "json",
         f"[{sound}]": "json",
@@ -94,10 +96,13 @@ def test_an_archived_pickup_is_exactly_one_json_object(spark):
         None: "json",
         sound.replace("09:07", "09 07"): "time",
         sound.replace('"1"', "true"): "point",
-        sound.replace("657", "null"): "wait",
+        sound.replace('"657"', "null"): "wait",
+        sound.replace("657", "90000"): "wait",
     }
     parsed = parsing.parse_json_lines(lines_of(spark, reasons))
     assert reasons_of(parsed) == reasons
+    rejects = reasons_of(parsing.rejected_json_lines(lines_of(spark, reasons)))
+    assert rejects == {line: reason for line, reason in reasons.items() if reason}
     typed = parsing.accepted(parsed).drop("line").distinct()
     assert rows_of(typed) == [(at("2013-01-09 07:15:53"), 1.0, 2.0, 657.0)]
 
@@ -121,3 +126,22 @@ def test_any_message_survives_being_written_and_parsed(spark, messages):
     lines = format_log_lines(table(spark, MESSAGES, messages))
     parsed = parsing.accepted(parsing.parse_log_lines(lines)).select(*LOG_FIELDS)
     assert rows_of(parsed) == sorted(messages)
+
+
+def test_only_slips_with_one_reading_are_repaired(spark):
+    pieces = {
+        SOUND.replace(",7,", ", 7 ,").lower(): 1,
+        SOUND.replace("PKP", '"PKP" \n'): 1,
+        SOUND.replace(" ", "T").replace(",-", ",\N{MINUS SIGN}"): 1,
+        SOUND * 2 + SOUND[:20]: 2,
+        SOUND.replace("189", ""): 0,
+        SOUND.replace("01-07", "02-30"): 0,
+        None: 0,
+    }
+    repaired = repair_lines(table(spark, "row_id int, raw_line string", enumerate(pieces)))
+    message = (95, 7, at("2013-01-07 00:43:30"), -73.89, 40.885, 189, "PKP")
+    assert rows_of(repaired) == [
+        (row_id, piece, *message)
+        for row_id, count in enumerate(pieces.values())
+        for piece in range(count)
+    ]

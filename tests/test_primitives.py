@@ -112,8 +112,10 @@ def test_a_salted_join_equals_a_plain_one(spark, skewed, monkeypatch, hot_key_ro
 
 
 def test_only_large_keys_are_hot(skewed, monkeypatch):
+    assert skew.hot_key_test(skewed, "key") is None
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 500)
-    assert skew.hot_keys(skewed, "key") == [0]
+    hot = skewed.where(skew.hot_key_test(skewed, "key"))
+    assert rows_of(hot.select("key").distinct()) == [(0,)]
 
 
 def test_runs_unite_overlapping_nested_and_nearby_spans(spark):
