@@ -7,16 +7,24 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridewait.functions.messages import PICKUP, WAIT_TOLERANCE, is_type, verdict
-from ridewait.functions.times import MINUTE
+from ridewait.functions.times import MINUTE, floor_div
 from ridewait.operators.profile import P90, sketched_stats
 from ridewait.operators.rides import filter_in_grid, ride_state, sets_zone
-from ridewait.primitives.ordered import last_before, with_running, with_slices
+from ridewait.primitives.ordered import (
+    SLICE,
+    last_before,
+    max_before,
+    sum_before,
+    with_running,
+    with_slices,
+)
 from ridewait.primitives.quantiles import describe
 from ridewait.primitives.spans import starts_and_ends
 from ridewait.session import materialize, task_count
 
 # Stands for "no zone" where null has to mean "this row says nothing about the zone".
 _NO_ZONE = -1
+_PERIODS_PER_SLICE = 1_024
 
 
 def live_zone_stats(
@@ -126,16 +134,11 @@ def open_spans(messages: DataFrame, order: Sequence[str]) -> DataFrame:
 
 
 def _periods(messages: DataFrame) -> DataFrame:
-    """The periods in which messages came, each with its ``slot`` among them and its predecessor.
-
-    There is one row for each second or minute that a micro-batch spans, so one task can sort them.
-    """
-    in_time = Window.orderBy("period")
-    return (
-        messages.select("period")
-        .distinct()
-        .withColumns({"slot": F.row_number().over(in_time), "prior": F.lag("period").over(in_time)})
-    )
+    """The periods in which messages came, each with its ``slot`` among them and the ``prior``."""
+    period = F.col("period")
+    periods = messages.select(period, floor_div(period, _PERIODS_PER_SLICE).alias(SLICE)).distinct()
+    before = {"slot": sum_before(F.lit(1)), "prior": max_before(period)}
+    return with_running(periods, [], ["period"], before)
 
 
 def snapshots_before(messages: DataFrame, order: Sequence[str], last_period: int) -> DataFrame:

@@ -33,13 +33,6 @@ def _last_number(files: FileSystem, folder: str, prefix: str) -> int:
     return max((int(name.removeprefix(prefix)) for name in files.names(folder, prefix)), default=-1)
 
 
-def _is_retry(folder: str, last_stored: int, batch_id: int) -> bool:
-    """Spark repeats only the latest batch. An earlier one means that the checkpoint was changed."""
-    if last_stored > batch_id:
-        raise RuntimeError(f"{folder} is ahead of the stream; is this its checkpoint?")
-    return last_stored == batch_id
-
-
 def _conform(rows: DataFrame, schema: str) -> DataFrame:
     """The columns that ``schema`` declares, in its order and of its types."""
     return rows.to(StructType.fromDDL(schema))
@@ -92,10 +85,6 @@ class SnapshotStore:
         """The number of the latest version; -1 before the first."""
         return _last_number(self._files, self._root, _VERSION)
 
-    def is_at(self, batch_id: int) -> bool:
-        """Whether a micro-batch is already applied, as when it is retried after a crash."""
-        return _is_retry(self._root, self.version(), batch_id)
-
     def read(self, table: str) -> DataFrame:
         """A table of the latest version; empty if there is no version, or it lacks the table."""
         path = f"{self._folder(self.version())}/{table}"
@@ -136,14 +125,13 @@ class AppendTable:
         """The number after that of the last batch."""
         return _last_number(self._files, self._root, _BATCH) + 1
 
-    def is_at(self, batch_id: int) -> bool:
-        """Whether a micro-batch is already appended, as when it is retried after a crash."""
-        is_stored = self._files.exists(self._folder(batch_id))
-        return is_stored and _is_retry(self._root, self.next_batch() - 1, batch_id)
+    def has(self, batch_id: int) -> bool:
+        """Whether a batch is already appended, as when it is retried after a crash."""
+        return self._files.exists(self._folder(batch_id))
 
     def append(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Add a batch unless it is there already, and return it as stored."""
-        if not self.is_at(batch_id):
+        if not self.has(batch_id):
             with new_output(self._spark, self._folder(batch_id)) as folder:
                 _conform(rows, self._schema).write.parquet(folder)
         return self.read_only([batch_id])

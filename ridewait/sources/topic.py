@@ -6,6 +6,7 @@ by ``arrived_at``, then ``record_no``.
 
 from collections.abc import Sequence
 from functools import reduce
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,11 +24,12 @@ def is_kafka(location: str) -> bool:
 
 
 def kafka_options(location: str, topic_option: str) -> dict[str, str]:
-    """The options of Spark's Kafka connector for a ``kafka://`` location."""
-    brokers, _, topics = location.removeprefix(_KAFKA_SCHEME).partition("/")
+    """The options of Spark's Kafka connector for a location, which may end in ``?name=value``."""
+    parts = urlsplit(location)
+    brokers, topics = parts.netloc, parts.path.removeprefix("/")
     if not (brokers and topics):
         raise ValueError(f"expected {_KAFKA_SCHEME}<brokers>/<topics>, not {location}")
-    return {"kafka.bootstrap.servers": brokers, topic_option: topics}
+    return {"kafka.bootstrap.servers": brokers, topic_option: topics} | dict(parse_qsl(parts.query))
 
 
 def from_kafka(rows: DataFrame, topics: Sequence[str], time_zone: str) -> DataFrame:
@@ -52,7 +54,7 @@ def stream_records(
 
     def read(source: str) -> DataFrame:
         if is_kafka(source):
-            options = kafka_options(source, "subscribe")
+            options = {"startingOffsets": "earliest"} | kafka_options(source, "subscribe")
             rows = spark.readStream.load(format="kafka", **options)
             return from_kafka(rows, options["subscribe"].split(","), time_zone)
         return spark.readStream.schema(TOPIC_RECORDS).parquet(source, recursiveFileLookup=True)

@@ -14,6 +14,7 @@ from ridewait.functions.grid import CITY, Grid
 from ridewait.functions.messages import TYPE_NAMES
 from ridewait.functions.times import epoch_micros
 from ridewait.operators.parsing import logged_messages, parse_log_lines, with_zone
+from ridewait.sources.folders import FileSystem
 from ridewait.sources.stores import AppendTable, Draft, SnapshotStore
 
 ARRIVAL_ORDER = ("arrival", "record_no")
@@ -39,6 +40,7 @@ class StreamJob(ABC):
         self.spark = spark
         self.folder = folder
         self.grid = grid
+        self._files = FileSystem(spark, folder)
 
     def prepare(self, parsed: DataFrame) -> DataFrame:
         """The streaming part of the job, from parsed records with ``zone`` and ``arrival``."""
@@ -72,10 +74,20 @@ class StreamJob(ABC):
         self._start(records, checkpoint, availableNow=True).awaitTermination()
 
     def _start(self, records: DataFrame, checkpoint: str, **trigger: str | bool) -> StreamingQuery:
-        writer = self.parse(records).writeStream.foreachBatch(self.process).trigger(**trigger)
+        writer = self.parse(records).writeStream.foreachBatch(self._take_batch).trigger(**trigger)
         with _STARTING, _session_settings(records.sparkSession, self.settings):
             return writer.start(outputMode=self.output_mode, checkpointLocation=checkpoint)
 
+    def _take_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Batch numbers mean something only within one checkpoint, so the folder is tied to it."""
+        query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        owner = f"{self.folder}/_query-{query_id}"
+        if not self._files.exists(owner):
+            if batch_id > 0 or self._files.names(self.folder, "_query-"):
+                raise RuntimeError(f"{self.folder} and this checkpoint do not belong together")
+            self._files.write_text(owner, "")
+        self.process(batch, batch_id)
+
     def _table(self, name: str, schema: str) -> AppendTable:
         return AppendTable(self.spark, f"{self.folder}/{name}", schema)
 
@@ -95,7 +107,7 @@ class SnapshotJob(StreamJob):
         self.state = SnapshotStore(spark, f"{folder}/state", self.tables)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        if not self.state.is_at(batch_id):
+        if self.state.version() < batch_id:
             with self.state.new_version(batch_id) as draft:
                 self.advance(batch, draft)
 
@@ -103,6 +115,10 @@ class SnapshotJob(StreamJob):
     def advance(self, batch: DataFrame, draft: Draft) -> None:
         """Write the next version of every table. The batch may be empty."""
 
+    def committed(self, output: AppendTable) -> DataFrame:
+        """The rows appended to ``output`` by the batches that the state has taken in."""
+        return output.read_batches().where(F.col("batch") <= self.state.version()).drop("batch")
+
 
 class AggregateJob(StreamJob):
     """A job that is a streaming aggregate; the rows that it emits are appended to ``output``."""
@@ -113,7 +129,7 @@ class AggregateJob(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         table = self._table(self.output, self.schema)
-        if table.is_at(batch_id):
+        if table.has(batch_id):
             # The rows are stored, but the state store advances only when a batch is computed.
             batch.write.save(format="noop", mode="append")
         else:

@@ -8,7 +8,7 @@ may add to it. Its view follows from the open rides alone and is treated as prov
 from abc import abstractmethod
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridewait.functions.grid import CITY, Grid
@@ -31,9 +31,12 @@ from ridewait.streaming.base import ARRIVAL_ORDER
 from ridewait.streaming.rides import OpenRides
 
 _SNAPSHOTS = f"minute_start timestamp_ntz, {ZONE_STATS}"
+_STREAKS = "zone int, first bigint, last bigint, worst_ratio double"
 
 
 class _PeriodicView(OpenRides):
+    """Keeps the open rides and numbers each message by the ``period`` in which it arrived."""
+
     period: ClassVar[int]
 
     def prepare(self, parsed: DataFrame) -> DataFrame:
@@ -41,8 +44,9 @@ class _PeriodicView(OpenRides):
         return super().prepare(parsed).withColumn("period", period).drop("ts")
 
     def advance(self, batch: DataFrame, draft: Draft) -> None:
-        # The stored rides stand for the period in which the previous batch ended.
-        period = F.coalesce("period", F.lit(draft.notes.get("unfinished")))
+        # The stored rides, and records that a broker has held back, count for the period in which
+        # the previous batch ended.
+        period = F.greatest("period", F.lit(draft.notes.get("unfinished")))
         with cached(batch):
             unfinished = draft.keep_greatest("unfinished", batch.agg(F.max("period")).first()[0])
             messages = self.with_open_rides(batch).withColumn("period", period)
@@ -72,7 +76,7 @@ class ZoneHistory(_PeriodicView):
         self._table("history", _SNAPSHOTS).append(draft.number, _by_minute_start(snapshots))
 
     def result(self) -> DataFrame:
-        finished = self._table("history", _SNAPSHOTS).read()
+        finished = self.committed(self._table("history", _SNAPSHOTS))
         return finished.unionByName(_by_minute_start(self.unfinished_view()))
 
 
@@ -82,13 +86,13 @@ def _by_minute_start(snapshots: DataFrame) -> DataFrame:
 
 
 class WorseStreaks(_PeriodicView):
-    """Tracks runs of minutes in which a zone's live mean is above that of a typical day."""
+    """Appends the runs of minutes in which a zone's live mean is above that of a typical day.
+
+    Only the runs that may still go on are kept as state, one for each zone at the most.
+    """
 
     period = MINUTE
-    tables = {
-        **OpenRides.tables,
-        "streaks": "zone int, first bigint, last bigint, worst_ratio double",
-    }
+    tables = {**OpenRides.tables, "running": _STREAKS}
 
     def __init__(
         self,
@@ -102,11 +106,17 @@ class WorseStreaks(_PeriodicView):
         super().__init__(spark, folder, grid)
         self._typical = materialize(profile.select(*CELL, F.col("avg_eta").alias("typical")))
         self._min_minutes = min_minutes
+        self._finished = self._table("streaks", _STREAKS)
 
     def record(self, messages: DataFrame, draft: Draft, unfinished: int) -> None:
         streaks = self._extended_by(snapshots_before(messages, ARRIVAL_ORDER, unfinished))
-        long_enough = F.col("minute_count") >= self._min_minutes
-        draft.write("streaks", streaks.where(long_enough | (F.col("last") == unfinished - 1)))
+        goes_on = F.col("last") == unfinished - 1
+        with cached(streaks):
+            self._finished.append(draft.number, streaks.where(~goes_on & self._is_long_enough()))
+            draft.write("running", streaks.where(goes_on))
+
+    def _is_long_enough(self) -> Column:
+        return _minute_count() >= self._min_minutes
 
     def _extended_by(self, snapshots: DataFrame) -> DataFrame:
         worse_minutes = (
@@ -115,20 +125,23 @@ class WorseStreaks(_PeriodicView):
             .where(F.col("avg_eta") - F.col("typical") > WAIT_TOLERANCE)
             .select("zone", "period", "period", F.col("avg_eta") / F.col("typical"))
         )
-        spans = self.state.read("streaks").union(worse_minutes)
-        streaks = merge_runs(spans, ["zone"], 1, F.max("worst_ratio").alias("worst_ratio"))
-        return streaks.withColumn("minute_count", (F.col("last") - F.col("first") + 1).cast("int"))
+        spans = self.state.read("running").union(worse_minutes)
+        return merge_runs(spans, ["zone"], 1, F.max("worst_ratio").alias("worst_ratio"))
 
     def result(self) -> DataFrame:
-        streaks = self._extended_by(self.unfinished_view())
-        return streaks.where(F.col("minute_count") >= self._min_minutes).select(
+        latest = self._extended_by(self.unfinished_view()).where(self._is_long_enough())
+        return latest.unionByName(self.committed(self._finished)).select(
             "zone",
             *(period_start(F.col(end), MINUTE).alias(f"{end}_minute") for end in ("first", "last")),
-            "minute_count",
+            _minute_count().alias("minute_count"),
             "worst_ratio",
         )
 
 
+def _minute_count() -> Column:
+    return (F.col("last") - F.col("first") + 1).cast("int")
+
+
 class LastKnownZones(_PeriodicView):
     """A store upserted every second, in which an emptied zone keeps its last numbers as stale.
 

@@ -7,7 +7,6 @@ from ridewait.operators.parsing import accepted, is_rejected
 from ridewait.schemas import LOG_FIELDS, MESSAGES
 from ridewait.session import cached
 from ridewait.sources.archive import HOUR_FOLDERS, append_to_archive, scan_archive
-from ridewait.sources.folders import FileSystem
 from ridewait.streaming.base import ARRIVAL_ORDER, QUARANTINE, AggregateJob, StreamJob
 
 _NUMBERED_MESSAGES = f"record_no bigint, {MESSAGES}"
@@ -24,7 +23,7 @@ class HourlyArchiver(StreamJob):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.archive = f"{folder}/archive"
-        FileSystem(spark, folder).make_folder(self.archive)
+        self._files.make_folder(self.archive)
         self.quarantine = self._table("quarantine", QUARANTINE)
 
     def prepare(self, parsed: DataFrame) -> DataFrame:

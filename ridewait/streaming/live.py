@@ -21,7 +21,6 @@ from ridewait.operators.parsing import accepted, is_rejected
 from ridewait.operators.serving import RECORD, current_record, record_stats
 from ridewait.schemas import ZONE_STATS
 from ridewait.session import cached, run_together
-from ridewait.sources.folders import FileSystem
 from ridewait.sources.keyvalue import CLOCK_CHANNEL, KeyValueSink
 from ridewait.sources.stores import Draft
 from ridewait.streaming.base import MESSAGE_COLUMNS, QUARANTINE, SnapshotJob
@@ -63,7 +62,6 @@ class LiveZones(OpenRides):
         self.quarantine = self._table("quarantine", QUARANTINE)
         self._exact = exact
         self._sink = sink
-        self._clock_files = FileSystem(spark, folder)
 
     def prepare(self, parsed: DataFrame) -> DataFrame:
         payload = F.when(is_rejected(), F.col("payload")).alias("payload")
@@ -99,10 +97,10 @@ class LiveZones(OpenRides):
 
     def _announce(self, clock: int, batch_id: int) -> None:
         target = f"{self.folder}/{CLOCK_CHANNEL}/{batch_id}.txt"
-        if not self._clock_files.exists(target):
-            with self._clock_files.all_or_nothing(target) as path:
-                self._clock_files.write_text(path, str(clock))
-            self._clock_files.keep_last_written(_CLOCK_FILES_KEPT)
+        if not self._files.exists(target):
+            with self._files.all_or_nothing(target) as path:
+                self._files.write_text(path, str(clock))
+            self._files.keep_last_written(_CLOCK_FILES_KEPT)
         if self._sink:
             self._sink.write(self.record())
             self._sink.publish_clock(clock)

@@ -1,9 +1,12 @@
 """The table of open rides, kept from the stream, and the feed of its changes."""
 
+from typing import Self
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridewait.functions.messages import UPDATE
+from ridewait.operators.eventlog import label_messages
 from ridewait.operators.live import state_changes
 from ridewait.operators.rides import open_rides
 from ridewait.session import cached
@@ -20,15 +23,19 @@ class OpenRides(SnapshotJob):
     """Keeps the rides that await their car. A pickup drops its ride; nothing times out."""
 
     tables = {"open_rides": "ride_id bigint, zone int, eta double, last_record_no bigint"}
+    _initial_rides: DataFrame | None = None
+
+    def starting_from(self, rides: DataFrame) -> Self:
+        """Begin with these open rides instead of none, unless the job has a state already."""
+        self._initial_rides = rides.select("ride_id", "zone", "eta")
+        return self
 
     def with_open_rides(self, messages: DataFrame) -> DataFrame:
         """Add an update for each stored ride, with a null ``arrival`` so that it sorts first."""
-        carried = (
-            self.state.read("open_rides")
-            .withColumnsRenamed({"eta": "wait_time", "last_record_no": "record_no"})
-            .withColumn("msg_type", F.lit(UPDATE))
-        )
-        return messages.unionByName(carried, allowMissingColumns=True)
+        is_fresh = self._initial_rides is not None and self.state.version() < 0
+        rides = self._initial_rides if is_fresh else self.state.read("open_rides")
+        carried = rides.withColumnsRenamed({"eta": "wait_time", "last_record_no": "record_no"})
+        return messages.unionByName(label_messages(carried, UPDATE), allowMissingColumns=True)
 
     def write_open_rides(self, messages: DataFrame, draft: Draft) -> DataFrame:
         """Store and return the rides that are open after a batch of messages."""
@@ -53,4 +60,4 @@ class RideStateChanges(OpenRides):
             self._table("changes", _CHANGES).append(draft.number, caused_by_batch)
 
     def result(self) -> DataFrame:
-        return self._table("changes", _CHANGES).read()
+        return self.committed(self._table("changes", _CHANGES))

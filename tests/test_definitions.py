@@ -6,6 +6,7 @@ import pytest
 
 from ridewait.plans.catalog import query_catalog
 from ridewait.plans.definitions import sql_definitions
+from ridewait.primitives import quantiles, skew
 from tests.compare import assert_matches_definition
 
 QUERIES = query_catalog()
@@ -34,6 +35,16 @@ def test_query_matches_its_definition(comparisons, name, data):
     comparisons[name, data].result()
 
 
+@pytest.mark.parametrize(
+    "name",
+    ["duplicate_trips", "eta_accuracy", "live_zone_job", "ride_log_audit", "wait_cube"],
+)
+def test_the_paths_for_large_data_give_the_same_result(spark, data_dirs, monkeypatch, name):
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 2)
+    monkeypatch.setattr(quantiles, "MAX_VALUES_IN_MEMORY", 0)
+    assert_matches_definition(QUERIES[name](spark, data_dirs["rough"]), name, data_dirs["rough"])
+
+
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - sql_definitions().keys()))
 def test_other_queries_cope_with_empty_tables(spark, data_dirs, name):
     zone_hours_of_a_week = 400 * 168

@@ -76,15 +76,6 @@ def test_a_store_prunes_only_the_versions_that_it_wrote(spark, tmp_path, monkeyp
     assert {path.name for path in tmp_path.iterdir()} == {"version=0", "version=3", "version=4"}
 
 
-def test_a_store_notices_a_stream_that_starts_over(spark, tmp_path):
-    store = SnapshotStore(spark, str(tmp_path), TABLES)
-    with store.new_version(5):
-        pass
-    assert store.is_at(5) and not store.is_at(6)
-    with pytest.raises(RuntimeError, match="ahead of the stream"):
-        store.is_at(0)
-
-
 def test_a_batch_is_appended_once(spark, tmp_path):
     ids = AppendTable(spark, str(tmp_path / "ids"), "id bigint")
     ids.append(0, spark.range(1))
@@ -96,14 +87,6 @@ def test_a_batch_is_appended_once(spark, tmp_path):
     assert rows_of(ids.read_batches()) == [(0, 0), (1, 1)]
 
 
-def test_a_table_notices_a_stream_that_starts_over(spark, tmp_path):
-    ids = AppendTable(spark, str(tmp_path), "id bigint")
-    for batch_id in range(2):
-        ids.append(batch_id, spark.range(1))
-    with pytest.raises(RuntimeError, match="ahead of the stream"):
-        ids.append(0, spark.range(1))
-
-
 def test_a_lookup_opens_only_earlier_batches_that_overlap(spark, tmp_path):
     def restarted():
         return KeyRanges(AppendTable(spark, str(tmp_path), "id bigint"), F.col("id"))

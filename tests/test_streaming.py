@@ -7,13 +7,16 @@ from pathlib import Path
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from ridewait.functions.times import wall_clock
+from ridewait.operators.parsing import with_zone
 from ridewait.operators.profile import typical_day
+from ridewait.operators.rides import open_rides_as_of
 from ridewait.operators.serving import record_texts
 from ridewait.plans import inputs
-from ridewait.schemas import TOPIC_RECORDS
+from ridewait.schemas import MESSAGES, TOPIC_RECORDS
 from ridewait.sources.keyvalue import KeyValueSink
 from ridewait.sources.tables import read_table
 from ridewait.sources.topic import from_kafka, kafka_options, stream_records
@@ -184,6 +187,26 @@ def test_late_messages_join_their_hour_in_sorted_files(topic, tmp_path, new_job)
     assert sorted(ts.minute for times in files for ts in times) == sorted([5, 10, 20, 30] * 9)
 
 
+def test_a_job_refuses_a_checkpoint_that_is_not_its_own(spark, topic, tmp_path):
+    topic.send(message(1, "REQ", MIDTOWN, 60))
+    topic.feed(OpenRides(spark, f"{tmp_path}/job"))
+    topic.send(message(2, "REQ", MIDTOWN, 60))
+    with pytest.raises(StreamingQueryException, match="do not belong together"):
+        topic.feed(OpenRides(spark, f"{tmp_path}/job-without-state"))
+    topic.checkpoint = tmp_path / "new-checkpoint"
+    with pytest.raises(StreamingQueryException, match="do not belong together"):
+        topic.feed(OpenRides(spark, f"{tmp_path}/job"))
+
+
+def test_a_stream_can_start_from_the_open_rides_of_a_stored_log(spark, topic, new_job):
+    log = [(ride, ride, at("2013-01-07 07:59"), *MIDTOWN, 90, "REQ") for ride in (1, 2)]
+    stored = open_rides_as_of(with_zone(table(spark, MESSAGES, log)), at("2013-01-07 08:00"))
+    for payload in (message(1, "PKP", MIDTOWN, 60), message(2, "ETA", NOWHERE, 30)):
+        topic.send(payload)
+        view = topic.feed(new_job("live_zone_job").starting_from(stored))
+    assert rows_of(view) == [("current", 267, 1, 30, 30)]
+
+
 def test_a_job_leaves_the_session_settings_alone(spark, topic, new_job):
     before = spark.conf.getAll
     topic.feed(new_job("stream_dedupe"))
@@ -228,9 +251,10 @@ def test_the_view_and_the_clock_reach_a_key_value_store(spark, topic, tmp_path):
 
 
 def test_kafka_locations_become_connector_options():
-    assert kafka_options("kafka://a:9092,b:9092/east,west", "subscribe") == {
+    assert kafka_options("kafka://a:9092,b:9092/east,west?minPartitions=64", "subscribe") == {
         "kafka.bootstrap.servers": "a:9092,b:9092",
         "subscribe": "east,west",
+        "minPartitions": "64",
     }
     with pytest.raises(ValueError):
         kafka_options("kafka://a:9092", "subscribe")
