@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ridewait.functions.times import MINUTE
 from ridewait.jobs import logs, profile
 from ridewait.jobs.compaction import compact_archive
-from ridewait.jobs.publish import publish_to_folder, publish_to_kafka
+from ridewait.jobs.publish import outgoing_lines, publish_to_folder, publish_to_kafka
 from ridewait.jobs.rehearsal import rehearse_day
 from ridewait.operators.eventlog import UPDATE_STEP
 from ridewait.operators.parsing import KIND_TYPES
@@ -166,7 +166,7 @@ def load_log(spark: SparkSession, args: Namespace) -> None:
 def publish(spark: SparkSession, args: Namespace) -> None:
     """Send log files to a topic."""
     send = publish_to_kafka if is_kafka(args.topic) else publish_to_folder
-    send(scan_numbered_lines(spark, args.logs), args.topic, commits=args.commits)
+    send(outgoing_lines(scan_numbered_lines(spark, args.logs)), args.topic, commits=args.commits)
 
 
 @_command("archive", "output")

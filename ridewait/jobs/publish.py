@@ -1,4 +1,7 @@
-"""Send stored log lines to a topic, unvalidated, keeping each ride's lines in order."""
+"""Send stored log lines to a topic, unvalidated, keeping each ride's lines in order.
+
+The jobs take *outgoing* lines: a unique ``line_id``, the ``line``, and the ``ride`` that keys it.
+"""
 
 from dataclasses import dataclass
 
@@ -6,25 +9,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridewait.functions.times import as_wall_clock, epoch_micros
-from ridewait.operators.parsing import drop_header_rows
+from ridewait.operators.parsing import drop_header_rows, ride_field
 from ridewait.primitives.ordered import cut_points, split_at, sum_before, with_running, with_slices
 from ridewait.schemas import TOPIC_RECORDS
+from ridewait.sources.files import with_log_line
 from ridewait.sources.stores import AppendTable
 from ridewait.sources.topic import write_to_kafka
 
 PUBLISHED_RECORDS = f"{TOPIC_RECORDS}, shard_offset bigint"
 
 
-def _sendable(lines: DataFrame) -> DataFrame:
-    return drop_header_rows(lines.where(F.isnotnull("line")))
+def outgoing_lines(lines: DataFrame) -> DataFrame:
+    """All raw lines that are neither null nor a header, malformed or not."""
+    kept = drop_header_rows(lines.where(F.isnotnull("line")))
+    return kept.select("line_id", "line", ride_field().alias("ride"))
 
 
-def _payload() -> Column:
-    return F.concat("line", F.lit("\n"))
+def outgoing_messages(log: DataFrame) -> DataFrame:
+    """The messages of a typed log as lines, in the order of ``seq``."""
+    ride = F.col("ride_id").cast("string").alias("ride")
+    return with_log_line(log).select(F.col("seq").alias("line_id"), "line", ride)
 
 
 def publish_to_folder(lines: DataFrame, topic: str, shards: int = 2, commits: int = 1) -> DataFrame:
-    """Append lines (``line_id``, ``line``) to a topic folder, and return the whole topic.
+    """Append outgoing lines to a topic folder, and return the whole topic.
 
     Lines go out by rising ``line_id``, which becomes the ``record_no``, in ``commits``
     all-or-nothing steps. A run starts after the last line that the topic holds, so running again
@@ -38,6 +46,21 @@ def publish_to_folder(lines: DataFrame, topic: str, shards: int = 2, commits: in
     return records.read()
 
 
+def publish_to_kafka(lines: DataFrame, location: str, commits: int = 1) -> None:
+    """Send outgoing lines to Kafka, keyed by ride, in ``commits`` successive ranges of ``line_id``.
+
+    Order needs one producer per ride, so more ranges are what limits a stuck ride's share of a
+    task. Kafka delivers at least once; the de-duplicating stream job drops what a retry repeats.
+    """
+    for part in _successive_parts(lines, commits):
+        in_order = part.repartition("ride").sortWithinPartitions("line_id")
+        write_to_kafka(in_order, F.col("ride"), _payload(), location)
+
+
+def _payload() -> Column:
+    return F.concat("line", F.lit("\n"))
+
+
 def _successive_parts(lines: DataFrame, count: int) -> list[DataFrame]:
     (cuts,) = cut_points(lines, ["line_id"], count)
     return split_at(lines, "line_id", cuts)
@@ -65,7 +88,7 @@ class _TopicEnd:
         if self.last_line is not None:
             lines = lines.where(F.col("line_id") > self.last_line)
         shard = F.pmod(F.hash("ride"), F.lit(len(self.shard_sizes)))
-        keyed = _sendable(with_slices(lines, ["line_id"])).withColumn("shard", shard)
+        keyed = with_slices(lines, ["line_id"]).withColumn("shard", shard)
         queued = with_running(keyed, ["shard"], ["line_id"], {"ahead": sum_before(F.lit(1))})
         sent_at = F.greatest(F.current_timestamp(), F.timestamp_micros(F.lit(self.last_arrival)))
         return queued.select(
@@ -75,14 +98,3 @@ class _TopicEnd:
             _payload().alias("payload"),
             (F.get(F.lit(self.shard_sizes), "shard") + F.col("ahead")).alias("shard_offset"),
         )
-
-
-def publish_to_kafka(lines: DataFrame, location: str, commits: int = 1) -> None:
-    """Send lines to Kafka, keyed by ride, in ``commits`` successive ranges of ``line_id``.
-
-    Order needs one producer per ride, so more ranges are what limits a stuck ride's share of a
-    task. Kafka delivers at least once; the de-duplicating stream job drops what a retry repeats.
-    """
-    for part in _successive_parts(lines, commits):
-        in_order = _sendable(part).repartition("ride").sortWithinPartitions("line_id")
-        write_to_kafka(in_order, F.col("ride"), _payload(), location)

@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 from ridewait.functions.times import wall_clock
 from ridewait.jobs.logs import build_message_log
 from ridewait.jobs.profile import ProfileStore
-from ridewait.jobs.publish import publish_to_folder
+from ridewait.jobs.publish import outgoing_messages, publish_to_folder
 from ridewait.operators.eventlog import usable_trips
 from ridewait.operators.live import profile_at_clock
 from ridewait.operators.parsing import with_zone
 from ridewait.operators.profile import typical_day
-from ridewait.sources.files import format_log_lines
 from ridewait.sources.topic import stream_records
 from ridewait.streaming.live import LiveZones
 
@@ -32,7 +31,7 @@ def rehearse_day(trip_rows: DataFrame, until: datetime, output: str) -> DataFram
 
     log = build_message_log(trip_rows, day, f"{output}/messages")
     sent = log.where(F.col("ts") <= wall_clock(until))
-    publish_to_folder(format_log_lines(sent), f"{output}/topic")
+    publish_to_folder(outgoing_messages(sent), f"{output}/topic")
 
     live = LiveZones(spark, f"{output}/live")
     live.catch_up(stream_records(spark, [f"{output}/topic"]), f"{output}/checkpoint")

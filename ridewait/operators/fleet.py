@@ -11,7 +11,7 @@ from ridewait.functions.text import parse_timestamp
 from ridewait.functions.times import HOUR, date_of, floor_time, hour_of_day
 from ridewait.kernels.transport import plan_moves
 from ridewait.primitives.projection import with_columns_once
-from ridewait.session import empty_table, materialize, task_count
+from ridewait.session import cached, empty_table, materialize, task_count
 
 # Kilometres per degree at the latitude of the city.
 KM_PER_LONGITUDE = 84
@@ -100,12 +100,13 @@ def staging_points(rides: DataFrame, count: int = 16, iterations: int = 10) -> D
         F.count("*").alias("rides"), F.sum("wait_time").alias("total_wait")
     )
     points = materialize(pooled)
-    busiest = _means_by_centre(points).orderBy(F.desc("ride_count"), "centre_id").limit(count)
-    centres = _collect_centres(busiest)
-    if not centres:
-        return empty_table(spark, _STAGING_POINTS)
-    for _ in range(iterations):
-        centres |= _collect_centres(_means_by_centre(_assign(points, centres)))
+    with cached(points):
+        busiest = _means_by_centre(points).orderBy(F.desc("ride_count"), "centre_id").limit(count)
+        centres = _collect_centres(busiest)
+        if not centres:
+            return empty_table(spark, _STAGING_POINTS)
+        for _ in range(iterations):
+            centres |= _collect_centres(_means_by_centre(_assign(points, centres)))
 
     served = _means_by_centre(_assign(points, centres)).drop("longitude", "latitude")
     longitudes, latitudes = zip(*centres.values())

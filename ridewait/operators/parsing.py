@@ -48,10 +48,14 @@ def split_fields(column: str, limit: int) -> Column:
     return F.split(F.expr(rf"trim(TRAILING '\r\n' FROM `{column}`)"), ",", limit)
 
 
+def ride_field() -> Column:
+    """The unvalidated text that stands where a log ``line`` has its ride id."""
+    return F.get(split_fields("line", 3), 1)
+
+
 def drop_header_rows(lines: DataFrame) -> DataFrame:
-    """Remove log headers wherever they stand, and add the ``ride`` field as unvalidated text."""
-    keyed = with_columns_once(lines, {"ride": F.get(split_fields("line", 3), 1)})
-    return keyed.where(~_is_header(F.col("ride")))
+    """Remove log headers wherever they stand. A substring test spares splitting the other lines."""
+    return lines.where(~(F.col("line").contains("ride_id") & _is_header(ride_field())))
 
 
 def parse_log_lines(lines: DataFrame, column: str = "line") -> DataFrame:
@@ -157,8 +161,8 @@ def with_zone(messages: DataFrame, grid: Grid = CITY) -> DataFrame:
     return messages.withColumn("zone", grid_zone(grid=grid))
 
 
-def _is_header(ride_field: Column) -> Column:
-    return ride_field.eqNullSafe("ride_id")
+def _is_header(second_field: Column) -> Column:
+    return second_field.eqNullSafe("ride_id")
 
 
 def _value_faults() -> dict[str, Column]:

@@ -9,7 +9,7 @@ from ridewait.functions.messages import PICKUP, REQUEST
 from ridewait.jobs import logs
 from ridewait.jobs.compaction import compact_archive
 from ridewait.jobs.incremental import RideTable
-from ridewait.jobs.publish import publish_to_folder
+from ridewait.jobs.publish import outgoing_lines, publish_to_folder
 from ridewait.operators.eventlog import label_messages, union_messages
 from ridewait.operators.parsing import with_zone
 from ridewait.operators.repair import repair_lines
@@ -111,7 +111,7 @@ def repaired_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw log lines sent to a topic of two shards, each ride's lines in order on one."""
-    lines = read_table(spark, data_dir, "log_lines")
+    lines = outgoing_lines(read_table(spark, data_dir, "log_lines"))
     records = publish_to_folder(lines, new_workspace(spark), commits=2)
     return records.select(F.col("record_no").alias("line_id"), "payload", "shard", "shard_offset")
 

@@ -6,10 +6,11 @@ Windows run per key and slice, and one summary row per slice carries the result
 
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
-from itertools import accumulate
+from itertools import accumulate, pairwise
+from math import inf, nextafter
 from typing import NamedTuple
 
-import numpy as np
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,7 +18,8 @@ from ridewait.session import materialize, task_count
 
 SLICE = "_slice"
 
-_SLICES_PER_TASK = 4
+_SLICES_PER_TASK = 8
+_MAX_SLICES = 2**15
 _SAMPLE_PER_PART = 20
 _MIN_SAMPLE = 2_000
 # monotonically_increasing_id() holds the row's place in these low bits, and its partition above.
@@ -51,10 +53,10 @@ def cut_points(rows: DataFrame, columns: Sequence[str], parts: int) -> list[list
 def split_at(rows: DataFrame, column: str, cuts: Sequence) -> list[DataFrame]:
     """Split by ranges of a column that is never null. Each cut is the start of a new part."""
     parts = []
-    for cut in cuts:
-        parts.append(rows.where(F.col(column) < cut))
-        rows = rows.where(F.col(column) >= cut)
-    return [*parts, rows]
+    for start, end in pairwise([None, *cuts, None]):
+        part = rows if start is None else rows.where(F.col(column) >= start)
+        parts.append(part if end is None else part.where(F.col(column) < end))
+    return parts
 
 
 def with_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -62,7 +64,7 @@ def with_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 
     Slices follow the quantiles of the whole table, so each holds a small share of it however the
     keys are skewed. A value of the first column that is frequent is bound to be a cut point; the
-    second column then splits its rows.
+    second column then splits its rows. For that, doubles must hold the first column exactly.
     """
     return _slice(rows, order, cut_points(rows, order, _slice_count(rows)))
 
@@ -79,31 +81,31 @@ def with_slices_unflooded(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 
 
 def _slice_count(rows: DataFrame) -> int:
-    return _SLICES_PER_TASK * task_count(rows.sparkSession)
+    return min(_MAX_SLICES, _SLICES_PER_TASK * task_count(rows.sparkSession))
 
 
 def _slice(rows: DataFrame, order: Sequence[str], cuts: list[list]) -> DataFrame:
-    sliced = _with_cuts_passed(rows, SLICE, order[0], cuts[0])
-    if len(order) == 1 or not cuts[0]:
-        return sliced
-    on_cut = F.get(F.lit(np.array(cuts[0])), F.col(SLICE) - 1) == F.col(order[0])
-    past_cut = len(cuts[1]) + 1
-    tie = F.when(on_cut, F.col("_tie")).otherwise(past_cut)
+    if len(order) == 1:
+        return _with_bucket(rows, SLICE, order[0], cuts[0])
+    # Each cut of the first column gets a bucket to itself, and these have the odd numbers.
+    just_above = {nextafter(cut, inf) for cut in cuts[0]}
+    starts = set(map(float, cuts[0])) - just_above
+    rows = _with_bucket(rows, SLICE, order[0], [*starts, *(nextafter(cut, inf) for cut in starts)])
+    major, minor = F.col(SLICE), F.col("_minor")
     return (
-        _with_cuts_passed(sliced, "_tie", order[1], cuts[1])
-        .withColumn(SLICE, F.col(SLICE).cast("bigint") * (past_cut + 1) + tie)
-        .drop("_tie")
+        _with_bucket(rows, "_minor", order[1], cuts[1])
+        .withColumn(SLICE, major * (len(cuts[1]) + 1) + major % 2 * minor)
+        .drop("_minor")
     )
 
 
-def _with_cuts_passed(rows: DataFrame, name: str, column: str, cuts: list) -> DataFrame:
-    """Count the cuts at or below each value by binary search, one projection for each bit."""
-    rows = rows.withColumn(name, F.lit(0))
-    table, passed, value = F.lit(np.array(cuts)), F.col(name), F.col(column)
-    for bit in reversed(range(len(cuts).bit_length())):
-        reached = F.get(table, passed + (2**bit - 1)) <= value
-        rows = rows.withColumn(name, F.when(reached, passed + 2**bit).otherwise(passed))
-    return rows
+def _with_bucket(rows: DataFrame, name: str, column: str, cuts: Sequence[float]) -> DataFrame:
+    """Add the number of ``cuts`` at or below each value; 0 for null, which sorts first."""
+    if not cuts:
+        return rows.withColumn(name, F.lit(0))
+    splits = [-inf, *sorted(set(map(float, cuts))), inf]
+    bucketed = Bucketizer(splits=splits, inputCol=column, outputCol=name).transform(rows)
+    return bucketed.withColumn(name, F.coalesce(name, F.lit(0)).cast("bigint"))
 
 
 class Running(NamedTuple):
@@ -183,5 +185,5 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
     )
     partition = F.shiftright(name, _PLACE_BITS).cast("int")
     sizes = dict(ranged.groupBy(partition).count().collect())
-    starts = np.array([0, *accumulate(sizes.get(index, 0) for index in range(tasks))])
-    return ranged.withColumn(name, F.get(F.lit(starts), partition) + F.col(name) % 2**_PLACE_BITS)
+    starts = F.lit([0, *accumulate(sizes.get(index, 0) for index in range(tasks))])
+    return ranged.withColumn(name, F.get(starts, partition) + F.col(name) % 2**_PLACE_BITS)

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from ridewait.functions.text import format_timestamp, format_wait
 from ridewait.primitives.ordered import number_rows
-from ridewait.primitives.projection import with_columns_once
 from ridewait.schemas import JSON_LINE, LOG_FIELDS, MESSAGE_PART, MESSAGES, PART_FIELDS
 
 # The header line of a log. The first column, the position in the log, has no name.
@@ -79,12 +78,11 @@ def write_message_log(log: DataFrame, path: str) -> None:
     fields.write.csv(path, header=True, emptyValue="")
 
 
-def format_log_lines(log: DataFrame) -> DataFrame:
-    """Each message as the ``line`` that a log file has for it, with its ``seq`` as ``line_id``."""
+def with_log_line(log: DataFrame) -> DataFrame:
+    """Each message's ``seq`` and ``ride_id`` with the ``line`` that a log file has for it."""
     fields = F.array(*(F.col(name).cast("string") for name in LOG_FIELDS))
     line = F.array_join(fields, ",", null_replacement="")
-    lines = with_columns_once(_as_text(log), {"line": line})
-    return lines.select(F.col("seq").alias("line_id"), "line")
+    return _as_text(log).select("seq", "ride_id", line.alias("line"))
 
 
 def _as_text(messages: DataFrame) -> DataFrame:

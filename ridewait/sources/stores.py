@@ -91,6 +91,11 @@ class SnapshotStore:
         paths = [path] if self._files.exists(path) else []
         return read_parquet(self._spark, self._schemas[table], paths)
 
+    def size(self, table: str) -> int:
+        """Like :meth:`Draft.size`, for the latest version."""
+        path = f"{self._folder(self.version())}/{table}"
+        return self._files.size(path) if self._files.exists(path) else 0
+
     def notes(self) -> dict:
         """The few JSON values that the latest version keeps beside its tables."""
         version = self.version()
@@ -157,7 +162,7 @@ class KeyRanges:
     """The range of a numeric key in each batch of a table.
 
     A stream that looks into its own past through this opens only the batches that can hold what it
-    needs, so its lookups do not slow down with age. One scan rebuilds the ranges after a restart.
+    needs, instead of listing all. One scan rebuilds the ranges after a restart.
     """
 
     def __init__(self, table: AppendTable, key: Column) -> None:

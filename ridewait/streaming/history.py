@@ -60,10 +60,15 @@ class _PeriodicView(OpenRides):
     def record(self, messages: DataFrame, draft: Draft, unfinished: int) -> None:
         """Store what follows from the open rides and the new messages, all with a ``period``."""
 
+    def is_still_in(self, period: int) -> bool:
+        """Whether the previous batch ended in that period too, so that this one finishes none."""
+        return self.state.notes().get("unfinished") == period
+
     def unfinished_view(self) -> DataFrame:
         """The provisional view of the unfinished period."""
         period = F.lit(self.state.notes().get("unfinished")).cast("bigint")
-        return live_zone_stats(self.state.read("open_rides")).withColumn("period", period)
+        view = live_zone_stats(self.state.read("open_rides"), most_etas=self.most_open_rides())
+        return view.withColumn("period", period)
 
 
 class ZoneHistory(_PeriodicView):
@@ -72,6 +77,8 @@ class ZoneHistory(_PeriodicView):
     period = MINUTE
 
     def record(self, messages: DataFrame, draft: Draft, unfinished: int) -> None:
+        if self.is_still_in(unfinished):
+            return
         snapshots = snapshots_before(messages, ARRIVAL_ORDER, unfinished)
         self._table("history", _SNAPSHOTS).append(draft.number, _by_minute_start(snapshots))
 
@@ -109,6 +116,9 @@ class WorseStreaks(_PeriodicView):
         self._finished = self._table("streaks", _STREAKS)
 
     def record(self, messages: DataFrame, draft: Draft, unfinished: int) -> None:
+        if self.is_still_in(unfinished):
+            draft.write("running", self.state.read("running"))
+            return
         streaks = self._extended_by(snapshots_before(messages, ARRIVAL_ORDER, unfinished))
         goes_on = F.col("last") == unfinished - 1
         with cached(streaks):
@@ -119,13 +129,14 @@ class WorseStreaks(_PeriodicView):
         return _minute_count() >= self._min_minutes
 
     def _extended_by(self, snapshots: DataFrame) -> DataFrame:
+        ratio = (F.col("avg_eta") / F.col("typical")).alias("worst_ratio")
         worse_minutes = (
             snapshots.withColumn("time_bucket", wrap_bucket(F.col("period"), DAY // MINUTE))
             .join(self._typical, list(CELL))
             .where(F.col("avg_eta") - F.col("typical") > WAIT_TOLERANCE)
-            .select("zone", "period", "period", F.col("avg_eta") / F.col("typical"))
+            .select("zone", F.col("period").alias("first"), F.col("period").alias("last"), ratio)
         )
-        spans = self.state.read("running").union(worse_minutes)
+        spans = self.state.read("running").unionByName(worse_minutes)
         return merge_runs(spans, ["zone"], 1, F.max("worst_ratio").alias("worst_ratio"))
 
     def result(self) -> DataFrame:

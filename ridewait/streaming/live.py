@@ -1,8 +1,9 @@
 """The live view: count, mean and p90 of the remaining wait in each zone, after every batch."""
 
-from functools import partial
+from collections.abc import Callable
+from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridewait.functions.grid import CITY, Grid
@@ -24,11 +25,11 @@ from ridewait.session import cached, run_together
 from ridewait.sources.keyvalue import CLOCK_CHANNEL, KeyValueSink
 from ridewait.sources.stores import Draft
 from ridewait.streaming.base import MESSAGE_COLUMNS, QUARANTINE, SnapshotJob
-from ridewait.streaming.rides import OpenRides
+from ridewait.streaming.rides import OpenRides, fold_in_arrival_order
 
 _CLOCK_FILES_KEPT = 600
-# Up to this size one task summarises the open rides sooner than two shuffles could start.
-_BYTES_FOR_ONE_TASK = 500_000
+# Up to this size a single task is done sooner than three shuffles could be set up.
+ROWS_FOR_ONE_TASK = 40_000
 _COMPARISON = (
     "zone int, time_bucket int, live_count bigint, live_avg_eta double, live_p90_eta double, "
     "typical_count bigint, typical_avg_eta double, typical_p90_eta double, avg_delta double, "
@@ -68,27 +69,34 @@ class LiveZones(OpenRides):
         return parsed.select(*MESSAGE_COLUMNS, "reason", payload)
 
     def advance(self, batch: DataFrame, draft: Draft) -> None:
-        ts = F.when(F.isnull("reason"), F.col("ts"))
         with cached(batch):
-            draft.notes["clock"], newest, has_rejects = batch.agg(
-                F.max(time_bucket(ts, self.period)),
-                F.max(epoch_seconds(ts)),
-                F.bool_or(is_rejected()),
-            ).first()
+            size, draft.notes["clock"], newest, has_rejects = batch.agg(*self._batch_facts).first()
             draft.keep_greatest("newest", newest)
-            writes = [partial(self._write_view, accepted(batch), draft)]
+            writes = self._view_writes(accepted(batch), size, draft)
             if has_rejects:
                 rejects = batch.where(is_rejected())
-                writes.append(partial(self.quarantine.append, draft.number, rejects))
+                writes.append(lambda: self.quarantine.append(draft.number, rejects))
             run_together(self.spark, *writes)
 
-    def _write_view(self, messages: DataFrame, draft: Draft) -> None:
-        rides = self.write_open_rides(messages, draft)
-        size = draft.size("open_rides")
-        if size <= _BYTES_FOR_ONE_TASK:
-            rides = rides.coalesce(1)
-        view = live_zone_stats(rides, most_etas=size) if self._exact else sketched_zone_stats(rides)
-        draft.write("current", current_record(view))
+    @cached_property
+    def _batch_facts(self) -> list[Column]:
+        ts = F.when(F.isnull("reason"), F.col("ts"))
+        clock, newest = F.max(time_bucket(ts, self.period)), F.max(epoch_seconds(ts))
+        return [F.count("*"), clock, newest, F.bool_or(is_rejected())]
+
+    def _view_writes(self, messages: DataFrame, size: int, draft: Draft) -> list[Callable]:
+        """Independent actions that between them store the open rides and their view."""
+        most_rides = size + self.most_open_rides()
+
+        def write_view(rides: DataFrame) -> None:
+            exact = partial(live_zone_stats, most_etas=most_rides)
+            view = (exact if self._exact else sketched_zone_stats)(rides)
+            draft.write("current", current_record(view))
+
+        if most_rides > ROWS_FOR_ONE_TASK:
+            return [lambda: write_view(self.write_open_rides(messages, draft))]
+        rides = fold_in_arrival_order(self.with_open_rides(messages).coalesce(1))
+        return [lambda: draft.write("open_rides", rides), lambda: write_view(rides)]
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         super().process(batch, batch_id)

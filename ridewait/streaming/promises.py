@@ -93,9 +93,10 @@ class OverdueAlerts(StreamJob):
             if lowest is None:
                 return
             scope = (batch_id, lowest, highest)
-            known, alerted = self._milestones.read_before(*scope), self._alerts.read_before(*scope)
+            rides = batch.select("ride_id").distinct()
+            known = self._milestones.read_before(*scope).join(rides, "ride_id", "left_semi")
             alerts = overdue_alerts(batch.unionByName(known), ARRIVAL_ORDER, self._max_slip)
-            new_alerts = alerts.join(alerted, "ride_id", "left_anti")
+            new_alerts = alerts.join(self._alerts.read_before(*scope), "ride_id", "left_anti")
             run_together(
                 self.spark,
                 lambda: self._alerts.append(batch_id, new_alerts, lowest, highest),

@@ -1,5 +1,6 @@
 """The table of open rides, kept from the stream, and the feed of its changes."""
 
+from math import inf
 from typing import Self
 
 from pyspark.sql import DataFrame
@@ -19,6 +20,11 @@ _CHANGES = (
 )
 
 
+def fold_in_arrival_order(messages: DataFrame) -> DataFrame:
+    """The rides open after messages of the topic, each with the number of its last record."""
+    return open_rides(messages, ARRIVAL_ORDER, last=["record_no"])
+
+
 class OpenRides(SnapshotJob):
     """Keeps the rides that await their car. A pickup drops its ride; nothing times out."""
 
@@ -30,17 +36,22 @@ class OpenRides(SnapshotJob):
         self._initial_rides = rides.select("ride_id", "zone", "eta")
         return self
 
+    def _is_starting(self) -> bool:
+        return self._initial_rides is not None and self.state.version() < 0
+
+    def most_open_rides(self) -> float:
+        """A bound on the rides that the next batch begins with."""
+        return inf if self._is_starting() else self.state.size("open_rides")
+
     def with_open_rides(self, messages: DataFrame) -> DataFrame:
         """Add an update for each stored ride, with a null ``arrival`` so that it sorts first."""
-        is_fresh = self._initial_rides is not None and self.state.version() < 0
-        rides = self._initial_rides if is_fresh else self.state.read("open_rides")
+        rides = self._initial_rides if self._is_starting() else self.state.read("open_rides")
         carried = rides.withColumnsRenamed({"eta": "wait_time", "last_record_no": "record_no"})
         return messages.unionByName(label_messages(carried, UPDATE), allowMissingColumns=True)
 
     def write_open_rides(self, messages: DataFrame, draft: Draft) -> DataFrame:
         """Store and return the rides that are open after a batch of messages."""
-        rides = open_rides(self.with_open_rides(messages), ARRIVAL_ORDER, last=["record_no"])
-        return draft.write("open_rides", rides)
+        return draft.write("open_rides", fold_in_arrival_order(self.with_open_rides(messages)))
 
     def advance(self, batch: DataFrame, draft: Draft) -> None:
         self.write_open_rides(batch, draft)

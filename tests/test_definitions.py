@@ -7,6 +7,7 @@ import pytest
 from ridewait.plans.catalog import query_catalog
 from ridewait.plans.definitions import sql_definitions
 from ridewait.primitives import quantiles, skew
+from ridewait.streaming import live
 from tests.compare import assert_matches_definition
 
 QUERIES = query_catalog()
@@ -42,6 +43,7 @@ def test_query_matches_its_definition(comparisons, name, data):
 def test_the_paths_for_large_data_give_the_same_result(spark, data_dirs, monkeypatch, name):
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 2)
     monkeypatch.setattr(quantiles, "MAX_VALUES_IN_MEMORY", 0)
+    monkeypatch.setattr(live, "ROWS_FOR_ONE_TASK", 0)
     assert_matches_definition(QUERIES[name](spark, data_dirs["rough"]), name, data_dirs["rough"])
 
 

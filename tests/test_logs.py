@@ -9,7 +9,7 @@ import pytest
 
 from ridewait.jobs import logs
 from ridewait.jobs.compaction import compact_archive
-from ridewait.jobs.publish import publish_to_folder
+from ridewait.jobs.publish import outgoing_lines, publish_to_folder
 from ridewait.operators.eventlog import expand_eta_updates
 from ridewait.operators.parsing import with_zone
 from ridewait.operators.rides import open_rides
@@ -131,8 +131,8 @@ def test_every_line_is_published_once_and_in_its_rides_order(spark, data_dirs, d
 def test_publishing_resumes_after_a_crash(spark, data_dirs, tmp_path):
     lines = read_table(spark, data_dirs["rough"], "log_lines")
     with crash_before_moving_to("batch=1"):
-        publish_to_folder(lines, str(tmp_path), commits=2)
-    topic = publish_to_folder(lines, str(tmp_path), commits=3)
+        publish_to_folder(outgoing_lines(lines), str(tmp_path), commits=2)
+    topic = publish_to_folder(outgoing_lines(lines), str(tmp_path), commits=3)
     assert_published_in_order(topic.select("record_no", "payload", "shard", "shard_offset"), lines)
     by_arrival = [number for _, number in rows_of(topic.select("arrived_at", "record_no"))]
     assert by_arrival == sorted(by_arrival)

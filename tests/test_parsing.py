@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from ridewait.operators import parsing
 from ridewait.operators.repair import repair_lines
 from ridewait.schemas import LOG_FIELDS, MESSAGES
-from ridewait.sources.files import LOG_HEADER, format_log_lines
+from ridewait.sources.files import LOG_HEADER, with_log_line
 from tests.compare import rows_of
 from tests.samples import at, table
 
@@ -123,7 +123,7 @@ ANY_MESSAGE = st.tuples(
 @settings(max_examples=5, deadline=None, database=None, derandomize=True)
 @given(messages=st.lists(ANY_MESSAGE, min_size=20, max_size=40))
 def test_any_message_survives_being_written_and_parsed(spark, messages):
-    lines = format_log_lines(table(spark, MESSAGES, messages))
+    lines = with_log_line(table(spark, MESSAGES, messages)).select("line")
     parsed = parsing.accepted(parsing.parse_log_lines(lines)).select(*LOG_FIELDS)
     assert rows_of(parsed) == sorted(messages)
 

@@ -32,9 +32,10 @@ def test_slices_follow_the_order_and_split_a_crowded_second(skewed):
     assert max(Counter(slices).values()) < len(slices) / 15
 
 
-@pytest.mark.parametrize("keys", [["key"], []])
+@pytest.mark.parametrize("keys, tasks", [(["key"], 8), ([], 8), (["key"], 4_000)])
 @pytest.mark.parametrize("order", [["id"], ["second", "id"]])
-def test_running_aggregates_equal_plain_windows(skewed, keys, order):
+def test_running_aggregates_equal_plain_windows(skewed, monkeypatch, keys, tasks, order):
+    monkeypatch.setattr(ordered, "task_count", lambda _: tasks)
     value = F.col("value")
     running = {
         "total": ordered.sum_before(value),
