@@ -1,28 +1,39 @@
 """Wait-time analytics for ride-hailing: run a batch job, a streaming job or a query."""
 
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ridewait.functions.messages import PICKUP, TYPE_NAMES
 from ridewait.functions.times import MINUTE
 from ridewait.jobs import logs, profile
 from ridewait.jobs.compaction import compact_archive
+from ridewait.jobs.incremental import IncrementalTypicalDay, RideTable, RollingTypicalDay
 from ridewait.jobs.publish import outgoing_lines, publish_to_folder, publish_to_kafka
-from ridewait.jobs.rehearsal import rehearse_day
+from ridewait.models.eta_correction import fit_eta_model
 from ridewait.operators.eventlog import UPDATE_STEP
-from ridewait.operators.parsing import KIND_TYPES
+from ridewait.operators.parsing import KIND_TYPES, logged_messages, with_zone
+from ridewait.operators.profile import typical_day as profile_of
+from ridewait.operators.rides import filter_in_grid, filter_pickups, served_rides
 from ridewait.plans.catalog import query_catalog
-from ridewait.session import RECOMMENDED_SETTINGS
+from ridewait.session import RECOMMENDED_SETTINGS, materialize
+from ridewait.sources.archive import scan_archive
 from ridewait.sources.files import scan_lines, scan_numbered_lines, scan_trips_csv
 from ridewait.sources.keyvalue import KeyValueSink
 from ridewait.sources.topic import is_kafka, stream_records
 from ridewait.streaming.base import StreamJob
-from ridewait.streaming.history import LastKnownZones, ZoneHistory
-from ridewait.streaming.landing import Deduplicator, HourlyArchiver
+from ridewait.streaming.history import LastKnownZones, WorseStreaks, ZoneHistory
+from ridewait.streaming.landing import Deduplicator, HourlyArchiver, MessageTable
 from ridewait.streaming.live import ExpiringLiveZones, LiveZones, NowVsTypical
-from ridewait.streaming.promises import OverdueAlerts, RequestPickupMatcher
+from ridewait.streaming.promises import (
+    EtaCorrector,
+    OverdueAlerts,
+    RequestPickupMatcher,
+    SlowPickups,
+)
+from ridewait.streaming.rehearsal import rehearse_day
 from ridewait.streaming.rides import OpenRides, RideStateChanges
 from ridewait.streaming.windows import DeliveryLag, DemandWindows, RequestBursts, StreamClock
 
@@ -31,6 +42,11 @@ _PROFILE_JOBS = {
     "json": profile.profile_json_archive,
     "archive": profile.profile_hourly_archive,
 }
+_INCREMENTAL_TABLES = {
+    "rides": (RideTable, tuple(TYPE_NAMES)),
+    "rolling-week": (RollingTypicalDay, (PICKUP,)),
+    "typical-day": (IncrementalTypicalDay, (PICKUP,)),
+}
 _STREAM_JOBS = {
     "archive": HourlyArchiver,
     "bursts": RequestBursts,
@@ -43,13 +59,16 @@ _STREAM_JOBS = {
     "lag": DeliveryLag,
     "last-known": LastKnownZones,
     "matches": RequestPickupMatcher,
+    "messages": MessageTable,
     "open-rides": OpenRides,
     "overdue": OverdueAlerts,
 }
 
 _ARGUMENTS = {
-    "name": {"choices": sorted(query_catalog()), "metavar": "name", "help": "one of: %(choices)s"},
+    "name": {"choices": query_catalog(), "metavar": "name", "help": "one of the queries below"},
     "job": {"choices": _STREAM_JOBS},
+    "scorer": {"choices": ("corrections", "slow-pickups", "streaks")},
+    "table": {"choices": _INCREMENTAL_TABLES},
     "data_dir": {"help": "folder of Parquet tables"},
     "trips": {"help": "trip CSV file or folder, with a header"},
     "logs": {"help": "log file or folder"},
@@ -72,6 +91,7 @@ _ARGUMENTS = {
     "--day": {"type": date.fromisoformat, "required": True, "help": "such as 2013-01-07"},
     "--until": {"type": datetime.fromisoformat, "required": True, "help": "a date and time"},
     "--step": {"type": int, "default": UPDATE_STEP, "help": "seconds between updates (default: 2)"},
+    "--load": {"required": True, "help": "a name for the load; each name is merged only once"},
     "--strict": {"action": "store_true", "help": "fail on a rejected line"},
     "--commits": {"type": int, "default": 1, "help": "send in this many successive steps"},
     **{f"--{kind}": {"help": f"five-field {kind} file or folder"} for kind in KIND_TYPES},
@@ -119,6 +139,28 @@ def stream(spark: SparkSession, args: Namespace) -> None:
     _run_stream(_STREAM_JOBS[args.job](spark, args.store), args)
 
 
+@_command("scorer", "archive", *_STREAM_ARGUMENTS)
+def score(spark: SparkSession, args: Namespace) -> None:
+    """Score the messages of a topic against the history in an hourly archive."""
+    history = with_zone(scan_archive(spark, args.archive))
+    if args.scorer == "corrections":
+        job = EtaCorrector(spark, args.store, model=materialize(fit_eta_model(history)))
+    elif args.scorer == "slow-pickups":
+        job = SlowPickups(spark, args.store, history=filter_in_grid(served_rides(history)))
+    else:
+        job = WorseStreaks(spark, args.store, profile=profile_of(filter_pickups(history)))
+    _run_stream(job, args)
+
+
+@_command("table", "logs", "--store", "--load")
+def update(spark: SparkSession, args: Namespace) -> None:
+    """Merge the messages of new log files into a stored table."""
+    kind, msg_types = _INCREMENTAL_TABLES[args.table]
+    table = kind(spark, args.store)
+    table.apply(args.load, with_zone(logged_messages(scan_lines(spark, args.logs), msg_types)))
+    table.result().show()
+
+
 @_command("trips", "output")
 def load_trips(spark: SparkSession, args: Namespace) -> None:
     """Load trip files as a typed table, imputing missing waits."""
@@ -207,16 +249,26 @@ def _run_stream(job: StreamJob, args: Namespace) -> None:
         job.start(records, args.checkpoint, args.interval).awaitTermination()
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Parse a command line and run its command in the current or a new Spark session."""
+def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="ridewait", description=__doc__)
     subparsers = parser.add_subparsers(required=True, metavar="command")
     for run, arguments in _COMMANDS.items():
-        name = run.__name__.replace("_", "-")
-        subparser = subparsers.add_parser(name, help=run.__doc__, description=run.__doc__)
+        subparser = subparsers.add_parser(
+            run.__name__.replace("_", "-"),
+            help=run.__doc__,
+            description=run.__doc__,
+            formatter_class=RawDescriptionHelpFormatter,
+        )
         subparser.set_defaults(run=run)
         for argument in arguments:
             subparser.add_argument(argument, **_ARGUMENTS[argument])
-    args = parser.parse_args(argv)
+    purposes = (f"{name}\n    {function.__doc__}" for name, function in query_catalog().items())
+    subparsers.choices["query"].epilog = "\n".join(purposes)
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Parse a command line and run its command in the current or a new Spark session."""
+    args = _parser().parse_args(argv)
     builder = SparkSession.builder.appName("ridewait").config(map=RECOMMENDED_SETTINGS)
     args.run(builder.getOrCreate(), args)

@@ -6,6 +6,7 @@ subfolder is a Parquet table of the input that was set aside, with a ``reason``
 
 from collections.abc import Mapping
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,9 +39,8 @@ class RejectedLineError(ValueError):
 
 def scan_part_files(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
     """The lines of five-field files, given a path for each ``kind``: request, eta or pickup."""
-    return eventlog.union_messages(
-        *(scan_lines(spark, path).withColumn("kind", F.lit(kind)) for kind, path in paths.items())
-    )
+    sets = (scan_lines(spark, path).withColumn("kind", F.lit(kind)) for kind, path in paths.items())
+    return reduce(DataFrame.union, sets)
 
 
 def _screen_trips(rows: DataFrame, folder: str) -> DataFrame:

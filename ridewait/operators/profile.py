@@ -37,8 +37,8 @@ P90 = 0.9
 SKETCH_ACCURACY = 200
 
 _GRIDS_PER_PASS = 32
-# Periods of up to this many seconds are swept in blocks of that many buckets.
-_FINE_PERIOD = 10
+# A zone with this many different waits in an average bucket is swept, that many buckets at a time.
+_CROWDED = 8
 _BLOCK = 128
 
 
@@ -114,11 +114,21 @@ def profile_from_tallies(
 def fine_profile_from_tallies(
     tallies: DataFrame, keys: Sequence[str], period: Column | int
 ) -> DataFrame:
-    """The same as :func:`profile_from_tallies`, for periods of a few seconds.
+    """The same as :func:`profile_from_tallies`, but fit for periods down to one second.
 
-    A wait then spans hundreds of buckets. Instead of a row for each, it is shuffled as one row per
-    block of buckets that it touches, and a task sweeps the block.
+    A wait then spans hundreds of buckets. In a crowded zone, a row for each would be many times the
+    size of the result, so there the waits are swept in blocks instead.
     """
+    tallies, zone = materialize(tallies), [*keys, "zone"]
+    waits_per_bucket = F.sum(F.col("steps") * period) / DAY
+    crowding = tallies.groupBy(*zone).agg((waits_per_bucket >= _CROWDED).alias("is_crowded"))
+    crowded = crowding.where("is_crowded")
+    spread = profile_from_tallies(tallies.join(crowded, zone, "left_anti"), keys, period)
+    return spread.union(_sweep_blocks(tallies.join(crowded, zone, "left_semi"), keys, period))
+
+
+def _sweep_blocks(tallies: DataFrame, keys: Sequence[str], period: Column | int) -> DataFrame:
+    """Shuffle each wait once for every block of buckets that it touches, and sweep the blocks."""
     bucket_count = F.lit(DAY / period).cast("int")
     first, last, end, block = (F.col(name) for name in ("first", "last", "end", "block"))
     # Seen from the day before, the same pickup supplies the part of its wait before midnight.
@@ -151,7 +161,7 @@ def fine_profile_from_tallies(
 def typical_day(pickups: DataFrame, period: int = MINUTE) -> DataFrame:
     """The typical day of pickups (``ts``, ``zone``, ``wait_time``), with all dates pooled."""
     tallies = tally_pickups(bucket_pickups(pickups, check_period(period)))
-    summarise = fine_profile_from_tallies if period <= _FINE_PERIOD else profile_from_tallies
+    summarise = fine_profile_from_tallies if period < MINUTE else profile_from_tallies
     return summarise(tallies, (), period)
 
 
@@ -232,10 +242,8 @@ def typical_day_by_grid(pickups: DataFrame, settings: Iterable[GridSetting]) ->
     def one_pass(some: Sequence[GridSetting]) -> DataFrame:
         keys, period = ("grid_id", "period"), F.col("period")
         placed = pickups.select("ts", "wait_time", F.inline(F.array(*map(placement, some))))
-        tallies = materialize(tally_pickups(bucket_pickups(placed, period), keys))
-        coarse = profile_from_tallies(tallies.where(period > _FINE_PERIOD), keys, period)
-        fine = fine_profile_from_tallies(tallies.where(period <= _FINE_PERIOD), keys, period)
-        return coarse.union(fine).drop("period")
+        tallies = tally_pickups(bucket_pickups(placed, period), keys)
+        return fine_profile_from_tallies(tallies, keys, period).drop("period")
 
     no_rows = empty_table(pickups.sparkSession, f"grid_id bigint, {PROFILE}")
     return reduce(DataFrame.union, map(one_pass, batched(settings, _GRIDS_PER_PASS)), no_rows)

@@ -10,6 +10,7 @@ from ridewait.plans.live import queries as live
 from ridewait.plans.logs import queries as logs
 from ridewait.plans.places import queries as places
 from ridewait.plans.quality import queries as quality
+from ridewait.plans.stages import queries as stages
 from ridewait.plans.typical import queries as typical
 from ridewait.plans.waits import queries as waits
 
@@ -18,7 +19,7 @@ def query_catalog() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of all query modules."""
     return {
         name: function
-        for module in (typical, logs, live, quality, waits, places, forecasts)
+        for module in (typical, logs, live, quality, waits, places, forecasts, stages)
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }

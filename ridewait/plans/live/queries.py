@@ -5,7 +5,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from ridewait.jobs.profile import ProfileStore
-from ridewait.jobs.rehearsal import rehearse_day
 from ridewait.operators import live
 from ridewait.operators.parsing import logged_pickups, with_zone
 from ridewait.operators.profile import typical_day
@@ -17,6 +16,7 @@ from ridewait.streaming.history import LastKnownZones, WorseStreaks, ZoneHistory
 from ridewait.streaming.landing import Deduplicator, HourlyArchiver
 from ridewait.streaming.live import ExpiringLiveZones, LiveZones, NowVsTypical
 from ridewait.streaming.promises import OverdueAlerts, RequestPickupMatcher, SlowPickups
+from ridewait.streaming.rehearsal import rehearse_day
 from ridewait.streaming.replay import replay
 from ridewait.streaming.rides import OpenRides, RideStateChanges
 from ridewait.streaming.windows import DeliveryLag, DemandWindows, RequestBursts, StreamClock

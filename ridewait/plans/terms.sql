@@ -114,6 +114,15 @@ served_rides AS (
     QUALIFY row_number() OVER (PARTITION BY ride_id ORDER BY ts, seq) = 1
 ),
 zoned_rides AS (FROM served_rides WHERE zone IS NOT NULL),
+logged_open_rides AS (
+    SELECT ride_id, arg_max(zone, seq) FILTER (zone IS NOT NULL) AS zone,
+           arg_max(wait_time, seq) AS eta
+    FROM (
+        FROM messages
+        QUALIFY coalesce(seq > max(seq) FILTER (msg_type = 'PKP') OVER (PARTITION BY ride_id), true)
+    )
+    GROUP BY ride_id
+),
 -- One row for each pickup in a zone and each whole minute that it waited.
 remaining_waits AS NOT MATERIALIZED (
     SELECT source_table, ts, zone, ((bucket - d + 1440) % 1440)::INTEGER AS time_bucket,
@@ -132,7 +141,8 @@ typical_days AS NOT MATERIALIZED (
 day_rides AS (
     SELECT row_number() OVER (ORDER BY pickup_ts - to_seconds(trip_wait), trip_id) - 1 AS ride_id,
            pickup_ts - to_seconds(trip_wait) AS request_ts, pickup_ts,
-           pickup_longitude AS longitude, pickup_latitude AS latitude, trip_wait AS wait_time
+           pickup_longitude AS longitude, pickup_latitude AS latitude, trip_wait AS wait_time,
+           trip_id, imputed
     FROM trips
     WHERE pickup_ts > TIMESTAMP '2013-01-07' AND pickup_ts < TIMESTAMP '2013-01-08'
 ),

@@ -120,17 +120,16 @@ class SnapshotJob(StreamJob):
         return output.read_batches().where(F.col("batch") <= self.state.version()).drop("batch")
 
 
-class AggregateJob(StreamJob):
-    """A job that is a streaming aggregate; the rows that it emits are appended to ``output``."""
+class AppendingJob(StreamJob):
+    """A job that only appends what its streaming part emits to the table ``output``."""
 
-    output_mode = "update"
     output: ClassVar[str]
     schema: ClassVar[str]
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         table = self._table(self.output, self.schema)
         if table.has(batch_id):
-            # The rows are stored, but the state store advances only when a batch is computed.
+            # The rows are stored, but a state store advances only when its batch is computed.
             batch.write.save(format="noop", mode="append")
         else:
             table.append(batch_id, batch)

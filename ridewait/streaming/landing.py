@@ -1,17 +1,29 @@
-"""Jobs that land the topic in storage: the hourly archive and a table without copies."""
+"""Jobs that land the topic: as a typed table, as an hourly archive, or without its copies."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridewait.functions.messages import PICKUP, is_type
 from ridewait.operators.parsing import accepted, is_rejected
 from ridewait.schemas import LOG_FIELDS, MESSAGES
 from ridewait.session import cached
 from ridewait.sources.archive import HOUR_FOLDERS, append_to_archive, scan_archive
-from ridewait.streaming.base import ARRIVAL_ORDER, QUARANTINE, AggregateJob, StreamJob
+from ridewait.streaming.base import ARRIVAL_ORDER, QUARANTINE, AppendingJob, StreamJob
 
 _NUMBERED_MESSAGES = f"record_no bigint, {MESSAGES}"
 
 
+class MessageTable(AppendingJob):
+    """Appends each message's ride, type, zone and eta to ``messages``. A pickup has no eta."""
+
+    output = "messages"
+    schema = "record_no bigint, ride_id bigint, msg_type string, zone int, eta double"
+
+    def prepare(self, parsed: DataFrame) -> DataFrame:
+        eta = F.when(~is_type(PICKUP), F.col("wait_time")).alias("eta")
+        return parsed.select("record_no", "ride_id", "msg_type", "zone", eta)
+
+
 class HourlyArchiver(StreamJob):
     """Files every message in ``archive`` under the hour of its own time, however late it comes.
 
@@ -42,7 +54,7 @@ class HourlyArchiver(StreamJob):
         return archived.select("record_no", *HOUR_FOLDERS, *LOG_FIELDS)
 
 
-class Deduplicator(AggregateJob):
+class Deduplicator(AppendingJob):
     """Appends the first copy of each message to the table ``clean``.
 
     Copies may come any time apart, so the messages seen are kept for good, on disk in RocksDB.
@@ -50,6 +62,7 @@ class Deduplicator(AggregateJob):
     arrive, and combines a flood of copies before the shuffle.
     """
 
+    output_mode = "update"
     output = "clean"
     schema = _NUMBERED_MESSAGES
     settings = {

@@ -63,6 +63,8 @@ class LiveZones(OpenRides):
         self.quarantine = self._table("quarantine", QUARANTINE)
         self._exact = exact
         self._sink = sink
+        self._clock_folder = f"{folder}/{CLOCK_CHANNEL}"
+        self._files.make_folder(self._clock_folder)
 
     def prepare(self, parsed: DataFrame) -> DataFrame:
         payload = F.when(is_rejected(), F.col("payload")).alias("payload")
@@ -104,7 +106,7 @@ class LiveZones(OpenRides):
             self._announce(clock, batch_id)
 
     def _announce(self, clock: int, batch_id: int) -> None:
-        target = f"{self.folder}/{CLOCK_CHANNEL}/{batch_id}.txt"
+        target = f"{self._clock_folder}/{batch_id}.txt"
         if not self._files.exists(target):
             with self._files.all_or_nothing(target) as path:
                 self._files.write_text(path, str(clock))
@@ -113,6 +115,10 @@ class LiveZones(OpenRides):
             self._sink.write(self.record())
             self._sink.publish_clock(clock)
 
+    def clock_values(self) -> DataFrame:
+        """The recently published clock values, as text."""
+        return self.spark.read.text(self._clock_folder)
+
     def record(self) -> DataFrame:
         """The stored serving record."""
         return self.state.read("current")

@@ -12,7 +12,7 @@ from ridewait.operators.rides import filter_in_grid
 from ridewait.primitives.skew import salted_join
 from ridewait.session import cached, materialize, run_together
 from ridewait.sources.stores import KeyRanges
-from ridewait.streaming.base import ARRIVAL_ORDER, StreamJob, latest_by_key
+from ridewait.streaming.base import ARRIVAL_ORDER, AppendingJob, StreamJob, latest_by_key
 
 _EVENTS = (
     "arrival bigint, record_no bigint, ride_id bigint, ts timestamp_ntz, zone int, "
@@ -27,7 +27,6 @@ _SCORES = (
     "record_no bigint, ride_id bigint, zone int, wait_time double, peer_count bigint, "
     "shorter_share double, slow boolean"
 )
-_CORRECTIONS = "record_no bigint, ride_id bigint, reported_eta double, corrected_eta double"
 
 
 class RequestPickupMatcher(StreamJob):
@@ -137,21 +136,18 @@ class SlowPickups(StreamJob):
         return self._scores.read()
 
 
-class EtaCorrector(StreamJob):
+class EtaCorrector(AppendingJob):
     """Appends every estimate together with its correction by a trained ``model``."""
 
     message_types = (REQUEST, UPDATE)
+    output = "corrections"
+    schema = "record_no bigint, ride_id bigint, reported_eta double, corrected_eta double"
 
     def __init__(self, spark: SparkSession, folder: str, *, model: DataFrame) -> None:
         super().__init__(spark, folder)
         self._model = model
-        self._corrections = self._table("corrections", _CORRECTIONS)
 
     def prepare(self, parsed: DataFrame) -> DataFrame:
-        return correct_etas(parsed, self._model).withColumnRenamed("wait_time", "reported_eta")
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._corrections.append(batch_id, batch)
-
-    def result(self) -> DataFrame:
-        return self._corrections.read()
+        reported = F.col("wait_time").alias("reported_eta")
+        corrected = correct_etas(parsed, self._model)
+        return corrected.select("record_no", "ride_id", reported, "corrected_eta")

@@ -22,7 +22,7 @@ from ridewait.operators.parsing import is_rejected
 from ridewait.operators.rides import filter_in_grid
 from ridewait.primitives.spans import merge_runs
 from ridewait.sources.stores import Draft
-from ridewait.streaming.base import AggregateJob, SnapshotJob, latest_by_key
+from ridewait.streaming.base import AppendingJob, SnapshotJob, latest_by_key
 
 # How long a window of arrival time stays in the state store after later records have been seen.
 ARRIVAL_GRACE = "10 minutes"
@@ -30,13 +30,14 @@ LATE_DELIVERY_MS = 60_000
 MAX_DEMAND_DELAY = 600
 
 
-class _ArrivalAggregate(AggregateJob):
+class _ArrivalAggregate(AppendingJob):
     """An aggregate over windows of arrival time, whose latest row for the same ``keys`` holds.
 
     The watermark follows the time of arrival, which only moves forward. One on ``ts`` would let a
     single car with a wrong clock push it ahead and make Spark drop sound messages.
     """
 
+    output_mode = "update"
     # Update mode emits nothing when a window closes, so eviction can wait for the next batch.
     settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
     keys: ClassVar[tuple[str, ...]]

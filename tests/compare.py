@@ -53,11 +53,22 @@ def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
     assert found.num_rows == expected.num_rows
     found, expected = _sorted(found), _sorted(expected)
     for name, left, right in zip(found.column_names, found.columns, expected.columns):
-        if pa.types.is_floating(left.type):
-            assert left.is_null().equals(right.is_null()), name
-            np.testing.assert_allclose(left, right, rtol=1e-9, atol=1e-9, err_msg=name)
-        else:
-            assert left.equals(right), name
+        _assert_same_values(left.combine_chunks(), right.combine_chunks(), name)
+
+
+def _assert_same_values(left: pa.Array, right: pa.Array, name: str) -> None:
+    assert left.is_null().equals(right.is_null()), name
+    if pa.types.is_floating(left.type):
+        numbers = (side.to_numpy(zero_copy_only=False) for side in (left, right))
+        np.testing.assert_allclose(*numbers, rtol=1e-9, atol=1e-9, err_msg=name)
+    elif pa.types.is_list(left.type):
+        assert left.value_lengths().equals(right.value_lengths()), name
+        _assert_same_values(left.flatten(), right.flatten(), name)
+    elif pa.types.is_struct(left.type):
+        for fields in zip(left.flatten(), right.flatten()):
+            _assert_same_values(*fields, name)
+    else:
+        assert left.equals(right), name
 
 
 def _sorted(table: pa.Table) -> pa.Table:

@@ -51,6 +51,23 @@ def test_a_published_log_is_compared_with_the_typical_day(tmp_path, run):
     assert "|2013-01-0708:00:00|1|1|1|0|0|" in run("compact ~/landed/archive ~/compacted")
 
 
+def test_a_load_of_logs_is_merged_once(tmp_path, run):
+    (tmp_path / "log.csv").write_text("0,1,2013-01-07 08:00:10,-73.98,40.75,70,PKP\n")
+    for _ in range(2):
+        shown = run("update typical-day ~/log.csv --store ~/typical --load monday")
+        assert "|479|267|1|60.0|60.0|" in shown
+
+
+def test_estimates_are_corrected_by_the_archived_history(tmp_path, run):
+    (tmp_path / "log.csv").write_text(
+        "0,1,2013-01-07 08:00:00,-73.98,40.75,60,REQ\n1,1,2013-01-07 08:01:30,-73.98,40.75,90,PKP"
+    )
+    run("publish ~/log.csv ~/topic")
+    run("stream archive ~/topic --store ~/past --checkpoint ~/a --once")
+    shown = run("score corrections ~/past/archive ~/topic --store ~/out --checkpoint ~/b --once")
+    assert "|0|1|60.0|90.0|" in shown
+
+
 def test_a_rehearsal_shows_the_live_view_beside_the_days_before(run):
     shown = run("rehearse ~/trips.csv ~/rehearsal --until 2013-01-07T08:00:00")
     assert "|267|1|61.0|61.0|180.0|" in shown

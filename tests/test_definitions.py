@@ -3,6 +3,7 @@
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import functions as F
 
 from ridewait.plans.catalog import query_catalog
 from ridewait.plans.definitions import sql_definitions
@@ -47,6 +48,15 @@ def test_the_paths_for_large_data_give_the_same_result(spark, data_dirs, monkeyp
     assert_matches_definition(QUERIES[name](spark, data_dirs["rough"]), name, data_dirs["rough"])
 
 
+@pytest.mark.parametrize("column", ["zone", "ride_count", "p90_eta"])
+def test_a_small_error_in_one_cell_would_be_noticed(spark, data_dirs, column):
+    cells = QUERIES["typical_day"](spark, data_dirs["rough"])
+    error = F.expr("int(time_bucket = 1439 AND zone = 267)") * (1e-4 if column == "p90_eta" else 1)
+    with pytest.raises(AssertionError, match=column):
+        wrong = cells.withColumn(column, F.col(column) + error)
+        assert_matches_definition(wrong, "typical_day", data_dirs["rough"])
+
+
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - sql_definitions().keys()))
 def test_other_queries_cope_with_empty_tables(spark, data_dirs, name):
     zone_hours_of_a_week = 400 * 168

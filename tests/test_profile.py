@@ -52,7 +52,8 @@ def test_sweeping_fine_periods_equals_spreading_them(spark, period):
         (midnight + timedelta(seconds=random.randint(-900, 900)), zone, random.expovariate(1 / 300))
         for zone in random.choices([1, 2], k=200)
     ]
-    pickups += [(midnight, 1, 86_400), *pickups[:20]]
+    # Waits of about a day make zone 1 crowded, so that it is swept; zone 2 is not.
+    pickups += [(midnight, 1, 86_400 - 99 * shorter) for shorter in range(9)] + pickups[:20]
     tallies = profile.tally_pickups(profile.bucket_pickups(table(spark, PICKUP, pickups), period))
     spread = profile.profile_from_tallies(tallies, period=period)
     assert_same_table(profile.typical_day(table(spark, PICKUP, pickups), period), spread.toArrow())

@@ -16,6 +16,7 @@ from ridewait.operators.profile import typical_day
 from ridewait.operators.rides import open_rides_as_of
 from ridewait.operators.serving import record_texts
 from ridewait.plans import inputs
+from ridewait.plans.live.queries import current_store_upsert, live_zone_history
 from ridewait.schemas import MESSAGES, TOPIC_RECORDS
 from ridewait.sources.keyvalue import KeyValueSink
 from ridewait.sources.tables import read_table
@@ -26,7 +27,7 @@ from ridewait.streaming.live import ExpiringLiveZones, LiveZones
 from ridewait.streaming.promises import OverdueAlerts, RequestPickupMatcher
 from ridewait.streaming.rides import OpenRides, RideStateChanges
 from ridewait.streaming.windows import DeliveryLag, DemandWindows, RequestBursts, StreamClock
-from tests.compare import assert_matches_definition, rows_of
+from tests.compare import assert_matches_definition, rows_of, run_sql
 from tests.crashes import crash_before_moving_to
 from tests.rough_data import TOPIC_START
 from tests.samples import MIDTOWN, NOWHERE, UPTOWN, at, table
@@ -124,6 +125,30 @@ def test_a_first_batch_may_hold_no_message(topic, new_job, name):
     assert topic.feed(new_job(name)).count() == (name == "stream_delivery_lag")
 
 
+def test_stores_and_history_equal_a_view_taken_after_every_second(spark, data_dirs):
+    in_order = "SELECT *, date_trunc('second', arrived_at) AS tick FROM topic_messages"
+    messages = run_sql(data_dirs["rough"], in_order).sort_values("arrival").fillna({"zone": -1})
+    rides, entries, minutes = {}, {}, {}
+    for tick, arrivals in messages.groupby("tick"):
+        for arrival in arrivals.itertuples():
+            known_zone, _ = rides.pop(arrival.ride_id, (-1, None))
+            if arrival.msg_type != "PKP":
+                zone = known_zone if arrival.zone < 0 else arrival.zone
+                rides[arrival.ride_id] = zone, arrival.wait_time
+        minutes[tick.floor("min")] = view = {}
+        for zone in sorted({zone for zone, _ in rides.values()} - {-1}):
+            etas = [eta for place, eta in rides.values() if place == zone]
+            view[zone] = len(etas), *map(pytest.approx, (np.mean(etas), np.quantile(etas, 0.9)))
+            entries[zone] = *view[zone], tick
+
+    assert rows_of(current_store_upsert(spark, data_dirs["rough"])) == [
+        (zone, *entries[zone], entries[zone][-1] < tick) for zone in sorted(entries)
+    ]
+    assert rows_of(live_zone_history(spark, data_dirs["rough"])) == [
+        (minute, zone, *stats) for minute, view in minutes.items() for zone, stats in view.items()
+    ]
+
+
 def test_the_live_view_follows_each_batch(topic, new_job):
     job = new_job("live_zone_job")
     topic.send(message(1, "REQ", MIDTOWN, 300), message(2, "REQ", MIDTOWN, 4))
