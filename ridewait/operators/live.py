@@ -20,7 +20,7 @@ from ridewait.primitives.ordered import (
 )
 from ridewait.primitives.quantiles import describe
 from ridewait.primitives.spans import starts_and_ends
-from ridewait.session import materialize, task_count
+from ridewait.session import materialize, spread
 
 # Stands for "no zone" where null has to mean "this row says nothing about the zone".
 _NO_ZONE = -1
@@ -157,14 +157,14 @@ def snapshots_before(messages: DataFrame, order: Sequence[str], last_period: int
         .join(periods, "period")
     )
     sweep = Window.partitionBy("zone", "eta").orderBy("slot")
-    levels = changes.repartition(task_count(messages.sparkSession), "zone", "eta").select(
+    levels = changes.select(
         "zone",
         "eta",
         "slot",
         F.lead("slot").over(sweep).alias("next_slot"),
         F.sum("change").over(sweep).alias("rides"),
     )
-    present = materialize(levels.where(F.col("rides") > 0)).withColumn(
+    present = spread(materialize(levels.where(F.col("rides") > 0))).withColumn(
         "slot", F.explode(F.sequence("slot", F.col("next_slot") - 1))
     )
     return live_zone_stats(present, ["slot"], weight="rides").join(periods, "slot").drop("slot")

@@ -14,6 +14,7 @@ from ridewait.functions.grid import CITY, Grid
 from ridewait.functions.messages import TYPE_NAMES
 from ridewait.functions.times import epoch_micros
 from ridewait.operators.parsing import logged_messages, parse_log_lines, with_zone
+from ridewait.session import task_count
 from ridewait.sources.folders import FileSystem
 from ridewait.sources.stores import AppendTable, Draft, SnapshotStore
 
@@ -75,7 +76,8 @@ class StreamJob(ABC):
 
     def _start(self, records: DataFrame, checkpoint: str, **trigger: str | bool) -> StreamingQuery:
         writer = self.parse(records).writeStream.foreachBatch(self._take_batch).trigger(**trigger)
-        with _STARTING, _session_settings(records.sparkSession, self.settings):
+        settings = {"spark.sql.shuffle.partitions": str(task_count(self.spark)), **self.settings}
+        with _STARTING, _session_settings(records.sparkSession, settings):
             return writer.start(outputMode=self.output_mode, checkpointLocation=checkpoint)
 
     def _take_batch(self, batch: DataFrame, batch_id: int) -> None:

@@ -119,11 +119,11 @@ class WorseStreaks(_PeriodicView):
         if self.is_still_in(unfinished):
             draft.write("running", self.state.read("running"))
             return
-        streaks = self._extended_by(snapshots_before(messages, ARRIVAL_ORDER, unfinished))
+        snapshots = snapshots_before(messages, ARRIVAL_ORDER, unfinished)
+        streaks = materialize(self._extended_by(snapshots))
         goes_on = F.col("last") == unfinished - 1
-        with cached(streaks):
-            self._finished.append(draft.number, streaks.where(~goes_on & self._is_long_enough()))
-            draft.write("running", streaks.where(goes_on))
+        self._finished.append(draft.number, streaks.where(~goes_on & self._is_long_enough()))
+        draft.write("running", streaks.where(goes_on))
 
     def _is_long_enough(self) -> Column:
         return _minute_count() >= self._min_minutes

@@ -38,8 +38,12 @@ class _ArrivalAggregate(AppendingJob):
     """
 
     output_mode = "update"
-    # Update mode emits nothing when a window closes, so eviction can wait for the next batch.
-    settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+    settings = {
+        # Every batch commits each partition of the state, and few windows are open at a time.
+        "spark.sql.shuffle.partitions": "8",
+        # Update mode emits nothing when a window closes, so eviction can wait for the next batch.
+        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    }
     keys: ClassVar[tuple[str, ...]]
 
     def result(self) -> DataFrame:
