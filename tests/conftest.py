@@ -20,7 +20,7 @@ def spark() -> Iterator[SparkSession]:
         .config(map=RECOMMENDED_SETTINGS)
         .config("spark.driver.memory", "6g")
         .config("spark.driver.extraJavaOptions", QUICK_STARTING_JVM)
-        .config("spark.default.parallelism", "8")
+        .config("spark.default.parallelism", "3")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.ui.enabled", "false")

@@ -26,7 +26,7 @@ def comparisons(request, spark, data_dirs):
         for item in request.session.items
         if "comparisons" in item.fixturenames
     ]
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     yield {case: pool.submit(compare, *case) for case in selected}
     pool.shutdown(cancel_futures=True)
 

@@ -25,7 +25,8 @@ def skewed(spark):
     return table(spark, "key int, second bigint, id bigint, value bigint", rows)
 
 
-def test_slices_follow_the_order_and_split_a_crowded_second(skewed):
+def test_slices_follow_the_order_and_split_a_crowded_second(skewed, monkeypatch):
+    monkeypatch.setattr(ordered, "task_count", lambda _: 8)
     sliced = ordered.with_slices(skewed, ["second", "id"]).orderBy("second", "id")
     slices = [row[ordered.SLICE] for row in sliced.collect()]
     assert slices == sorted(slices)
