@@ -10,14 +10,16 @@ HOT_KEY_ROWS = 50_000
 _SHARES_PER_TASK = 4
 
 
-def hot_key_test(rows: DataFrame, key: str) -> Column | None:
+def hot_key_test(rows: DataFrame, key: str, weight: str | None = None) -> Column | None:
     """A test for the keys that are frequent enough to hold up a task; None if there is none.
 
     It names at most one key for each task, since any further key has less than a task's share of
-    the rows. Keys are known by their hash, so they may be of any type and width.
+    the rows. Keys are known by their hash, so they may be of any type and width. A row counts
+    once, or as often as its ``weight`` column says.
     """
     digest = F.xxhash64(key)
-    large = rows.groupBy(digest).count().where(F.col("count") >= HOT_KEY_ROWS)
+    sizes = rows.groupBy(digest).agg(F.sum(weight or F.lit(1)).alias("count"))
+    large = sizes.where(F.col("count") >= HOT_KEY_ROWS)
     largest = large.orderBy(F.desc("count")).limit(task_count(rows.sparkSession)).collect()
     return digest.isin(*(row[0] for row in largest)) if largest else None
 
@@ -30,14 +32,16 @@ def salted_join(
     row_id: str,
     how: str = "inner",
     distinct: bool = False,
+    counted: str | None = None,
 ) -> DataFrame:
     """An inner or left join of ``rows`` with a ``lookup`` that has one row per key.
 
     The rows of each hot key are dealt out by a hash of ``row_id``, and its lookup row is repeated
     for each share. With ``distinct``, copies among the rows are dropped: within the join's own
-    shuffle if no key is hot, and else before it, since copies cannot be dealt apart.
+    shuffle if no key is hot, and else before it, since copies cannot be dealt apart. If the lookup
+    has ``counted`` each key's rows in a column, the rows are not read to find the hot keys.
     """
-    is_hot = hot_key_test(rows, key)
+    is_hot = hot_key_test(lookup, key, counted) if counted else hot_key_test(rows, key)
     if is_hot is None:
         return (rows.repartition(key).distinct() if distinct else rows).join(lookup, key, how)
 

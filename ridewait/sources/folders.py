@@ -67,6 +67,16 @@ class FileSystem:
         self.move(draft, target)
         self._written.append(target)
 
+    @contextmanager
+    def temporary_folder(self, parent: str) -> Iterator[str]:
+        """Make a new folder in ``parent``, and remove it when the ``with`` block ends."""
+        folder = posixpath.join(parent, f"_{uuid.uuid4().hex}")
+        self.make_folder(folder)
+        try:
+            yield folder
+        finally:
+            self._system.delete(self._path(folder), True)
+
     def keep_last_written(self, count: int) -> None:
         """Remove what this very object wrote by :meth:`all_or_nothing`, but the last ``count``."""
         while len(self._written) > count:
