@@ -16,6 +16,10 @@ class FileSystem:
         self._system = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
         self._written: list[str] = []
 
+    def qualified(self, path: str) -> str:
+        """The absolute form of ``path``, with the scheme of the file system."""
+        return self._system.makeQualified(self._path(path)).toString()
+
     def exists(self, path: str) -> bool:
         """Whether there is a file or folder at ``path``."""
         return self._system.exists(self._path(path))
@@ -49,8 +53,12 @@ class FileSystem:
 
     def write_text(self, path: str, text: str) -> None:
         """Create a small text file, which must not exist."""
+        self.write_bytes(path, text.encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
+        """Create a small file, which must not exist."""
         with closing(self._system.create(self._path(path), False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
 
     @contextmanager
     def all_or_nothing(self, target: str) -> Iterator[str]:
