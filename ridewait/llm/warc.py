@@ -44,8 +44,7 @@ _PAGE_ID = re.compile(r"-?[0-9]{1,19}")
 def find_archives(spark: SparkSession, folder: str) -> DataFrame:
     """The ``path`` of each ``.warc.zst`` file in or below a folder that another program wrote."""
     options = {"pathGlobFilter": "*.warc.zst", "recursiveFileLookup": "true"}
-    files = spark.read.load(folder, "binaryFile", **options)
-    return files.select(F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B"))).alias("path"))
+    return spark.read.load(folder, "binaryFile", **options).select("path")
 
 
 def read_archives(files: DataFrame, max_record_bytes: int = MAX_RECORD_BYTES) -> DataFrame:
