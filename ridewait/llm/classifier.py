@@ -1,9 +1,11 @@
 """A classifier that says how strongly a text, by itself, suggests each kind of defect."""
 
+import json
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +17,7 @@ from ridewait.llm.tasks import map_texts, without_text
 from ridewait.sources.scratch import scratch_tables
 
 MAX_TRAINING_ROWS = 20_000
-MAX_MARKERS = 128
+MAX_MARKERS = 1_024
 
 # A marker must beat the best of a million unrelated terms: this is a G statistic of that rarity.
 _MIN_SURPRISE = 24.0
@@ -23,22 +25,34 @@ _PENALTY = 0.02
 _NEWTON_STEPS = 40
 
 
+@dataclass(frozen=True)
+class Markers:
+    """The sorted ``terms`` that betray a defect, each with the log of how much likelier it is then."""
+
+    terms: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
+    weights: np.ndarray = field(default_factory=lambda: np.zeros(0))
+
+    def measure(self, terms: np.ndarray, offsets: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Two columns: the weight of each text's markers, in all and against its ``sizes`` terms."""
+        places = pd.Index(self.terms).get_indexer(terms)
+        found = np.flatnonzero(places >= 0)
+        totals = np.bincount(owners(offsets)[found], self.weights[places[found]], len(sizes))
+        return np.column_stack([np.sqrt(totals) / 10, np.sqrt(totals / (sizes + 1))])
+
+
 @dataclass(frozen=True)
 class DefectModel:
-    """A logistic model over the shapes of a text and the presence of some sorted marker terms."""
+    """A logistic model over the ``SHAPES`` of a text, followed by the measures of its markers."""
 
     base_rate: float
-    bias: float
-    shape_weights: np.ndarray
-    markers: np.ndarray
-    marker_weights: np.ndarray
+    bias: float = 0.0
+    weights: np.ndarray = field(default_factory=lambda: np.zeros(len(SHAPES) + 2))
+    markers: Markers = field(default_factory=Markers)
 
     def evidence(self, features: Features) -> np.ndarray:
         """For each text, the log of how much likelier it is with the defect than without."""
-        is_marker = np.isin(features.terms, self.markers)
-        weights = self.marker_weights[np.searchsorted(self.markers, features.terms[is_marker])]
-        marked = np.bincount(owners(features.offsets)[is_marker], weights, len(features.shapes))
-        return self.bias + (features.shapes * self.shape_weights).sum(axis=1) + marked
+        marked = self.markers.measure(features.terms, features.offsets, np.diff(features.offsets))
+        return self.bias + (np.column_stack([features.shapes, marked]) * self.weights).sum(axis=1)
 
 
 def fit_classifier(
@@ -98,21 +112,19 @@ def _fit(examples: DataFrame, counts: DataFrame, flag: str, max_markers: int) ->
     defective, sound = known.agg(F.count_if(flag), F.count_if(~F.col(flag))).first()
     base_rate = (defective + 0.5) / (defective + sound + 2)
     if not defective or not sound:
-        return DefectModel(base_rate, 0.0, np.zeros(len(SHAPES)), np.zeros(0, "i8"), np.zeros(0))
+        return DefectModel(base_rate)
 
     markers = _markers(counts, flag, defective, sound, max_markers)
-    present = F.array_intersect(F.lit(markers.tolist()).cast("array<bigint>"), "terms")
-    table = known.select(flag, "shapes", present.alias("present")).toArrow()
-    outcome, shapes, present = (column.combine_chunks() for column in table.columns)
-    uses = np.zeros((len(table), len(markers)))
-    uses[present.value_parent_indices(), np.searchsorted(markers, present.flatten())] = 1
-    design = np.column_stack([shapes.flatten().to_numpy().reshape(len(table), -1), uses])
+    wanted = F.from_json(F.lit(json.dumps(markers.terms.tolist())), "array<bigint>")
+    table = known.select(flag, "shapes", F.size("terms"), F.array_intersect(wanted, "terms")).toArrow()
+    outcome, shapes, sizes, present = (column.combine_chunks() for column in table.columns)
+    marked = markers.measure(present.values.to_numpy(), present.offsets.to_numpy(), sizes.to_numpy())
+    design = np.column_stack([shapes.values.to_numpy().reshape(len(table), -1), marked])
     bias, weights = _logistic_regression(design, outcome.to_numpy(zero_copy_only=False))
-    bias -= np.log(base_rate / (1 - base_rate))
-    return DefectModel(base_rate, bias, weights[: len(SHAPES)], markers, weights[len(SHAPES) :])
+    return DefectModel(base_rate, bias - np.log(base_rate / (1 - base_rate)), weights, markers)
 
 
-def _markers(counts: DataFrame, flag: str, defective: int, sound: int, most: int) -> np.ndarray:
+def _markers(counts: DataFrame, flag: str, defective: int, sound: int, most: int) -> Markers:
     """The terms whose users have the defect far more often than chance would have it."""
     rate = defective / (defective + sound)
     hits, misses = F.col(f"{flag}_with"), F.col(f"{flag}_without")
@@ -122,8 +134,10 @@ def _markers(counts: DataFrame, flag: str, defective: int, sound: int, most: int
 
     surprise = deviance(hits, rate) + deviance(misses, 1 - rate)
     is_telling = (hits > (hits + misses) * (1 + rate) / 2) & (surprise >= _MIN_SURPRISE)
-    best = counts.where(is_telling).orderBy(surprise.desc(), "term").limit(most).select("term")
-    return np.sort(np.array([term for (term,) in best.collect()], np.int64))
+    best = counts.where(is_telling).orderBy(surprise.desc(), "term").limit(most)
+    weight = F.log((hits + rate) / rate) - F.log((misses + 1 - rate) / (1 - rate))
+    found = best.select("term", weight.alias("weight")).toArrow().sort_by("term")
+    return Markers(found["term"].to_numpy(), found["weight"].to_numpy())
 
 
 def _logistic_regression(design: np.ndarray, outcome: np.ndarray) -> tuple[float, np.ndarray]:
