@@ -5,7 +5,7 @@ numbers: the city's requests on that weekday, the zone's share of them, and the
 requests that fall in that hour.
 """
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,12 +34,11 @@ def hourly_requests(requests: DataFrame) -> DataFrame:
 
 
 def forecast_demand(
-    hourly: DataFrame, first_day: date, days: int = 7, history_days: int = 56, grid: Grid = CITY
+    hourly: DataFrame, first_day: date, days: int = 7, grid: Grid = CITY
 ) -> DataFrame:
-    """``forecast_requests`` for every zone and hour of ``days`` days, from earlier counts only."""
+    """``forecast_requests`` for every zone and hour of ``days`` days, from all earlier counts."""
     start, hour_start = wall_clock(first_day), F.col("hour_start")
-    oldest = wall_clock(first_day - timedelta(days=history_days))
-    history = hourly.where((hour_start >= oldest) & (hour_start < start))
+    history = hourly.where(hour_start < start)
 
     # Medians keep one day with an event, or with an outage, from colouring its weekday.
     dates = history.groupBy(date_of(hour_start), day_of_week(hour_start).alias("weekday")).agg(

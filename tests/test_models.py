@@ -1,5 +1,7 @@
 """The models beat plain baselines on rides that they have not seen, and never peek at those."""
 
+from datetime import date
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -131,6 +133,14 @@ def test_the_forecast_beats_repeating_last_week(spark, data_dirs, data):
     assert hours.forecast_requests.sum() == pytest.approx(hours.actual_requests.sum(), rel=0.15)
 
 
+def test_the_forecast_learns_from_history_of_any_age(spark, data_dirs):
+    soon, months_later = (
+        queries.demand_forecast(spark, data_dirs["sf0.01"], split).groupBy().sum().first()[-1]
+        for split in (date(2013, 2, 4), date(2013, 4, 1))
+    )
+    assert soon > 0 and months_later == pytest.approx(soon)
+
+
 @pytest.mark.parametrize("model", [m for m in ANSWERS if m is not queries.eta_correction_model])
 def test_later_rides_do_not_change_any_prediction(spark, data_dirs, tmp_path, model):
     tables = rough_tables()
