@@ -1,9 +1,9 @@
 """The live view of open rides, its history, and its comparison with the typical day."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from math import inf
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridewait.functions.messages import PICKUP, WAIT_TOLERANCE, is_type, verdict
@@ -20,7 +20,7 @@ from ridewait.primitives.ordered import (
 )
 from ridewait.primitives.quantiles import describe
 from ridewait.primitives.spans import starts_and_ends
-from ridewait.session import materialize, spread
+from ridewait.session import reusable, task_count
 
 # Stands for "no zone" where null has to mean "this row says nothing about the zone".
 _NO_ZONE = -1
@@ -28,7 +28,11 @@ _PERIODS_PER_SLICE = 1_024
 
 
 def live_zone_stats(
-    rides: DataFrame, keys: Sequence[str] = (), weight: str | None = None, most_etas: float = inf
+    rides: DataFrame,
+    keys: Sequence[str] = (),
+    weight: str | None = None,
+    most_etas: float = inf,
+    sums: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Count, mean and exact p90 of the ``eta`` of open rides, for each zone that holds any."""
     return describe(
@@ -38,6 +42,7 @@ def live_zone_stats(
         count="ride_count",
         mean="avg_eta",
         percentiles={"p90_eta": P90},
+        sums=sums,
         weight=weight,
         most_values=most_etas,
     )
@@ -125,6 +130,7 @@ def open_spans(messages: DataFrame, order: Sequence[str]) -> DataFrame:
     timeline = Window.partitionBy("ride_id").orderBy("period")
     zone_set = F.when(F.col("sets_zone"), F.coalesce("zone", F.lit(_NO_ZONE)))
     spans = by_period.select(
+        "ride_id",
         F.last(zone_set, ignorenulls=True).over(timeline).alias("zone"),
         "eta",
         F.col("period").alias("since"),
@@ -147,7 +153,7 @@ def snapshots_before(messages: DataFrame, order: Sequence[str], last_period: int
     Rides with the same zone and eta are counted together before they are repeated for every period,
     so abandoned rides that stay open for days cost no more than the distinct etas among them.
     """
-    periods = materialize(_periods(messages).select("period", "slot"))
+    periods = reusable(_periods(messages).select("period", "slot"))
     edges = starts_and_ends(F.col("since"), F.coalesce("until", F.lit(last_period)), "period")
     changes = (
         open_spans(messages, order)
@@ -164,7 +170,9 @@ def snapshots_before(messages: DataFrame, order: Sequence[str], last_period: int
         F.lead("slot").over(sweep).alias("next_slot"),
         F.sum("change").over(sweep).alias("rides"),
     )
-    present = spread(materialize(levels.where(F.col("rides") > 0))).withColumn(
+    # Few levels become many rows, so their number must not decide on that of the tasks.
+    occupied = levels.where(F.col("rides") > 0).repartition(task_count(messages.sparkSession))
+    present = reusable(occupied).withColumn(
         "slot", F.explode(F.sequence("slot", F.col("next_slot") - 1))
     )
     return live_zone_stats(present, ["slot"], weight="rides").join(periods, "slot").drop("slot")
@@ -172,7 +180,7 @@ def snapshots_before(messages: DataFrame, order: Sequence[str], last_period: int
 
 def last_occupants(messages: DataFrame, order: Sequence[str], last_period: int) -> DataFrame:
     """Each zone's open rides in ``last_period``, and in the last ``period`` before it with any."""
-    spans = materialize(open_spans(messages, order))
+    spans = reusable(open_spans(messages, order).drop("ride_id"))
     earlier = spans.where(F.col("since") < last_period).withColumn(
         "period", F.coalesce("until", F.lit(last_period))
     )

@@ -1,72 +1,107 @@
 """What riders were promised and what they got: matches, overdue cars and unusually slow pickups."""
 
 from collections.abc import Sequence
+from math import inf
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridewait.functions.messages import PICKUP, REQUEST, UPDATE, is_type
-from ridewait.functions.times import HOUR, epoch_seconds, hour_of_day, seconds_between
-from ridewait.primitives.ordered import last_before, position, sum_before, with_running, with_slices
+from ridewait.functions.times import (
+    HOUR,
+    epoch_seconds,
+    floor_div,
+    hour_of_day,
+    seconds_between,
+    shift_seconds,
+)
+from ridewait.primitives.ordered import max_before, sum_before, with_running, with_slices
 from ridewait.primitives.skew import salted_join
+from ridewait.session import reusable
 
 _PEER_GROUP = ["zone", "hour_of_day"]
+_WAITS_PER_PAGE = 256
 
 
-def _tie_break(goes_first: Column) -> Column:
-    """Orders rows of equal value: those that go first, then the others, each in a scattered order.
+def ride_seconds(messages: DataFrame, max_wait: int = HOUR) -> DataFrame:
+    """For each ride and stretch of time, the seconds of its ``requests`` and of ``pickups`` in reach.
 
-    The scatter lets slices split any number of equal values.
+    A stretch is as long as the longest wait, and a pickup also counts for the stretch before its
+    own. So the sets are bounded, however many messages a ride sends.
     """
-    return F.hash("record_no") + F.when(goes_first, 0).otherwise(2**32)
+    second = epoch_seconds("ts")
+    own = floor_div(second, max_wait + 1)
+    stretches = F.when(is_type(PICKUP), F.array(own, own - 1)).when(is_type(REQUEST), F.array(own))
+    return (
+        messages.withColumn("stretch", F.explode(stretches))
+        .groupBy("ride_id", "stretch")
+        .agg(
+            F.collect_set(F.when(is_type(REQUEST), second)).alias("requests"),
+            F.collect_set(F.when(is_type(PICKUP), second)).alias("pickups"),
+        )
+    )
 
 
-def match_requests(messages: DataFrame, max_wait: int = HOUR) -> DataFrame:
-    """Each request with its ride's earliest pickup from 0 to ``max_wait`` seconds later, if any.
+def shortest_waits(seconds: DataFrame, max_wait: int = HOUR) -> DataFrame:
+    """For each ``request`` among :func:`ride_seconds`, the ``actual_wait`` for the next pickup."""
+    requests = seconds.select("ride_id", "pickups", F.explode("requests").alias("second"))
+    waits = F.transform("pickups", lambda pickup: pickup - F.col("second"))
+    shortest = F.array_min(F.filter(waits, lambda wait: wait.between(0, max_wait)))
+    matched = requests.select(_request(F.col("second")), shortest.cast("int").alias("actual_wait"))
+    return matched.dropna()
 
-    Walking a ride's messages backwards in time, that pickup is simply the last one seen, so
-    requests and pickups are never paired.
-    """
-    order = ["seconds_ago", "tie"]
-    events = messages.where(is_type(REQUEST, PICKUP)).withColumns(
-        {"seconds_ago": -epoch_seconds("ts"), "tie": _tie_break(is_type(PICKUP))}
-    )
-    upcoming = {"next_pickup": last_before(F.when(is_type(PICKUP), F.col("ts")))}
-    walked = with_running(with_slices(events, order), ["ride_id"], order, upcoming)
-    wait = seconds_between("ts", "next_pickup")
-    return walked.where(is_type(REQUEST)).select(
+
+def with_pickups(requests: DataFrame, waits: DataFrame) -> DataFrame:
+    """Each request message with the least of its :func:`shortest_waits`, if it has any."""
+    least = waits.groupBy("request").agg(F.min("actual_wait").alias("actual_wait"))
+    keyed = requests.select("*", _request(epoch_seconds("ts")))
+    return salted_join(keyed, least, "request", row_id="record_no", how="left").select(
         F.col("record_no").alias("request_record_no"),
         "ride_id",
         F.col("ts").alias("request_ts"),
         "zone",
         F.col("wait_time").alias("promised_wait"),
-        F.when(wait <= max_wait, F.col("next_pickup")).alias("pickup_ts"),
-        F.when(wait <= max_wait, wait).cast("int").alias("actual_wait"),
+        shift_seconds("ts", F.col("actual_wait")).alias("pickup_ts"),
+        "actual_wait",
     )
 
 
-def overdue_alerts(messages: DataFrame, order: Sequence[str], max_slip: float = 60) -> DataFrame:
-    """Each ride's first update that expects the car over ``max_slip`` seconds after the promise.
+def _request(second: Column) -> Column:
+    return F.struct("ride_id", second.alias("second")).alias("request")
+
 
-    The promise is that of the first request in ``order``. Only updates between that request and
-    the ride's first pickup count.
+def ride_promises(messages: DataFrame, earlier: DataFrame, order: Sequence[str]) -> DataFrame:
+    """One row per ride: its first request as ``promise``, where it was ``closed``, if ``alerted``.
+
+    ``earlier`` holds such rows for the messages before these.
     """
-    placed = messages.withColumn("place", position(order))
-    place = F.col("place")
-    rides = (
-        placed.where(is_type(REQUEST, PICKUP))
-        .groupBy("ride_id")
-        .agg(
-            F.min(F.when(is_type(REQUEST), F.struct(place, "ts", "wait_time"))).alias("promise"),
-            F.min(F.when(is_type(PICKUP), place)).alias("closed_at"),
-        )
+    place = F.struct(*order).alias("place")
+    milestones = messages.where(is_type(REQUEST, PICKUP)).select(
+        "ride_id",
+        F.when(is_type(REQUEST), F.struct(place, "ts", "wait_time")).alias("promise"),
+        F.when(is_type(PICKUP), place).alias("closed"),
+        F.lit(False).alias("alerted"),
     )
-    updates = placed.where(is_type(UPDATE))
-    is_open = (place > F.col("promise.place")) & ~(place > F.col("closed_at")).eqNullSafe(True)
+    firsts = (F.min(name).alias(name) for name in ("promise", "closed"))
+    by_ride = earlier.unionByName(milestones).groupBy("ride_id")
+    return by_ride.agg(*firsts, F.bool_or("alerted").alias("alerted"))
+
+
+def overdue_alerts(
+    messages: DataFrame, promises: DataFrame, order: Sequence[str], max_slip: float = 60
+) -> DataFrame:
+    """Each ride's first update that expects the car over ``max_slip`` seconds after the promise.
+
+    Only updates between the first request and the first pickup count, and only of those
+    :func:`ride_promises` that have not alerted yet.
+    """
+    place = F.struct(*order)
+    watched = promises.where(F.isnotnull("promise") & ~F.col("alerted"))
+    is_open = (place > F.col("promise.place")) & ~(place > F.col("closed")).eqNullSafe(True)
     slip = seconds_between("promise.ts", "ts") + (F.col("wait_time") - F.col("promise.wait_time"))
     alert = F.struct("record_no", "ts", "zone", slip.alias("slip_seconds"))
     return (
-        salted_join(updates, rides, "ride_id", row_id="record_no")
+        salted_join(messages.where(is_type(UPDATE)), watched, "ride_id", row_id="record_no")
         .where(is_open & (slip > max_slip))
         .groupBy("ride_id")
         .agg(F.min_by(alert, place).alias("alert"))
@@ -74,40 +109,57 @@ def overdue_alerts(messages: DataFrame, order: Sequence[str], max_slip: float =
     )
 
 
-def peer_waits(rides: DataFrame) -> DataFrame:
-    """How many served ``rides`` had each wait, by zone and hour of the day of their pickup."""
-    hour = hour_of_day("pickup_ts").alias("hour_of_day")
-    return rides.groupBy("zone", hour, "wait_time").agg(F.count("*").alias("rides"))
-
-
-def rank_among_peers(pickups: DataFrame, peers: DataFrame, slow_share: float = 0.9) -> DataFrame:
-    """For each pickup, the share of the :func:`peer_waits` of its zone and hour that are shorter.
+def peer_pages(rides: DataFrame) -> DataFrame:
+    """The sorted waits of served ``rides`` in each zone and hour of the day, cut into pages.
 
-    Pickups and peers are sorted together by wait, so a running count replaces a range join.
+    A page answers for the waits ``above`` the last page's and ``up_to`` its own last. It holds the
+    number of rides on earlier pages as ``shorter``, and that of the whole group as ``peer_count``.
     """
-    pickups = pickups.select(
-        "record_no", "ride_id", "zone", hour_of_day("ts").alias("hour_of_day"), "wait_time"
+    hour = hour_of_day("pickup_ts").alias("hour_of_day")
+    waits = reusable(rides.groupBy("zone", hour, "wait_time").agg(F.count("*").alias("rides")))
+    before = {
+        "rank": sum_before(F.lit(1)),
+        "shorter": sum_before(F.col("rides")),
+        "above": max_before(F.col("wait_time")),
+    }
+    ranked = with_running(with_slices(waits, ["wait_time"]), _PEER_GROUP, ["wait_time"], before)
+    pages = ranked.groupBy(*_PEER_GROUP, floor_div(F.col("rank"), _WAITS_PER_PAGE).alias("page")).agg(
+        F.min("shorter").alias("shorter"),
+        F.min(F.coalesce("above", F.lit(-inf))).alias("above"),
+        F.max("wait_time").alias("up_to"),
+        F.collect_list(F.struct("wait_time", "rides")).alias("entries"),
+    )
+    # There is one group per zone and hour of the day at the most.
+    groups = waits.groupBy(*_PEER_GROUP).agg(
+        F.sum("rides").alias("peer_count"), F.max("wait_time").alias("longest")
+    )
+    up_to = F.when(F.col("up_to") < F.col("longest"), F.col("up_to")).otherwise(inf)
+    return pages.join(F.broadcast(groups), _PEER_GROUP).withColumn("up_to", up_to).drop("longest")
+
+
+def rank_among_peers(pickups: DataFrame, pages: DataFrame, slow_share: float = 0.9) -> DataFrame:
+    """For each pickup, the share of its zone's and hour's :func:`peer_pages` that waited less."""
+    wait, page = F.col("wait_time"), F.col("page")
+    is_its_page = (
+        (F.col("zone") == page["zone"])
+        & (hour_of_day("ts") == page["hour_of_day"])
+        & (page["above"] < wait)
+        & (wait <= page["up_to"])
+    )
+    shorter = F.aggregate(
+        F.filter(page["entries"], lambda entry: entry["wait_time"] < wait),
+        page["shorter"],
+        lambda total, entry: total + entry["rides"],
     )
-    # Both broadcast tables have one row per zone and hour of the day at the most.
-    peers = peers.join(F.broadcast(pickups.select(*_PEER_GROUP).distinct()), _PEER_GROUP)
-    sizes = peers.groupBy(*_PEER_GROUP).agg(F.sum("rides").alias("peer_count"))
-
-    order = ["wait_time", "tie"]
-    both = pickups.unionByName(peers, allowMissingColumns=True)
-    sliced = with_slices(both.withColumn("tie", _tie_break(F.isnull("rides"))), order)
-    counted = with_running(sliced, _PEER_GROUP, order, {"shorter": sum_before(F.col("rides"))})
-
-    share = F.col("shorter") / F.col("peer_count")
     return (
-        counted.where(F.isnull("rides"))
-        .join(F.broadcast(sizes), _PEER_GROUP, "left")
+        pickups.join(pages.select(F.struct("*").alias("page")), is_its_page, "left")
         .select(
             "record_no",
             "ride_id",
             "zone",
             "wait_time",
-            F.zeroifnull("peer_count").alias("peer_count"),
-            share.alias("shorter_share"),
-            (share >= slow_share).eqNullSafe(True).alias("slow"),
+            F.zeroifnull(page["peer_count"]).alias("peer_count"),
+            (shorter / page["peer_count"]).alias("shorter_share"),
         )
+        .withColumn("slow", (F.col("shorter_share") >= slow_share).eqNullSafe(True))
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ridewait.functions.times import HOUR, MINUTE, SECOND, epoch_seconds, floor_div, period_start
 from ridewait.primitives.ordered import SLICE, last_before, sum_before, with_running
+from ridewait.primitives.skew import salted_join
 from ridewait.primitives.spans import starts_and_ends
 from ridewait.session import materialize
 
@@ -93,7 +94,10 @@ def queue_at_request(rides: DataFrame) -> DataFrame:
         "last_pickup": last_before(F.when(F.isnotnull("completed"), F.col("second"))),
     }
     states = with_running(materialize(seconds), ["zone"], ["second"], before)
-    return rides.join(states.withColumnRenamed("second", "start"), ["zone", "start"]).select(
+    moment = F.struct("zone", F.col("start").alias("second"))
+    by_moment = states.withColumn("moment", F.struct("zone", "second")).drop("zone")
+    met = salted_join(rides.withColumn("moment", moment), by_moment, "moment", row_id="ride_id")
+    return met.select(
         "ride_id",
         "zone",
         "start_ts",

@@ -6,7 +6,7 @@ from math import inf
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridewait.session import materialize
+from ridewait.session import reusable
 
 # Spark's own percentile holds a counter in memory for each distinct value of a group.
 MAX_VALUES_IN_MEMORY = 100_000
@@ -53,7 +53,7 @@ def describe(
         named = (found[index].alias(name) for index, name in enumerate(percentiles))
         return weighted.groupBy(*keys).agg(*totals, *named).select(*columns)
 
-    tallies = materialize(
+    tallies = reusable(
         weighted.groupBy(*keys, "_value").agg(
             *(F.sum(name).alias(name) for name in ("_weight", *sums))
         )

@@ -6,7 +6,8 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,7 @@ RECOMMENDED_SETTINGS = {
 }
 
 _MAX_SPREAD = 8
+_short_lived: ContextVar[ExitStack | None] = ContextVar("short_lived", default=None)
 
 
 def _is_local(spark: SparkSession) -> bool:
@@ -57,6 +59,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def reusable(rows: DataFrame) -> DataFrame:
+    """Repeatable ``rows`` that are read several times: materialized, unless they are short-lived."""
+    scope = _short_lived.get()
+    return materialize(rows) if scope is None else scope.enter_context(cached(rows))
+
+
+@contextmanager
+def short_lived_results() -> Iterator[None]:
+    """Within the block, :func:`reusable` only caches, so that a micro-batch leaves no files."""
+    with ExitStack() as scope:
+        scope.callback(_short_lived.reset, _short_lived.set(scope))
+        yield
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached for the length of a ``with`` block. Lost blocks are recomputed."""
@@ -86,7 +102,8 @@ def spread(scan: DataFrame) -> DataFrame:
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> None:
     """Run independent actions at the same time. If one fails, raise once all have ended."""
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        targets = map(inheritable_thread_target(spark), actions)
+        running = [pool.submit(copy_context().run, target) for target in targets]
     for action in running:
         action.result()
 

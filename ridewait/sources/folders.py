@@ -72,6 +72,10 @@ class FileSystem:
         # Spark's readers skip names that begin with an underscore.
         draft = posixpath.join(posixpath.dirname(target.rstrip("/")), f"_{uuid.uuid4().hex}")
         yield draft
+        self.commit(draft, target)
+
+    def commit(self, draft: str, target: str) -> None:
+        """Move what the caller has just written into place."""
         self.move(draft, target)
         self._written.append(target)
 
@@ -86,7 +90,7 @@ class FileSystem:
             self._system.delete(self._path(folder), True)
 
     def keep_last_written(self, count: int) -> None:
-        """Remove what this very object wrote by :meth:`all_or_nothing`, but the last ``count``."""
+        """Remove what this very object has committed, but the last ``count``."""
         while len(self._written) > count:
             self._system.delete(self._path(self._written.pop(0)), True)
 

@@ -6,13 +6,14 @@ time.
 """
 
 import json
-from collections.abc import Iterator, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cache
+from math import inf
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ridewait.session import empty_table
@@ -20,6 +21,7 @@ from ridewait.sources.folders import FileSystem, new_output
 
 _VERSION = "version="
 _BATCH = "batch="
+_PART = "part="
 _NOTES = "_notes.json"
 VERSIONS_KEPT = 10
 
@@ -29,13 +31,17 @@ def read_parquet(spark: SparkSession, schema: str, paths: Sequence[str]) -> Data
     return spark.read.schema(schema).parquet(*paths) if paths else empty_table(spark, schema)
 
 
-def _last_number(files: FileSystem, folder: str, prefix: str) -> int:
-    return max((int(name.removeprefix(prefix)) for name in files.names(folder, prefix)), default=-1)
+def _last_number(files: FileSystem, folder: str, prefix: str, below: float = inf) -> int:
+    numbers = (int(name.removeprefix(prefix)) for name in files.names(folder, prefix))
+    return max((number for number in numbers if number < below), default=-1)
+
+
+_parse_schema = cache(StructType.fromDDL)
 
 
 def _conform(rows: DataFrame, schema: str) -> DataFrame:
     """The columns that ``schema`` declares, in its order and of its types."""
-    return rows.to(StructType.fromDDL(schema))
+    return rows.to(_parse_schema(schema))
 
 
 @dataclass
@@ -80,9 +86,12 @@ class SnapshotStore:
         self._root = root
         self._schemas = schemas
         self._files = FileSystem(spark, root)
+        self._being_replaced: int | None = None
 
     def version(self) -> int:
         """The number of the latest version; -1 before the first."""
+        if self._being_replaced is not None:
+            return self._being_replaced
         return _last_number(self._files, self._root, _VERSION)
 
     def read(self, table: str) -> DataFrame:
@@ -105,12 +114,19 @@ class SnapshotStore:
 
     @contextmanager
     def new_version(self, number: int | None = None) -> Iterator[Draft]:
-        """Write version ``number``, by default the next, within a ``with`` block."""
-        number = self.version() + 1 if number is None else number
-        with self._files.all_or_nothing(self._folder(number)) as folder:
-            draft = Draft(self._spark, self._schemas, folder, number, self.notes())
-            yield draft
-            self._files.write_text(f"{folder}/{_NOTES}", json.dumps(draft.notes))
+        """Write version ``number``, by default the next, within a ``with`` block.
+
+        Nobody else adds a version meanwhile, so the store is listed only once.
+        """
+        self._being_replaced = self.version()
+        number = self._being_replaced + 1 if number is None else number
+        try:
+            with self._files.all_or_nothing(self._folder(number)) as folder:
+                draft = Draft(self._spark, self._schemas, folder, number, self.notes())
+                yield draft
+                self._files.write_text(f"{folder}/{_NOTES}", json.dumps(draft.notes))
+        finally:
+            self._being_replaced = None
         self._files.keep_last_written(VERSIONS_KEPT)
 
     def _folder(self, version: int) -> str:
@@ -139,11 +155,7 @@ class AppendTable:
         if not self.has(batch_id):
             with new_output(self._spark, self._folder(batch_id)) as folder:
                 _conform(rows, self._schema).write.parquet(folder)
-        return self.read_only([batch_id])
-
-    def read_only(self, batch_ids: Sequence[int]) -> DataFrame:
-        """The rows of some batches, without listing the others."""
-        return read_parquet(self._spark, self._schema, [*map(self._folder, batch_ids)])
+        return read_parquet(self._spark, self._schema, [self._folder(batch_id)])
 
     def read_batches(self) -> DataFrame:
         """All rows, each with the number of its ``batch``."""
@@ -158,32 +170,42 @@ class AppendTable:
         return f"{self._root}/{_BATCH}{batch_id}"
 
 
-class KeyRanges:
-    """The range of a numeric key in each batch of a table.
+class PartitionedTable:
+    """A table of which each batch rewrites just some parts, as ``<root>/part=<p>/version=<batch>``.
 
-    A stream that looks into its own past through this opens only the batches that can hold what it
-    needs, instead of listing all. One scan rebuilds the ranges after a restart.
+    A batch opens one folder for each part that it touches, however many batches came before. Parts
+    are committed one by one, so each must make sense without the others. The version before a part's
+    latest stays, since a retried batch starts from it again.
     """
 
-    def __init__(self, table: AppendTable, key: Column) -> None:
-        self.table = table
-        self._key = key
-
-    @cached_property
-    def _ranges(self) -> dict[int, tuple[int, int]]:
-        batches = self.table.read_batches().groupBy("batch").agg(F.min(self._key), F.max(self._key))
-        return {batch_id: (lowest, highest) for batch_id, lowest, highest in batches.collect()}
-
-    def append(self, batch_id: int, rows: DataFrame, lowest: int, highest: int) -> None:
-        """Append a batch whose keys all lie from ``lowest`` to ``highest``."""
-        self._ranges[batch_id] = (lowest, highest)
-        self.table.append(batch_id, rows)
-
-    def read_before(self, batch_id: int, lowest: int, highest: int) -> DataFrame:
-        """The rows of earlier batches with a key from ``lowest`` to ``highest``."""
-        overlapping = [
-            number
-            for number, (first, last) in self._ranges.items()
-            if number < batch_id and first <= highest and last >= lowest
-        ]
-        return self.table.read_only(overlapping).where(self._key.between(lowest, highest))
+    def __init__(self, spark: SparkSession, root: str, schema: str) -> None:
+        self._spark = spark
+        self._root = root
+        self._schema = schema
+        self._files = FileSystem(spark, root)
+        self._writers: dict[str, FileSystem] = defaultdict(lambda: FileSystem(spark, root))
+
+    def read(self) -> DataFrame:
+        """The current rows of all parts."""
+        return self._read(self._files.names(self._root, _PART), inf)
+
+    def read_before(self, batch_id: int, parts: Iterable[int]) -> DataFrame:
+        """The rows of some parts, as the batches before ``batch_id`` left them."""
+        return self._read((f"{_PART}{part}" for part in parts), batch_id)
+
+    def rewrite(self, batch_id: int, rows: DataFrame) -> None:
+        """Replace each ``part`` that has any of the ``rows``, unless this batch has done so."""
+        by_part = _conform(rows, f"{self._schema}, part bigint").hint("rebalance", "part")
+        with self._files.temporary_folder(self._root) as staging:
+            by_part.write.partitionBy("part").parquet(f"{staging}/parts")
+            for name in self._files.names(f"{staging}/parts", _PART):
+                target, writer = f"{self._root}/{name}/{_VERSION}{batch_id}", self._writers[name]
+                if not writer.exists(target):
+                    writer.commit(f"{staging}/parts/{name}", target)
+                    writer.keep_last_written(VERSIONS_KEPT)
+
+    def _read(self, names: Iterable[str], below: float) -> DataFrame:
+        folders = (f"{self._root}/{name}" for name in names)
+        latest = {folder: _last_number(self._files, folder, _VERSION, below) for folder in folders}
+        paths = [f"{folder}/{_VERSION}{number}" for folder, number in latest.items() if number >= 0]
+        return read_parquet(self._spark, self._schema, paths)

@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from threading import Lock
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,7 +14,7 @@ from ridewait.functions.grid import CITY, Grid
 from ridewait.functions.messages import TYPE_NAMES
 from ridewait.functions.times import epoch_micros
 from ridewait.operators.parsing import logged_messages, parse_log_lines, with_zone
-from ridewait.session import task_count
+from ridewait.session import cached, short_lived_results, task_count
 from ridewait.sources.folders import FileSystem
 from ridewait.sources.stores import AppendTable, Draft, SnapshotStore
 
@@ -88,7 +88,15 @@ class StreamJob(ABC):
             if batch_id > 0 or self._files.names(self.folder, "_query-"):
                 raise RuntimeError(f"{self.folder} and this checkpoint do not belong together")
             self._files.write_text(owner, "")
-        self.process(batch, batch_id)
+        with short_lived_results():
+            self.process(batch, batch_id)
+
+    def _keep(self, name: str, rows: DataFrame) -> DataFrame:
+        """Compute a table that all batches of this run read, into the job's own folder."""
+        store = SnapshotStore(self.spark, f"{self.folder}/{name}", {name: rows.schema.toDDL()})
+        with store.new_version() as draft:
+            draft.write(name, rows)
+        return store.read(name)
 
     def _table(self, name: str, schema: str) -> AppendTable:
         return AppendTable(self.spark, f"{self.folder}/{name}", schema)
@@ -129,23 +137,51 @@ class AppendingJob(StreamJob):
     schema: ClassVar[str]
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        table = self._table(self.output, self.schema)
-        if table.has(batch_id):
-            # The rows are stored, but a state store advances only when its batch is computed.
-            batch.write.save(format="noop", mode="append")
-        else:
-            table.append(batch_id, batch)
+        self._table(self.output, self.schema).append(batch_id, batch)
 
     def result(self) -> DataFrame:
         return self._table(self.output, self.schema).read()
 
 
-def latest_by_key(table: AppendTable, keys: Sequence[str]) -> DataFrame:
-    """The current rows of a table of revisions: for each key, that of the latest batch."""
-    revisions = table.read_batches()
-    values = F.struct(*(name for name in revisions.columns if name not in {*keys, "batch"}))
-    latest = revisions.groupBy(*keys).agg(F.max_by(values, "batch").alias("row"))
-    return latest.select(*keys, "row.*")
+class RememberingJob(StreamJob):
+    """A job that keeps a summary of all rows of each key, for good, in Spark's state store.
+
+    The summary is a streaming aggregate, so a flood of one key is combined before the shuffle, and
+    a batch reads and writes only the keys that it holds. There is no watermark: nothing is too late.
+    """
+
+    output_mode = "update"
+    settings = {
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+
+    @abstractmethod
+    def summarise(self, rows: DataFrame) -> DataFrame:
+        """Aggregate the stream of prepared rows by key, to a summary of bounded size."""
+
+    @abstractmethod
+    def record(self, rows: DataFrame, summaries: DataFrame, batch_id: int) -> None:
+        """Store what follows from a batch's rows and the summaries of their keys, them included."""
+
+    def parse(self, records: DataFrame) -> DataFrame:
+        rows = super().parse(records)
+        summaries = self.summarise(rows).select(F.struct("*").alias("summary"))
+        return summaries.unionByName(rows.select(F.struct("*").alias("row")), True)
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            # The state advances only when all of the batch is computed, so even a retry counts it.
+            if batch.count():
+                parts = (batch.where(F.isnotnull(p)).select(f"{p}.*") for p in ("row", "summary"))
+                self.record(*parts, batch_id)
+
+
+def touched_parts(batch: DataFrame, part: Column) -> list[int]:
+    """The parts of a table that a batch falls into. Their number must not grow with its rows."""
+    return batch.agg(F.collect_set(part)).first()[0]
 
 
 @contextmanager

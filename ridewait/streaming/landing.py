@@ -8,7 +8,7 @@ from ridewait.operators.parsing import accepted, is_rejected
 from ridewait.schemas import LOG_FIELDS, MESSAGES
 from ridewait.session import cached
 from ridewait.sources.archive import HOUR_FOLDERS, append_to_archive, scan_archive
-from ridewait.streaming.base import ARRIVAL_ORDER, QUARANTINE, AppendingJob, StreamJob
+from ridewait.streaming.base import ARRIVAL_ORDER, QUARANTINE, AppendingJob, RememberingJob, StreamJob
 
 _NUMBERED_MESSAGES = f"record_no bigint, {MESSAGES}"
 
@@ -54,31 +54,28 @@ class HourlyArchiver(StreamJob):
         return archived.select("record_no", *HOUR_FOLDERS, *LOG_FIELDS)
 
 
-class Deduplicator(AppendingJob):
-    """Appends the first copy of each message to the table ``clean``.
+class Deduplicator(RememberingJob):
+    """Appends the first copy of each message to the table ``clean``, however far apart they come.
 
-    Copies may come any time apart, so the messages seen are kept for good, on disk in RocksDB.
-    ``dropDuplicates`` would keep an arbitrary copy of a batch; an aggregate keeps the first to
-    arrive, and combines a flood of copies before the shuffle.
+    ``dropDuplicates`` would keep an arbitrary copy of a batch. So the state counts the copies, and
+    a message is new if its batch holds all of them.
     """
 
-    output_mode = "update"
-    output = "clean"
-    schema = _NUMBERED_MESSAGES
-    settings = {
-        "spark.sql.streaming.stateStore.providerClass": (
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-        ),
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    }
-
     def prepare(self, parsed: DataFrame) -> DataFrame:
-        # In a stream this is the time of the micro-batch, which a retry takes from the checkpoint.
-        this_batch = F.current_timestamp()
+        return parsed.select(*ARRIVAL_ORDER, *LOG_FIELDS)
+
+    def summarise(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*LOG_FIELDS).agg(F.count("*").alias("copies"))
+
+    def record(self, rows: DataFrame, summaries: DataFrame, batch_id: int) -> None:
+        place = F.when(F.isnull("copies"), F.struct(*ARRIVAL_ORDER))
         first_copies = (
-            parsed.withColumn("seen_in", this_batch)
+            rows.unionByName(summaries, allowMissingColumns=True)
             .groupBy(*LOG_FIELDS)
-            .agg(F.min(F.struct("seen_in", *ARRIVAL_ORDER)).alias("first"))
+            .agg(F.min(place).alias("first"), (F.count(place) == F.max("copies")).alias("is_new"))
         )
-        new = first_copies.where(F.col("first.seen_in") == this_batch)
-        return new.select("first.record_no", *LOG_FIELDS)
+        new = first_copies.where("is_new").select("first.record_no", *LOG_FIELDS)
+        self._table("clean", _NUMBERED_MESSAGES).append(batch_id, new)
+
+    def result(self) -> DataFrame:
+        return self._table("clean", _NUMBERED_MESSAGES).read()

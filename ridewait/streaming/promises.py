@@ -5,22 +5,30 @@ from pyspark.sql import functions as F
 
 from ridewait.functions.grid import CITY, Grid
 from ridewait.functions.messages import PICKUP, REQUEST, UPDATE, is_type
-from ridewait.functions.times import HOUR, epoch_seconds
+from ridewait.functions.times import HOUR, floor_div, hour_of_day
 from ridewait.models.eta_correction import correct_etas
-from ridewait.operators.promises import match_requests, overdue_alerts, peer_waits, rank_among_peers
+from ridewait.operators import promises
 from ridewait.operators.rides import filter_in_grid
-from ridewait.primitives.skew import salted_join
-from ridewait.session import cached, materialize, run_together
-from ridewait.sources.stores import KeyRanges
-from ridewait.streaming.base import ARRIVAL_ORDER, AppendingJob, StreamJob, latest_by_key
-
-_EVENTS = (
-    "arrival bigint, record_no bigint, ride_id bigint, ts timestamp_ntz, zone int, "
-    "wait_time double, msg_type string"
+from ridewait.session import cached, reusable, run_together, short_lived_results
+from ridewait.sources.stores import PartitionedTable
+from ridewait.streaming.base import (
+    ARRIVAL_ORDER,
+    AppendingJob,
+    RememberingJob,
+    StreamJob,
+    touched_parts,
 )
-_MATCHES = (
-    "request_record_no bigint, ride_id bigint, request_ts timestamp_ntz, zone int, "
-    "promised_wait double, pickup_ts timestamp_ntz, actual_wait int"
+
+# Rides with nearby ids are on their way at the same time, so a batch touches few buckets.
+RIDES_PER_BLOCK = 2**16
+RIDE_BUCKETS = 256
+
+_REQUESTS = "record_no bigint, ride_id bigint, ts timestamp_ntz, zone int, wait_time double"
+_WAITS = "request struct<ride_id bigint, second bigint>, actual_wait int"
+_PLACE = "struct<arrival bigint, record_no bigint>"
+_PROMISES = (
+    f"ride_id bigint, promise struct<place {_PLACE}, ts timestamp_ntz, wait_time double>, "
+    f"closed {_PLACE}, alerted boolean"
 )
 _ALERTS = "ride_id bigint, record_no bigint, ts timestamp_ntz, zone int, slip_seconds double"
 _SCORES = (
@@ -29,12 +37,13 @@ _SCORES = (
 )
 
 
-class RequestPickupMatcher(StreamJob):
+class RequestPickupMatcher(RememberingJob):
     """Matches each request with its pickup, whichever arrives first and however late.
 
     A stream-stream join would pair all requests and pickups of a ride, and needs a watermark that
-    drops late ones. Here both are appended to a table; each batch looks up its own rides around its
-    own times, and appends a revised row for every request that it may have changed.
+    drops late ones. Here the state has the seconds at which each ride sent either. A batch appends
+    its requests, and the waits that now hold for the rides in it. A later pickup can only shorten a
+    wait, so the least one counts.
     """
 
     message_types = (REQUEST, PICKUP)
@@ -44,38 +53,29 @@ class RequestPickupMatcher(StreamJob):
     ) -> None:
         super().__init__(spark, folder, grid)
         self._max_wait = max_wait
-        self._events = KeyRanges(self._table("events", _EVENTS), epoch_seconds("ts"))
-        self._matches = self._table("matches", _MATCHES)
+        self._requests = self._table("requests", _REQUESTS)
+        self._waits = self._table("matches", _WAITS)
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            second = epoch_seconds("ts")
-            first, last = batch.agg(F.min(second), F.max(second)).first()
-            if first is None:
-                return
-            reach = self._max_wait
-            nearby = self._events.read_before(batch_id, first - reach, last + reach)
-            run_together(
-                self.spark,
-                lambda: self._events.append(batch_id, batch, first, last),
-                lambda: self._matches.append(batch_id, self._revisions(batch, nearby, last)),
-            )
-
-    def _revisions(self, batch: DataFrame, nearby: DataFrame, last_second: int) -> DataFrame:
-        rides = batch.select("ride_id").distinct()
-        known = materialize(salted_join(nearby, rides, "ride_id", row_id="record_no"))
-        matches = match_requests(batch.unionByName(known), self._max_wait)
-        # The batch cannot change a later request, and not all of its pickups were looked up.
-        return matches.where(epoch_seconds("request_ts") <= last_second)
+    def summarise(self, rows: DataFrame) -> DataFrame:
+        return promises.ride_seconds(rows, self._max_wait)
+
+    def record(self, rows: DataFrame, summaries: DataFrame, batch_id: int) -> None:
+        waits = promises.shortest_waits(summaries, self._max_wait)
+        run_together(
+            self.spark,
+            lambda: self._requests.append(batch_id, rows.where(is_type(REQUEST))),
+            lambda: self._waits.append(batch_id, waits),
+        )
 
     def result(self) -> DataFrame:
-        return latest_by_key(self._matches, ["request_record_no"])
+        return promises.with_pickups(self._requests.read(), self._waits.read())
 
 
 class OverdueAlerts(StreamJob):
     """Appends one alert per ride, when its car is expected over ``max_slip`` seconds late.
 
-    Of each batch it remembers only every ride's first request and first pickup.
+    Whether a ride has alerted is no aggregate of its messages, so its state is a row in a table of
+    ``RIDE_BUCKETS`` buckets. A batch reads and rewrites only the buckets of its own rides.
     """
 
     def __init__(
@@ -83,33 +83,23 @@ class OverdueAlerts(StreamJob):
     ) -> None:
         super().__init__(spark, folder, grid)
         self._max_slip = max_slip
-        self._milestones = KeyRanges(self._table("milestones", _EVENTS), F.col("ride_id"))
-        self._alerts = KeyRanges(self._table("alerts", _ALERTS), F.col("ride_id"))
+        self._rides = PartitionedTable(spark, f"{folder}/rides", _PROMISES)
+        self._alerts = self._table("alerts", _ALERTS)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        bucket = F.pmod(floor_div(F.col("ride_id"), RIDES_PER_BLOCK), F.lit(RIDE_BUCKETS))
         with cached(batch):
-            lowest, highest = batch.agg(F.min("ride_id"), F.max("ride_id")).first()
-            if lowest is None:
+            if not (buckets := touched_parts(batch, bucket)):
                 return
-            scope = (batch_id, lowest, highest)
-            rides = batch.select("ride_id").distinct()
-            known = self._milestones.read_before(*scope).join(rides, "ride_id", "left_semi")
-            alerts = overdue_alerts(batch.unionByName(known), ARRIVAL_ORDER, self._max_slip)
-            new_alerts = alerts.join(self._alerts.read_before(*scope), "ride_id", "left_anti")
-            run_together(
-                self.spark,
-                lambda: self._alerts.append(batch_id, new_alerts, lowest, highest),
-                lambda: self._milestones.append(batch_id, _milestones(batch), lowest, highest),
-            )
+            earlier = self._rides.read_before(batch_id, buckets)
+            rides = reusable(promises.ride_promises(batch, earlier, ARRIVAL_ORDER))
+            new = promises.overdue_alerts(batch, rides, ARRIVAL_ORDER, self._max_slip)
+            alerts = self._alerts.append(batch_id, new)
+            changes = {"alerted": F.col("alerted") | F.isnotnull("slip_seconds"), "part": bucket}
+            self._rides.rewrite(batch_id, rides.join(alerts, "ride_id", "left").withColumns(changes))
 
     def result(self) -> DataFrame:
-        return self._alerts.table.read()
-
-
-def _milestones(messages: DataFrame) -> DataFrame:
-    first = F.min(F.struct(*ARRIVAL_ORDER, "ts", "zone", "wait_time")).alias("first")
-    firsts = messages.where(is_type(REQUEST, PICKUP)).groupBy("ride_id", "msg_type").agg(first)
-    return firsts.select("ride_id", "msg_type", "first.*")
+        return self._alerts.read()
 
 
 class SlowPickups(StreamJob):
@@ -121,7 +111,9 @@ class SlowPickups(StreamJob):
         self, spark: SparkSession, folder: str, grid: Grid = CITY, *, history: DataFrame
     ) -> None:
         super().__init__(spark, folder, grid)
-        self._peers = materialize(peer_waits(history))
+        with short_lived_results():
+            pages = promises.peer_pages(history)
+            self._peers = self._keep("peers", pages.orderBy("hour_of_day", "zone", "page"))
         self._scores = self._table("scores", _SCORES)
 
     def prepare(self, parsed: DataFrame) -> DataFrame:
@@ -129,8 +121,9 @@ class SlowPickups(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            if batch.count():
-                self._scores.append(batch_id, rank_among_peers(batch, self._peers))
+            if hours := touched_parts(batch, hour_of_day("ts")):
+                pages = self._peers.where(F.col("hour_of_day").isin(hours))
+                self._scores.append(batch_id, promises.rank_among_peers(batch, pages))
 
     def result(self) -> DataFrame:
         return self._scores.read()
@@ -145,7 +138,7 @@ class EtaCorrector(AppendingJob):
 
     def __init__(self, spark: SparkSession, folder: str, *, model: DataFrame) -> None:
         super().__init__(spark, folder)
-        self._model = model
+        self._model = self._keep("model", model)
 
     def prepare(self, parsed: DataFrame) -> DataFrame:
         reported = F.col("wait_time").alias("reported_eta")

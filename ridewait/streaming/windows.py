@@ -1,182 +1,191 @@
 """Windowed counts of the stream: its clock, its health, and demand by zone."""
 
-from typing import ClassVar
+from abc import abstractmethod
 
-from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridewait.functions.grid import CITY, Grid
 from ridewait.functions.messages import PICKUP, REQUEST, is_type
 from ridewait.functions.times import (
+    DAY,
     MICROS_PER_SECOND,
+    MINUTE,
     SECOND,
-    as_instant,
-    as_wall_clock,
     epoch_micros,
     epoch_seconds,
     floor_div,
+    floor_time,
     period_start,
     time_bucket,
 )
 from ridewait.operators.parsing import is_rejected
 from ridewait.operators.rides import filter_in_grid
 from ridewait.primitives.spans import merge_runs
-from ridewait.sources.stores import Draft
-from ridewait.streaming.base import AppendingJob, SnapshotJob, latest_by_key
+from ridewait.session import cached
+from ridewait.sources.stores import PartitionedTable
+from ridewait.streaming.base import AppendingJob, StreamJob, touched_parts
 
-# How long a window of arrival time stays in the state store after later records have been seen.
-ARRIVAL_GRACE = "10 minutes"
 LATE_DELIVERY_MS = 60_000
 MAX_DEMAND_DELAY = 600
 
+_BURSTS = "zone int, day bigint, first bigint, last bigint, request_count bigint, total_wait double"
 
-class _ArrivalAggregate(AppendingJob):
-    """An aggregate over windows of arrival time, whose latest row for the same ``keys`` holds.
 
-    The watermark follows the time of arrival, which only moves forward. One on ``ts`` would let a
-    single car with a wrong clock push it ahead and make Spark drop sound messages.
-    """
-
-    output_mode = "update"
-    settings = {
-        # Every batch commits each partition of the state, and few windows are open at a time.
-        "spark.sql.shuffle.partitions": "8",
-        # Update mode emits nothing when a window closes, so eviction can wait for the next batch.
-        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-    }
-    keys: ClassVar[tuple[str, ...]]
+class _WindowedCounts(AppendingJob):
+    """Appends each batch's share of some aggregates, which are merged when they are read.
 
-    def result(self) -> DataFrame:
-        return latest_by_key(self._table(self.output, self.schema), self.keys)
+    So there is no state and no watermark, and a shard that runs any time behind counts in full.
+    """
 
+    @abstractmethod
+    def count(self, batch: DataFrame) -> DataFrame:
+        """The aggregates of one batch."""
 
-def _by_arrival(rows: DataFrame, length: str, *keys: Column | str) -> GroupedData:
-    timed = rows.withColumn("arrived", as_instant("arrived_at"))
-    return timed.withWatermark("arrived", ARRIVAL_GRACE).groupBy(F.window("arrived", length), *keys)
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        super().process(self.count(batch), batch_id)
 
 
 def _delay_micros() -> Column:
     return F.col("arrival") - epoch_micros("ts")
 
 
-class StreamClock(_ArrivalAggregate):
+class StreamClock(_WindowedCounts):
     """Publishes, for every second in which messages arrived, their greatest time bucket as text."""
 
     output = "time"
     schema = "tick timestamp_ntz, value string, max_ts timestamp_ntz"
-    keys = ("tick",)
 
     def prepare(self, parsed: DataFrame) -> DataFrame:
-        ticks = _by_arrival(parsed, "1 second").agg(
+        return parsed.select(floor_time("arrived_at", SECOND).alias("tick"), "ts")
+
+    def count(self, batch: DataFrame) -> DataFrame:
+        return batch.groupBy("tick").agg(
             F.max(time_bucket("ts")).cast("string").alias("value"), F.max("ts").alias("max_ts")
         )
-        return ticks.withColumn("tick", as_wall_clock("window.start"))
 
     def result(self) -> DataFrame:
-        bucket = F.col("value").cast("int").alias("time_bucket")
-        return super().result().select("tick", bucket, "max_ts")
+        bucket = F.max(F.col("value").cast("int")).alias("time_bucket")
+        return super().result().groupBy("tick").agg(bucket, F.max("max_ts").alias("max_ts"))
 
 
-class DeliveryLag(_ArrivalAggregate):
+class DeliveryLag(_WindowedCounts):
     """Volume, unusable records and delivery delay for each shard and minute of arrival."""
 
     message_types = None
     output = "lag"
     schema = (
         "shard int, minute_start timestamp_ntz, record_count bigint, rejected_count bigint, "
-        "avg_lag_ms double, max_lag_ms bigint, late_count bigint"
+        "message_count bigint, total_lag_ms double, max_lag_ms bigint, late_count bigint"
     )
-    keys = ("shard", "minute_start")
 
     def prepare(self, parsed: DataFrame) -> DataFrame:
-        lag_ms = F.when(F.isnull("reason"), floor_div(_delay_micros(), 1_000))
-        minutes = _by_arrival(parsed, "1 minute", "shard").agg(
+        lag_ms = F.when(F.isnull("reason"), floor_div(_delay_micros(), 1_000)).alias("lag_ms")
+        minute_start = floor_time("arrived_at", MINUTE).alias("minute_start")
+        return parsed.select("shard", minute_start, "reason", lag_ms)
+
+    def count(self, batch: DataFrame) -> DataFrame:
+        lag_ms = F.col("lag_ms")
+        return batch.groupBy("shard", "minute_start").agg(
             F.count("*").alias("record_count"),
             F.count_if(is_rejected()).alias("rejected_count"),
-            F.avg(lag_ms).alias("avg_lag_ms"),
+            F.count(lag_ms).alias("message_count"),
+            F.sum(lag_ms.cast("double")).alias("total_lag_ms"),
             F.max(lag_ms).alias("max_lag_ms"),
             F.count_if(lag_ms > LATE_DELIVERY_MS).alias("late_count"),
         )
-        return minutes.withColumn("minute_start", as_wall_clock("window.start"))
+
+    def result(self) -> DataFrame:
+        minutes = super().result().groupBy("shard", "minute_start")
+        return minutes.agg(
+            *_totals("record_count", "rejected_count"),
+            F.try_divide(F.sum("total_lag_ms"), F.sum("message_count")).alias("avg_lag_ms"),
+            F.max("max_lag_ms").alias("max_lag_ms"),
+            *_totals("late_count"),
+        )
 
 
-class DemandWindows(_ArrivalAggregate):
+class DemandWindows(_WindowedCounts):
     """Requests, pickups and completed waits per zone over a quarter hour, every five minutes.
 
-    Messages delayed by more than ``MAX_DEMAND_DELAY`` seconds are left out. A window is counted in
-    parts, one for each hour in which its messages arrived, so that its state expires.
+    Messages that arrived more than ``MAX_DEMAND_DELAY`` seconds after their own time are left out.
     """
 
     message_types = (REQUEST, PICKUP)
     output = "demand"
     schema = (
-        "window_start timestamp_ntz, zone int, arrival_hour timestamp_ntz, "
-        "request_count bigint, pickup_count bigint, total_wait double"
+        "window_start timestamp_ntz, zone int, request_count bigint, pickup_count bigint, "
+        "total_wait double"
     )
-    keys = ("window_start", "zone", "arrival_hour")
 
     def prepare(self, parsed: DataFrame) -> DataFrame:
         in_time = _delay_micros() <= MAX_DEMAND_DELAY * MICROS_PER_SECOND
-        counted = (
-            filter_in_grid(parsed)
-            .where(in_time)
-            .withColumn("quarter", F.window("ts", "15 minutes", "5 minutes"))
-            .withColumn("window_start", F.col("quarter.start"))
-        )
-        parts = _by_arrival(counted, "1 hour", "window_start", "zone").agg(
+        return filter_in_grid(super().prepare(parsed)).where(in_time)
+
+    def count(self, batch: DataFrame) -> DataFrame:
+        windows = batch.groupBy(F.window("ts", "15 minutes", "5 minutes"), "zone").agg(
             F.count_if(is_type(REQUEST)).alias("request_count"),
             F.count_if(is_type(PICKUP)).alias("pickup_count"),
             F.sum(F.when(is_type(PICKUP), F.col("wait_time"))).alias("total_wait"),
         )
-        return parts.withColumn("arrival_hour", as_wall_clock("window.start"))
+        return windows.withColumn("window_start", F.col("window.start"))
 
     def result(self) -> DataFrame:
         windows = super().result().groupBy("window_start", "zone")
         return windows.agg(
-            F.sum("request_count").alias("request_count"),
-            F.sum("pickup_count").alias("pickup_count"),
+            *_totals("request_count", "pickup_count"),
             F.try_divide(F.sum("total_wait"), F.sum("pickup_count")).alias("avg_wait"),
         )
 
 
-class RequestBursts(SnapshotJob):
+class RequestBursts(StreamJob):
     """Keeps each zone's runs of requests without a pause of over ``max_pause`` seconds.
 
     A session window would send all of a zone's requests to one task and drop the late ones. Here
     they are first counted in stretches too short to hold a pause, and those are merged with the
-    stored bursts, so a request may unite two bursts however late it comes.
+    stored bursts, so a request may unite two bursts however late it comes. Bursts are stored by day
+    and a batch rewrites only the days of its requests; they are joined over midnight when read.
     """
 
     message_types = (REQUEST,)
-    tables = {
-        "bursts": "zone int, first bigint, last bigint, request_count bigint, total_wait double"
-    }
 
     def __init__(
         self, spark: SparkSession, folder: str, grid: Grid = CITY, *, max_pause: int = 120
     ) -> None:
         super().__init__(spark, folder, grid)
         self._max_pause = max_pause
+        self._bursts = PartitionedTable(spark, f"{folder}/bursts", _BURSTS)
 
     def prepare(self, parsed: DataFrame) -> DataFrame:
-        return filter_in_grid(super().prepare(parsed)).withColumn("second", epoch_seconds("ts"))
+        second = epoch_seconds("ts")
+        times = second.alias("second"), floor_div(second, DAY).alias("day")
+        return filter_in_grid(parsed).select("zone", *times, "wait_time")
 
-    def advance(self, batch: DataFrame, draft: Draft) -> None:
+    def process(self, batch: DataFrame, batch_id: int) -> None:
         stretch = floor_div(F.col("second"), self._max_pause + 1).alias("stretch")
-        stretches = batch.groupBy("zone", stretch).agg(
+        stretches = batch.groupBy("zone", "day", stretch).agg(
             F.min("second").alias("first"),
             F.max("second").alias("last"),
             F.count("*").alias("request_count"),
             F.sum("wait_time").alias("total_wait"),
         )
-        spans = self.state.read("bursts").unionByName(stretches.drop("stretch"))
-        totals = (F.sum(name).alias(name) for name in ("request_count", "total_wait"))
-        draft.write("bursts", merge_runs(spans, ["zone"], self._max_pause, *totals))
+        with cached(batch):
+            stored = self._bursts.read_before(batch_id, touched_parts(batch, F.col("day")))
+            bursts = self._united(stored.unionByName(stretches.drop("stretch")), "day")
+            self._bursts.rewrite(batch_id, bursts.withColumn("part", F.col("day")))
+
+    def _united(self, spans: DataFrame, *within: str) -> DataFrame:
+        totals = _totals("request_count", "total_wait")
+        return merge_runs(spans, ["zone", *within], self._max_pause, *totals)
 
     def result(self) -> DataFrame:
-        return self.state.read("bursts").select(
+        return self._united(self._bursts.read()).select(
             "zone",
             *(period_start(F.col(end), SECOND).alias(f"{end}_ts") for end in ("first", "last")),
             "request_count",
             (F.col("total_wait") / F.col("request_count")).alias("avg_promised_wait"),
         )
+
+
+def _totals(*names: str) -> list[Column]:
+    return [F.sum(name).alias(name) for name in names]

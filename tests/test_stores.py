@@ -4,12 +4,12 @@ from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
-from pyspark.sql import functions as F
 
 from ridewait.session import run_together, shared_folder
 from ridewait.sources import stores
 from ridewait.sources.folders import new_output
-from ridewait.sources.stores import AppendTable, KeyRanges, SnapshotStore
+from ridewait.sources.scratch import scratch_tables
+from ridewait.sources.stores import AppendTable, PartitionedTable, SnapshotStore
 from tests.compare import rows_of
 from tests.crashes import crash_before_moving_to
 
@@ -87,13 +87,21 @@ def test_a_batch_is_appended_once(spark, tmp_path):
     assert rows_of(ids.read_batches()) == [(0, 0), (1, 1)]
 
 
-def test_a_lookup_opens_only_earlier_batches_that_overlap(spark, tmp_path):
-    def restarted():
-        return KeyRanges(AppendTable(spark, str(tmp_path), "id bigint"), F.col("id"))
+def test_a_retried_batch_finishes_the_parts_that_a_crash_left_out(spark, tmp_path):
+    def rows(start, end):
+        return spark.range(start, end).selectExpr("id", "id % 3 AS part")
 
-    running = restarted()
-    for batch_id, lowest in enumerate([0, 10, 20, 10]):
-        running.append(batch_id, spark.range(lowest, lowest + 10, 1, 1), lowest, lowest + 9)
-    for ranges in (running, restarted()):
-        found = ranges.read_before(3, 19, 20)
-        assert (rows_of(found), len(found.inputFiles())) == ([(19,), (20,)], 2)
+    ids = PartitionedTable(spark, str(tmp_path), "id bigint")
+    ids.rewrite(0, rows(0, 3))
+    with crash_before_moving_to("part=1"):
+        ids.rewrite(1, rows(3, 5))
+    assert rows_of(ids.read_before(1, [0, 1, 7])) == [(0,), (1,)]
+    ids.rewrite(1, rows(3, 5))
+    assert rows_of(ids.read()) == [(2,), (3,), (4,)]
+
+
+def test_scratch_tables_go_with_their_block(spark):
+    with scratch_tables(spark) as store:
+        ids = store(spark.range(2))
+        assert rows_of(ids) == [(0,), (1,)]
+    assert not any(Path(file.removeprefix("file:")).exists() for file in ids.inputFiles())
