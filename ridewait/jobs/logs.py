@@ -25,10 +25,11 @@ from ridewait.operators.parsing import (
     rejected,
     rejected_json_lines,
     rejected_log_lines,
+    with_rejected_text_only,
     with_zone,
 )
 from ridewait.schemas import PART_FIELDS
-from ridewait.session import task_count
+from ridewait.session import cached, run_together, task_count
 from ridewait.sources.files import scan_lines, write_lines, write_message_log, write_message_parts
 from ridewait.sources.folders import new_output
 
@@ -43,65 +44,90 @@ def scan_part_files(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
     return reduce(DataFrame.union, sets)
 
 
-def _screen_trips(rows: DataFrame, folder: str) -> DataFrame:
+def _quarantine_trips(rows: DataFrame, folder: str) -> None:
     rejected(eventlog.parse_trips(rows), rows.columns).write.parquet(f"{folder}/quarantine")
-    return eventlog.usable_trips(rows)
 
 
-def _screen_parts(lines: DataFrame, folder: str) -> DataFrame:
-    parsed = parse_part_lines(lines)
+def _quarantine_parts(parsed: DataFrame, folder: str) -> None:
     rejected(parsed, ["kind", "line"]).write.parquet(f"{folder}/quarantine")
-    return accepted(parsed)
 
 
 def load_trips(trip_rows: DataFrame, output: str) -> None:
     """Write all trips as the narrow typed table ``trips``, imputing the missing waits."""
     with new_output(trip_rows.sparkSession, output) as folder:
-        _screen_trips(trip_rows, folder).write.parquet(f"{folder}/trips")
+        run_together(
+            trip_rows.sparkSession,
+            lambda: _quarantine_trips(trip_rows, folder),
+            lambda: eventlog.usable_trips(trip_rows).write.parquet(f"{folder}/trips"),
+        )
 
 
 def write_requests_and_pickups(trip_rows: DataFrame, day: date, output: str) -> None:
     """Number one day's trips as rides; write their ``request`` and ``pickup`` files by time."""
     with new_output(trip_rows.sparkSession, output) as folder:
-        rides = eventlog.assign_ride_ids(eventlog.filter_day(_screen_trips(trip_rows, folder), day))
+        rides = eventlog.rides_of_day(trip_rows, day)
         # Numbering has left the rides in the order of their requests.
-        write_message_parts(eventlog.request_messages(rides), f"{folder}/request")
+        requests = eventlog.request_messages(rides)
         pickups = eventlog.sort_by_time(eventlog.pickup_messages(rides))
-        write_message_parts(pickups, f"{folder}/pickup")
+        run_together(
+            trip_rows.sparkSession,
+            lambda: _quarantine_trips(trip_rows, folder),
+            lambda: write_message_parts(requests, f"{folder}/request"),
+            lambda: write_message_parts(pickups, f"{folder}/pickup"),
+        )
 
 
 def write_eta_updates(request_lines: DataFrame, output: str, step: int = UPDATE_STEP) -> None:
     """Write the ``eta`` files: a countdown for every request."""
-    spark = request_lines.sparkSession
+    spark, parsed = request_lines.sparkSession, parse_part_lines(request_lines)
+    # A request becomes some hundred updates, so few input splits must not mean few tasks.
+    requests = accepted(parsed).select(*PART_FIELDS).repartition(task_count(spark))
+    updates = eventlog.expand_eta_updates(requests, step)
     with new_output(spark, output) as folder:
-        requests = _screen_parts(request_lines, folder).select(*PART_FIELDS)
-        # A request becomes some hundred updates, so few input splits must not mean few tasks.
-        updates = eventlog.expand_eta_updates(requests.repartition(task_count(spark)), step)
-        write_message_parts(updates, f"{folder}/eta")
+        run_together(
+            spark,
+            lambda: _quarantine_parts(parsed, folder),
+            lambda: write_message_parts(updates, f"{folder}/eta"),
+        )
 
 
 def merge_message_files(part_lines: DataFrame, output: str) -> None:
-    """Merge request, update and pickup lines into one ordered, numbered ``log``."""
-    with new_output(part_lines.sparkSession, output) as folder:
-        log = eventlog.assign_log_sequence(_screen_parts(part_lines, folder))
-        write_message_log(log, f"{folder}/log")
+    """Merge request, update and pickup lines into one ordered, numbered ``log``.
+
+    The quarantine, the sample for the sort and the sort itself share one reading of the text.
+    """
+    parsed = with_rejected_text_only(parse_part_lines(part_lines))
+    with new_output(part_lines.sparkSession, output) as folder, cached(parsed):
+        _quarantine_parts(parsed, folder)
+        write_message_log(eventlog.assign_log_sequence(accepted(parsed)), f"{folder}/log")
 
 
 def build_message_log(
     trip_rows: DataFrame, day: date, output: str, step: int = UPDATE_STEP
 ) -> DataFrame:
-    """Write one day's complete ``log`` straight from the trips, and return its messages."""
+    """Write one day's complete ``log`` straight from the trips, and return its messages.
+
+    Only that day is read, so the quarantine has just the unusable rows that name it.
+    """
     with new_output(trip_rows.sparkSession, output) as folder:
-        rides = eventlog.assign_ride_ids(eventlog.filter_day(_screen_trips(trip_rows, folder), day))
-        log = eventlog.message_log(rides, step)
-        write_message_log(log, f"{folder}/log")
+        log = eventlog.message_log(eventlog.rides_of_day(trip_rows, day), step)
+        run_together(
+            trip_rows.sparkSession,
+            lambda: _quarantine_trips(eventlog.filter_day(trip_rows, day), folder),
+            lambda: write_message_log(log, f"{folder}/log"),
+        )
     return log
 
 
 def export_json_lines(part_lines: DataFrame, output: str) -> None:
     """Convert five-field lines to ``json`` lines."""
+    parsed = parse_part_lines(part_lines)
     with new_output(part_lines.sparkSession, output) as folder:
-        write_lines(eventlog.to_json_lines(_screen_parts(part_lines, folder)), f"{folder}/json")
+        run_together(
+            part_lines.sparkSession,
+            lambda: _quarantine_parts(parsed, folder),
+            lambda: write_lines(eventlog.to_json_lines(accepted(parsed)), f"{folder}/json"),
+        )
 
 
 def load_message_log(lines: DataFrame, output: str, strict: bool = False) -> None:
@@ -120,8 +146,11 @@ def load_message_log(lines: DataFrame, output: str, strict: bool = False) -> Non
         }
     )
     with new_output(lines.sparkSession, output) as folder:
-        rejects.write.parquet(f"{folder}/quarantine")
-        messages.drop("line", "msg_type").write.parquet(f"{folder}/messages")
+        run_together(
+            lines.sparkSession,
+            lambda: rejects.write.parquet(f"{folder}/quarantine"),
+            lambda: messages.drop("line", "msg_type").write.parquet(f"{folder}/messages"),
+        )
 
 
 def load_json_archive(lines: DataFrame, output: str) -> None:

@@ -3,15 +3,17 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ridewait.functions.grid import CITY, Grid
-from ridewait.functions.times import MINUTE, check_period
+from ridewait.functions.text import serving_key
+from ridewait.functions.times import DAY, MINUTE, check_period
 from ridewait.operators.parsing import (
     accepted,
-    logged_pickups,
     parse_json_lines,
-    rejected_json_lines,
-    rejected_log_lines,
+    pickups_and_rejects,
+    rejected,
+    with_rejected_text_only,
     with_zone,
 )
 from ridewait.operators.profile import typical_day
@@ -23,9 +25,10 @@ from ridewait.operators.serving import (
     upsert_cells,
 )
 from ridewait.schemas import PROFILE
-from ridewait.session import run_together
+from ridewait.session import cached, run_together
 from ridewait.sources.archive import scan_archive
 from ridewait.sources.files import scan_lines
+from ridewait.sources.keyvalue import KeyValueSink
 from ridewait.sources.stores import Draft, SnapshotStore
 
 _TABLES = {
@@ -39,26 +42,54 @@ class ProfileStore:
     """A stored typical day: one serving record for each time bucket of ``period`` seconds.
 
     Every write makes a new version, so readers never see a half-written day and a rerun on the
-    same input leaves the same content.
+    same input leaves the same content. With ``merging``, the jobs below upsert their day instead of
+    replacing the stored one. Each write also goes to the ``sink``, if there is one.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, period: int = MINUTE) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        period: int = MINUTE,
+        *,
+        merging: bool = False,
+        sink: KeyValueSink | None = None,
+    ) -> None:
         self.folder = folder
         self.period = check_period(period)
+        self._spark = spark
+        self._merging = merging
+        self._sink = sink
         self._store = SnapshotStore(spark, folder, _TABLES)
         if (stored := self._store.notes().get("period", period)) != period:
             raise ValueError(f"{folder} has buckets of {stored} seconds, not {period}")
 
+    def save(self, profile: DataFrame, quarantine: DataFrame | None = None) -> None:
+        """Upsert a typical day if the store is merging, and else replace the stored one."""
+        (self.upsert if self._merging else self.replace)(profile, quarantine)
+
     def replace(self, profile: DataFrame, quarantine: DataFrame | None = None) -> None:
-        """Store a typical day in place of the old one, with the lines set aside for it."""
+        """Store a typical day in place of the old one, with the lines set aside for it.
+
+        The sink gets every bucket of the day, so that it loses those which have no cell any more.
+        """
         with self._store.new_version() as draft:
             self._write(draft, profile, quarantine)
+        if self._sink:
+            key = serving_key(F.col("id"), self.period).alias("store_key")
+            keys = self._spark.range(DAY // self.period).select(key)
+            self._sink.write(keys.join(self.records(), "store_key", "left"))
 
-    def upsert(self, profile: DataFrame) -> DataFrame:
+    def upsert(self, profile: DataFrame, quarantine: DataFrame | None = None) -> DataFrame:
         """Write a typical day over the stored one cell by cell; return all cells with outcomes."""
         with self._store.new_version() as draft:
-            self._write(draft, draft.write("upserted", upsert_cells(self.profile(), profile)))
-        return self._store.read("upserted")
+            merged = draft.write("upserted", upsert_cells(self.profile(), profile))
+            self._write(draft, merged, quarantine)
+        cells = self._store.read("upserted")
+        if self._sink:
+            written = cells.where(F.col("outcome") != "kept")
+            self._sink.upsert(nest_by_time_bucket(written, self.period))
+        return cells
 
     def _write(self, draft: Draft, profile: DataFrame, quarantine: DataFrame | None = None) -> None:
         tables = {"records": nest_by_time_bucket(profile, self.period)}
@@ -69,7 +100,11 @@ class ProfileStore:
 
     def exists(self) -> bool:
         """Whether a typical day has been stored, be it an empty one."""
-        return self._store.version() >= 0
+        return self.version() >= 0
+
+    def version(self) -> int:
+        """A number that rises with every write; -1 before the first."""
+        return self._store.version()
 
     def records(self) -> DataFrame:
         """The serving records."""
@@ -86,18 +121,15 @@ class ProfileStore:
 
 def profile_logs(spark: SparkSession, logs: str, store: ProfileStore, grid: Grid = CITY) -> None:
     """Store the typical day of the log files at ``logs``."""
-    lines = scan_lines(spark, logs)
-    profile = typical_day(with_zone(logged_pickups(lines), grid), store.period)
-    store.replace(profile, rejected_log_lines(lines))
+    _profile_parsed(pickups_and_rejects(scan_lines(spark, logs)), store, grid)
 
 
 def profile_json_archive(
     spark: SparkSession, archive: str, store: ProfileStore, grid: Grid = CITY
 ) -> None:
     """Store the typical day of the JSON pickups in all hourly folders below ``archive``."""
-    lines = scan_lines(spark, archive)
-    profile = typical_day(with_zone(accepted(parse_json_lines(lines)), grid), store.period)
-    store.replace(profile, rejected_json_lines(lines))
+    parsed = with_rejected_text_only(parse_json_lines(scan_lines(spark, archive)))
+    _profile_parsed(parsed, store, grid)
 
 
 def profile_hourly_archive(
@@ -105,4 +137,11 @@ def profile_hourly_archive(
 ) -> None:
     """Store the typical day of the Parquet archive in which the topic was landed."""
     pickups = filter_pickups(scan_archive(spark, archive))
-    store.replace(typical_day(with_zone(pickups, grid), store.period))
+    store.save(typical_day(with_zone(pickups, grid), store.period))
+
+
+def _profile_parsed(parsed: DataFrame, store: ProfileStore, grid: Grid) -> None:
+    """The typical day and the quarantine share one reading of the text."""
+    narrow = with_zone(parsed, grid).select("ts", "zone", "wait_time", "line", "reason")
+    with cached(narrow):
+        store.save(typical_day(accepted(narrow), store.period), rejected(narrow, ["line"]))

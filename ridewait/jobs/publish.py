@@ -1,9 +1,13 @@
 """Send stored log lines to a topic, unvalidated, keeping each ride's lines in order.
 
 The jobs take *outgoing* lines: a unique ``line_id``, the ``line``, and the ``ride`` that keys it.
+With each step they commit how far their *source* has been sent, so a run goes on where the last one
+on that source stopped, whatever else the topic holds. A source is known by a digest of its lines.
+Name it instead if it is a log that still grows.
 """
 
 from dataclasses import dataclass
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,10 +17,10 @@ from ridewait.operators.parsing import drop_header_rows, ride_field
 from ridewait.primitives.ordered import cut_points, split_at, sum_before, with_running, with_slices
 from ridewait.schemas import TOPIC_RECORDS
 from ridewait.sources.files import with_log_line
-from ridewait.sources.stores import AppendTable
+from ridewait.sources.stores import AppendTable, SnapshotStore
 from ridewait.sources.topic import write_to_kafka
 
-PUBLISHED_RECORDS = f"{TOPIC_RECORDS}, shard_offset bigint"
+PUBLISHED_RECORDS = f"{TOPIC_RECORDS}, shard_offset bigint, source string, line_id bigint"
 
 
 def outgoing_lines(lines: DataFrame) -> DataFrame:
@@ -31,30 +35,53 @@ def outgoing_messages(log: DataFrame) -> DataFrame:
     return with_log_line(log).select(F.col("seq").alias("line_id"), "line", ride)
 
 
-def publish_to_folder(lines: DataFrame, topic: str, shards: int = 2, commits: int = 1) -> DataFrame:
+def publish_to_folder(
+    lines: DataFrame, topic: str, shards: int = 2, commits: int = 1, source: str | None = None
+) -> DataFrame:
     """Append outgoing lines to a topic folder, and return the whole topic.
 
-    Lines go out by rising ``line_id``, which becomes the ``record_no``, in ``commits``
-    all-or-nothing steps. A run starts after the last line that the topic holds, so running again
-    after a stop neither loses nor repeats a line.
+    Lines go out by rising ``line_id`` in ``commits`` all-or-nothing steps. Each record names its
+    source and line, so a stop can neither lose nor repeat one. ``record_no`` is the ``line_id``,
+    raised as far as it takes to follow the records before.
     """
     records = AppendTable(lines.sparkSession, topic, PUBLISHED_RECORDS)
-    end, latest = _TopicEnd([0] * shards), records.read()
+    end, latest = _TopicEnd(source or _digest(lines), [0] * shards), records.read()
     for part in _successive_parts(lines, commits):
         end.move_past(latest)
         latest = records.append(records.next_batch(), end.records_after(part))
     return records.read()
 
 
-def publish_to_kafka(lines: DataFrame, location: str, commits: int = 1) -> None:
+def publish_to_kafka(
+    lines: DataFrame, location: str, positions: str, commits: int = 1, source: str | None = None
+) -> None:
     """Send outgoing lines to Kafka, keyed by ride, in ``commits`` successive ranges of ``line_id``.
 
-    Order needs one producer per ride, so more ranges are what limits a stuck ride's share of a
-    task. Kafka delivers at least once; the de-duplicating stream job drops what a retry repeats.
+    After each range, the source's position is stored in the topic's own ``positions`` folder. Order
+    needs one producer per ride, so more ranges are what limits a stuck ride's share of a task. A
+    range that was interrupted is sent again; the de-duplicating stream job drops what that repeats.
     """
+    name = quote(source or _digest(lines), safe="")
+    position = SnapshotStore(lines.sparkSession, f"{positions}/source={name}", {})
     for part in _successive_parts(lines, commits):
-        in_order = part.repartition("ride").sortWithinPartitions("line_id")
+        unsent = _after(part, position.notes().get("last_line"))
+        if (last_line := unsent.agg(F.max("line_id")).first()[0]) is None:
+            continue
+        # Lines without a ride have no order to keep, so they are spread out.
+        by_producer = unsent.repartition("ride", F.when(F.isnull("ride"), F.col("line_id")))
+        in_order = by_producer.sortWithinPartitions("line_id")
         write_to_kafka(in_order, F.col("ride"), _payload(), location)
+        with position.new_version() as draft:
+            draft.notes["last_line"] = last_line
+
+
+def _digest(lines: DataFrame) -> str:
+    count, hashes = lines.agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64("line_id", "line")))).first()
+    return f"{count}-{hashes}"
+
+
+def _after(lines: DataFrame, last_line: int | None) -> DataFrame:
+    return lines if last_line is None else lines.where(F.col("line_id") > last_line)
 
 
 def _payload() -> Column:
@@ -68,33 +95,49 @@ def _successive_parts(lines: DataFrame, count: int) -> list[DataFrame]:
 
 @dataclass
 class _TopicEnd:
-    """Where a topic stands: the size of each shard, and its last line and time of arrival."""
+    """Where a topic stands: its shards' sizes, its last record, and the last line of one source."""
 
+    source: str
     shard_sizes: list[int]
     last_line: int | None = None
+    last_record: int | None = None
     last_arrival: int = 0
 
     def move_past(self, records: DataFrame) -> None:
         """Take in records that follow all those seen before."""
-        ends = records.groupBy("shard").agg(
-            F.max("record_no").alias("line"), F.max(epoch_micros("arrived_at")), F.count("*")
+        ends = records.rollup("shard").agg(
+            F.count("*"),
+            F.max("record_no"),
+            F.max(epoch_micros("arrived_at")),
+            F.max(F.when(F.col("source") == self.source, F.col("line_id"))),
         )
-        for shard, line, arrival, size in sorted(ends.collect(), key=lambda end: end.line):
-            self.shard_sizes[shard] += size
-            self.last_line, self.last_arrival = line, arrival
+        for shard, size, record, arrival, line in ends.collect():
+            if shard is None:
+                self.last_record, self.last_arrival = record, arrival
+                self.last_line = self.last_line if line is None else line
+            else:
+                self.shard_sizes[shard] += size
 
     def records_after(self, lines: DataFrame) -> DataFrame:
         """The records that continue the topic with those of ``lines`` that it does not hold."""
-        if self.last_line is not None:
-            lines = lines.where(F.col("line_id") > self.last_line)
+        lines = _after(lines, self.last_line)
         shard = F.pmod(F.hash("ride"), F.lit(len(self.shard_sizes)))
         keyed = with_slices(lines, ["line_id"]).withColumn("shard", shard)
         queued = with_running(keyed, ["shard"], ["line_id"], {"ahead": sum_before(F.lit(1))})
         sent_at = F.greatest(F.current_timestamp(), F.timestamp_micros(F.lit(self.last_arrival)))
         return queued.select(
-            F.col("line_id").alias("record_no"),
+            (F.col("line_id") + self._shift(lines)).alias("record_no"),
             "shard",
             as_wall_clock(sent_at).alias("arrived_at"),
             _payload().alias("payload"),
             (F.get(F.lit(self.shard_sizes), "shard") + F.col("ahead")).alias("shard_offset"),
+            F.lit(self.source).alias("source"),
+            "line_id",
         )
+
+    def _shift(self, lines: DataFrame) -> int:
+        """What must be added to the ids of ``lines`` for them to follow the last record."""
+        if self.last_record is None:
+            return 0
+        first = lines.agg(F.min("line_id")).first()[0]
+        return 0 if first is None else max(0, self.last_record + 1 - first)

@@ -1,6 +1,6 @@
 """From a table of finished trips to the log of messages that their rides would have sent."""
 
-from datetime import date, timedelta
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -16,7 +16,7 @@ from ridewait.functions.messages import (
     type_rank,
 )
 from ridewait.functions.text import format_timestamp, parse_timestamp
-from ridewait.functions.times import shift_seconds, wall_clock
+from ridewait.functions.times import shift_seconds
 from ridewait.operators.parsing import accepted, split_fields
 from ridewait.primitives.ordered import number_rows
 from ridewait.primitives.projection import with_columns_once
@@ -26,9 +26,10 @@ UPDATE_STEP = 2
 
 
 def parse_trips(rows: DataFrame) -> DataFrame:
-    """Add ``pickup_ts`` to rows of the trip file, or the ``reason`` why there is none."""
+    """Add ``pickup_ts`` to rows of the trip file, and the ``reason`` if time or id is missing."""
     timed = with_columns_once(rows, {"pickup_ts": parse_timestamp(F.col("pickup_datetime"))})
-    return timed.withColumn("reason", F.when(F.isnull("pickup_ts"), "time"))
+    reason = F.when(F.isnull("pickup_ts"), "time").when(F.isnull("trip_id"), "id")
+    return timed.withColumn("reason", reason)
 
 
 def project_trips(trips: DataFrame) -> DataFrame:
@@ -54,14 +55,22 @@ def impute_wait_times(trips: DataFrame, mean: float = ASSUMED_MEAN_WAIT) -> Data
 
 
 def usable_trips(rows: DataFrame) -> DataFrame:
-    """The rows of the trip file that have a pickup time, narrowed and each with a wait."""
+    """The rows of the trip file that have a time and an id, narrowed and each with a wait."""
     return impute_wait_times(project_trips(accepted(parse_trips(rows))))
 
 
-def filter_day(trips: DataFrame, day: date) -> DataFrame:
-    """The trips picked up strictly between the two midnights of ``day``."""
-    pickup_ts, next_day = F.col("pickup_ts"), day + timedelta(days=1)
-    return trips.where((pickup_ts > wall_clock(day)) & (pickup_ts < wall_clock(next_day)))
+def filter_day(rows: DataFrame, day: date) -> DataFrame:
+    """The rows of the trip file that may have been picked up strictly between two midnights.
+
+    Time text sorts as time does, so the bounds reach the scan and other days are never parsed.
+    """
+    text = F.col("pickup_datetime")
+    return rows.where((text > f"{day} 00:00:00") & (text <= f"{day} 23:59:59"))
+
+
+def rides_of_day(rows: DataFrame, day: date) -> DataFrame:
+    """One day's usable trips as numbered rides."""
+    return assign_ride_ids(usable_trips(filter_day(rows, day)))
 
 
 def assign_ride_ids(trips: DataFrame) -> DataFrame:

@@ -89,16 +89,19 @@ def parse_part_lines(lines: DataFrame) -> DataFrame:
 
 def parse_json_lines(lines: DataFrame) -> DataFrame:
     """Parse archived pickups. A line that is not just one JSON object has the reason ``json``."""
-    # from_json ignores whatever follows the first value. Inside an array that is a syntax error.
-    enclosed = F.concat(F.lit("["), "line", F.lit(",null]"))
+    # from_json ignores whatever follows the first value. So the line is read as the start of an
+    # array, which must go on with something that the line cannot contain: its own digest.
+    seal = F.md5("line")
+    enclosed = F.concat(F.lit("["), "line", F.lit(',{"timestamp":"'), seal, F.lit('"}]'))
     values = lines.withColumn(
         "_values", F.from_json(enclosed, f"array<struct<{JSON_LINE}>>", _STRICT_JSON)
     )
     members = F.get("_values", 0)
+    is_sealed = (F.size("_values") == 2) & (F.get("_values", 1)["timestamp"] == seal)
     typed = with_columns_once(
         values,
         {
-            "_is_object": F.size("_values").eqNullSafe(2) & members.isNotNull(),
+            "_is_object": is_sealed.eqNullSafe(True) & members.isNotNull(),
             "ts": parse_timestamp(members["timestamp"], separator=":"),
             **{name: NUMBER.parse(members[name]) for name in NUMBER_FIELDS},
         },
@@ -149,6 +152,18 @@ def logged_pickups(lines: DataFrame) -> DataFrame:
     return logged_messages(lines, [PICKUP])
 
 
+def pickups_and_rejects(lines: DataFrame) -> DataFrame:
+    """The parsed pickups and unusable lines of a log, from one pass. Only rejects keep their line."""
+    is_sound = F.col("line").rlike(_csv_pattern(LOG_FIELDS, _SURELY_VALID)).eqNullSafe(True)
+    parsed = parse_log_lines(lines.where(F.col("line").contains(f",{PICKUP}") | ~is_sound))
+    return with_rejected_text_only(parsed.where(is_type(PICKUP) | is_rejected()))
+
+
+def with_rejected_text_only(parsed: DataFrame) -> DataFrame:
+    """Forget the ``line`` of the usable rows, so that the parsed rows are cheap to cache."""
+    return parsed.withColumn("line", F.when(is_rejected(), F.col("line")))
+
+
 def valid_messages(rows: DataFrame) -> DataFrame:
     """The rows of a typed log that are messages, with ``ts`` cut to whole seconds."""
     has_ride_and_time = F.isnotnull("ride_id") & F.isnotnull("ts")

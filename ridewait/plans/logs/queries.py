@@ -112,8 +112,8 @@ def repaired_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw log lines sent to a topic of two shards, each ride's lines in order on one."""
     lines = outgoing_lines(read_table(spark, data_dir, "log_lines"))
-    records = publish_to_folder(lines, new_workspace(spark), commits=2)
-    return records.select(F.col("record_no").alias("line_id"), "payload", "shard", "shard_offset")
+    records = publish_to_folder(lines, new_workspace(spark), commits=2, source="log_lines")
+    return records.select("line_id", "payload", "shard", "shard_offset")
 
 
 def ride_table_merge(spark: SparkSession, data_dir: str) -> DataFrame:

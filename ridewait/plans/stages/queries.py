@@ -26,8 +26,7 @@ def scan_trips_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assign_ride_ids(spark: SparkSession, data_dir: str, day: date = LOG_DAY) -> DataFrame:
     """Which trip became which ride in one day's log, and whether its wait was imputed."""
-    trips = eventlog.usable_trips(read_table(spark, data_dir, "taxi_trips"))
-    return eventlog.assign_ride_ids(eventlog.filter_day(trips, day))
+    return eventlog.rides_of_day(read_table(spark, data_dir, "taxi_trips"), day)
 
 
 def scan_message_parts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +79,7 @@ def stream_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_clock(
     spark: SparkSession, data_dir: str, pauses: Sequence[datetime] = (datetime(2013, 1, 30),)
 ) -> DataFrame:
-    """The clock values that the live job publishes when its batches end at ``pauses``."""
+    """The clock value that the live job publishes with each batch, if they end at ``pauses``."""
     job = LiveZones(spark, new_workspace(spark))
     replay(job, read_table(spark, data_dir, "topic_records"), pauses)
     return job.clock_values()

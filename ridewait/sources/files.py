@@ -44,17 +44,21 @@ def write_lines(lines: DataFrame, path: str, *folders: str) -> None:
 def scan_trips_csv(spark: SparkSession, path: str) -> DataFrame:
     """The pickups of trip files with a header, by column name; other columns are not parsed.
 
-    ``wait_time`` and ``trip_id`` may be absent. Trips then get ids by their place in the files.
+    A value that cannot be read is null, and a wait is cut to whole seconds. ``wait_time`` and
+    ``trip_id`` may be absent. A trip's id is then a hash of its pickup, so that it depends on no
+    other row and on no way of splitting the files.
     """
     rows = spark.read.csv(path, header=True, enforceSchema=False, escape='"')
-    defaults = {"trip_id": F.monotonically_increasing_id(), "wait_time": F.lit(None)}
+    pickup = F.xxhash64("pickup_datetime", "pickup_longitude", "pickup_latitude")
+    defaults = {"trip_id": F.shiftrightunsigned(pickup, 1), "wait_time": F.lit(None)}
     rows = rows.withColumns({name: defaults[name] for name in defaults.keys() - set(rows.columns)})
+    wait = F.col("wait_time").try_cast("double")
     return rows.select(
         F.col("trip_id").try_cast("bigint"),
         "pickup_datetime",
         F.col("pickup_longitude").try_cast("double"),
         F.col("pickup_latitude").try_cast("double"),
-        F.col("wait_time").try_cast("int"),
+        F.when(~F.isnan(wait), F.floor(wait)).try_cast("int").alias("wait_time"),
     )
 
 

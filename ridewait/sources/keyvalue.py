@@ -6,14 +6,22 @@ from functools import partial
 from importlib import import_module
 from typing import Any, Self
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+
+from ridewait.kernels.folder_client import HASHES, FolderClient
+from ridewait.sources.folders import FileSystem
 
 CLOCK_CHANNEL = "time"
 
 
 @dataclass(frozen=True)
 class KeyValueSink:
-    """Writes through clients that ``connect`` opens. They need the interface of ``redis-py``."""
+    """Writes through clients that ``connect`` opens. They need the interface of ``redis-py``.
+
+    Records are sent from the executors. Each key changes in one transaction, so readers never see
+    half a record and a retried task does no harm.
+    """
 
     connect: Callable[[], Any]
 
@@ -22,26 +30,46 @@ class KeyValueSink:
         """A sink for a Redis server; needs the optional ``redis`` package on all machines."""
         return cls(partial(import_module("redis").from_url, url))
 
+    @classmethod
+    def folder(cls, spark: SparkSession, folder: str) -> Self:
+        """A sink without a server: one JSON file per key, which :func:`scan_hashes` reads."""
+        files = FileSystem(spark, folder)
+        files.make_folder(f"{folder}/{HASHES}")
+        return cls(partial(FolderClient, files.qualified(folder)))
+
     def write(self, records: DataFrame) -> None:
-        """Replace the hash at each ``store_key`` by its ``fields``, from the executors.
+        """Replace the hash at each ``store_key`` by its ``fields``; without any, the key goes."""
+        self._send(records, replace=True)
 
-        Each key changes in one transaction, so readers never see half a record and a retried task
-        does no harm.
-        """
+    def upsert(self, records: DataFrame) -> None:
+        """Set the ``fields`` of each ``store_key``. Others stay, unless listed in ``withdrawn``."""
+        self._send(records, replace=False)
+
+    def publish_clock(self, bucket: int) -> None:
+        """Announce the stream's time bucket, as decimal text."""
+        with self.connect() as client:
+            client.publish(CLOCK_CHANNEL, str(bucket))
+
+    def _send(self, records: DataFrame, replace: bool) -> None:
         connect = self.connect
 
         def send(rows: Iterator[Row]) -> None:
             with connect() as client:
-                for key, fields in rows:
+                for key, fields, withdrawn in rows:
                     transaction = client.pipeline()
-                    transaction.delete(key)
+                    if replace:
+                        transaction.delete(key)
                     if fields:
                         transaction.hset(key, mapping=fields)
+                    if withdrawn:
+                        transaction.hdel(key, *withdrawn)
                     transaction.execute()
 
-        records.select("store_key", "fields").foreachPartition(send)
+        withdrawn = "withdrawn" if "withdrawn" in records.columns else F.lit(None)
+        records.select("store_key", "fields", withdrawn).foreachPartition(send)
 
-    def publish_clock(self, bucket: int) -> None:
-        """Announce the stream's time bucket, as decimal text."""
-        with self.connect() as client:
-            client.publish(CLOCK_CHANNEL, str(bucket))
+
+def scan_hashes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each ``store_key`` and its ``fields`` in the store that :meth:`KeyValueSink.folder` keeps."""
+    schema = "store_key string, fields map<string,string>"
+    return spark.read.json(f"{folder}/{HASHES}", schema, mode="FAILFAST").where(F.size("fields") > 0)

@@ -25,7 +25,7 @@ def rehearse_day(trip_rows: DataFrame, until: datetime, output: str) -> DataFram
     """
     spark, day = trip_rows.sparkSession, until.date()
 
-    history = usable_trips(trip_rows).where(F.col("pickup_ts") < wall_clock(day))
+    history = usable_trips(trip_rows.where(F.col("pickup_datetime") < str(day)))
     typical = ProfileStore(spark, f"{output}/typical_day")
     typical.replace(typical_day(with_zone(history).withColumnRenamed("pickup_ts", "ts")))
 

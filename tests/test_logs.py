@@ -1,16 +1,16 @@
 """The files that the log jobs write. The corrupted lines are made up for the tests."""
 
 from collections import defaultdict
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from ridewait.jobs import logs
+from ridewait.jobs import logs, publish
 from ridewait.jobs.compaction import compact_archive
 from ridewait.jobs.publish import outgoing_lines, publish_to_folder
-from ridewait.operators.eventlog import expand_eta_updates
+from ridewait.operators.eventlog import expand_eta_updates, usable_trips
 from ridewait.operators.parsing import with_zone
 from ridewait.operators.rides import open_rides
 from ridewait.plans import inputs
@@ -52,14 +52,47 @@ def test_trip_files_need_neither_ids_nor_waits(spark, tmp_path):
     logs.write_requests_and_pickups(trips, date(2013, 1, 7), str(tmp_path / "out"))
 
     written = (sum(lines_by_file(tmp_path / "out" / kind), []) for kind in ("request", "pickup"))
+    (wait,) = usable_trips(trips).where("imputed AND hour(pickup_ts) = 10").select("wait_time").first()
     assert list(written) == [
-        ["0,2013-01-07 09:57:56,-73.98,40.75,124"],
-        ["0,2013-01-07 10:00:00,-73.98,40.75,124"],
+        [f"0,{at('2013-01-07 10:00:00') - timedelta(seconds=wait)},-73.98,40.75,{wait}"],
+        [f"0,2013-01-07 10:00:00,-73.98,40.75,{wait}"],
     ]
     quarantine = pq.read_table(tmp_path / "out/quarantine", columns=["pickup_datetime", "reason"])
     assert quarantine.to_pylist() == [{"pickup_datetime": "yesterday", "reason": "time"}]
 
 
+def test_an_imputed_wait_depends_on_neither_splits_nor_other_files(spark, tmp_path):
+    def write(name, numbers):
+        rows = (f"2013-01-07 10:00:00,{number},40.75\n" for number in numbers)
+        header = "pickup_datetime,pickup_longitude,pickup_latitude\n"
+        (tmp_path / name).write_text(header + "".join(rows))
+
+    def waits():
+        trips = usable_trips(scan_trips_csv(spark, str(tmp_path)))
+        return rows_of(trips.where("longitude < 500").select("longitude", "wait_time"))
+
+    write("b.csv", range(500))
+    alone = waits()
+    write("a.csv", range(500, 2_000))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    try:
+        assert waits() == alone and len({wait for _, wait in alone}) > 250
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_a_wait_may_have_a_fraction_but_an_id_must_be_readable(spark, tmp_path):
+    rows = [("0", "189.0"), ("1", "-0.5"), ("2", "NaN"), ("x", ""), ("", "5")]
+    (tmp_path / "trips.csv").write_text(
+        "trip_id,wait_time,pickup_datetime,pickup_longitude,pickup_latitude\n"
+        + "".join(f"{trip_id},{wait},2013-01-07 10:00:00,0,0\n" for trip_id, wait in rows)
+    )
+    logs.load_trips(scan_trips_csv(spark, f"{tmp_path}/trips.csv"), f"{tmp_path}/out")
+    trips = spark.read.parquet(f"{tmp_path}/out/trips").select("trip_id", "wait_time", "imputed")
+    assert rows_of(trips) == [(0, 189, False), (1, 316, True), (2, 227, True)]
+    assert pq.read_table(tmp_path / "out/quarantine")["reason"].to_pylist() == ["id", "id"]
+
+
 def test_merged_logs_have_headers_and_plain_numbers(spark, tmp_path):
     lines = [
         ("pickup", "7,2013-01-07 10:00:00,-73.98,40.75,0.0"),
@@ -138,6 +171,42 @@ def test_publishing_resumes_after_a_crash(spark, data_dirs, tmp_path):
     assert by_arrival == sorted(by_arrival)
 
 
+def day_log(spark, day, count):
+    lines = [(no, f"{no},{no % 7},2013-01-0{day} 10:00:00,0,0,5,ETA") for no in range(count)]
+    return outgoing_lines(table(spark, "line_id bigint, line string", lines))
+
+
+def test_each_log_goes_to_a_topic_once_whatever_came_before(spark, tmp_path):
+    monday, tuesday = day_log(spark, 7, 100), day_log(spark, 8, 120)
+    publish_to_folder(monday, str(tmp_path))
+    with crash_before_moving_to("batch=2"):
+        publish_to_folder(tuesday, str(tmp_path), commits=2)
+    for lines in (monday, tuesday, tuesday):
+        topic = publish_to_folder(lines, str(tmp_path))
+
+    sent = [f"{row.line}\n" for lines in (monday, tuesday) for row in lines.collect()]
+    assert rows_of(topic.select("record_no", "payload")) == list(enumerate(sent))
+    assert topic.select("shard", "shard_offset").distinct().count() == 220
+
+
+def test_a_named_log_may_grow(spark, tmp_path):
+    for count in (3, 5):
+        topic = publish_to_folder(day_log(spark, 7, count), str(tmp_path), source="monday")
+    assert rows_of(topic.select("line_id")) == list(zip(range(5)))
+
+
+def test_a_position_is_kept_for_kafka_too(spark, tmp_path, monkeypatch):
+    sent = []
+
+    def stand_in(rows, key, payload, location):
+        sent.extend(row.line for row in rows.collect())
+
+    monkeypatch.setattr(publish, "write_to_kafka", stand_in)
+    for day, count in [(7, 100), (8, 120), (7, 100)]:
+        publish.publish_to_kafka(day_log(spark, day, count), "kafka://a/b", str(tmp_path), commits=2)
+    assert len(sent) == len(set(sent)) == 220
+
+
 @pytest.fixture
 def archive(spark, data_dirs, tmp_path):
     messages = inputs.messages(spark, data_dirs["rough"]).select(*LOG_FIELDS)

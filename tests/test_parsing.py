@@ -90,6 +90,8 @@ def test_an_archived_pickup_is_exactly_one_json_object(spark):
         '{"wait_time":657, "timestamp":"2013-01-09:07:15:53", "longitude":1, "latitude":2.0}': None,
         sound + sound: "json",
         sound[:-1]: "json",
+        f"{sound},null] junk": "json",
+        f"{sound},{sound}]": "json",
         f"[{sound}]": "json",
         sound.replace('"', "'"): "json",
         "null": "json",

@@ -7,6 +7,8 @@ import pytest
 from ridewait.operators.parsing import accepted, parse_log_lines, with_zone
 from ridewait.operators.rides import filter_in_grid
 from ridewait.plans.catalog import query_catalog
+from ridewait.primitives import ordered
+from ridewait.session import materialize
 from ridewait.sources.tables import read_table
 
 LAZY_QUERIES = [
@@ -41,6 +43,18 @@ def test_a_past_moment_limits_the_scan(plan_of):
     assert "LessThan(ts,2013-01-22T00:05:01)" in plan_of("open_rides_as_of")
 
 
+@pytest.mark.parametrize("name", ["assign_ride_ids", "build_message_log", "request_pickup_files"])
+def test_the_day_limits_the_scan_of_the_trips(plan_of, monkeypatch, name):
+    def explained(rows):
+        rows.explain("formatted")
+        return materialize(rows)
+
+    monkeypatch.setattr(ordered, "materialize", explained)
+    pushed = re.search("PushedFilters.*", plan_of(name))[0]
+    assert "GreaterThan(pickup_datetime,2013-01-07 00:00:00)" in pushed
+    assert "LessThanOrEqual(pickup_datetime,2013-01-07 23:59:59)" in pushed
+
+
 def test_longest_waits_are_limited_before_the_shuffle_by_zone(plan_of):
     assert "row_number(), 10, Partial" in plan_of("longest_waits")
 
