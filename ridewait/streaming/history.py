@@ -20,12 +20,15 @@ from ridewait.functions.times import (
     SECOND,
     floor_div,
     period_start,
+    time_bucket,
     wrap_bucket,
 )
 from ridewait.operators.live import last_occupants, live_zone_stats, snapshots_before
+from ridewait.operators.serving import current_record
 from ridewait.primitives.spans import merge_runs
 from ridewait.schemas import CELL, STATS, ZONE_STATS
-from ridewait.session import cached, materialize, run_together
+from ridewait.session import cached, reusable, run_together
+from ridewait.sources.keyvalue import KeyValueSink
 from ridewait.sources.stores import Draft
 from ridewait.streaming.base import ARRIVAL_ORDER
 from ridewait.streaming.rides import OpenRides
@@ -41,14 +44,17 @@ class _PeriodicView(OpenRides):
 
     def prepare(self, parsed: DataFrame) -> DataFrame:
         period = floor_div(F.col("arrival"), self.period * MICROS_PER_SECOND)
-        return super().prepare(parsed).withColumn("period", period).drop("ts")
+        times = {"period": period, "time_bucket": time_bucket("ts")}
+        return super().prepare(parsed).withColumns(times).drop("ts")
 
     def advance(self, batch: DataFrame, draft: Draft) -> None:
         # The stored rides, and records that a broker has held back, count for the period in which
         # the previous batch ended.
         period = F.greatest("period", F.lit(draft.notes.get("unfinished")))
         with cached(batch):
-            unfinished = draft.keep_greatest("unfinished", batch.agg(F.max("period")).first()[0])
+            facts = batch.agg(F.max("period"), F.max("time_bucket"), F.count("*")).first()
+            latest, draft.notes["clock"], draft.notes["messages"] = facts
+            unfinished = draft.keep_greatest("unfinished", latest)
             messages = self.with_open_rides(batch).withColumn("period", period)
             run_together(
                 self.spark,
@@ -111,7 +117,8 @@ class WorseStreaks(_PeriodicView):
         min_minutes: int = 3,
     ) -> None:
         super().__init__(spark, folder, grid)
-        self._typical = materialize(profile.select(*CELL, F.col("avg_eta").alias("typical")))
+        means = profile.select(*CELL, F.col("avg_eta").alias("typical"))
+        self._typical = self._keep("typical", means)
         self._min_minutes = min_minutes
         self._finished = self._table("streaks", _STREAKS)
 
@@ -120,7 +127,7 @@ class WorseStreaks(_PeriodicView):
             draft.write("running", self.state.read("running"))
             return
         snapshots = snapshots_before(messages, ARRIVAL_ORDER, unfinished)
-        streaks = materialize(self._extended_by(snapshots))
+        streaks = reusable(self._extended_by(snapshots))
         goes_on = F.col("last") == unfinished - 1
         self._finished.append(draft.number, streaks.where(~goes_on & self._is_long_enough()))
         draft.write("running", streaks.where(goes_on))
@@ -157,15 +164,28 @@ class LastKnownZones(_PeriodicView):
     """A store upserted every second, in which an emptied zone keeps its last numbers as stale.
 
     Beside a zone's provisional entry the store keeps its last finished one. That shows again if
-    the zone empties within the unfinished second.
+    the zone empties within the unfinished second. With a ``sink``, the entries are also upserted
+    into its key ``current``, and each batch's greatest time bucket is published.
     """
 
     period = SECOND
     tables = {**OpenRides.tables, "entries": f"{ZONE_STATS}, period bigint, provisional boolean"}
 
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        grid: Grid = CITY,
+        *,
+        sink: KeyValueSink | None = None,
+    ) -> None:
+        super().__init__(spark, folder, grid)
+        self._sink = sink
+
     def record(self, messages: DataFrame, draft: Draft, unfinished: int) -> None:
-        occupants = materialize(last_occupants(messages, ARRIVAL_ORDER, unfinished))
-        upserts = live_zone_stats(occupants, ["period"]).withColumn(
+        occupants = last_occupants(messages, ARRIVAL_ORDER, unfinished)
+        most_etas = draft.notes["messages"] + self.most_open_rides()
+        upserts = live_zone_stats(occupants, ["period"], most_etas=most_etas).withColumn(
             "provisional", F.col("period") == unfinished
         )
         entries = (
@@ -175,14 +195,26 @@ class LastKnownZones(_PeriodicView):
             .groupBy("zone", "provisional")
             .agg(F.max(F.struct("period", *STATS)).alias("entry"))
         )
-        draft.write("entries", entries.select("zone", "provisional", "entry.*"))
+        stored = draft.write("entries", entries.select("zone", "provisional", "entry.*"))
+        if self._sink and draft.notes["clock"] is not None:
+            self._sink.upsert(self._changes(stored))
+            self._sink.publish_clock(draft.notes["clock"])
+
+    def _changes(self, entries: DataFrame) -> DataFrame:
+        """The record to upsert. It withdraws a zone whose only entry proved not to last a second."""
+        gone = self.state.read("entries").join(entries, "zone", "left_anti")
+        withdrawn = gone.agg(F.collect_set(F.col("zone").cast("string"))).scalar()
+        return current_record(_newest(entries)).withColumn("withdrawn", withdrawn)
 
     def result(self) -> DataFrame:
-        newest = F.max(F.struct("period", "provisional", *STATS)).alias("entry")
-        entries = self.state.read("entries").groupBy("zone").agg(newest).select("zone", "entry.*")
-        return entries.select(
+        return _newest(self.state.read("entries")).select(
             "zone",
             *STATS,
             period_start(F.col("period"), SECOND).alias("written_at"),
             (~F.col("provisional")).alias("stale"),
         )
+
+
+def _newest(entries: DataFrame) -> DataFrame:
+    newest = F.max(F.struct("period", "provisional", *STATS)).alias("entry")
+    return entries.groupBy("zone").agg(newest).select("zone", "entry.*")

@@ -1,7 +1,7 @@
 """The live view: count, mean and p90 of the remaining wait in each zone, after every batch."""
 
-from collections.abc import Callable
-from functools import cached_property, partial
+import json
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +17,12 @@ from ridewait.functions.times import (
     time_bucket,
 )
 from ridewait.jobs.profile import ProfileStore
-from ridewait.operators.live import compare_to_typical, live_zone_stats, sketched_zone_stats
+from ridewait.operators.live import (
+    compare_to_typical,
+    live_zone_stats,
+    profile_at_clock,
+    sketched_zone_stats,
+)
 from ridewait.operators.parsing import accepted, is_rejected
 from ridewait.operators.serving import RECORD, current_record, record_stats
 from ridewait.schemas import ZONE_STATS
@@ -25,11 +30,9 @@ from ridewait.session import cached, run_together
 from ridewait.sources.keyvalue import CLOCK_CHANNEL, KeyValueSink
 from ridewait.sources.stores import Draft
 from ridewait.streaming.base import MESSAGE_COLUMNS, QUARANTINE, SnapshotJob
-from ridewait.streaming.rides import OpenRides, fold_in_arrival_order
+from ridewait.streaming.rides import OpenRides
 
-_CLOCK_FILES_KEPT = 600
-# Up to this size a single task is done sooner than three shuffles could be set up.
-ROWS_FOR_ONE_TASK = 40_000
+_CLOCK = "batch_id bigint, time_bucket int"
 _COMPARISON = (
     "zone int, time_bucket int, live_count bigint, live_avg_eta double, live_p90_eta double, "
     "typical_count bigint, typical_avg_eta double, typical_p90_eta double, avg_delta double, "
@@ -41,8 +44,8 @@ class LiveZones(OpenRides):
     """Stores the live view as the serving record ``current``, and publishes a clock.
 
     The record is replaced whole, so a zone vanishes with its last rider. The clock is each batch's
-    greatest time bucket, written as a text file into the folder ``time``. Both also go to ``sink``
-    if there is one. Unusable records are kept in ``quarantine``.
+    greatest time bucket, appended to the JSON table ``time``. Both also go to ``sink`` if there is
+    one. Unusable records are kept in ``quarantine``.
     """
 
     message_types = None
@@ -72,52 +75,48 @@ class LiveZones(OpenRides):
 
     def advance(self, batch: DataFrame, draft: Draft) -> None:
         with cached(batch):
-            size, draft.notes["clock"], newest, has_rejects = batch.agg(*self._batch_facts).first()
-            draft.keep_greatest("newest", newest)
-            writes = self._view_writes(accepted(batch), size, draft)
-            if has_rejects:
-                rejects = batch.where(is_rejected())
-                writes.append(lambda: self.quarantine.append(draft.number, rejects))
-            run_together(self.spark, *writes)
+            run_together(
+                self.spark,
+                lambda: self._write_view(accepted(batch), draft),
+                lambda: self._note_times_and_rejects(batch, draft),
+            )
+        if draft.notes["clock"] is not None:
+            self._announce(draft)
+
+    def _write_view(self, messages: DataFrame, draft: Draft) -> None:
+        rides = self.write_open_rides(messages, draft)
+        if self._exact:
+            view = live_zone_stats(rides, most_etas=draft.size("open_rides"))
+        else:
+            view = sketched_zone_stats(rides)
+        draft.write("current", current_record(view))
+
+    def _note_times_and_rejects(self, batch: DataFrame, draft: Draft) -> None:
+        draft.notes["clock"], newest, has_rejects = batch.agg(*self._batch_facts).first()
+        draft.keep_greatest("newest", newest)
+        if has_rejects:
+            self.quarantine.append(draft.number, batch.where(is_rejected()))
 
     @cached_property
     def _batch_facts(self) -> list[Column]:
         ts = F.when(F.isnull("reason"), F.col("ts"))
         clock, newest = F.max(time_bucket(ts, self.period)), F.max(epoch_seconds(ts))
-        return [F.count("*"), clock, newest, F.bool_or(is_rejected())]
-
-    def _view_writes(self, messages: DataFrame, size: int, draft: Draft) -> list[Callable]:
-        """Independent actions that between them store the open rides and their view."""
-        most_rides = size + self.most_open_rides()
-
-        def write_view(rides: DataFrame) -> None:
-            exact = partial(live_zone_stats, most_etas=most_rides)
-            view = (exact if self._exact else sketched_zone_stats)(rides)
-            draft.write("current", current_record(view))
-
-        if most_rides > ROWS_FOR_ONE_TASK:
-            return [lambda: write_view(self.write_open_rides(messages, draft))]
-        rides = fold_in_arrival_order(self.with_open_rides(messages).coalesce(1))
-        return [lambda: draft.write("open_rides", rides), lambda: write_view(rides)]
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        super().process(batch, batch_id)
-        if (clock := self.state.notes()["clock"]) is not None:
-            self._announce(clock, batch_id)
+        return [clock, newest, F.bool_or(is_rejected())]
 
-    def _announce(self, clock: int, batch_id: int) -> None:
-        target = f"{self._clock_folder}/{batch_id}.txt"
+    def _announce(self, draft: Draft) -> None:
+        """This comes before the batch is committed, so that a retry makes up for a failure."""
+        clock, target = draft.notes["clock"], f"{self._clock_folder}/{draft.number}.json"
         if not self._files.exists(target):
+            row = {"batch_id": draft.number, "time_bucket": clock}
             with self._files.all_or_nothing(target) as path:
-                self._files.write_text(path, str(clock))
-            self._files.keep_last_written(_CLOCK_FILES_KEPT)
+                self._files.write_text(path, json.dumps(row))
         if self._sink:
-            self._sink.write(self.record())
+            self._sink.write(draft.read("current"))
             self._sink.publish_clock(clock)
 
     def clock_values(self) -> DataFrame:
-        """The recently published clock values, as text."""
-        return self.spark.read.text(self._clock_folder)
+        """The ``batch_id`` and ``time_bucket`` of every batch that had a message."""
+        return self.spark.read.schema(_CLOCK).json(self._clock_folder)
 
     def record(self) -> DataFrame:
         """The stored serving record."""
@@ -150,12 +149,22 @@ class NowVsTypical(LiveZones):
         super().__init__(spark, folder, grid, period=typical.period, sink=sink)
         self._typical = typical
         self._tolerance = tolerance
+        self._looked_up: dict[tuple[int, int], DataFrame] = {}
 
     def advance(self, batch: DataFrame, draft: Draft) -> None:
         super().advance(batch, draft)
         bucket = (draft.notes["newest"] or 0) % DAY // self.period
-        live, profile = record_stats(draft.read("current")), self._typical.profile()
-        draft.write("comparison", compare_to_typical(live, profile, bucket, self._tolerance))
+        live, cells = record_stats(draft.read("current")), self._typical_cells(bucket)
+        draft.write("comparison", compare_to_typical(live, cells, bucket, self._tolerance))
+
+    def _typical_cells(self, bucket: int) -> DataFrame:
+        """A bucket's cells, one per zone at most, kept until the bucket or the version changes."""
+        key = (self._typical.version(), bucket)
+        if key not in self._looked_up:
+            cells = profile_at_clock(self._typical.profile(), bucket)
+            fetched = self.spark.createDataFrame(cells.toArrow(), cells.schema)
+            self._looked_up = {key: fetched.withColumn("time_bucket", F.lit(bucket))}
+        return self._looked_up[key]
 
     def result(self) -> DataFrame:
         return self.state.read("comparison")

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from ridewait.plans.catalog import query_catalog
 from ridewait.plans.definitions import sql_definitions
 from ridewait.primitives import quantiles, skew
-from ridewait.streaming import live
 from tests.compare import assert_matches_definition
 
 QUERIES = query_catalog()
@@ -39,12 +38,20 @@ def test_query_matches_its_definition(comparisons, name, data):
 
 @pytest.mark.parametrize(
     "name",
-    ["duplicate_trips", "eta_accuracy", "live_zone_job", "ride_log_audit", "wait_cube"],
+    [
+        "duplicate_trips",
+        "eta_accuracy",
+        "live_zone_job",
+        "queue_at_request",
+        "ride_log_audit",
+        "stream_overdue_alerts",
+        "stream_request_pickup_match",
+        "wait_cube",
+    ],
 )
 def test_the_paths_for_large_data_give_the_same_result(spark, data_dirs, monkeypatch, name):
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 2)
     monkeypatch.setattr(quantiles, "MAX_VALUES_IN_MEMORY", 0)
-    monkeypatch.setattr(live, "ROWS_FOR_ONE_TASK", 0)
     assert_matches_definition(QUERIES[name](spark, data_dirs["rough"]), name, data_dirs["rough"])
 
 
