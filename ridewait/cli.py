@@ -18,12 +18,13 @@ from ridewait.operators.parsing import KIND_TYPES, logged_messages, with_zone
 from ridewait.operators.profile import typical_day as profile_of
 from ridewait.operators.rides import filter_in_grid, filter_pickups, served_rides
 from ridewait.plans.catalog import query_catalog
-from ridewait.session import RECOMMENDED_SETTINGS, materialize
+from ridewait.session import RECOMMENDED_SETTINGS
 from ridewait.sources.archive import scan_archive
 from ridewait.sources.files import scan_lines, scan_numbered_lines, scan_trips_csv
 from ridewait.sources.keyvalue import KeyValueSink
 from ridewait.sources.topic import is_kafka, stream_records
 from ridewait.streaming.base import StreamJob
+from ridewait.streaming.handover import LiveFromLog
 from ridewait.streaming.history import LastKnownZones, WorseStreaks, ZoneHistory
 from ridewait.streaming.landing import Deduplicator, HourlyArchiver, MessageTable
 from ridewait.streaming.live import ExpiringLiveZones, LiveZones, NowVsTypical
@@ -86,6 +87,10 @@ _ARGUMENTS = {
     "--time-zone": {"default": "UTC", "help": "zone of the cars' clocks, for Kafka arrival times"},
     "--typical-day": {"help": "store of a typical day to compare with after every batch"},
     "--redis": {"type": KeyValueSink.redis, "metavar": "URL", "help": "also write to this server"},
+    "--serve": {"metavar": "FOLDER", "help": "also write each serving record here, as a JSON file"},
+    "--upsert": {"action": "store_true", "help": "keep the stored cells that the new day lacks"},
+    "--source": {"help": "a name for a log that still grows; by default its content identifies it"},
+    "--positions": {"help": "for Kafka: the folder that keeps how far each log has been sent"},
     "--period": {"type": int, "default": MINUTE, "help": "seconds per time bucket (default: 60)"},
     "--format": {"choices": _PROFILE_JOBS, "default": "log", "help": "default: %(default)s"},
     "--day": {"type": date.fromisoformat, "required": True, "help": "such as 2013-01-07"},
@@ -97,6 +102,7 @@ _ARGUMENTS = {
     **{f"--{kind}": {"help": f"five-field {kind} file or folder"} for kind in KIND_TYPES},
 }
 _STREAM_ARGUMENTS = ("sources", "--store", "--checkpoint", "--interval", "--once", "--time-zone")
+_SINK_ARGUMENTS = ("--redis", "--serve")
 _PART_ARGUMENTS = tuple(f"--{kind}" for kind in KIND_TYPES)
 
 Command = Callable[[SparkSession, Namespace], None]
@@ -113,30 +119,39 @@ def _command(*arguments: str) -> Callable[[Command], Command]:
     return register
 
 
-@_command("history", "--store", "--format", "--period", "--redis")
+@_command("history", "--store", "--format", "--period", "--upsert", *_SINK_ARGUMENTS)
 def typical_day(spark: SparkSession, args: Namespace) -> None:
     """Build and store the typical day."""
-    store = profile.ProfileStore(spark, args.store, args.period)
+    sink = _sink(spark, args)
+    store = profile.ProfileStore(spark, args.store, args.period, merging=args.upsert, sink=sink)
     _PROFILE_JOBS[args.format](spark, args.history, store)
-    if args.redis:
-        args.redis.write(store.records())
 
 
-@_command(*_STREAM_ARGUMENTS, "--typical-day", "--period", "--redis")
+@_command(*_STREAM_ARGUMENTS, "--typical-day", "--period", *_SINK_ARGUMENTS)
 def live(spark: SparkSession, args: Namespace) -> None:
     """Keep the live view and the clock from a topic."""
     if args.typical_day:
         typical = profile.ProfileStore(spark, args.typical_day, args.period)
-        job = NowVsTypical(spark, args.store, typical=typical, sink=args.redis)
+        job = NowVsTypical(spark, args.store, typical=typical, sink=_sink(spark, args))
     else:
-        job = LiveZones(spark, args.store, period=args.period, sink=args.redis)
+        job = LiveZones(spark, args.store, period=args.period, sink=_sink(spark, args))
     _run_stream(job, args)
 
 
-@_command("job", *_STREAM_ARGUMENTS)
+@_command("archive", *_STREAM_ARGUMENTS)
+def live_from_log(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild the live view from an hourly archive, then go on with the topic's later messages."""
+    job = LiveFromLog(spark, args.store, log=scan_archive(spark, args.archive))
+    _run_stream(job, args)
+
+
+@_command("job", *_STREAM_ARGUMENTS, *_SINK_ARGUMENTS)
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Run one of the other streaming jobs on a topic."""
-    _run_stream(_STREAM_JOBS[args.job](spark, args.store), args)
+    kind, sink = _STREAM_JOBS[args.job], _sink(spark, args)
+    if sink and kind is not LastKnownZones:
+        raise SystemExit("of these jobs, only last-known writes serving records")
+    _run_stream(kind(spark, args.store, sink=sink) if sink else kind(spark, args.store), args)
 
 
 @_command("scorer", "archive", *_STREAM_ARGUMENTS)
@@ -144,7 +159,7 @@ def score(spark: SparkSession, args: Namespace) -> None:
     """Score the messages of a topic against the history in an hourly archive."""
     history = with_zone(scan_archive(spark, args.archive))
     if args.scorer == "corrections":
-        job = EtaCorrector(spark, args.store, model=materialize(fit_eta_model(history)))
+        job = EtaCorrector(spark, args.store, model=fit_eta_model(history))
     elif args.scorer == "slow-pickups":
         job = SlowPickups(spark, args.store, history=filter_in_grid(served_rides(history)))
     else:
@@ -204,11 +219,16 @@ def load_log(spark: SparkSession, args: Namespace) -> None:
     logs.load_message_log(scan_lines(spark, args.logs), args.output, args.strict)
 
 
-@_command("logs", "topic", "--commits")
+@_command("logs", "topic", "--commits", "--source", "--positions")
 def publish(spark: SparkSession, args: Namespace) -> None:
-    """Send log files to a topic."""
-    send = publish_to_kafka if is_kafka(args.topic) else publish_to_folder
-    send(outgoing_lines(scan_numbered_lines(spark, args.logs)), args.topic, commits=args.commits)
+    """Send log files to a topic, or go on where an earlier run on them stopped."""
+    if is_kafka(args.topic) and not args.positions:
+        raise SystemExit("sending to Kafka needs --positions")
+    lines = outgoing_lines(scan_numbered_lines(spark, args.logs))
+    if is_kafka(args.topic):
+        publish_to_kafka(lines, args.topic, args.positions, args.commits, args.source)
+    else:
+        publish_to_folder(lines, args.topic, commits=args.commits, source=args.source)
 
 
 @_command("archive", "output")
@@ -240,6 +260,12 @@ def _part_lines(spark: SparkSession, args: Namespace) -> DataFrame:
     return logs.scan_part_files(spark, paths)
 
 
+def _sink(spark: SparkSession, args: Namespace) -> KeyValueSink | None:
+    if args.redis and args.serve:
+        raise SystemExit(f"give only one of {', '.join(_SINK_ARGUMENTS)}")
+    return KeyValueSink.folder(spark, args.serve) if args.serve else args.redis
+
+
 def _run_stream(job: StreamJob, args: Namespace) -> None:
     records = stream_records(job.spark, args.sources, args.time_zone)
     if args.once:

@@ -8,15 +8,18 @@ from pyspark.sql import functions as F
 
 from ridewait.functions.grid import CITY, Grid, grid_zone
 from ridewait.functions.text import parse_timestamp
-from ridewait.functions.times import HOUR, date_of, floor_time, hour_of_day
+from ridewait.functions.times import HOUR, date_of, floor_time, hour_of_day, seconds_between
+from ridewait.kernels.routes import fastest_chains
 from ridewait.kernels.transport import plan_moves
 from ridewait.primitives.projection import with_columns_once
+from ridewait.primitives.quantiles import describe
 from ridewait.session import cached, empty_table, materialize, task_count
 
 # Kilometres per degree at the latitude of the city.
 KM_PER_LONGITUDE = 84
 KM_PER_LATITUDE = 111
 
+_CHAINS = "from_zone int, to_zone int, fastest_seconds double, link_count int"
 _CENTRES = "centre_id int, longitude double, latitude double"
 _STAGING_POINTS = f"{_CENTRES}, ride_count bigint, avg_wait double"
 
@@ -58,6 +61,40 @@ def zone_car_balance(trips: DataFrame, grid: Grid = CITY) -> DataFrame:
     return hours.withColumn("net_since_midnight", F.sum("net_cars").over(since_midnight))
 
 
+def zone_drive_times(trips: DataFrame, grid: Grid = CITY) -> DataFrame:
+    """For each pair of zones, its direct drives and the fastest chain of links between the two.
+
+    A link takes the median time of the drives from one zone to another. Spark reduces the trips to
+    links, of which the grid bounds the number. Each task then gets all links and finds the chains
+    from its share of the zones.
+    """
+    pair = ["from_zone", "to_zone"]
+    seconds = seconds_between("pickup_ts", parse_timestamp(F.col("dropoff_datetime")))
+    drives = (
+        with_columns_once(_with_trip_zones(trips, grid), {"seconds": seconds})
+        .withColumnsRenamed(dict(zip(["pickup_zone", "dropoff_zone"], pair)))
+        .where((F.col("from_zone") != F.col("to_zone")) & (F.col("seconds") > 0))
+    )
+    tallies = materialize(drives.groupBy(*pair, "seconds").count())
+    percentiles = {"p50_seconds": 0.5, "p90_seconds": 0.9}
+    described = describe(
+        tallies, pair, "seconds", count="drives", mean="mean", percentiles=percentiles, weight="count"
+    )
+    links = materialize(described)
+
+    shares = min(task_count(trips.sparkSession), grid.zone_count)
+    chains = (
+        links.select(*pair, "p50_seconds", F.lit(shares).alias("shares"))
+        .withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))))
+        .repartition(shares, "share")
+        .groupBy("share")
+        .applyInPandas(fastest_chains, _CHAINS)
+    )
+    count = F.zeroifnull("drives").alias("drive_count")
+    both = chains.join(links, pair, "left")
+    return both.select(*pair, count, *percentiles, "fastest_seconds", "link_count")
+
+
 def fleet_rebalancing(trips: DataFrame, grid: Grid = CITY) -> DataFrame:
     """For each hour of the day, the shortest empty drives that undo what the trips moved.
 

@@ -46,6 +46,13 @@ def record_texts(records: DataFrame) -> DataFrame:
     return records.select("store_key", F.explode("fields").alias("zone_field", "stats_text"))
 
 
+def decoded_fields(records: DataFrame) -> DataFrame:
+    """What a front end makes of :func:`record_texts`: the numbers in each field's text."""
+    texts = record_texts(records)
+    numbers = F.from_csv("stats_text", "ride_count bigint, avg_eta double, p90_eta double")
+    return texts.withColumn("stats", numbers).select("store_key", "zone_field", "stats.*")
+
+
 def upsert_cells(stored: DataFrame, new: DataFrame) -> DataFrame:
     """Write one typical day over another; ``outcome`` is ``added``, ``updated`` or ``kept``."""
     old_cells = stored.select(*CELL, F.struct(*STATS).alias("old"))

@@ -68,10 +68,10 @@ def trip_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_trips_csv(spark, folder)
 
 
-def log_files(spark: SparkSession, data_dir: str) -> str:
-    """Unpack the raw log lines into text files, and return their folder."""
+def text_files(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Unpack a table of raw lines into text files, and return their folder."""
     folder = new_workspace(spark)
-    write_lines(raw_table(spark, data_dir, "log_lines"), folder)
+    write_lines(raw_table(spark, data_dir, name), folder)
     return folder
 
 

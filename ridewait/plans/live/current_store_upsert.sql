@@ -1,14 +1,2 @@
--- Each zone's live statistics at the last tick after which it held an open ride.
-WITH ticks AS (SELECT DISTINCT date_trunc('second', arrived_at) AS tick FROM topic_messages),
-states AS (
-    SELECT ride_zone AS zone, wait_time AS eta, date_trunc('second', arrived_at) AS since,
-           coalesce(date_trunc('second', replaced_at), TIMESTAMP '9999-12-31') AS replaced
-    FROM ride_states WHERE ride_zone IS NOT NULL
-), last_written AS (
-    SELECT zone, eta, tick FROM states ASOF JOIN ticks ON replaced > tick
-    WHERE since < replaced
-    QUALIFY tick = max(tick) OVER (PARTITION BY zone)
-)
-SELECT zone, count(*) AS ride_count, avg(eta) AS avg_eta, quantile_cont(eta, 0.9) AS p90_eta,
-       tick AS written_at, tick < (SELECT max(tick) FROM ticks) AS stale
-FROM last_written GROUP BY zone, tick
+-- The last known numbers of every zone.
+FROM last_known_view

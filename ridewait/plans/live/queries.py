@@ -3,21 +3,28 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ridewait.jobs.profile import ProfileStore
+from ridewait.functions.messages import TYPE_NAMES
+from ridewait.functions.times import wall_clock
+from ridewait.jobs.profile import ProfileStore, profile_json_archive, profile_logs
 from ridewait.operators import live
-from ridewait.operators.parsing import logged_pickups, with_zone
+from ridewait.operators.parsing import logged_messages, logged_pickups, valid_messages, with_zone
 from ridewait.operators.profile import typical_day
-from ridewait.operators.serving import record_texts
+from ridewait.operators.reconciliation import reconcile_live_view
+from ridewait.operators.serving import decoded_fields, record_texts
 from ridewait.plans import inputs
+from ridewait.primitives.ordered import cut_points
 from ridewait.session import new_workspace
+from ridewait.sources.keyvalue import KeyValueSink, scan_hashes
 from ridewait.sources.tables import read_table
+from ridewait.streaming.handover import LiveFromLog
 from ridewait.streaming.history import LastKnownZones, WorseStreaks, ZoneHistory
 from ridewait.streaming.landing import Deduplicator, HourlyArchiver
 from ridewait.streaming.live import ExpiringLiveZones, LiveZones, NowVsTypical
 from ridewait.streaming.promises import OverdueAlerts, RequestPickupMatcher, SlowPickups
 from ridewait.streaming.rehearsal import rehearse_day
-from ridewait.streaming.replay import replay
+from ridewait.streaming.replay import DELIVERIES, replay, replay_in_parts
 from ridewait.streaming.rides import OpenRides, RideStateChanges
 from ridewait.streaming.windows import DeliveryLag, DemandWindows, RequestBursts, StreamClock
 
@@ -73,6 +80,36 @@ def current_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(LastKnownZones(spark, new_workspace(spark)), _topic(spark, data_dir))
 
 
+def serving_store_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The front end's store after upserts from the archive, a rerun on the logs, and the stream."""
+    folder = new_workspace(spark)
+    sink = KeyValueSink.folder(spark, f"{folder}/served")
+    typical = ProfileStore(spark, f"{folder}/typical", merging=True, sink=sink)
+    profile_json_archive(spark, inputs.text_files(spark, data_dir, "archive_lines"), typical)
+    profile_logs(spark, inputs.text_files(spark, data_dir, "log_lines"), typical)
+    replay(LastKnownZones(spark, f"{folder}/live", sink=sink), _topic(spark, data_dir))
+    return decoded_fields(scan_hashes(spark, f"{folder}/served"))
+
+
+def live_start_from_log(
+    spark: SparkSession, data_dir: str, moment: datetime = datetime(2013, 1, 22, 0, 5)
+) -> DataFrame:
+    """The live view as rebuilt from the log up to ``moment``, and after streaming all the rest."""
+    log = rows = read_table(spark, data_dir, "ride_messages")
+    later = valid_messages(rows).where(F.col("ts") > wall_clock(moment))
+    if (cut := later.agg(F.min("seq")).first()[0]) is not None:
+        log = rows.where(F.col("seq") < cut)
+    (pauses,) = cut_points(later, ["seq"], DELIVERIES)
+    job = LiveFromLog(spark, new_workspace(spark), log=log)
+    return replay_in_parts(job, rows, [F.col("seq") >= pause for pause in pauses])
+
+
+def live_view_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each minute's live view against what the pickups later proved: riders missed and ghosts."""
+    records = inputs.raw_table(spark, data_dir, "topic_records")
+    return reconcile_live_view(with_zone(logged_messages(records, list(TYPE_NAMES), "payload")))
+
+
 def open_rides_restart(
     spark: SparkSession, data_dir: str, stop_at: datetime = datetime(2013, 1, 29, 23, 55)
 ) -> DataFrame:

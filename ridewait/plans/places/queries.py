@@ -32,6 +32,11 @@ def zone_car_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.zone_car_balance(inputs.trips(spark, data_dir))
 
 
+def zone_drive_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How soon a car from one zone can reach another, also where no trip joins them directly."""
+    return fleet.zone_drive_times(inputs.trips(spark, data_dir))
+
+
 def fleet_rebalancing(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each hour of the day, the shortest empty drives from spare cars to where they lack."""
     return fleet.fleet_rebalancing(inputs.trips(spark, data_dir))

@@ -32,7 +32,7 @@ def typical_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def typical_day_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batch job from raw log files to the serving store, with each cell as it was stored."""
     store = ProfileStore(spark, new_workspace(spark))
-    profile_logs(spark, inputs.log_files(spark, data_dir), store)
+    profile_logs(spark, inputs.text_files(spark, data_dir, "log_lines"), store)
     return record_stats(store.records()).select("store_key", *CELL, *STATS)
 
 

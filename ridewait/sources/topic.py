@@ -10,6 +10,7 @@ from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ridewait.functions.times import as_wall_clock
 from ridewait.schemas import TOPIC_RECORDS
@@ -47,6 +48,11 @@ def from_kafka(rows: DataFrame, topics: Sequence[str], time_zone: str) -> DataFr
     )
 
 
+def stream_folder(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
+    """The rows of the Parquet files that appear in or below a folder."""
+    return spark.readStream.schema(schema).parquet(folder, recursiveFileLookup=True)
+
+
 def stream_records(
     spark: SparkSession, sources: Sequence[str], time_zone: str = "UTC"
 ) -> DataFrame:
@@ -57,7 +63,7 @@ def stream_records(
             options = {"startingOffsets": "earliest"} | kafka_options(source, "subscribe")
             rows = spark.readStream.load(format="kafka", **options)
             return from_kafka(rows, options["subscribe"].split(","), time_zone)
-        return spark.readStream.schema(TOPIC_RECORDS).parquet(source, recursiveFileLookup=True)
+        return stream_folder(spark, source, TOPIC_RECORDS)
 
     if not sources:
         raise ValueError("a stream needs at least one source")

@@ -3,14 +3,14 @@
 from collections.abc import Iterator, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridewait.functions.times import wall_clock
 from ridewait.primitives.ordered import cut_points
 from ridewait.session import spread
 from ridewait.sources.folders import FileSystem
-from ridewait.sources.topic import stream_records
+from ridewait.sources.topic import stream_folder
 from ridewait.streaming.base import StreamJob
 
 DELIVERIES = 2
@@ -31,11 +31,19 @@ def replay(
     """
     if pauses is None:
         (pauses,) = cut_points(records, ["arrived_at"], DELIVERIES)
+    passed = [F.col("arrived_at") >= wall_clock(pause) for pause in pauses]
+    return replay_in_parts(job, records, passed, restart)
+
+
+def replay_in_parts(
+    job: StreamJob, rows: DataFrame, passed: Sequence[Column], restart: bool = False
+) -> DataFrame:
+    """:func:`replay` for rows of any kind; ``passed`` says for each pause if a row comes after it."""
     topic, checkpoint = f"{job.folder}/replay/topic", f"{job.folder}/replay/checkpoint"
     files = FileSystem(job.spark, topic)
     files.make_folder(topic)
-    stream = stream_records(job.spark, [topic])
-    deliveries = _deliver(records, pauses, files, topic)
+    stream = stream_folder(job.spark, topic, rows.schema)
+    deliveries = _deliver(rows, passed, files, topic)
 
     if restart:
         for _ in deliveries:
@@ -51,14 +59,13 @@ def replay(
 
 
 def _deliver(
-    records: DataFrame, pauses: Sequence[datetime], files: FileSystem, topic: str
+    records: DataFrame, passed: Sequence[Column], files: FileSystem, topic: str
 ) -> Iterator[str]:
     """Write all deliveries in one pass, then move them in one at a time."""
-    passed = ((F.col("arrived_at") >= wall_clock(pause)).cast("int") for pause in pauses)
+    number = sum((has_passed.cast("int") for has_passed in passed), F.lit(0))
     waiting = f"{topic}-waiting"
-    numbered = spread(records).withColumn("part", sum(passed, F.lit(0)))
-    numbered.write.partitionBy("part").parquet(waiting)
-    for name in (f"part={number}" for number in range(len(pauses) + 1)):
+    spread(records).withColumn("part", number).write.partitionBy("part").parquet(waiting)
+    for name in (f"part={part}" for part in range(len(passed) + 1)):
         if files.exists(f"{waiting}/{name}"):
             files.move(f"{waiting}/{name}", f"{topic}/{name}")
             yield name

@@ -1,5 +1,7 @@
 """The command line, from a trip file to the live comparison."""
 
+import json
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
@@ -51,6 +53,20 @@ def test_a_published_log_is_compared_with_the_typical_day(tmp_path, run):
     assert "|2013-01-0708:00:00|1|1|1|0|0|" in run("compact ~/landed/archive ~/compacted")
 
 
+def test_reruns_and_the_stream_upsert_into_one_serving_store(tmp_path, run):
+    for name, point in [("a", "-73.98,40.75"), ("b", "-73.95,40.78")]:
+        lines = (f"0,1,2013-01-07 08:00:10,{point},70,{kind}\n" for kind in ("PKP", "ETA"))
+        (tmp_path / f"{name}.csv").write_text("".join(lines))
+        run(f"typical-day ~/{name}.csv --store ~/typical --upsert --serve ~/served")
+    run("publish ~/a.csv ~/topic")
+    run("stream last-known ~/topic --store ~/known --checkpoint ~/c --serve ~/served --once")
+    records = (json.loads(path.read_text()) for path in tmp_path.glob("served/hashes/*"))
+    assert dict(record.values() for record in records) == {
+        "60b-479": {"211": "1,60.0,60.0", "267": "1,60.0,60.0"},
+        "current": {"267": "1,70.0,70.0"},
+    }
+
+
 def test_a_load_of_logs_is_merged_once(tmp_path, run):
     (tmp_path / "log.csv").write_text("0,1,2013-01-07 08:00:10,-73.98,40.75,70,PKP\n")
     for _ in range(2):
@@ -68,6 +84,16 @@ def test_estimates_are_corrected_by_the_archived_history(tmp_path, run):
     assert "|0|1|60.0|90.0|" in shown
 
 
+def test_the_live_view_starts_from_the_archive_and_goes_on_with_a_second_log(tmp_path, run):
+    for seq in range(2):
+        (tmp_path / f"{seq}.csv").write_text(f"{seq},{seq},2013-01-07 08:00:00,-73.98,40.75,60,REQ")
+    run("publish ~/0.csv ~/topic")
+    run("stream archive ~/topic --store ~/past --checkpoint ~/a --once")
+    run("publish ~/1.csv ~/topic")
+    shown = run("live-from-log ~/past/archive ~/topic --store ~/live --checkpoint ~/b --once")
+    assert "|start|267|1|60.0|60.0|1|" in shown and "|end|267|2|60.0|60.0|1|" in shown
+
+
 def test_a_rehearsal_shows_the_live_view_beside_the_days_before(run):
     shown = run("rehearse ~/trips.csv ~/rehearsal --until 2013-01-07T08:00:00")
     assert "|267|1|61.0|61.0|180.0|" in shown

@@ -10,7 +10,12 @@ import pytest
 
 from ridewait.kernels.transport import plan_moves
 from ridewait.operators import fleet
-from ridewait.plans.places.queries import fill_profile_gaps, fleet_rebalancing, staging_points
+from ridewait.plans.places.queries import (
+    fill_profile_gaps,
+    fleet_rebalancing,
+    staging_points,
+    zone_drive_times,
+)
 from tests.compare import rows_of, run_sql
 from tests.samples import table
 
@@ -114,3 +119,28 @@ def test_rebalancing_evens_out_every_hour_at_least_cost(spark, data_dirs, data):
             moves += [(plan.zone, target) for target in plan.to_zones]
         assert (spare, received) == (arrived - left, left - arrived)
         assert not (moves and has_cheaper_exchange(moves))
+
+
+@on_each_data_set
+def test_drive_times_equal_those_of_trying_every_zone_as_a_stop(spark, data_dirs, data):
+    links = run_sql(
+        data_dirs[data],
+        """
+        SELECT a.zone AS tail, b.zone AS head, median(date_diff('second', a.ts, b.ts)) AS seconds
+        FROM events_on_map a JOIN events_on_map b USING (row_id)
+        WHERE a.source_table = 'trip_pickups' AND b.source_table = 'trip_dropoffs'
+          AND a.zone <> b.zone AND a.ts < b.ts
+        GROUP BY ALL
+        """,
+    )
+    # Half seconds in the thousands and links in the units compare as the pair does.
+    costs = np.full((400, 400), np.inf)
+    costs[links["tail"], links["head"]] = 2_000 * links.seconds + 1
+    for stop in range(400):
+        costs = np.minimum(costs, costs[:, [stop]] + costs[stop])
+    np.fill_diagonal(costs, np.inf)
+
+    found = zone_drive_times(spark, data_dirs[data]).toArrow().to_pandas()
+    assert len(found) == np.isfinite(costs).sum() and (found.drive_count > 0).sum() == len(links)
+    expected = costs[found.from_zone, found.to_zone]
+    np.testing.assert_array_equal(2_000 * found.fastest_seconds + found.link_count, expected)

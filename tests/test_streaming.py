@@ -2,7 +2,6 @@
 
 import json
 from datetime import timedelta
-from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -11,78 +10,61 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from ridewait.functions.times import wall_clock
-from ridewait.operators.parsing import with_zone
+from ridewait.jobs.profile import ProfileStore
+from ridewait.models.eta_correction import fit_eta_model
+from ridewait.operators.parsing import logged_pickups, with_zone
 from ridewait.operators.profile import typical_day
 from ridewait.operators.rides import open_rides_as_of
 from ridewait.operators.serving import record_texts
 from ridewait.plans import inputs
+from ridewait.plans.forecasts.queries import eta_correction_model
 from ridewait.plans.live.queries import current_store_upsert, live_zone_history
-from ridewait.schemas import MESSAGES, TOPIC_RECORDS
+from ridewait.schemas import MESSAGES
 from ridewait.sources.keyvalue import KeyValueSink
 from ridewait.sources.tables import read_table
 from ridewait.sources.topic import from_kafka, kafka_options, stream_records
+from ridewait.streaming.handover import LiveFromLog
 from ridewait.streaming.history import LastKnownZones, WorseStreaks, ZoneHistory
-from ridewait.streaming.landing import Deduplicator, HourlyArchiver
-from ridewait.streaming.live import ExpiringLiveZones, LiveZones
-from ridewait.streaming.promises import OverdueAlerts, RequestPickupMatcher
+from ridewait.streaming.landing import Deduplicator, HourlyArchiver, MessageTable
+from ridewait.streaming.live import ExpiringLiveZones, LiveZones, NowVsTypical
+from ridewait.streaming.promises import (
+    EtaCorrector,
+    OverdueAlerts,
+    RequestPickupMatcher,
+    SlowPickups,
+)
 from ridewait.streaming.rides import OpenRides, RideStateChanges
 from ridewait.streaming.windows import DeliveryLag, DemandWindows, RequestBursts, StreamClock
-from tests.compare import assert_matches_definition, rows_of, run_sql
+from tests.compare import assert_matches_definition, assert_same_table, rows_of, run_sql
 from tests.crashes import crash_before_moving_to
 from tests.rough_data import TOPIC_START
 from tests.samples import MIDTOWN, NOWHERE, UPTOWN, at, table
+from tests.topics import Topic, message
 
 # For each query, its job and the commit before which the job is made to crash.
 STATEFUL_JOBS = {
     "archive_hourly_job": (HourlyArchiver, "archive_hour=23"),
     "current_store_upsert": (LastKnownZones, "version="),
+    "eta_correction_model": (EtaCorrector, "batch="),
     "live_zone_expiring": (ExpiringLiveZones, "version="),
     "live_zone_history": (ZoneHistory, "version="),
     "live_zone_job": (LiveZones, "version="),
+    "now_vs_typical_job": (NowVsTypical, "state/version="),
     "open_rides_restart": (OpenRides, "version="),
     "ride_state_changes": (RideStateChanges, "version="),
     "stream_clock": (StreamClock, "batch="),
     "stream_dedupe": (Deduplicator, "batch="),
     "stream_delivery_lag": (DeliveryLag, "batch="),
     "stream_demand_windows": (DemandWindows, "batch="),
-    "stream_overdue_alerts": (OverdueAlerts, "milestones/"),
-    "stream_request_bursts": (RequestBursts, "version="),
+    "stream_messages": (MessageTable, "batch="),
+    "stream_overdue_alerts": (OverdueAlerts, "rides/part="),
+    "stream_request_bursts": (RequestBursts, "part=15734"),
     "stream_request_pickup_match": (RequestPickupMatcher, "matches/"),
-    "stream_worse_streaks": (WorseStreaks, "version="),
+    "stream_slow_pickups": (SlowPickups, "batch="),
+    "stream_worse_streaks": (WorseStreaks, "state/version="),
 }
 
 
-class Topic:
-    """A topic folder that a test fills by hand."""
-
-    def __init__(self, spark, folder: Path):
-        self.spark, self.folder, self.sent = spark, folder / "topic", 0
-        self.checkpoint = folder / "checkpoint"
-        self.folder.mkdir(parents=True)
-
-    def add(self, records):
-        records.write.mode("append").parquet(str(self.folder))
-
-    def send(self, *payloads, time="08:00:00"):
-        numbered = enumerate(payloads, self.sent)
-        records = [(number, 0, at(f"2013-01-07 {time}"), payload) for number, payload in numbered]
-        self.add(table(self.spark, TOPIC_RECORDS, records))
-        self.sent += len(payloads)
-
-    def feed(self, job):
-        job.catch_up(stream_records(self.spark, [str(self.folder)]), str(self.checkpoint))
-        return job.result()
-
-    def forget_commit(self, batch_id):
-        """Leave the checkpoint as a crash right after the batch's last write would."""
-        for name in (f"{batch_id}", f".{batch_id}.crc"):
-            (self.checkpoint / "commits" / name).unlink()
-
-
-def message(ride, msg_type, point, wait, time="08:00:00"):
-    return f"0,{ride},2013-01-07 {time},{point[0]},{point[1]},{wait},{msg_type}\n"
-
-
 @pytest.fixture
 def topic(spark, tmp_path):
     return Topic(spark, tmp_path)
@@ -91,13 +73,25 @@ def topic(spark, tmp_path):
 @pytest.fixture
 def new_job(spark, data_dirs, tmp_path):
     """Makes the job of a query afresh, always on the same folder."""
+    rough = data_dirs["rough"]
+
+    def typical():
+        store = ProfileStore(spark, f"{tmp_path}/typical")
+        if not store.exists():
+            lines = read_table(spark, rough, "log_lines")
+            store.replace(typical_day(with_zone(logged_pickups(lines))))
+        return {"typical": store}
+
+    fixed_inputs = {
+        EtaCorrector: lambda: {"model": fit_eta_model(inputs.messages(spark, rough))},
+        NowVsTypical: typical,
+        SlowPickups: lambda: {"history": inputs.rides(spark, rough)},
+        WorseStreaks: lambda: {"profile": typical_day(inputs.pickups(spark, rough))},
+    }
 
     def make(name):
         kind, _ = STATEFUL_JOBS[name]
-        if kind is WorseStreaks:
-            profile = typical_day(inputs.pickups(spark, data_dirs["rough"]))
-            return kind(spark, f"{tmp_path}/job", profile=profile)
-        return kind(spark, f"{tmp_path}/job")
+        return kind(spark, f"{tmp_path}/job", **fixed_inputs.get(kind, dict)())
 
     return make
 
@@ -116,7 +110,11 @@ def test_results_survive_split_seconds_crashes_and_retries(spark, data_dirs, top
     topic.feed(new_job(name))
     topic.forget_commit(1)
     topic.add(records.where(arrived_at >= second))
-    assert_matches_definition(topic.feed(new_job(name)), name, rough)
+    result = topic.feed(new_job(name))
+    if name == "eta_correction_model":
+        assert_same_table(result, eta_correction_model(spark, rough).toArrow())
+    else:
+        assert_matches_definition(result, name, rough)
 
 
 @pytest.mark.parametrize("name", STATEFUL_JOBS)
@@ -169,7 +167,7 @@ def test_the_live_view_follows_each_batch(topic, new_job):
     ]
 
 
-def test_a_batch_without_messages_keeps_the_view_and_has_no_clock(spark, topic, new_job):
+def test_a_batch_without_messages_keeps_the_view_and_has_no_clock(topic, new_job):
     job = new_job("live_zone_job")
     topic.send(message(1, "REQ", MIDTOWN, 5, "23:59:59"), message(2, "PKP", NOWHERE, 5, "00:00:01"))
     before = rows_of(topic.feed(job))
@@ -177,7 +175,42 @@ def test_a_batch_without_messages_keeps_the_view_and_has_no_clock(spark, topic,
     topic.send("7\n", None)
     assert rows_of(topic.feed(job)) == before
     assert rows_of(job.quarantine.read()) == [(2, "7\n", "fields"), (3, None, "fields")]
-    assert rows_of(spark.read.text(f"{job.folder}/time")) == [("1439",)]
+    topic.send(message(1, "ETA", MIDTOWN, 5, "00:02:00"))
+    topic.feed(job)
+    assert rows_of(job.clock_values()) == [(0, 1439), (2, 2)]
+
+
+@pytest.mark.parametrize(
+    ("name", "rows_per_shard"),
+    [("stream_clock", 1), ("stream_delivery_lag", 1), ("stream_demand_windows", 3)],
+)
+def test_a_shard_that_is_delivered_hours_behind_counts_in_full(topic, new_job, name, rows_per_shard):
+    for shard, time in [(0, "11:00:00"), (0, "11:00:00"), (1, "08:00:00")]:
+        topic.send(message(shard, "REQ", MIDTOWN, 60, time), time=time, shard=shard)
+        result = topic.feed(new_job(name))
+    assert result.count() == 2 * rows_per_shard
+
+
+def test_a_copy_is_dropped_even_if_it_claims_to_have_arrived_first(topic, new_job):
+    for time in ("09:00:00", "08:00:00"):
+        topic.send(*[message(1, "REQ", MIDTOWN, 60)] * 2, time=time)
+        clean = topic.feed(new_job("stream_dedupe"))
+    assert rows_of(clean.select("record_no")) == [(0,)]
+
+
+def test_a_job_started_from_the_log_skips_what_that_covers_and_reads_it_once(spark, topic, tmp_path):
+    rides = [(ride, ride, at("2013-01-07 07:59"), *MIDTOWN, 90, "REQ") for ride in (1, 2)]
+    log = table(spark, MESSAGES, rides)
+    start = ("start", 267, 2, 90, 90, 2)
+    assert start in rows_of(LiveFromLog(spark, f"{tmp_path}/job", log=log).result())
+
+    unreadable = log.where(F.raise_error("the log was read again").isNull())
+    for seq, ride in [(2, 1), (3, 2)]:
+        topic.send(f"{seq},{ride},2013-01-07 08:00:00,0,0,60,PKP")
+        with crash_before_moving_to("state/version="):
+            topic.feed(LiveFromLog(spark, f"{tmp_path}/job", log=unreadable))
+        view = topic.feed(LiveFromLog(spark, f"{tmp_path}/job", log=unreadable))
+    assert rows_of(view) == [("end", 267, 1, 90, 90, 1), start]
 
 
 def test_a_ride_within_one_second_leaves_no_trace_across_batches(topic, new_job):
