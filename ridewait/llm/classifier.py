@@ -27,13 +27,13 @@ _NEWTON_STEPS = 40
 
 @dataclass(frozen=True)
 class Markers:
-    """The sorted ``terms`` that betray a defect, each with the log of how much likelier it is then."""
+    """The sorted ``terms`` that betray a defect, each weighted by its log likelihood ratio."""
 
     terms: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
     weights: np.ndarray = field(default_factory=lambda: np.zeros(0))
 
     def measure(self, terms: np.ndarray, offsets: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """Two columns: the weight of each text's markers, in all and against its ``sizes`` terms."""
+        """Two columns: the weight of each text's markers, in all and for each of its terms."""
         places = pd.Index(self.terms).get_indexer(terms)
         found = np.flatnonzero(places >= 0)
         totals = np.bincount(owners(offsets)[found], self.weights[places[found]], len(sizes))
@@ -80,7 +80,8 @@ def fit_classifier(
         .orderBy(F.xxhash64("doc_id"))
         .limit(max_rows)
     )
-    texts = docs.select("doc_id", text_or_empty()).join(F.broadcast(sample), "doc_id").drop("doc_id")
+    labelled = docs.select("doc_id", text_or_empty()).join(F.broadcast(sample), "doc_id")
+    texts = labelled.drop("doc_id")
     schema = [f"{flag} boolean" for flag in flags.values()]
     measured = map_texts(
         texts, _measure, ", ".join([*schema, "shapes array<double>", "terms array<bigint>"])
@@ -116,9 +117,10 @@ def _fit(examples: DataFrame, counts: DataFrame, flag: str, max_markers: int) ->
 
     markers = _markers(counts, flag, defective, sound, max_markers)
     wanted = F.from_json(F.lit(json.dumps(markers.terms.tolist())), "array<bigint>")
-    table = known.select(flag, "shapes", F.size("terms"), F.array_intersect(wanted, "terms")).toArrow()
+    used = F.array_intersect(wanted, "terms")
+    table = known.select(flag, "shapes", F.size("terms"), used.alias("used")).toArrow()
     outcome, shapes, sizes, present = (column.combine_chunks() for column in table.columns)
-    marked = markers.measure(present.values.to_numpy(), present.offsets.to_numpy(), sizes.to_numpy())
+    marked = markers.measure(*map(np.asarray, (present.values, present.offsets, sizes)))
     design = np.column_stack([shapes.values.to_numpy().reshape(len(table), -1), marked])
     bias, weights = _logistic_regression(design, outcome.to_numpy(zero_copy_only=False))
     return DefectModel(base_rate, bias - np.log(base_rate / (1 - base_rate)), weights, markers)

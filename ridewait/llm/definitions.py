@@ -6,7 +6,8 @@ WITH sized AS (
 ), sharded AS (
     SELECT
         *,
-        ((2 * sum(size) OVER (ORDER BY doc_id) - size) * 40 // (2 * sum(size) OVER ()))::INT AS shard
+        2 * sum(size) OVER (ORDER BY doc_id) - size AS twice_middle,
+        (twice_middle * 40 // (2 * sum(size) OVER ()))::INT AS shard
     FROM sized
 )
 SELECT doc_id, size, shard, row_number() OVER (PARTITION BY shard ORDER BY doc_id) - 1 AS slot

@@ -42,7 +42,8 @@ def close_pairs(
     for start, end in pairwise([*lots, len(probes)]):
         rows = np.repeat(probes[start:end], block_counts[start:end])
         blocks = ranges(first_blocks[start:end], block_counts[start:end])
-        later_in_cell = _from_lane(rows + 1 - 64 * blocks) & ~_from_lane(cell_ends[rows] - 64 * blocks)
+        beyond_cell = _from_lane(cell_ends[rows] - 64 * blocks)
+        later_in_cell = _from_lane(rows + 1 - 64 * blocks) & ~beyond_cell
         found, lanes = _within_radius(planes, fingerprints[rows], blocks, later_in_cell, radius)
         hits = np.flatnonzero(np.unpackbits(lanes.astype("<u8").view(np.uint8), bitorder="little"))
         yield rows[found[hits // 64]], 64 * blocks[found[hits // 64]] + hits % 64

@@ -28,7 +28,7 @@ _PROSE_PUNCTUATION = ".,;:'\"()-–—‘’“”„«»¿，。、"
 
 
 class Features(NamedTuple):
-    """A row of ``SHAPES`` for each text, and the hashes of its distinct terms with their offsets."""
+    """A row of ``SHAPES`` for each text, and the hashes of its distinct terms, by offsets."""
 
     shapes: np.ndarray
     terms: np.ndarray

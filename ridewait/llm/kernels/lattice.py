@@ -96,7 +96,8 @@ class Vocabulary:
         """The text of each sequence of ids. Bytes that are not UTF-8 become U+FFFD."""
         data, piece_offsets = utf8_bytes(self._surfaces.take(ids))
         texts = binary_array(data, piece_offsets[offsets]).to_pylist()
-        return [text.removeprefix(b" " * self._adds_space).decode(errors="replace") for text in texts]
+        added = b" " if self._adds_space else b""
+        return [text.removeprefix(added).decode(errors="replace") for text in texts]
 
     def _filter_forward(self, words: pa.Array, alpha: float) -> _Lattice:
         """The lattices of distinct words, which are sorted by falling length."""
@@ -120,7 +121,8 @@ class Vocabulary:
             length = np.append(length[grown] + 1, np.ones(size, np.int64))[by_word]
 
             complete = np.flatnonzero(self._piece_at[node] >= 0)
-            owner, lengths, pieces = word[complete], length[complete], self._piece_at[node[complete]]
+            owner, lengths = word[complete], length[complete]
+            pieces = self._piece_at[node[complete]]
             scores = log_mass[level_starts[level - lengths] + owner] + weights[pieces]
             nodes = slice(level_starts[level], level_starts[level + 1])
             edge_counts[nodes] = np.bincount(owner)
@@ -147,7 +149,8 @@ def _normalize(
     running = offsets_of((np.exp(scores - tops[owner]) * 2**32).astype(np.int64))
     bounds = running[offsets_of(counts)]
     totals = np.diff(bounds)
-    return tops + np.log(totals / 2**32), ((running[1:] - bounds[owner]) / totals[owner]).astype("f4")
+    shares = (running[1:] - bounds[owner]) / totals[owner]
+    return tops + np.log(totals / 2**32), shares.astype(np.float32)
 
 
 def _sample_backward(

@@ -80,7 +80,10 @@ def chunk_offsets(
 @cache
 def _folding() -> np.ndarray:
     characters = map(chr, range(TABLE_SIZE))
-    folded = (ord(c.lower()[0]) if unicodedata.category(c)[0] in "LMN" else SPACE for c in characters)
+    folded = (
+        ord(character.lower()[0]) if unicodedata.category(character)[0] in "LMN" else SPACE
+        for character in characters
+    )
     return np.fromiter(folded, np.uint32)
 
 

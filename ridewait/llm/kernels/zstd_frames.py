@@ -88,7 +88,8 @@ def _rest_of_frame(stream: BinaryIO, magic: bytes, max_bytes: int) -> bytearray:
         frame += _exactly(stream, 3)
         header = int.from_bytes(frame[-3:], "little")
         is_last, kind, size = header & 1, header >> 1 & 3, header >> 3
-        frame += _exactly(stream, 1 if kind == _RUN_LENGTH_BLOCK else size, 2 * max_bytes - len(frame))
+        stored_size = 1 if kind == _RUN_LENGTH_BLOCK else size
+        frame += _exactly(stream, stored_size, 2 * max_bytes - len(frame))
     return frame + _exactly(stream, 4 * has_checksum)
 
 

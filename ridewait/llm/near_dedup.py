@@ -113,7 +113,9 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
             )
         )
         members = rooted.drop("first")
-        labels = stored(salted_join(members, groups, "root", row_id="fingerprint", counted="members"))
+        labels = stored(
+            salted_join(members, groups, "root", row_id="fingerprint", counted="members")
+        )
     return salted_join(hashed, labels, "fingerprint", row_id="doc_order", counted="copies")
 
 

@@ -27,7 +27,7 @@ _MAX_RADIUS = 15
 
 
 def block_masks(radius: int, count: int) -> list[int]:
-    """Signed masks such that any two of ``count`` fingerprints within ``radius`` agree under one."""
+    """Signed masks for ``count`` fingerprints. Any two within ``radius`` agree under one."""
     if not 0 <= radius <= _MAX_RADIUS:
         raise ValueError(f"the bit distance must be from 0 to {_MAX_RADIUS}")
     blocks = radius + 1

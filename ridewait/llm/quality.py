@@ -15,7 +15,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridewait.llm.classifier import MAX_TRAINING_ROWS, DefectModel, fit_classifier
-from ridewait.llm.documents import KEY, KEY_SCHEMA, key_columns, text_or_empty, unused_name, with_findings
+from ridewait.llm.documents import (
+    KEY,
+    KEY_SCHEMA,
+    key_columns,
+    text_or_empty,
+    unused_name,
+    with_findings,
+)
 from ridewait.llm.kernels.features import text_features
 from ridewait.llm.tasks import map_texts, without_text
 from ridewait.primitives.skew import salted_join
@@ -31,7 +38,7 @@ _RATE_MARGIN = 1e-4
 def fit_quality_classifier(
     docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS
 ) -> dict[str, DefectModel]:
-    """Learn ``junk`` and ``toxic`` from at most ``max_rows`` labels, ``quality`` and ``toxic`` 0/1."""
+    """Learn ``junk`` and ``toxic`` from at most ``max_rows`` rows of ``quality`` and ``toxic``."""
     defects = {"junk": F.col("quality") == 0, "toxic": F.col("toxic") == 1}
     return fit_classifier(docs, labels, defects, max_rows)
 
@@ -50,7 +57,7 @@ def score_quality(
     path: Column,
     max_risk: float = MAX_RISK,
 ) -> DataFrame:
-    """Add to every row, for each defect, its ``_risk`` and the ``_prior`` of its site; and ``keep``.
+    """Add to every row ``keep``, and for each defect its ``_risk`` and its site's ``_prior``.
 
     The risk is the posterior chance of the defect, and a row is kept if none is above ``max_risk``.
     A document does not count towards its own prior. Without a path it gets its host's prior, and
@@ -84,7 +91,8 @@ def with_site_priors(rows: DataFrame, defects: list[str], store: Store) -> DataF
     rows = rows.withColumn("site", F.xxhash64("host", "path"))
     sums = {"n": F.lit(1)}
     for name in defects:
-        sums |= {f"{name}_sum": F.col(f"{name}_chance"), f"{name}_squares": F.col(f"{name}_chance") ** 2}
+        chance = F.col(f"{name}_chance")
+        sums |= {f"{name}_sum": chance, f"{name}_squares": chance**2}
     paths = store(
         rows.groupBy("site", "host", "path").agg(
             *(F.sum(value).alias(f"path_{name}") for name, value in sums.items())
@@ -92,7 +100,8 @@ def with_site_priors(rows: DataFrame, defects: list[str], store: Store) -> DataF
     )
     hosts = store(
         paths.groupBy("host").agg(
-            F.count("*").alias("paths"), *(F.sum(f"path_{name}").alias(f"host_{name}") for name in sums)
+            F.count("*").alias("paths"),
+            *(F.sum(f"path_{name}").alias(f"host_{name}") for name in sums),
         )
     )
     size = F.sum("host_n")
@@ -111,7 +120,8 @@ def with_site_priors(rows: DataFrame, defects: list[str], store: Store) -> DataF
         own = F.col(f"{name}_chance")
         of_host = _shrunk("host", name, corpus_rates[name], host_strengths[name], without=own)
         of_path = _shrunk("path", name, of_host, path_strengths[name], without=own)
-        priors[f"{name}_prior"] = F.least(F.greatest(of_path, F.lit(_RATE_MARGIN)), F.lit(1 - _RATE_MARGIN))
+        above_zero = F.greatest(of_path, F.lit(_RATE_MARGIN))
+        priors[f"{name}_prior"] = F.least(above_zero, F.lit(1 - _RATE_MARGIN))
     placed = salted_join(rows, sites.drop("host", "path"), "site", row_id=KEY[0], counted="path_n")
     return placed.withColumns(priors).select(*rows.drop("site").columns, *priors)
 
@@ -130,7 +140,7 @@ def _scores(
     weighed = map_texts(located, partial(_weigh, models=dict(models)), schema)
     once_each = weighed.groupBy(*KEY).agg(F.min(F.struct(*weighed.columns)).alias("row"))
 
-    chances = {f"{name}_chance": _updated(F.lit(model.base_rate), name) for name, model in models.items()}
+    chances = {f"{name}_chance": _updated(F.lit(models[name].base_rate), name) for name in models}
     risks = {f"{name}_risk": _updated(F.col(f"{name}_prior"), name) for name in models}
     keep = reduce(operator.and_, (risk <= max_risk for risk in risks.values()), F.col("has_words"))
     with scratch_tables(docs.sparkSession) as store:

@@ -37,7 +37,8 @@ def web_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's record, as read back from the archives that the pages were written to."""
     files = write_archives(read_table(spark, data_dir, "pages"), new_workspace(spark))
     columns = ["page_id", "payload_bytes", "payload_digest", "record_type"]
-    index = read_archives(files).select(*columns, "offset", "record_id", "refers_to_record", "error")
+    references = ["offset", "record_id", "refers_to_record"]
+    index = read_archives(files).select(*columns, *references, "error")
     return resolve_revisits(stored(index)).select(*columns, "refers_to", "error")
 
 
@@ -51,11 +52,12 @@ def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the lines that occurred before in similar form, and which they were."""
     cleaned = drop_repeated_lines(_documents(spark, data_dir))
-    return cleaned.select("doc_id", "text", F.size("removed_lines").alias("n_removed"), "removed_lines")
+    n_removed = F.size("removed_lines").alias("n_removed")
+    return cleaned.select("doc_id", "text", n_removed, "removed_lines")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's risk of being junk or toxic; its source is its host, its language its path."""
+    """Each document's risk of being junk or toxic, with source as host and language as path."""
     docs = _documents(spark, data_dir)
     models = fit_quality_classifier(docs, read_table(spark, data_dir, "labels"))
     scored = score_quality(docs, models, host=F.col("source"), path=F.col("lang"))
@@ -72,7 +74,8 @@ def sampled_pieces(
 
 def balanced_shards(spark: SparkSession, data_dir: str, shards: int = 40) -> DataFrame:
     """Each document's shard and slot. Shards are balanced by bytes, so adding one moves any row."""
-    sized = with_sizes(read_table(spark, data_dir, "documents")).select("doc_id", "size", "text_crc32")
+    docs = read_table(spark, data_dir, "documents")
+    sized = with_sizes(docs).select("doc_id", "size", "text_crc32")
     return assign_shards(sized, shards).select(
         *sized.columns,
         F.lit("bytes").alias("law"),

@@ -145,7 +145,8 @@ def _shortest_runs(
     bounds = np.arange(len(word_offsets))
 
     def reach(counts: np.ndarray) -> np.ndarray:
-        usual = np.maximum(bounds + rule.sentences, np.searchsorted(counts, counts + rule.min_words))
+        enough_words = np.searchsorted(counts, counts + rule.min_words)
+        usual = np.maximum(bounds + rule.sentences, enough_words)
         return np.minimum(usual, np.searchsorted(counts, counts + rule.sufficient_words))
 
     forward, backward = reach(word_offsets), bounds[-1] - reach(-word_offsets[::-1])[::-1]

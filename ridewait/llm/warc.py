@@ -112,7 +112,8 @@ def write_archives(
     with scratch_tables(spark) as store:
         marked = with_findings(rows, _revisits(rows, min_revisit_bytes, store), "page_id", "html")
         payload = F.when(F.col("digest").isNull(), F.col("html").cast("binary"))
-        files = map_batches(marked.withColumn("html", payload), write, "file string, records bigint")
+        records = marked.withColumn("html", payload)
+        files = map_batches(records, write, "file string, records bigint")
         write_manifest(files, folder)
     return read_manifest(spark, folder)
 

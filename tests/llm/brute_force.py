@@ -28,7 +28,8 @@ def levenshtein(one: str, other: str) -> int:
     for place, character in enumerate(one, 1):
         above, row = row, [place]
         for column, wanted in enumerate(other):
-            row.append(min(row[-1] + 1, above[column + 1] + 1, above[column] + (character != wanted)))
+            replaced = above[column] + (character != wanted)
+            row.append(min(row[-1] + 1, above[column + 1] + 1, replaced))
     return row[-1]
 
 

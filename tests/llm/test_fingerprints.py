@@ -15,7 +15,8 @@ def shingles(text):
 
 def estimates(spark, pairs, k=fingerprints.SKETCH_SIZE):
     texts = table(spark, "one string, other string", pairs)
-    sketched = texts.select(*(fingerprints.sketch(F.col(name), k).alias(name) for name in texts.columns))
+    sketches = {name: fingerprints.sketch(F.col(name), k) for name in texts.columns}
+    sketched = texts.withColumns(sketches)
     one, other = F.col("one"), F.col("other")
     return sketched.select(
         fingerprints.resemblance(one, other, k),
@@ -27,12 +28,14 @@ def estimates(spark, pairs, k=fingerprints.SKETCH_SIZE):
 def exact(one, other):
     left, right = shingles(one), shingles(other)
     shared = len(left & right)
-    return shared / len(left | right) if left | right else 1, shared / len(left) if left else 1, len(left)
+    resemblance = shared / len(left | right) if left | right else 1
+    return resemblance, shared / len(left) if left else 1, len(left)
 
 
 def test_estimates_are_exact_for_short_and_odd_texts(spark):
     base = words(1, 60)
-    texts = [None, "", " \n", "a b", "a\tb ", "b a", "ab", " ".join(base), " ".join(base[20:45] * 2)]
+    texts = [None, "", " \n", "a b", "a\tb ", "b a", "ab"]
+    texts += [" ".join(base), " ".join(base[20:45] * 2)]
     pairs = [(one, other) for one in texts for other in texts]
     assert [*map(tuple, estimates(spark, pairs))] == [exact(*pair) for pair in pairs]
 
@@ -67,5 +70,6 @@ def test_overlapping_parts_merge_to_the_sketch_of_the_whole(spark):
 def test_a_sketch_survives_its_text_form(spark):
     sketches = [[-(2**63), -1, 0, 15, 2**63 - 1], []]
     as_text = fingerprints.to_text(F.col("sketch"))
-    rows = table(spark, "sketch array<bigint>", zip(sketches)).select(fingerprints.from_text(as_text))
+    original = table(spark, "sketch array<bigint>", zip(sketches))
+    rows = original.select(fingerprints.from_text(as_text))
     assert [row[0] for row in rows.collect()] == sketches

@@ -54,7 +54,8 @@ def test_bit_sliced_comparison_finds_just_the_close_pairs_of_each_cell(radius):
     centres = chance.integers(2**64, size=5, dtype=np.uint64)
     prints = chance.choice(centres, len(cells)) ^ np.bitwise_xor.reduce(flips)
 
-    found = [pair for lot in close_pairs(cells, prints.view(np.int64), radius) for pair in zip(*lot)]
+    lots = close_pairs(cells, prints.view(np.int64), radius)
+    found = [pair for lot in lots for pair in zip(*lot)]
     is_close = (np.bitwise_count(prints[:, None] ^ prints) <= radius) & (cells[:, None] == cells)
     assert found and sorted(found) == list(zip(*np.nonzero(np.triu(is_close, 1))))
 

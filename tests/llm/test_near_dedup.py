@@ -63,7 +63,8 @@ def test_groups_equal_those_of_all_pairs(spark, monkeypatch, width, radius, is_c
 
 def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     copies = [(None, prose(1)), (3, prose(1).upper().lower()), (2, prose(1)), (None, prose(904))]
-    kept = drop_near_duplicates(with_clashing_columns(documents(spark, ODD_ROWS + copies))).collect()
+    docs = with_clashing_columns(documents(spark, ODD_ROWS + copies))
+    kept = drop_near_duplicates(docs).collect()
     expected = {*ODD_ROWS, (2, prose(1))} - {(902, ""), (903, " \n\t ")}
     assert in_order(row[:2] for row in kept) == in_order(expected)
     assert_clashing_columns_kept(kept)

@@ -35,7 +35,7 @@ def priors_of(spark, rows):
 
 def test_held_out_documents_are_judged_as_their_labels_say(spark, data_dirs):
     docs, labels = (read_table(spark, data_dirs["sf0.1"], name) for name in ("documents", "labels"))
-    texts = labels.join(docs, "doc_id").withColumn("is_held_out", F.pmod(F.hash("text"), F.lit(3)) == 0)
+    texts = labels.join(docs, "doc_id").withColumn("is_held_out", F.hash("text") % 3 == 0)
     models = quality.fit_quality_classifier(docs, texts.where("NOT is_held_out"))
     held_out = texts.where("is_held_out").select(*labels.columns)
     found = score(docs, models).join(held_out, "doc_id").drop("text").toPandas()
@@ -97,7 +97,7 @@ def test_without_usable_labels_just_the_texts_without_words_go(spark, labels):
 
 
 def test_urls_give_a_host_and_a_first_folder(spark):
-    urls = ["https://WWW.Example.com:80/news/a/b?x=/y/", "http://example.org/page", "not a url", None]
+    urls = ["https://WWW.Example.com:80/news/a/b?x=/y/", "http://example.org/page", "no url", None]
     sites = table(spark, "url string", zip(urls)).select(*quality.site_of(F.col("url")))
     expected = [("example.com", "news"), ("example.org", None), (None, None), (None, None)]
     assert [*map(tuple, sites.collect())] == expected

@@ -34,15 +34,17 @@ def test_odd_rows_are_cut_where_one_running_sum_would_cut(spark, shards):
 
     docs = with_clashing_columns(documents(spark, rows)).withColumn("shard", F.lit("old"))
     found = assign_shards(with_sizes(docs), shards).collect()
-    assert in_order((r.doc_id, r.size, r.text_crc32, r.shard, r.slot) for r in found) == in_order(expected)
+    places = ((row.doc_id, row.size, row.text_crc32, row.shard, row.slot) for row in found)
+    assert in_order(places) == in_order(expected)
     assert_clashing_columns_kept(found)
 
 
 def test_a_flood_of_one_row_is_written_to_equal_shards(spark, tmp_path):
-    flood = spark.range(600, numPartitions=6).select(F.lit(1).alias("doc_id"), F.lit("a").alias("text"))
+    flood = spark.range(600, numPartitions=6).selectExpr("1 AS doc_id", "'a' AS text")
     write_shards(flood, f"{tmp_path}/shards", 4)
     places = spark.read.parquet(f"{tmp_path}/shards").select("shard", "slot").collect()
-    assert sorted(map(tuple, places)) == [(shard, slot) for shard in range(4) for slot in range(150)]
+    expected = [(shard, slot) for shard in range(4) for slot in range(150)]
+    assert sorted(map(tuple, places)) == expected
 
 
 def test_an_empty_table_has_no_shards_and_a_count_must_be_positive(spark):

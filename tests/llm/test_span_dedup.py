@@ -28,7 +28,8 @@ def spans_of(sentences, rule):
         (first, after)
         for first in range(len(sentences))
         for after in range(first + 1, len(sentences) + 1)
-        if is_enough(first, after) and not (is_enough(first + 1, after) and is_enough(first, after - 1))
+        if is_enough(first, after)
+        and not (is_enough(first + 1, after) and is_enough(first, after - 1))
     ]
 
 
@@ -79,4 +80,5 @@ def test_passages_go_while_stock_phrases_and_odd_rows_stay(spark):
 
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_a_table_without_sentences_comes_back_unchanged(spark, rows):
-    assert in_order(row[:2] for row in drop_repeated_spans(documents(spark, rows)).collect()) == rows
+    found = drop_repeated_spans(documents(spark, rows)).collect()
+    assert in_order(row[:2] for row in found) == rows

@@ -20,7 +20,8 @@ from tests.compare import rows_of
 from tests.llm.corpus import ODD_ROWS, documents, in_order, prose, with_clashing_columns
 
 TOKENIZER = tokenizer_file(BYTE_BPE_FILE)
-AWKWARD = [*" \n\t\r\x1c\x85\xa0  　aéà9.'語🙂", "  ", "'s", "'ll", "<|endoftext|>", "the"]
+AWKWARD = [*" \n\t\r\x1c\x85\xa0\u2003\u2028\u3000aéà9.'語🙂"]
+AWKWARD += ["  ", "'s", "'ll", "<|endoftext|>", "the"]
 
 runs_of_ids = st.lists(st.tuples(st.integers(0, 32), st.integers(1, 300)), max_size=8).map(
     lambda runs: np.array(
@@ -40,7 +41,9 @@ def greedy_words(values):
 
 
 @settings(deadline=None)
-@given(runs_of_ids, st.sampled_from([1, 255, simple8b.ESCAPE, 2**32 - 1]), st.sampled_from([7, 500]))
+@given(
+    runs_of_ids, st.sampled_from([1, 255, simple8b.ESCAPE, 2**32 - 1]), st.sampled_from([7, 500])
+)
 def test_packing_is_greedy_within_blocks_and_loses_nothing(ids, escape, block):
     packed = simple8b.pack(ids, escape, block)
     values = np.minimum(ids, escape).tolist()
@@ -92,7 +95,10 @@ def test_odd_rows_come_back_in_order_and_stray_files_are_ignored(spark, tmp_path
     stream = token_files.read_token_files(spark, f"{tmp_path}/the ids").orderBy("start").collect()
 
     encode = Tokenizer.from_file(TOKENIZER).encode
-    expected = [(i, [*encode(text or "", add_special_tokens=False).ids, 50_256]) for i, text in rows]
+    expected = [
+        (doc_id, [*encode(text or "", add_special_tokens=False).ids, 50_256])
+        for doc_id, text in rows
+    ]
     found = [(row.doc_id, np.frombuffer(row.ids, "<u4").tolist()) for row in stream]
     assert in_order(found) == in_order(expected)
     assert [row.doc_id for row in stream] == [*sorted(i for i, _ in rows if i is not None), None]

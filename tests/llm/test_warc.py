@@ -92,7 +92,8 @@ def test_each_fault_of_a_record_is_named(old, new, fault):
 def test_a_foreign_archive_is_read_past_its_bad_record(spark, tmp_path):
     parts = frames(RECORD.replace(b"hello", b"hell"), RECORD)
     (tmp_path / "a b+%20c.warc.zst").write_bytes(archive(*parts))
-    bad, good = warc.read_archives(warc.find_archives(spark, str(tmp_path))).orderBy("offset").collect()
+    records = warc.read_archives(warc.find_archives(spark, str(tmp_path)))
+    bad, good = records.orderBy("offset").collect()
     assert (bad.error, bad.payload) == ("length: 5 declared, 4 found", None)
     assert (good.error, good.url, good.payload) == (None, "http://example.com/", b"hello")
     assert archive(*parts)[good.offset :] == parts[1] and good.frame_bytes == len(parts[1])
@@ -121,7 +122,8 @@ def test_odd_pages_make_the_round_trip(spark, tmp_path, monkeypatch, min_bytes):
         assert record.record_type == ("revisit" if record.refers_to else "response")
         assert record.payload_bytes == len(record.payload)
         assert base64.b32decode(record.payload_digest) == hashlib.sha1(record.payload).digest()
-    assert {"about:blank", "http://example.com/a%20b%0D%0AWARC-Type:%20x"} < {r.url for r in records}
+    urls = {record.url for record in records}
+    assert {"about:blank", "http://example.com/a%20b%0D%0AWARC-Type:%20x"} < urls
 
 
 def test_written_files_start_with_a_dictionary_that_any_decoder_can_use(spark, tmp_path):
