@@ -78,7 +78,13 @@ def zone_drive_times(trips: DataFrame, grid: Grid = CITY) -> DataFrame:
     tallies = materialize(drives.groupBy(*pair, "seconds").count())
     percentiles = {"p50_seconds": 0.5, "p90_seconds": 0.9}
     described = describe(
-        tallies, pair, "seconds", count="drives", mean="mean", percentiles=percentiles, weight="count"
+        tallies,
+        pair,
+        "seconds",
+        count="drives",
+        mean="mean",
+        percentiles=percentiles,
+        weight="count",
     )
     links = materialize(described)
 

@@ -153,7 +153,7 @@ def logged_pickups(lines: DataFrame) -> DataFrame:
 
 
 def pickups_and_rejects(lines: DataFrame) -> DataFrame:
-    """The parsed pickups and unusable lines of a log, from one pass. Only rejects keep their line."""
+    """The parsed pickups and unusable lines of a log, in one pass. Only rejects keep their line."""
     is_sound = F.col("line").rlike(_csv_pattern(LOG_FIELDS, _SURELY_VALID)).eqNullSafe(True)
     parsed = parse_log_lines(lines.where(F.col("line").contains(f",{PICKUP}") | ~is_sound))
     return with_rejected_text_only(parsed.where(is_type(PICKUP) | is_rejected()))

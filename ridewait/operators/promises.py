@@ -24,7 +24,7 @@ _WAITS_PER_PAGE = 256
 
 
 def ride_seconds(messages: DataFrame, max_wait: int = HOUR) -> DataFrame:
-    """For each ride and stretch of time, the seconds of its ``requests`` and of ``pickups`` in reach.
+    """For each ride and stretch of time, the seconds of its ``requests`` and nearby ``pickups``.
 
     A stretch is as long as the longest wait, and a pickup also counts for the stretch before its
     own. So the sets are bounded, however many messages a ride sends.
@@ -123,7 +123,8 @@ def peer_pages(rides: DataFrame) -> DataFrame:
         "above": max_before(F.col("wait_time")),
     }
     ranked = with_running(with_slices(waits, ["wait_time"]), _PEER_GROUP, ["wait_time"], before)
-    pages = ranked.groupBy(*_PEER_GROUP, floor_div(F.col("rank"), _WAITS_PER_PAGE).alias("page")).agg(
+    page = floor_div(F.col("rank"), _WAITS_PER_PAGE).alias("page")
+    pages = ranked.groupBy(*_PEER_GROUP, page).agg(
         F.min("shorter").alias("shorter"),
         F.min(F.coalesce("above", F.lit(-inf))).alias("above"),
         F.max("wait_time").alias("up_to"),

@@ -17,7 +17,7 @@ from ridewait.operators.rides import filter_in_grid, filter_pickups
 from ridewait.primitives.spans import starts_and_ends
 from ridewait.sources.scratch import stored
 
-# What a ride adds to its zone while a span lasts. Etas are decimals, so that leaving cancels exactly.
+# What a ride adds to its zone while a span lasts. Etas are decimals, so that they cancel exactly.
 _AMOUNTS = {
     "shown": "bigint",
     "etas": "decimal(20, 14)",
@@ -34,7 +34,7 @@ def reconcile_live_view(messages: DataFrame, grid: Grid = CITY) -> DataFrame:
     """For each zone and minute in which a message arrived, the riders shown and truly waiting.
 
     A minute is judged at its end. A ride truly waits during the whole wait that its first pickup
-    reports, in that pickup's zone. It is *missed* if it is not shown there, a *ghost* if it is shown
+    reports, in that pickup's zone. It is *missed* if not shown there, a *ghost* if it is shown
     after that pickup, and *unresolved* if it is shown and never picked up.
 
     Each of these holds over a span of minutes. So rides add to their zone where a span starts and

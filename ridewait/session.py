@@ -60,7 +60,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def reusable(rows: DataFrame) -> DataFrame:
-    """Repeatable ``rows`` that are read several times: materialized, unless they are short-lived."""
+    """Repeatable ``rows`` that are read several times: materialized, unless short-lived."""
     scope = _short_lived.get()
     return materialize(rows) if scope is None else scope.enter_context(cached(rows))
 

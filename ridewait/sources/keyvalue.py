@@ -72,4 +72,5 @@ class KeyValueSink:
 def scan_hashes(spark: SparkSession, folder: str) -> DataFrame:
     """Each ``store_key`` and its ``fields`` in the store that :meth:`KeyValueSink.folder` keeps."""
     schema = "store_key string, fields map<string,string>"
-    return spark.read.json(f"{folder}/{HASHES}", schema, mode="FAILFAST").where(F.size("fields") > 0)
+    hashes = spark.read.json(f"{folder}/{HASHES}", schema, mode="FAILFAST")
+    return hashes.where(F.size("fields") > 0)

@@ -174,7 +174,7 @@ class PartitionedTable:
     """A table of which each batch rewrites just some parts, as ``<root>/part=<p>/version=<batch>``.
 
     A batch opens one folder for each part that it touches, however many batches came before. Parts
-    are committed one by one, so each must make sense without the others. The version before a part's
+    are committed one by one, so each must make sense by itself. The version before a part's
     latest stays, since a retried batch starts from it again.
     """
 

@@ -147,7 +147,7 @@ class RememberingJob(StreamJob):
     """A job that keeps a summary of all rows of each key, for good, in Spark's state store.
 
     The summary is a streaming aggregate, so a flood of one key is combined before the shuffle, and
-    a batch reads and writes only the keys that it holds. There is no watermark: nothing is too late.
+    a batch reads and writes only the keys that it holds. Without a watermark, nothing is too late.
     """
 
     output_mode = "update"

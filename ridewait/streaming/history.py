@@ -201,7 +201,7 @@ class LastKnownZones(_PeriodicView):
             self._sink.publish_clock(draft.notes["clock"])
 
     def _changes(self, entries: DataFrame) -> DataFrame:
-        """The record to upsert. It withdraws a zone whose only entry proved not to last a second."""
+        """The record to upsert. It withdraws a zone whose only entry did not last its second."""
         gone = self.state.read("entries").join(entries, "zone", "left_anti")
         withdrawn = gone.agg(F.collect_set(F.col("zone").cast("string"))).scalar()
         return current_record(_newest(entries)).withColumn("withdrawn", withdrawn)

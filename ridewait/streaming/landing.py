@@ -8,7 +8,13 @@ from ridewait.operators.parsing import accepted, is_rejected
 from ridewait.schemas import LOG_FIELDS, MESSAGES
 from ridewait.session import cached
 from ridewait.sources.archive import HOUR_FOLDERS, append_to_archive, scan_archive
-from ridewait.streaming.base import ARRIVAL_ORDER, QUARANTINE, AppendingJob, RememberingJob, StreamJob
+from ridewait.streaming.base import (
+    ARRIVAL_ORDER,
+    QUARANTINE,
+    AppendingJob,
+    RememberingJob,
+    StreamJob,
+)
 
 _NUMBERED_MESSAGES = f"record_no bigint, {MESSAGES}"
 

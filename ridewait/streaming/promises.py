@@ -96,7 +96,8 @@ class OverdueAlerts(StreamJob):
             new = promises.overdue_alerts(batch, rides, ARRIVAL_ORDER, self._max_slip)
             alerts = self._alerts.append(batch_id, new)
             changes = {"alerted": F.col("alerted") | F.isnotnull("slip_seconds"), "part": bucket}
-            self._rides.rewrite(batch_id, rides.join(alerts, "ride_id", "left").withColumns(changes))
+            updated = rides.join(alerts, "ride_id", "left").withColumns(changes)
+            self._rides.rewrite(batch_id, updated)
 
     def result(self) -> DataFrame:
         return self._alerts.read()

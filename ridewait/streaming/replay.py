@@ -38,7 +38,7 @@ def replay(
 def replay_in_parts(
     job: StreamJob, rows: DataFrame, passed: Sequence[Column], restart: bool = False
 ) -> DataFrame:
-    """:func:`replay` for rows of any kind; ``passed`` says for each pause if a row comes after it."""
+    """:func:`replay` for any rows; ``passed`` says for each pause if a row comes after it."""
     topic, checkpoint = f"{job.folder}/replay/topic", f"{job.folder}/replay/checkpoint"
     files = FileSystem(job.spark, topic)
     files.make_folder(topic)

@@ -52,7 +52,7 @@ def test_trip_files_need_neither_ids_nor_waits(spark, tmp_path):
     logs.write_requests_and_pickups(trips, date(2013, 1, 7), str(tmp_path / "out"))
 
     written = (sum(lines_by_file(tmp_path / "out" / kind), []) for kind in ("request", "pickup"))
-    (wait,) = usable_trips(trips).where("imputed AND hour(pickup_ts) = 10").select("wait_time").first()
+    wait = usable_trips(trips).where("imputed AND hour(pickup_ts) = 10").first().wait_time
     assert list(written) == [
         [f"0,{at('2013-01-07 10:00:00') - timedelta(seconds=wait)},-73.98,40.75,{wait}"],
         [f"0,2013-01-07 10:00:00,-73.98,40.75,{wait}"],
@@ -203,7 +203,8 @@ def test_a_position_is_kept_for_kafka_too(spark, tmp_path, monkeypatch):
 
     monkeypatch.setattr(publish, "write_to_kafka", stand_in)
     for day, count in [(7, 100), (8, 120), (7, 100)]:
-        publish.publish_to_kafka(day_log(spark, day, count), "kafka://a/b", str(tmp_path), commits=2)
+        lines = day_log(spark, day, count)
+        publish.publish_to_kafka(lines, "kafka://a/b", str(tmp_path), commits=2)
     assert len(sent) == len(set(sent)) == 220
 
 

@@ -23,7 +23,7 @@ BATCHES = 20
 
 @pytest.fixture
 def run(spark, tmp_path, monkeypatch):
-    """Feeds a running job one batch for each list of payloads; returns the files that each opened."""
+    """Feeds a running job a batch for each list of payloads; counts the files that each opened."""
     opened, read_parquet = [], stores.read_parquet
 
     def counting(*arguments):

@@ -23,7 +23,7 @@ def served(spark, tmp_path):
     return lambda: rows_of(record_texts(scan_hashes(spark, f"{tmp_path}/served")))
 
 
-def test_an_upsert_keeps_other_fields_and_a_replace_drops_old_buckets(spark, tmp_path, sink, served):
+def test_an_upsert_keeps_other_fields_and_a_replace_drops_them(spark, tmp_path, sink, served):
     store = ProfileStore(spark, f"{tmp_path}/typical", period=3_600, sink=sink)
     store.replace(table(spark, PROFILE, [(1, 5, 1, 6, 6), (1, 6, 1, 6, 6), (2, 5, 1, 6, 6)]))
     new = table(spark, PROFILE, [(1, 5, 2, 7.5, 8)])

@@ -184,7 +184,7 @@ def test_a_batch_without_messages_keeps_the_view_and_has_no_clock(topic, new_job
     ("name", "rows_per_shard"),
     [("stream_clock", 1), ("stream_delivery_lag", 1), ("stream_demand_windows", 3)],
 )
-def test_a_shard_that_is_delivered_hours_behind_counts_in_full(topic, new_job, name, rows_per_shard):
+def test_a_shard_delivered_hours_behind_counts_in_full(topic, new_job, name, rows_per_shard):
     for shard, time in [(0, "11:00:00"), (0, "11:00:00"), (1, "08:00:00")]:
         topic.send(message(shard, "REQ", MIDTOWN, 60, time), time=time, shard=shard)
         result = topic.feed(new_job(name))
@@ -198,7 +198,7 @@ def test_a_copy_is_dropped_even_if_it_claims_to_have_arrived_first(topic, new_jo
     assert rows_of(clean.select("record_no")) == [(0,)]
 
 
-def test_a_job_started_from_the_log_skips_what_that_covers_and_reads_it_once(spark, topic, tmp_path):
+def test_a_start_from_the_log_reads_it_once_and_skips_what_it_covers(spark, topic, tmp_path):
     rides = [(ride, ride, at("2013-01-07 07:59"), *MIDTOWN, 90, "REQ") for ride in (1, 2)]
     log = table(spark, MESSAGES, rides)
     start = ("start", 267, 2, 90, 90, 2)

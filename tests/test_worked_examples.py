@@ -299,7 +299,8 @@ def test_dense_tiles_join_at_corners_but_not_through_a_sparse_one_or_the_edge(ch
     waits = {199: [10, 10], 200: [10, 20], 401: [30, 40, 50], 402: [9], 403: [5, 5]}
     rides = [(tile, wait) for tile in waits for wait in waits[tile]]
     messages = [
-        (no, no, t("08:00"), *point(tile, 200), wait, "PKP") for no, (tile, wait) in enumerate(rides)
+        (no, no, t("08:00"), *point(tile, 200), wait, "PKP")
+        for no, (tile, wait) in enumerate(rides)
     ]
     expected = [
         (199, 2, 199, 1, 2, 10),
