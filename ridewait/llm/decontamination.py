@@ -28,6 +28,8 @@ from ridewait.sources.scratch import Store, scratch_tables, stored
 MIN_MATCH = 4
 MIN_COVERAGE = 0.5
 
+# A seed that stands in the benchmark more often than this is part of a template.
+_TEMPLATE_USES = 8
 _TILES = "array<struct<item_start: int, doc_start: int, length: int>>"
 _TILE = pa.struct([(name, pa.int32()) for name in ("item_start", "doc_start", "length")])
 
@@ -98,9 +100,8 @@ def _overlaps(
         raise ValueError("min_match must be positive, and min_coverage above 0 and at most 1")
     with scratch_tables(docs.sparkSession) as store:
         items = _items(benchmark, min_match, store)
-        item_seeds = store(
-            items.select("item", F.size("pattern").alias("size"), F.explode("seeds").alias("seed"))
-        )
+        seeds = F.posexplode("seeds").alias("place", "seed")
+        item_seeds = items.select("item", F.size("pattern").alias("size"), seeds)
         excerpts = store(
             map_texts(
                 docs.select(*key_columns(), F.col("doc_id").cast("bigint"), text_or_empty()),
@@ -109,13 +110,15 @@ def _overlaps(
                 "places array<int>",
             ).dropDuplicates(KEY)
         )
+        telling = store(_without_templates(item_seeds, min_match, min_coverage))
         # Each seed of an item that a document shares covers at most min_match of its tokens.
+        most_covered = F.col("presumed") + F.col("count") * min_match
         candidates = (
             excerpts.select(*KEY, F.explode(F.array_distinct("seeds")).alias("seed"))
-            .join(item_seeds, "seed")
-            .groupBy(*KEY, "item", "size")
+            .join(telling, "seed")
+            .groupBy(*KEY, "item", "size", "presumed")
             .count()
-            .where(F.col("count") * min_match / F.col("size") >= min_coverage)
+            .where(most_covered / F.col("size") >= min_coverage)
         )
         pairs = (
             candidates.join(items.drop("seeds"), "item")
@@ -147,6 +150,29 @@ def _items(benchmark: DataFrame, width: int, store: Store) -> DataFrame:
     return store(map_texts(numbered, tokenize, schema))
 
 
+def _without_templates(item_seeds: DataFrame, width: int, min_coverage: float) -> DataFrame:
+    """Leave out the seeds that many items share, and count their tokens as ``presumed`` matched.
+
+    They would pair each document that has a stock phrase with each item that has it. This is done
+    only for items that they alone cannot cover enough, so every overlap still shares a seed.
+    """
+    common = item_seeds.groupBy("seed").count().where(F.col("count") > _TEMPLATE_USES)
+    marked = item_seeds.join(common, "seed", "left").withColumn("is_common", F.isnotnull("count"))
+    token = F.explode(F.sequence("place", F.col("place") + width - 1)).alias("token")
+    templates = (
+        marked.where("is_common")
+        .select("item", "size", token)
+        .groupBy("item", "size")
+        .agg(F.count_distinct("token").alias("presumed"))
+        .where(F.col("presumed") / F.col("size") < min_coverage)
+    )
+    return (
+        marked.join(templates, ["item", "size"], "left")
+        .where(~F.col("is_common") | F.isnull("presumed"))
+        .select("item", "size", "seed", F.zeroifnull("presumed").alias("presumed"))
+    )
+
+
 def _excerpts(batch: pa.RecordBatch, known: Broadcast[BloomFilter], width: int) -> pa.RecordBatch:
     """The seeds that pass the filter, and the tokens in them with their places in the document."""
     words = find_words(*code_points(batch["text"]))
