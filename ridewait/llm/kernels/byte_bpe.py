@@ -2,19 +2,22 @@
 
 import json
 from functools import lru_cache
-from itertools import batched, chain
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from ridewait.llm.kernels.arrays import list_array, offsets_of
 from ridewait.llm.kernels.text import binary_array, chunk_offsets, utf8_bytes
 
 REMEMBERED_BYTES = 2**24
 
-_TEXTS_PER_CALL = 256
+_BREAKS = b" \n"
+# The library is fastest on texts of about this size.
+_JOINED_BYTES = 2**11
 
 
 class Encoder:
@@ -29,14 +32,16 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_chunk = _splits_at_white_space(json.loads(definition))
+        parsed = json.loads(definition)
+        self._by_chunk = _splits_at_white_space(parsed)
+        self._token_bytes = _token_bytes(parsed) if self._by_chunk else None
         self._chunks = pa.array([], pa.large_binary())
         self._ids = pa.array([], pa.list_(pa.uint32()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the offsets of each text's."""
         data, offsets = utf8_bytes(texts)
-        cuts = chunk_offsets(data, offsets, b" \n") if self._by_chunk else np.unique(offsets)
+        cuts = chunk_offsets(data, offsets, _BREAKS) if self._by_chunk else np.unique(offsets)
         chunks = binary_array(data, cuts).dictionary_encode()
         encoded = self._recall(chunks.dictionary).take(chunks.indices)
         id_offsets = encoded.offsets.to_numpy().astype(np.int64)
@@ -58,13 +63,21 @@ class Encoder:
         return ids
 
     def _ask(self, chunks: pa.Array) -> pa.ListArray:
-        parts, lengths = [np.zeros(0, np.uint32)], []
-        for texts in batched(chunks.cast(pa.large_string()).to_pylist(), _TEXTS_PER_CALL):
-            encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            ids = [encoding.ids for encoding in encodings]
-            parts.append(np.fromiter(chain.from_iterable(ids), np.uint32))
-            lengths += map(len, ids)
-        return list_array(np.concatenate(parts), offsets_of(lengths))
+        """Encode chunks, strung together wherever a text would be cut between them."""
+        if not self._by_chunk:
+            return list_array(*self._encode_whole(chunks))
+        data, offsets = utf8_bytes(chunks)
+        may_join = np.isin(offsets, chunk_offsets(data, offsets[:0], _BREAKS))
+        is_long_enough = np.diff(offsets // _JOINED_BYTES, prepend=-1) > 0
+        ids, _ = self._encode_whole(binary_array(data, offsets[~may_join | is_long_enough]))
+        return list_array(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets))
+
+    def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        ids = [
+            self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+            for text in texts.cast(pa.large_string()).to_pylist()
+        ]
+        return np.fromiter(chain.from_iterable(ids), np.uint32), offsets_of([*map(len, ids)])
 
 
 @lru_cache(maxsize=1)
@@ -73,16 +86,25 @@ def encoder_for(definition: str) -> Encoder:
     return Encoder(definition)
 
 
+def _token_bytes(definition: dict) -> np.ndarray:
+    """How many bytes of text each id stands for. A byte-level token has one character per byte."""
+    sizes = {number: len(token) for token, number in definition["model"]["vocab"].items()}
+    sizes |= {token["id"]: len(token["content"].encode()) for token in definition["added_tokens"]}
+    return np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
+
+
 def _splits_at_white_space(definition: dict) -> bool:
-    splitter = definition.get("pre_tokenizer") or {}
+    splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
     return (
         not definition.get("normalizer")
-        and not definition["model"].get("dropout")
+        and model.get("type", "BPE") == "BPE"
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+        and model["vocab"].keys() >= set(ByteLevel.alphabet())
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and not any(
             token["lstrip"] or token["rstrip"] or token["content"].split() != [token["content"]]
-            for token in definition.get("added_tokens", [])
+            for token in definition["added_tokens"]
         )
     )
