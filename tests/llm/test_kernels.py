@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from ridewait.llm.kernels.arrays import majority_bits, offsets_of, range_hashes
 from ridewait.llm.kernels.bit_planes import close_pairs
-from ridewait.llm.kernels.edits import edit_distance
+from ridewait.llm.kernels.edits import edit_distance, is_similar
 from ridewait.llm.kernels.forest import Forest
 from ridewait.llm.kernels.text import code_points, find_words
 from ridewait.llm.kernels.tiling import greedy_tiles
@@ -82,6 +82,15 @@ def test_edit_distance_equals_the_full_table(one, other):
     assert edit_distance(one, other) == brute_force.levenshtein(one, other)
 
 
+@given(st.lists(st.text("ab ", max_size=25), min_size=5, max_size=5), st.floats(0, 1))
+def test_the_bounds_never_change_the_verdict_on_similarity(parts, least):
+    one, other = "".join(parts[:4]), "".join([parts[1], parts[4], parts[3]])
+    longest = max(len(one), len(other), 1)
+    similarity = (longest - brute_force.levenshtein(one, other)) / longest
+    assert is_similar(one, other, least) == (similarity >= least)
+    assert is_similar(one, other, similarity) and not is_similar(one, other, similarity + 1e-9)
+
+
 @settings(deadline=None)
 @given(small_numbers, small_numbers, st.integers(1, 5), st.booleans())
 def test_running_karp_rabin_marks_what_plain_greedy_tiling_does(pattern, text, least, is_planted):
