@@ -5,11 +5,14 @@ from functools import reduce
 
 import numpy as np
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ridewait.llm.expressions import unused_name
+
 # 32 MB. With more keys than this holds well, more rows pass, and the join behind it drops them.
 MAX_WORDS = 2**22
+_KEYS_PER_WORD = 4
 
 # A key sets one bit of one word for each of these six-bit fields.
 _FIELDS = (40, 46, 52, 58)
@@ -32,12 +35,36 @@ class BloomFilter:
 def broadcast_filter(rows: DataFrame, column: str) -> Broadcast[BloomFilter]:
     """Build the filter of a column of hashes by aggregation, and send it to the executors."""
     size = min(MAX_WORDS, 1 << rows.count().bit_length())
-    bits = (F.expr(f"shiftleft(1L, int(shiftright({column}, {field}) & 63))") for field in _FIELDS)
-    filled = (
-        rows.groupBy(F.col(column).bitwiseAND(size - 1).alias("word"))
-        .agg(F.bit_or(reduce(lambda some, bit: some.bitwiseOR(bit), bits)).alias("bits"))
-        .toArrow()
-    )
+    filled = _filled_words(rows, F.col(column), size).toArrow()
     words = np.zeros(size, np.int64)
     words[filled["word"].to_numpy()] = filled["bits"].to_numpy()
     return rows.sparkSession.sparkContext.broadcast(BloomFilter(words))
+
+
+def split_by_filter(
+    rows: DataFrame, row_hash: Column, known: DataFrame, known_hash: Column
+) -> tuple[DataFrame, DataFrame]:
+    """The ``rows`` whose hash may be among the ``known``, and the others, without a shuffle.
+
+    Each part reads the rows for itself. If too many hashes are known for that to pay, all rows are
+    in the first.
+    """
+    size = 1 << (known.count() // _KEYS_PER_WORD).bit_length()
+    if size > MAX_WORDS:
+        return rows, rows.limit(0)
+    word, bits = unused_name(), unused_name()
+    words = F.broadcast(_filled_words(known, known_hash, size).toDF(word, bits))
+    probed = rows.join(words, row_hash.bitwiseAND(size - 1) == F.col(word), "left")
+    may_hold = F.col(bits).bitwiseAND(_bits(row_hash)).eqNullSafe(_bits(row_hash))
+    return probed.where(may_hold).drop(word, bits), probed.where(~may_hold).drop(word, bits)
+
+
+def _filled_words(rows: DataFrame, hashes: Column, size: int) -> DataFrame:
+    by_word = rows.groupBy(hashes.bitwiseAND(size - 1).alias("word"))
+    return by_word.agg(F.bit_or(_bits(hashes)).alias("bits"))
+
+
+def _bits(hashes: Column) -> Column:
+    places = (F.shiftright(hashes, field).bitwiseAND(63).cast("int") for field in _FIELDS)
+    bits = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
+    return reduce(lambda some, bit: some.bitwiseOR(bit), bits)

@@ -10,14 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridewait.llm.bloom import BloomFilter, broadcast_filter
-from ridewait.llm.documents import (
-    KEY,
-    KEY_SCHEMA,
-    key_columns,
-    text_or_empty,
-    unused_name,
-    with_findings,
-)
+from ridewait.llm.documents import KEY, KEY_SCHEMA, key_columns, text_or_empty, with_few_findings
+from ridewait.llm.expressions import unused_name
 from ridewait.llm.kernels.arrays import list_array, owners, range_hashes, windows
 from ridewait.llm.kernels.text import code_points, find_words
 from ridewait.llm.kernels.tiling import greedy_tiles
@@ -72,7 +66,7 @@ def flag_contaminated(
         .agg(F.min_by(F.struct("item_id", "coverage", "tiles"), order).alias("overlap"))
         .select(*KEY, F.lit(True).alias("contaminated"), "overlap.*")
     )
-    return with_findings(docs, stored(worst)).fillna({"contaminated": False, "coverage": 0.0})
+    return with_few_findings(docs, stored(worst)).fillna({"contaminated": False, "coverage": 0.0})
 
 
 def drop_contaminated(
@@ -85,7 +79,7 @@ def drop_contaminated(
     items = unused_name()
     overlaps = _overlaps(docs, benchmark, min_match, min_coverage)
     leaks = stored(overlaps.groupBy(*KEY).agg(F.count("*").alias(items)))
-    return with_findings(docs, leaks).where(F.col(items).isNull()).drop(items)
+    return with_few_findings(docs, leaks).where(F.col(items).isNull()).drop(items)
 
 
 def _overlaps(

@@ -10,11 +10,12 @@ A table of documents has an integer ``doc_id`` and a ``text``. Unless an operato
 - A table without rows gives a result without rows.
 """
 
-import uuid
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ridewait.llm.bloom import split_by_filter
+from ridewait.llm.expressions import unused_name
+
 # These two columns are never null. They tell documents apart and put them in order.
 KEY = ["doc_order", "variant"]
 KEY_SCHEMA = "doc_order bigint, variant int"
@@ -38,11 +39,6 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return docs.select(*key_columns(), text_or_empty())
 
 
-def unused_name() -> str:
-    """A name for a working column, which no column of a caller has."""
-    return f"_{uuid.uuid4().int}"
-
-
 def with_findings(
     docs: DataFrame, findings: DataFrame, id_column: str = "doc_id", text: str = "text"
 ) -> DataFrame:
@@ -57,6 +53,16 @@ def with_findings(
     )
 
 
+def with_few_findings(
+    docs: DataFrame, findings: DataFrame, id_column: str = "doc_id", text: str = "text"
+) -> DataFrame:
+    """:func:`with_findings` for stored findings that many rows lack; those are not shuffled."""
+    order, _ = key_columns(id_column, text)
+    maybe, clear = split_by_filter(docs, F.xxhash64(order), findings, F.xxhash64(KEY[0]))
+    nulls = {field.name: F.lit(None).cast(field.dataType) for field in findings.drop(*KEY).schema}
+    return with_findings(maybe, findings, id_column, text).union(clear.withColumns(nulls))
+
+
 def with_text(docs: DataFrame, text: Column) -> DataFrame:
     """Replace the text, and keep an ``n_chars`` column, if there is one, in step with it."""
     docs = docs.withColumn("text", text)

@@ -1,11 +1,17 @@
-"""Naming an intermediate value within one column expression."""
+"""Naming intermediate values, within one column expression or as working columns."""
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def unused_name() -> str:
+    """A name for a working column, which no column of a caller has."""
+    return f"_{uuid.uuid4().int}"
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with ``value`` computed once per row.
 

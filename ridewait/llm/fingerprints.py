@@ -12,8 +12,7 @@ text or sketch counts as an empty one.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridewait.llm.documents import unused_name
-from ridewait.llm.expressions import let
+from ridewait.llm.expressions import let, unused_name
 
 SKETCH_SIZE = 128
 SHINGLE_WORDS = 5

@@ -10,14 +10,8 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from ridewait.llm.components import LINKS, connected_components
-from ridewait.llm.documents import (
-    KEY,
-    KEY_SCHEMA,
-    key_columns,
-    text_or_empty,
-    unused_name,
-    with_findings,
-)
+from ridewait.llm.documents import KEY, KEY_SCHEMA, key_columns, text_or_empty, with_few_findings
+from ridewait.llm.expressions import unused_name
 from ridewait.llm.kernels.arrays import majority_bits, offsets_of
 from ridewait.llm.kernels.bit_planes import close_pairs
 from ridewait.llm.kernels.forest import Forest
@@ -61,20 +55,24 @@ def drop_near_duplicates(
 
     It is that of the first document. If several rows have that id and text, any one of them stays.
     """
-    rows, place = unused_name(), unused_name()
-    firsts = stored(
+    is_first, place = unused_name(), unused_name()
+    leads_group = F.struct(*KEY) == F.col("first").dropFields("doc_id")
+    surplus = stored(
         _grouped(docs, shingle_words, max_distance)
-        .where(F.struct(*KEY) == F.col("first").dropFields("doc_id"))
-        .groupBy(*KEY)
-        .agg(F.count("*").alias(rows))
+        .where(F.col("component_size") > 1)
+        .groupBy(*KEY, leads_group.alias(is_first))
+        .count()
+        .where(~F.col(is_first) | (F.col("count") > 1))
+        .drop("count")
     )
-    single = with_findings(docs, firsts).where(F.col(rows) == 1).drop(rows)
-    if firsts.where(F.col(rows) > 1).isEmpty():
-        return single
-    in_document = Window.partitionBy("doc_id", F.hash("text")).orderBy(rows)
-    repeated = with_findings(docs, firsts).where(F.col(rows) > 1)
-    numbered = repeated.withColumn(place, F.row_number().over(in_document))
-    return single.union(numbered.where(F.col(place) == 1).drop(rows, place))
+    marked = with_few_findings(docs, surplus)
+    unique = marked.where(F.col(is_first).isNull()).drop(is_first)
+    if surplus.where(F.col(is_first)).isEmpty():
+        return unique
+    # Spark applies the limit of one row in each task too, so a flood of repeats is not shuffled.
+    in_document = Window.partitionBy("doc_id", F.hash("text")).orderBy("doc_id")
+    repeated = marked.where(F.col(is_first)).withColumn(place, F.row_number().over(in_document))
+    return unique.union(repeated.where(F.col(place) == 1).drop(is_first, place))
 
 
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:

@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridewait.llm.documents import unused_name
+from ridewait.llm.expressions import unused_name
 from ridewait.session import task_count
 from ridewait.sources.scratch import stored
 

@@ -20,9 +20,10 @@ from ridewait.llm.documents import (
     KEY_SCHEMA,
     key_columns,
     text_or_empty,
-    unused_name,
+    with_few_findings,
     with_findings,
 )
+from ridewait.llm.expressions import unused_name
 from ridewait.llm.kernels.features import text_features
 from ridewait.llm.tasks import map_texts, without_text
 from ridewait.primitives.skew import salted_join
@@ -79,7 +80,7 @@ def drop_low_quality(
     verdict = unused_name()
     scores = _scores(docs, models, host, path, max_risk)
     rejected = stored(scores.where(~F.col("keep")).select(*KEY, F.col("keep").alias(verdict)))
-    return with_findings(docs, rejected).where(F.col(verdict).isNull()).drop(verdict)
+    return with_few_findings(docs, rejected).where(F.col(verdict).isNull()).drop(verdict)
 
 
 def with_site_priors(rows: DataFrame, defects: list[str], store: Store) -> DataFrame:

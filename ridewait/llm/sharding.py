@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridewait.llm.documents import text_or_empty, unused_name
+from ridewait.llm.documents import text_or_empty
+from ridewait.llm.expressions import unused_name
 from ridewait.llm.prefix_sums import with_prefix_sums
 from ridewait.session import task_count
 

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridewait.llm.documents import KEY, KEY_SCHEMA, keyed_texts, with_findings, with_text
+from ridewait.llm.documents import KEY, KEY_SCHEMA, keyed_texts, with_few_findings, with_text
 from ridewait.llm.expressions import let
 from ridewait.llm.kernels.arrays import offsets_of, owners, range_hashes
 from ridewait.llm.kernels.text import code_points, find_words
@@ -68,7 +68,7 @@ def drop_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFra
             .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("covered"))
             .select(*KEY, let(F.col("covered"), _merged).alias("removed_spans"))
         )
-    return _without_spans(with_findings(docs, removals))
+    return _without_spans(with_few_findings(docs, removals))
 
 
 def _merged(covered: Column) -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ridewait.llm.documents import KEY, key_columns, text_or_empty, with_findings
+from ridewait.llm.documents import KEY, key_columns, text_or_empty, with_few_findings
 from ridewait.llm.kernels.warc_records import format_record, parse_record, sha1_base32
 from ridewait.llm.kernels.zstd_frames import ArchiveError, Frame, read_frames, start_file
 from ridewait.llm.task_files import create_file, full_path, open_file, read_manifest, write_manifest
@@ -110,7 +110,8 @@ def write_archives(
     date = f"{captured_at.astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
     write = partial(_write, folder=folder, date=date, file_bytes=file_bytes, level=level)
     with scratch_tables(spark) as store:
-        marked = with_findings(rows, _revisits(rows, min_revisit_bytes, store), "page_id", "html")
+        revisits = _revisits(rows, min_revisit_bytes, store)
+        marked = with_few_findings(rows, revisits, "page_id", "html")
         payload = F.when(F.col("digest").isNull(), F.col("html").cast("binary"))
         records = marked.withColumn("html", payload)
         files = map_batches(records, write, "file string, records bigint")
