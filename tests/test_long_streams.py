@@ -23,12 +23,13 @@ BATCHES = 20
 
 @pytest.fixture
 def run(spark, tmp_path, monkeypatch):
-    """Feeds a running job a batch for each list of payloads; counts the files that each opened."""
+    """Feeds a running job a batch for each list of payloads; counts the older files each opened."""
     opened, read_parquet = [], stores.read_parquet
 
     def counting(*arguments):
         rows = read_parquet(*arguments)
-        opened[-1] += len(rows.inputFiles())
+        own_output = f"/batch={len(opened) - 1}/"
+        opened[-1] += sum(own_output not in file for file in rows.inputFiles())
         return rows
 
     def feed(job, batches):
