@@ -21,7 +21,8 @@ def connected_components(links: DataFrame, store: Store) -> DataFrame:
     near_end = F.when(parent == best, node).otherwise(best)
 
     links = store(links)
-    while not links.isEmpty():
+    is_moving = not links.isEmpty()
+    while is_moving:
         smallest = store(links.groupBy("node").agg(F.min("parent").alias("best")))
         progress = Observation()
         links = store(
@@ -36,6 +37,10 @@ def connected_components(links: DataFrame, store: Store) -> DataFrame:
             .observe(progress, F.bool_or("moved").alias("moved"))
             .drop("moved")
         )
-        if not progress.get["moved"]:
-            break
+        is_moving = progress.get["moved"]
     return links.toDF("node", "root")
+
+
+def with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    """Add the ``root`` of each row's ``node``, which is the node itself if it has no other."""
+    return rows.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))

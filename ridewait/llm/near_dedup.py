@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from ridewait.llm.components import LINKS, connected_components
+from ridewait.llm.components import with_roots
 from ridewait.llm.documents import KEY, KEY_SCHEMA, key_columns, text_or_empty, with_few_findings
 from ridewait.llm.expressions import unused_name
 from ridewait.llm.kernels.arrays import majority_bits, offsets_of
 from ridewait.llm.kernels.bit_planes import close_pairs
 from ridewait.llm.kernels.forest import Forest
-from ridewait.llm.pigeonholes import block_masks, map_cells
+from ridewait.llm.pigeonholes import Buckets, block_masks
 from ridewait.llm.tasks import map_texts, without_text
 from ridewait.primitives.skew import salted_join
 from ridewait.sources.scratch import scratch_tables, stored
@@ -92,17 +92,10 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
                 F.min(F.struct(*KEY, "doc_id")).alias("first"), F.count("*").alias("copies")
             )
         )
-        links = map_cells(
-            distinct.select("fingerprint", F.col("fingerprint").alias("node")),
-            block_masks(max_distance, distinct.count()),
-            partial(_links, radius=max_distance),
-            LINKS,
-            store,
-        )
-        roots = connected_components(links, store).withColumnRenamed("node", "fingerprint")
-        rooted = distinct.join(roots, "fingerprint", "left").withColumn(
-            "root", F.coalesce("root", "fingerprint")
-        )
+        nodes = distinct.withColumn("node", F.col("fingerprint"))
+        masks = block_masks(max_distance, distinct.count())
+        buckets = Buckets(nodes.select("node", "fingerprint"), masks, store)
+        rooted = with_roots(nodes, buckets.components(partial(_links, radius=max_distance)))
         groups = store(
             rooted.groupBy("root").agg(
                 F.min("first").alias("first"),

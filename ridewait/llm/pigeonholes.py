@@ -10,9 +10,10 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ridewait.llm.components import LINKS, connected_components, with_roots
 from ridewait.llm.tasks import Batches, map_batches
 from ridewait.session import task_count
 from ridewait.sources.scratch import Store
@@ -20,11 +21,14 @@ from ridewait.sources.scratch import Store
 # Blocks are added until a bucket holds at most this many unrelated fingerprints on average.
 CHANCE_COMPANIONS = 64
 # A bucket of more bytes than this is cut into chunks.
-CHUNK_BYTES = 2**20
+CHUNK_BYTES = 2**18
 
 _ROW_BYTES = 32
 _MAX_RADIUS = 15
 
+# Takes the rows of some whole cells, and the sorted number of each row's cell.
+CellWork = Callable[[pa.RecordBatch, np.ndarray], pa.RecordBatch]
+
 
 def block_masks(radius: int, count: int) -> list[int]:
     """Signed masks for ``count`` fingerprints. Any two within ``radius`` agree under one."""
@@ -38,45 +42,79 @@ def block_masks(radius: int, count: int) -> list[int]:
     return np.array(masks, np.uint64).view(np.int64).tolist()
 
 
-def map_cells(
-    rows: DataFrame,
-    masks: list[int],
-    work: Callable[[pa.RecordBatch, np.ndarray], pa.RecordBatch],
-    schema: str,
-    store: Store,
-) -> DataFrame:
-    """Call ``work(rows, cell of each row)`` on runs of whole cells.
+class Buckets:
+    """A copy of each row for every mask, with the number of that ``mask`` and its ``bucket``.
 
-    ``rows`` have a unique ``node``, a ``fingerprint`` and perhaps a ``text``; each copy of a row
-    also gets the number of its ``mask``. A cell is a bucket. A bucket that is too large is cut into
-    chunks instead, and each pair of chunks is a cell, so that all of its rows still meet.
+    ``rows`` have a ``fingerprint`` and perhaps a ``text``, and their first column is unique. A
+    bucket of more than ``CHUNK_BYTES`` is *crowded*, and never goes to one task whole.
     """
-    size = _ROW_BYTES + (F.octet_length("text") if "text" in rows.columns else F.lit(0))
-    fingerprint = F.col("fingerprint")
-    buckets = (F.xxhash64(F.lit(mask), fingerprint.bitwiseAND(mask)) for mask in masks)
-    placed = rows.select("*", F.posexplode(F.array(*buckets)).alias("mask", "bucket"))
-    crowded = store(
-        placed.groupBy("bucket")
-        .agg(F.ceil(F.sum(size) / CHUNK_BYTES).alias("chunks"))
-        .where(F.col("chunks") > 2)
-    )
-
-    chunks = F.coalesce("chunks", F.lit(1))
-    own, other = F.pmod(F.xxhash64("node"), chunks), F.col("other")
-    cell = F.xxhash64("bucket", F.least(own, other), F.greatest(own, other))
-    cells = (
-        placed.join(crowded, "bucket", "left")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), chunks - 1)))
-        .where((other != own) | (chunks == 1))
-        .select(*rows.columns, "mask", cell.alias("cell"))
-        .repartition(task_count(rows.sparkSession), "cell")
-        .sortWithinPartitions("cell")
-    )
-
-    def in_task(batches: Batches) -> Batches:
-        return (work(run, run["cell"].to_numpy()) for run in _whole_cells(batches) if len(run))
-
-    return map_batches(cells, in_task, schema)
+
+    def __init__(self, rows: DataFrame, masks: list[int], store: Store) -> None:
+        fingerprint = F.col("fingerprint")
+        buckets = (F.xxhash64(F.lit(mask), fingerprint.bitwiseAND(mask)) for mask in masks)
+        self._store = store
+        self._columns = [*rows.columns, "mask"]
+        self._salt = F.xxhash64("bucket", rows.columns[0])
+        self._bytes = _ROW_BYTES + F.octet_length("text" if "text" in rows.columns else F.lit(""))
+        self._rows = rows.select("*", F.posexplode(F.array(*buckets)).alias("mask", "bucket"))
+        sizes = self._rows.groupBy("bucket").agg(_chunks(F.sum(self._bytes)).alias("chunks"))
+        self._crowded = store(sizes.where(F.col("chunks") > 1))
+
+    def crowded_rows(self) -> DataFrame:
+        """The rows of the crowded buckets."""
+        return self._rows.join(self._crowded, "bucket", "left_semi")
+
+    def map_chunks(self, work: CellWork, schema: str) -> DataFrame:
+        """Apply ``work`` with each bucket as a cell, or each random chunk of a crowded one."""
+        cell = F.xxhash64("bucket", F.pmod(self._salt, "chunks"))
+        cells = self._rows.join(self._crowded, "bucket", "left").withColumn("cell", cell)
+        return self._map_cells(cells, work, schema)
+
+    def components(self, link: CellWork) -> DataFrame:
+        """The :func:`connected_components` of the links that ``link`` would find in whole buckets.
+
+        What crowds a bucket is mostly one group of near copies, and its chunks are enough to
+        connect that. Only the rows outside a bucket's largest group then have to meet all others.
+        """
+        roots = connected_components(self.map_chunks(link, LINKS), self._store)
+        if self._crowded.isEmpty():
+            return roots
+        members = self._store(with_roots(self.crowded_rows(), roots))
+        cells = self._across_groups(members).withColumn("node", F.col("root"))
+        merges = connected_components(self._map_cells(cells, link, LINKS), self._store)
+        merged = with_roots(roots.toDF("member", "node"), merges).select("member", "root")
+        return self._store(merges.union(merged))
+
+    def _across_groups(self, members: DataFrame) -> DataFrame:
+        """Make a cell of each two chunks of a bucket, unless both are of its largest group."""
+        groups = members.groupBy("bucket", "root").agg(F.sum(self._bytes).alias("bytes"))
+        plans = groups.groupBy("bucket").agg(
+            F.max(F.struct("bytes", "root"))["root"].alias("largest"),
+            _chunks(F.max("bytes")).alias("inner"),
+            _chunks(F.sum("bytes") - F.max("bytes")).alias("outer"),
+        )
+        # The outer chunks, of all other groups, are numbered first.
+        inner, outer, is_inner = F.col("inner"), F.col("outer"), F.col("root") == F.col("largest")
+        inner_chunk, outer_chunk = outer + F.pmod(self._salt, inner), F.pmod(self._salt, outer)
+        own = F.when(is_inner, inner_chunk).otherwise(outer_chunk)
+        partners = F.sequence(F.lit(0), F.when(is_inner, outer).otherwise(outer + inner) - 1)
+        return (
+            members.join(self._store(plans.where(outer > 0)), "bucket")
+            .withColumn("other", F.explode(F.array_remove(partners, own)))
+            .withColumn("cell", F.xxhash64("bucket", F.sort_array(F.array(own, "other"))))
+        )
+
+    def _map_cells(self, cells: DataFrame, work: CellWork, schema: str) -> DataFrame:
+        def in_task(batches: Batches) -> Batches:
+            return (work(run, run["cell"].to_numpy()) for run in _whole_cells(batches) if len(run))
+
+        tasks = task_count(cells.sparkSession)
+        dealt = cells.select(*self._columns, "cell").repartition(tasks, "cell")
+        return map_batches(dealt.sortWithinPartitions("cell"), in_task, schema)
+
+
+def _chunks(size: Column) -> Column:
+    return F.ceil(size / CHUNK_BYTES)
 
 
 def _whole_cells(batches: Batches) -> Iterator[pa.RecordBatch]:
