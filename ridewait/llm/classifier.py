@@ -90,7 +90,7 @@ def fit_classifier(
         one_of_each = measured.groupBy(F.xxhash64("terms")).agg(F.max(F.struct("*")).alias("row"))
         examples = store(one_of_each.select("row.*"))
         counts = store(_term_counts(examples, list(flags.values())))
-        return {name: _fit(examples, counts, flag, max_markers) for name, flag in flags.items()}
+        return {name: _fit(examples, counts, flags[name], max_rows, max_markers) for name in flags}
 
 
 def _measure(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -108,7 +108,9 @@ def _term_counts(examples: DataFrame, flags: list[str]) -> DataFrame:
     )
 
 
-def _fit(examples: DataFrame, counts: DataFrame, flag: str, max_markers: int) -> DefectModel:
+def _fit(
+    examples: DataFrame, counts: DataFrame, flag: str, max_rows: int, max_markers: int
+) -> DefectModel:
     known = examples.where(F.col(flag).isNotNull())
     defective, sound = known.agg(F.count_if(flag), F.count_if(~F.col(flag))).first()
     base_rate = (defective + 0.5) / (defective + sound + 2)
@@ -118,7 +120,9 @@ def _fit(examples: DataFrame, counts: DataFrame, flag: str, max_markers: int) ->
     markers = _markers(counts, flag, defective, sound, max_markers)
     wanted = F.from_json(F.lit(json.dumps(markers.terms.tolist())), "array<bigint>")
     used = F.array_intersect(wanted, "terms")
-    table = known.select(flag, "shapes", F.size("terms"), used.alias("used")).toArrow()
+    rows = known.select(flag, "shapes", F.size("terms"), used.alias("used"))
+    # One id may stand for many texts, so the bound on the rows applies once more.
+    table = rows.orderBy(F.xxhash64("shapes")).limit(max_rows).toArrow()
     outcome, shapes, sizes, present = (column.combine_chunks() for column in table.columns)
     marked = markers.measure(*map(np.asarray, (present.values, present.offsets, sizes)))
     design = np.column_stack([shapes.values.to_numpy().reshape(len(table), -1), marked])

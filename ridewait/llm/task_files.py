@@ -6,6 +6,7 @@ of a lost or a speculative attempt are never read, and no data file has to be re
 """
 
 import uuid
+from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.fs
@@ -50,4 +51,4 @@ def _locate(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
     """Translate one of Hadoop's paths, which are not percent-encoded."""
     if path.startswith("file:"):
         return pyarrow.fs.LocalFileSystem(), "/" + path.removeprefix("file:").lstrip("/")
-    return pyarrow.fs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
+    return pyarrow.fs.FileSystem.from_uri(quote(path.replace("s3a://", "s3://", 1), safe=":/@"))

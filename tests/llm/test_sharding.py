@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ridewait.llm import definitions, queries
+from ridewait.llm.__main__ import main
 from ridewait.llm.sharding import assign_shards, with_sizes, write_shards
 from tests.compare import assert_same_table
 from tests.llm.corpus import (
@@ -63,3 +64,8 @@ def test_the_query_matches_its_definition_without_python_or_a_single_task(spark,
     found.explain()
     plan = capsys.readouterr().out
     assert not any(step in plan for step in ("Python", "Arrow", "SinglePartition"))
+
+
+def test_the_command_line_stores_the_assignment(spark, data_dirs, tmp_path):
+    main(["balanced_shards", data_dirs["sf0.01"], f"{tmp_path}/out"])
+    assert spark.read.parquet(f"{tmp_path}/out").select("shard").distinct().count() == 40
