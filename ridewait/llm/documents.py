@@ -60,7 +60,9 @@ def with_few_findings(
     order, _ = key_columns(id_column, text)
     maybe, clear = split_by_filter(docs, F.xxhash64(order), findings, F.xxhash64(KEY[0]))
     nulls = {field.name: F.lit(None).cast(field.dataType) for field in findings.drop(*KEY).schema}
-    return with_findings(maybe, findings, id_column, text).union(clear.withColumns(nulls))
+    # A hash join spares sorting the texts.
+    marked = with_findings(maybe, findings.hint("shuffle_hash"), id_column, text)
+    return marked.union(clear.withColumns(nulls))
 
 
 def with_text(docs: DataFrame, text: Column) -> DataFrame:
