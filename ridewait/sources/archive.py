@@ -1,5 +1,6 @@
 """The hourly archive: messages in Parquet, one folder per date and hour, files sorted by time."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,8 @@ from ridewait.sources.folders import FileSystem, new_output
 
 HOUR_FOLDERS = ("archive_date", "archive_hour")
 
+_HOURS_MOVED_AT_ONCE = 8
+
 
 def write_archive(messages: DataFrame, path: str) -> None:
     """File messages under the date and hour of their ``ts``, in a new archive.
@@ -41,10 +44,18 @@ def append_to_archive(messages: DataFrame, path: str, batch_id: int) -> None:
     if not files.exists(incoming):
         with new_output(spark, incoming) as folder:
             write_archive(messages, folder)
-    for day in files.names(incoming, "archive_date="):
-        for hour in files.names(f"{incoming}/{day}", "archive_hour="):
-            for part in files.names(f"{incoming}/{day}/{hour}", "part-"):
-                files.move(f"{incoming}/{day}/{hour}/{part}", f"{path}/{day}/{hour}/{part}")
+
+    def move_hour(hour: str) -> None:
+        for part in files.names(f"{incoming}/{hour}", "part-"):
+            files.move(f"{incoming}/{hour}/{part}", f"{path}/{hour}/{part}")
+
+    hours = [
+        f"{day}/{hour}"
+        for day in files.names(incoming, "archive_date=")
+        for hour in files.names(f"{incoming}/{day}", "archive_hour=")
+    ]
+    with ThreadPoolExecutor(_HOURS_MOVED_AT_ONCE) as pool:
+        list(pool.map(move_hour, hours))
 
 
 def scan_archive(spark: SparkSession, path: str, schema: str = MESSAGES) -> DataFrame:
