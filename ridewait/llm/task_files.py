@@ -10,6 +10,7 @@ from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.fs
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,11 +22,11 @@ def full_path(spark: SparkSession, path: str) -> str:
     return FileSystem(spark, path).qualified(path)
 
 
-def create_file(folder: str, suffix: str) -> tuple[str, pa.NativeFile]:
-    """The name and the output stream of a new file in ``folder``."""
+def create_file(folder: str, number: int, suffix: str) -> tuple[str, pa.NativeFile]:
+    """The name and the stream of a task's n-th file. Names sort by partition, then ``number``."""
     system, path = _locate(folder)
     system.create_dir(path)
-    name = f"{uuid.uuid4().hex}{suffix}"
+    name = f"{TaskContext.get().partitionId():07}-{number:07}-{uuid.uuid4().hex}{suffix}"
     return name, system.open_output_stream(f"{path}/{name}", compression=None, buffer_size=2**20)
 
 

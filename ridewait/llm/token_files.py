@@ -10,7 +10,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, TaskContext
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,11 +54,11 @@ def write_token_files(
         .drop(*KEY)
     )
     write = partial(_write, folder=folder, tokenizer=definition, end_id=end_id, limit=file_tokens)
-    schema = "task bigint, number bigint, file string, n_documents bigint, n_tokens bigint"
+    schema = "file string, n_documents bigint, n_tokens bigint"
     with scratch_tables(spark) as store:
         files = store(map_batches(ordered, write, schema))
-        placed, _ = with_prefix_sums(files, ["task", "number"], {"start": F.col("n_tokens")})
-        write_manifest(placed.drop("task", "number"), folder)
+        placed, _ = with_prefix_sums(files, ["file"], {"start": F.col("n_tokens")})
+        write_manifest(placed, folder)
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,9 +74,9 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 def _write(
     batches: Batches, folder: str, tokenizer: Broadcast[str], end_id: int, limit: int
 ) -> Iterator[pa.RecordBatch]:
-    lots = slices(batches, _ENCODED_AT_ONCE_BYTES)
+    lots = slices(batches, min(_ENCODED_AT_ONCE_BYTES, limit))
     for number, first_lot in enumerate(lots):
-        name, stream = create_file(folder, ".s8b")
+        name, stream = create_file(folder, number, ".s8b")
         with stream:
             file = TokenFileWriter(stream)
             for lot in chain([first_lot], lots):
@@ -86,9 +86,8 @@ def _write(
                 if file.n_tokens >= limit:
                     break
             file.finish()
-        place = {"task": TaskContext.get().partitionId(), "number": number}
-        sizes = {"n_documents": file.n_documents, "n_tokens": file.n_tokens}
-        yield pa.RecordBatch.from_pylist([place | {"file": name} | sizes])
+        entry = {"file": name, "n_documents": file.n_documents, "n_tokens": file.n_tokens}
+        yield pa.RecordBatch.from_pylist([entry])
 
 
 def _read(batches: Batches) -> Iterator[pa.RecordBatch]:

@@ -144,8 +144,8 @@ def _write(
 ) -> Iterator[pa.RecordBatch]:
     pages = (page for batch in slices(batches, _LOT_BYTES, "html") for page in batch.to_pylist())
     lots = _lots((_page_record(page, date) for page in pages), len)
-    for first_lot in lots:
-        name, stream = create_file(folder, ".warc.zst")
+    for number, first_lot in enumerate(lots):
+        name, stream = create_file(folder, number, ".warc.zst")
         with stream:
             compressor, count = start_file(stream, first_lot, level), 0
             for lot in chain([first_lot], lots):

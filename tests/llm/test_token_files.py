@@ -90,7 +90,8 @@ def test_remembered_chunks_give_the_ids_of_whole_texts(monkeypatch, name):
 def test_odd_rows_come_back_in_order_and_stray_files_are_ignored(spark, tmp_path):
     rows = ODD_ROWS + [(doc_id, prose(doc_id)) for doc_id in range(40, 0, -1)]
     docs = with_clashing_columns(documents(spark, rows))
-    token_files.write_token_files(docs, f"{tmp_path}/the ids", TOKENIZER, end_id=50_256)
+    token_files.write_token_files(docs, f"{tmp_path}/the ids", TOKENIZER, 50_256, file_tokens=500)
+    assert len(list(tmp_path.glob("*/*.s8b"))) > 10
     (tmp_path / "the ids/lost-attempt.s8b").write_bytes(b"made up for the test")
     stream = token_files.read_token_files(spark, f"{tmp_path}/the ids").orderBy("start").collect()
 
