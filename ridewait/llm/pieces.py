@@ -15,7 +15,7 @@ from ridewait.llm.tasks import map_texts, send_package, without_text
 
 ALPHA = 0.3
 
-_SLICE_BYTES = 2**21
+_SLICE_BYTES = 2**19
 
 
 def sample_pieces(

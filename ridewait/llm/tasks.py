@@ -22,10 +22,19 @@ Batches = Iterable[pa.RecordBatch]
 # The arrays made from this much text fit in a processor's cache.
 SLICE_BYTES = 2**17
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
-    """``mapInArrow`` for a function that uses this package."""
-    send_package(rows.sparkSession.sparkContext)
+    """``mapInArrow`` for a function that uses this package.
+
+    Batches of whole documents are large and lie outside the heap. So they are limited to 8 MB,
+    unless the session has a limit of its own.
+    """
+    spark = rows.sparkSession
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "8m")
+    send_package(spark.sparkContext)
     return rows.mapInArrow(work, schema)
 
 
