@@ -7,6 +7,8 @@ from ridewait.sources.scratch import Store
 
 LINKS = "node bigint, parent bigint"
 
+_LINKS_PER_FILE = 2**20
+
 
 def connected_components(links: DataFrame, store: Store) -> DataFrame:
     """Each linked ``node`` with its ``root``, the smallest node it reaches; roots have no row.
@@ -21,9 +23,11 @@ def connected_components(links: DataFrame, store: Store) -> DataFrame:
     near_end = F.when(parent == best, node).otherwise(best)
 
     links = store(links)
-    is_moving = not links.isEmpty()
+    count = links.count()
+    files = max(links.sparkSession.sparkContext.defaultParallelism, count // _LINKS_PER_FILE)
+    is_moving = count > 0
     while is_moving:
-        smallest = store(links.groupBy("node").agg(F.min("parent").alias("best")))
+        smallest = store(links.groupBy("node").agg(F.min("parent").alias("best")).coalesce(files))
         progress = Observation()
         links = store(
             links.join(smallest, "node")
@@ -36,6 +40,7 @@ def connected_components(links: DataFrame, store: Store) -> DataFrame:
             .agg(F.bool_or((parent != best) | (parent != onward)).alias("moved"))
             .observe(progress, F.bool_or("moved").alias("moved"))
             .drop("moved")
+            .coalesce(files)
         )
         is_moving = progress.get["moved"]
     return links.toDF("node", "root")

@@ -15,7 +15,7 @@ from ridewait.llm.expressions import unused_name
 from ridewait.llm.kernels.arrays import majority_bits, offsets_of
 from ridewait.llm.kernels.bit_planes import close_pairs
 from ridewait.llm.kernels.forest import Forest
-from ridewait.llm.pigeonholes import Buckets, block_masks
+from ridewait.llm.pigeonholes import Buckets
 from ridewait.llm.tasks import map_texts, without_text
 from ridewait.primitives.skew import salted_join
 from ridewait.sources.scratch import scratch_tables, stored
@@ -93,8 +93,7 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
             )
         )
         nodes = distinct.withColumn("node", F.col("fingerprint"))
-        masks = block_masks(max_distance, distinct.count())
-        buckets = Buckets(nodes.select("node", "fingerprint"), masks, store)
+        buckets = Buckets(nodes.select("node", "fingerprint"), max_distance, store)
         rooted = with_roots(nodes, buckets.components(partial(_links, radius=max_distance)))
         groups = store(
             rooted.groupBy("root").agg(

@@ -6,6 +6,7 @@ blocks, and every close pair meets in at least one.
 """
 
 from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import combinations
 
 import numpy as np
@@ -14,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridewait.llm.components import LINKS, connected_components, with_roots
+from ridewait.llm.kernels.bit_planes import close_pairs
 from ridewait.llm.tasks import Batches, map_batches
 from ridewait.session import task_count
 from ridewait.sources.scratch import Store
@@ -43,51 +45,63 @@ def block_masks(radius: int, count: int) -> list[int]:
 
 
 class Buckets:
-    """A copy of each row for every mask, with the number of that ``mask`` and its ``bucket``.
+    """A copy of each row for each of the ``masks``, with that ``mask``'s number and a ``bucket``.
 
-    ``rows`` have a ``fingerprint`` and perhaps a ``text``, and their first column is unique. A
-    bucket of more than ``CHUNK_BYTES`` is *crowded*, and never goes to one task whole.
+    ``rows`` have a unique ``node``, a ``fingerprint`` and perhaps a ``text``. A bucket of more than
+    ``CHUNK_BYTES`` is *crowded*, and never goes to one task whole.
     """
 
-    def __init__(self, rows: DataFrame, masks: list[int], store: Store) -> None:
+    def __init__(self, rows: DataFrame, radius: int, store: Store) -> None:
+        self.masks = block_masks(radius, rows.count())
+        self._radius, self._store = radius, store
         fingerprint = F.col("fingerprint")
-        buckets = (F.xxhash64(F.lit(mask), fingerprint.bitwiseAND(mask)) for mask in masks)
-        self._store = store
-        self._columns = [*rows.columns, "mask"]
-        self._salt = F.xxhash64("bucket", rows.columns[0])
-        self._bytes = _ROW_BYTES + F.octet_length("text" if "text" in rows.columns else F.lit(""))
+        buckets = (F.xxhash64(F.lit(mask), fingerprint.bitwiseAND(mask)) for mask in self.masks)
         self._rows = rows.select("*", F.posexplode(F.array(*buckets)).alias("mask", "bucket"))
-        sizes = self._rows.groupBy("bucket").agg(_chunks(F.sum(self._bytes)).alias("chunks"))
+        sizes = self._rows.groupBy("bucket").agg(_chunks(F.sum(_bytes(rows))).alias("chunks"))
         self._crowded = store(sizes.where(F.col("chunks") > 1))
 
-    def crowded_rows(self) -> DataFrame:
-        """The rows of the crowded buckets."""
-        return self._rows.join(self._crowded, "bucket", "left_semi")
-
-    def map_chunks(self, work: CellWork, schema: str) -> DataFrame:
-        """Apply ``work`` with each bucket as a cell, or each random chunk of a crowded one."""
-        cell = F.xxhash64("bucket", F.pmod(self._salt, "chunks"))
-        cells = self._rows.join(self._crowded, "bucket", "left").withColumn("cell", cell)
-        return self._map_cells(cells, work, schema)
+    def suspects(self) -> DataFrame:
+        """Each ``node``, maybe repeated, that has a close neighbour or lies in a crowded bucket."""
+        cells = self._rows.join(self._crowded, "bucket", "left_anti").select(
+            "node", "fingerprint", F.col("bucket").alias("cell")
+        )
+        search = partial(_near_another, radius=self._radius, group="node", columns=["node"])
+        return _map_cells(cells, search, "node bigint").union(self._crowded_rows().select("node"))
 
     def components(self, link: CellWork) -> DataFrame:
         """The :func:`connected_components` of the links that ``link`` would find in whole buckets.
 
-        What crowds a bucket is mostly one group of near copies, and its chunks are enough to
+        What crowds a bucket is mostly one group of near copies, and random chunks are enough to
         connect that. Only the rows outside a bucket's largest group then have to meet all others.
         """
-        roots = connected_components(self.map_chunks(link, LINKS), self._store)
+        cell = F.xxhash64("bucket", F.pmod(_salt(), "chunks")).alias("cell")
+        chunks = self._rows.join(self._crowded, "bucket", "left").select(*self._rows.columns, cell)
+        roots = connected_components(_map_cells(chunks.drop("bucket"), link, LINKS), self._store)
         if self._crowded.isEmpty():
             return roots
-        members = self._store(with_roots(self.crowded_rows(), roots))
+
+        members = self._bordering(with_roots(self._crowded_rows(), roots))
         cells = self._across_groups(members).withColumn("node", F.col("root"))
-        merges = connected_components(self._map_cells(cells, link, LINKS), self._store)
+        merges = connected_components(_map_cells(cells, link, LINKS), self._store)
         merged = with_roots(roots.toDF("member", "node"), merges).select("member", "root")
         return self._store(merges.union(merged))
 
+    def _crowded_rows(self) -> DataFrame:
+        return self._rows.join(self._crowded, "bucket", "left_semi")
+
+    def _bordering(self, members: DataFrame) -> DataFrame:
+        """The members that are close to one of another group, found without moving any text."""
+        if "text" not in members.columns:
+            return self._store(members)
+        key = ["bucket", "node"]
+        search = partial(_near_another, radius=self._radius, group="root", columns=key)
+        cells = self._across_groups(members.drop("text"))
+        close = _map_cells(cells, search, "bucket bigint, node bigint")
+        return self._store(members.join(close, key, "left_semi"))
+
     def _across_groups(self, members: DataFrame) -> DataFrame:
         """Make a cell of each two chunks of a bucket, unless both are of its largest group."""
-        groups = members.groupBy("bucket", "root").agg(F.sum(self._bytes).alias("bytes"))
+        groups = members.groupBy("bucket", "root").agg(F.sum(_bytes(members)).alias("bytes"))
         plans = groups.groupBy("bucket").agg(
             F.max(F.struct("bytes", "root"))["root"].alias("largest"),
             _chunks(F.max("bytes")).alias("inner"),
@@ -95,28 +109,47 @@ class Buckets:
         )
         # The outer chunks, of all other groups, are numbered first.
         inner, outer, is_inner = F.col("inner"), F.col("outer"), F.col("root") == F.col("largest")
-        inner_chunk, outer_chunk = outer + F.pmod(self._salt, inner), F.pmod(self._salt, outer)
-        own = F.when(is_inner, inner_chunk).otherwise(outer_chunk)
+        own = F.when(is_inner, outer + F.pmod(_salt(), inner)).otherwise(F.pmod(_salt(), outer))
         partners = F.sequence(F.lit(0), F.when(is_inner, outer).otherwise(outer + inner) - 1)
+        cell = F.xxhash64("bucket", F.sort_array(F.array(own, "other"))).alias("cell")
         return (
             members.join(self._store(plans.where(outer > 0)), "bucket")
             .withColumn("other", F.explode(F.array_remove(partners, own)))
-            .withColumn("cell", F.xxhash64("bucket", F.sort_array(F.array(own, "other"))))
+            .select(*members.columns, cell)
         )
 
-    def _map_cells(self, cells: DataFrame, work: CellWork, schema: str) -> DataFrame:
-        def in_task(batches: Batches) -> Batches:
-            return (work(run, run["cell"].to_numpy()) for run in _whole_cells(batches) if len(run))
 
-        tasks = task_count(cells.sparkSession)
-        dealt = cells.select(*self._columns, "cell").repartition(tasks, "cell")
-        return map_batches(dealt.sortWithinPartitions("cell"), in_task, schema)
+def _bytes(rows: DataFrame) -> Column:
+    return _ROW_BYTES + (F.octet_length("text") if "text" in rows.columns else F.lit(0))
 
 
 def _chunks(size: Column) -> Column:
     return F.ceil(size / CHUNK_BYTES)
 
 
+def _salt() -> Column:
+    return F.xxhash64("bucket", "node")
+
+
+def _map_cells(cells: DataFrame, work: CellWork, schema: str) -> DataFrame:
+    def in_task(batches: Batches) -> Batches:
+        return (work(run, run["cell"].to_numpy()) for run in _whole_cells(batches) if len(run))
+
+    dealt = cells.repartition(task_count(cells.sparkSession), "cell")
+    return map_batches(dealt.sortWithinPartitions("cell"), in_task, schema)
+
+
+def _near_another(
+    rows: pa.RecordBatch, cells: np.ndarray, radius: int, group: str, columns: list[str]
+) -> pa.RecordBatch:
+    """Some ``columns`` of the rows that are close to a row of another ``group``."""
+    groups, is_near = rows[group].to_numpy(), np.zeros(len(rows), bool)
+    for left, right in close_pairs(cells, rows["fingerprint"].to_numpy(), radius):
+        apart = groups[left] != groups[right]
+        is_near[left[apart]] = is_near[right[apart]] = True
+    return rows.select(columns).filter(is_near)
+
+
 def _whole_cells(batches: Batches) -> Iterator[pa.RecordBatch]:
     """Move the ends of sorted batches to the ends of cells."""
     unfinished: list[pa.RecordBatch] = []
