@@ -10,14 +10,7 @@ from ridewait.functions.messages import PICKUP, WAIT_TOLERANCE, is_type, verdict
 from ridewait.functions.times import MINUTE, floor_div
 from ridewait.operators.profile import P90, sketched_stats
 from ridewait.operators.rides import filter_in_grid, ride_state, sets_zone
-from ridewait.primitives.ordered import (
-    SLICE,
-    last_before,
-    max_before,
-    sum_before,
-    with_running,
-    with_slices,
-)
+from ridewait.primitives.ordered import last_before, with_running, with_slices
 from ridewait.primitives.quantiles import describe
 from ridewait.primitives.spans import starts_and_ends
 from ridewait.session import reusable, task_count
@@ -140,11 +133,24 @@ def open_spans(messages: DataFrame, order: Sequence[str]) -> DataFrame:
 
 
 def _periods(messages: DataFrame) -> DataFrame:
-    """The periods in which messages came, each with its ``slot`` among them and the ``prior``."""
-    period = F.col("period")
-    periods = messages.select(period, floor_div(period, _PERIODS_PER_SLICE).alias(SLICE)).distinct()
-    before = {"slot": sum_before(F.lit(1)), "prior": max_before(period)}
-    return with_running(periods, [], ["period"], before)
+    """The periods in which messages came, each with its ``slot`` among them and the ``prior``.
+
+    The one window runs over slices of the calendar, of which a day of seconds has under a hundred.
+    """
+    slices = messages.groupBy(floor_div(F.col("period"), _PERIODS_PER_SLICE).alias("slice")).agg(
+        F.sort_array(F.collect_set("period")).alias("periods")
+    )
+    in_order, size, place = Window.orderBy("slice"), F.size("periods"), F.col("place")
+    carried = {
+        "first_slot": F.sum(size).over(in_order) - size,
+        "last_before": F.lag(F.array_max("periods")).over(in_order),
+    }
+    prior = F.coalesce(F.get("periods", place - 1), "last_before")
+    return (
+        slices.withColumns(carried)
+        .select("*", F.posexplode("periods").alias("place", "period"))
+        .select("period", (F.col("first_slot") + place).alias("slot"), prior.alias("prior"))
+    )
 
 
 def snapshots_before(messages: DataFrame, order: Sequence[str], last_period: int) -> DataFrame:
