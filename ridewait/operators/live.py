@@ -184,14 +184,22 @@ def snapshots_before(messages: DataFrame, order: Sequence[str], last_period: int
     return live_zone_stats(present, ["slot"], weight="rides").join(periods, "slot").drop("slot")
 
 
-def last_occupants(messages: DataFrame, order: Sequence[str], last_period: int) -> DataFrame:
-    """Each zone's open rides in ``last_period``, and in the last ``period`` before it with any."""
-    spans = reusable(open_spans(messages, order).drop("ride_id"))
-    earlier = spans.where(F.col("since") < last_period).withColumn(
-        "period", F.coalesce("until", F.lit(last_period))
+def leaving_zone_stats(
+    messages: DataFrame, order: Sequence[str], last_period: int, most_etas: float = inf
+) -> DataFrame:
+    """Statistics of the rides in each zone that a ``period`` is the last to show with their eta.
+
+    ``last_period`` and the period before it count as the last for all rides that are open then. So
+    a zone's row for ``last_period`` is its live view, and its newest earlier row is its view when
+    it last held a ride. Finding those takes one pass over the spans, and no join back to them.
+    """
+    until, last = F.col("until"), F.lit(last_period)
+    finished = F.when(F.col("since") < last, F.coalesce(until, last))
+    ends = F.array_compact(F.array(finished, F.when(until.isNull(), last + 1)))
+    leaving = (
+        open_spans(messages, order)
+        .select("zone", "eta", F.explode(ends).alias("period"))
+        .join(_periods(messages).select("period", "prior"), "period", "left")
+        .withColumn("period", F.when(F.col("period") > last, last).otherwise(F.col("prior")))
     )
-    ends = earlier.groupBy("zone").agg(F.max("period").alias("period"))
-    one_per_zone = F.broadcast(ends.join(_periods(messages), "period"))
-    before = earlier.join(one_per_zone, ["zone", "period"]).select("zone", "eta", "prior")
-    now = spans.where(F.isnull("until")).select("zone", "eta", F.lit(last_period))
-    return before.union(now).toDF("zone", "eta", "period")
+    return live_zone_stats(leaving, ["period"], most_etas=most_etas)

@@ -23,7 +23,7 @@ from ridewait.functions.times import (
     time_bucket,
     wrap_bucket,
 )
-from ridewait.operators.live import last_occupants, live_zone_stats, snapshots_before
+from ridewait.operators.live import leaving_zone_stats, live_zone_stats, snapshots_before
 from ridewait.operators.serving import current_record
 from ridewait.primitives.spans import merge_runs
 from ridewait.schemas import CELL, STATS, ZONE_STATS
@@ -183,9 +183,8 @@ class LastKnownZones(_PeriodicView):
         self._sink = sink
 
     def record(self, messages: DataFrame, draft: Draft, unfinished: int) -> None:
-        occupants = last_occupants(messages, ARRIVAL_ORDER, unfinished)
         most_etas = draft.notes["messages"] + self.most_open_rides()
-        upserts = live_zone_stats(occupants, ["period"], most_etas=most_etas).withColumn(
+        upserts = leaving_zone_stats(messages, ARRIVAL_ORDER, unfinished, most_etas).withColumn(
             "provisional", F.col("period") == unfinished
         )
         entries = (
