@@ -1,14 +1,16 @@
 """What a micro-batch reads and leaves behind does not grow with the batches before it."""
 
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
+from ridewait import session
 from ridewait.operators.profile import typical_day
 from ridewait.plans import inputs
 from ridewait.primitives import quantiles
-from ridewait.session import shared_folder
 from ridewait.sources import stores
+from ridewait.sources.scratch import stored
 from ridewait.sources.topic import stream_records
 from ridewait.streaming import promises
 from ridewait.streaming.history import LastKnownZones, WorseStreaks, ZoneHistory
@@ -48,6 +50,22 @@ def run(spark, tmp_path, monkeypatch):
     return feed
 
 
+@pytest.fixture
+def leftovers(spark, monkeypatch):
+    """Lists this session's intermediate files and cached results, but not those of other runs."""
+    setting, workspaces = "ridewait.test.sharedFolder", session.new_workspace(spark)
+    folders = [workspaces, spark.sparkContext.getCheckpointDir()]
+    spark.conf.set(setting, workspaces)
+    monkeypatch.setattr(session, "SHARED_FOLDER_SETTING", setting)
+
+    def listed():
+        files = {file for folder in folders for file in Path(urlparse(folder).path).rglob("*")}
+        return files, set(spark._jsc.getPersistentRDDs())
+
+    yield listed
+    spark.conf.unset(setting)
+
+
 def with_a_stuck_ride():
     """Ride 0 reports in every batch, ever later. Each other ride is served in the next batch."""
     for minute in range(BATCHES):
@@ -83,20 +101,27 @@ def test_a_batch_rewrites_only_the_bursts_of_its_own_days(spark, tmp_path, run):
     assert rows_of(job.result()) == [(267, lone, lone, 1, 60), (267, first, last, 3, 60)]
 
 
+@pytest.mark.parametrize("keep", [session.materialize, stored])
+def test_an_intermediate_result_counts_as_left_over(spark, leftovers, keep):
+    files, _ = leftovers()
+    keep(spark.range(3))
+    assert leftovers()[0] > files
+
+
 @pytest.mark.parametrize("kind", [LastKnownZones, SlowPickups, WorseStreaks, ZoneHistory])
-def test_a_stream_leaves_nothing_outside_its_folder(spark, data_dirs, tmp_path, monkeypatch, kind):
+def test_a_stream_leaves_nothing_outside_its_folder(
+    spark, data_dirs, tmp_path, monkeypatch, leftovers, kind
+):
     monkeypatch.setattr(quantiles, "MAX_VALUES_IN_MEMORY", 0)
     fixed = {
         SlowPickups: {"history": inputs.rides(spark, data_dirs["rough"])},
         WorseStreaks: {"profile": typical_day(inputs.pickups(spark, data_dirs["rough"]))},
     }
 
-    def leftovers():
-        return set(Path(shared_folder(spark)).rglob("*")), len(spark._jsc.getPersistentRDDs())
-
-    before = leftovers()
+    old_files, old_caches = leftovers()
     job, topic = kind(spark, f"{tmp_path}/job", **fixed.get(kind, {})), Topic(spark, tmp_path)
     for time in ("08:00:00", "08:01:00"):
         topic.send(message(1, "REQ", MIDTOWN, 60), message(2, "PKP", MIDTOWN, 60), time=time)
     job.catch_up(stream_records(spark, [str(topic.folder)]), str(topic.checkpoint))
-    assert leftovers() == before
+    files, caches = leftovers()
+    assert files == old_files and caches <= old_caches
