@@ -34,6 +34,16 @@ def windows(offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     return ranges(offsets[:-1], counts), offsets_of(counts)
 
 
+def least_in_windows(values: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    """Where the least of the ``width`` values from each start lies; the first of equal ones."""
+    places, least = starts.copy(), values[starts]
+    for shift in range(1, width):
+        others = values[starts + shift]
+        lower = np.flatnonzero(others < least)
+        places[lower], least[lower] = starts[lower] + shift, others[lower]
+    return places
+
+
 def sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The sum of each sequence of whole numbers or flags."""
     return np.diff(offsets_of(values)[offsets])

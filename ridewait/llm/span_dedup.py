@@ -3,6 +3,7 @@
 import re
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -11,8 +12,8 @@ from pyspark.sql import functions as F
 
 from ridewait.llm.documents import KEY, KEY_SCHEMA, keyed_texts, with_few_findings, with_text
 from ridewait.llm.expressions import let
-from ridewait.llm.kernels.arrays import offsets_of, owners, range_hashes
-from ridewait.llm.kernels.text import code_points, find_words
+from ridewait.llm.kernels.arrays import least_in_windows, offsets_of, range_hashes, windows
+from ridewait.llm.kernels.text import SPACE, Words, code_points, find_words
 from ridewait.llm.tasks import map_texts, without_text
 from ridewait.primitives.skew import salted_join
 from ridewait.sources.scratch import scratch_tables, stored
@@ -26,16 +27,20 @@ class SpanRule:
     """When a run of sentences is long enough for its repetition to be no accident.
 
     It takes ``sentences`` sentences with ``min_words`` words in all. Fewer sentences do if they
-    have ``sufficient_words``.
+    have ``sufficient_words``. Any ``passage_words`` words in a row are given a span, however few
+    stops they have.
     """
 
     sentences: int = 3
     min_words: int = 20
     sufficient_words: int = 30
+    passage_words: int = 50
 
     def __post_init__(self) -> None:
         if min(self.sentences, self.min_words, self.sufficient_words) < 1:
             raise ValueError("a span needs at least one sentence and one word")
+        if self.passage_words < self.sufficient_words:
+            raise ValueError("passage_words must be at least sufficient_words")
 
 
 def drop_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
@@ -45,6 +50,11 @@ def drop_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFra
     equal if their words are, whatever the case, punctuation and spacing; a 64-bit hash decides. The
     earliest occurrence in the first document is the one that removes nothing.
 
+    Where sentences are so long that ``passage_words`` words enclose no such span, their run of
+    ``sufficient_words`` words with the least hash stands in for one, and only those words are cut.
+    A copy makes the same choice whatever surrounds it, so no copied passage of that length stays
+    whole, even if it was pasted into the middle of a sentence.
+
     Every row comes back, with ``removed_spans``, the disjoint ranges of UTF-8 bytes that were cut
     from the old text, and ``removed_bytes``, their total. A text too short for a span is left as it
     is, and a null text stays null. :mod:`.documents` has the rules for odd ids, repeated rows and
@@ -106,26 +116,58 @@ def _without_spans(marked: DataFrame) -> DataFrame:
     )
 
 
+class _Spans(NamedTuple):
+    """Spans by their hash, their range of words and their range of code points."""
+
+    hashes: np.ndarray
+    first_words: np.ndarray
+    after_words: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+
+
 def _spans(batch: pa.RecordBatch, rule: SpanRule) -> pa.RecordBatch:
     points, text_offsets = code_points(batch["text"])
     words = find_words(points, text_offsets)
-    starts, ends = _sentences(batch["text"], text_offsets)
+    whole = _sentence_spans(batch["text"], text_offsets, words, rule)
+    spans = _Spans(*map(np.concatenate, zip(whole, _stand_ins(points, words, whole, rule))))
+    rows = np.searchsorted(text_offsets, spans.starts, side="right") - 1
+    in_bytes = partial(_byte_offsets, points, text_offsets[rows])
+    start, end = in_bytes(spans.starts), in_bytes(spans.ends)
+    return without_text(batch, rows, span=spans.hashes.view(np.int64), start=start, end=end)
+
+
+def _sentence_spans(texts: pa.Array, offsets: np.ndarray, words: Words, rule: SpanRule) -> _Spans:
+    starts, ends = _sentences(texts, offsets)
     first_words = np.searchsorted(words.starts, starts)
     is_worded = first_words < np.searchsorted(words.starts, ends)
     starts, ends = starts[is_worded], ends[is_worded]
     word_offsets = np.append(first_words[is_worded], len(words.starts))
 
-    sentence_offsets = np.searchsorted(starts, text_offsets)
-    first, after = _shortest_runs(word_offsets, sentence_offsets, rule)
-    rows = owners(sentence_offsets)[first]
-    in_bytes = partial(_byte_offsets, points, text_offsets[rows])
-    return without_text(
-        batch,
-        rows,
-        span=range_hashes(words.hashes, word_offsets[first], word_offsets[after]).view(np.int64),
-        start=in_bytes(starts[first]),
-        end=in_bytes(ends[after - 1]),
-    )
+    first, after = _shortest_runs(word_offsets, np.searchsorted(starts, offsets), rule)
+    in_words = word_offsets[first], word_offsets[after]
+    return _Spans(range_hashes(words.hashes, *in_words), *in_words, starts[first], ends[after - 1])
+
+
+def _stand_ins(points: np.ndarray, words: Words, whole: _Spans, rule: SpanRule) -> _Spans:
+    """A run of words for each passage that encloses none of the ``whole`` spans.
+
+    A span at the very edge of a passage does not count, as a copy need not have a stop there.
+    """
+    count, width = len(words.starts), rule.sufficient_words
+    span_ends = np.full(count + 1, count)
+    np.minimum.at(span_ends, whole.first_words, whole.after_words)
+    soonest_ends = np.minimum.accumulate(span_ends[::-1])[::-1]
+    passages, _ = windows(words.offsets, rule.passage_words)
+    bare = passages[soonest_ends[passages + 1] >= passages + rule.passage_words]
+
+    runs = np.arange(count - width + 1)
+    # Inverted, so that a run is not taken for a copy of the very sentence that it fills.
+    hashes = ~range_hashes(words.hashes, runs, runs + width)
+    first = np.unique(least_in_windows(hashes, bare, rule.passage_words - width + 1))
+    ends = words.ends[first + width - 1]
+    with_space = ends + (points[ends] == SPACE)
+    return _Spans(hashes[first], first, first + width, words.starts[first], with_space)
 
 
 def _sentences(texts: pa.Array, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

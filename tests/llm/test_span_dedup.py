@@ -1,9 +1,15 @@
 """Removal of repeated spans of sentences against one pass over the corpus in order."""
 
 import random
+import re
+from itertools import accumulate
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from ridewait.llm.kernels.arrays import range_hashes
+from ridewait.llm.kernels.text import code_points, find_words
 from ridewait.llm.span_dedup import SpanRule, drop_repeated_spans
 from ridewait.primitives import skew
 from tests.llm.brute_force import tokens
@@ -15,6 +21,7 @@ from tests.llm.corpus import (
     prose,
     sentence,
     with_clashing_columns,
+    words,
 )
 
 
@@ -33,7 +40,38 @@ def spans_of(sentences, rule):
     ]
 
 
-@pytest.mark.parametrize("rule", [SpanRule(), SpanRule(2, 1, 1_000)])
+def stand_ins_of(text, spans, rule):
+    """The least run of each passage without a span; both are given as ranges of words."""
+    hashes, width = find_words(*code_points(pa.array([text]))).hashes, rule.sufficient_words
+    runs = np.arange(len(hashes) - width + 1)
+    ranks = ~range_hashes(hashes, runs, runs + width)
+    firsts = {
+        min(range(start, start + rule.passage_words - width + 1), key=ranks.__getitem__)
+        for start in range(len(hashes) - rule.passage_words + 1)
+        if not any(start < first and after < start + rule.passage_words for first, after in spans)
+    }
+    return [(first, first + width) for first in sorted(firsts)]
+
+
+def without_repeats(sentences, rule, seen):
+    """A text without the spans in ``seen``, to which its own are added."""
+    text, gone = "".join(sentences), set()
+    places = [match.span() for match in re.finditer(r"\w+ ?", text)]
+    chars_before = [0, *accumulate(map(len, sentences))]
+    words_before = [0, *accumulate(len(tokens(part)) for part in sentences)]
+    whole = spans_of(sentences, rule)
+    runs = stand_ins_of(text, [(words_before[a], words_before[b]) for a, b in whole], rule)
+    for kind, start, end in [
+        *(("sentences", chars_before[first], chars_before[after]) for first, after in whole),
+        *(("words", places[first][0], places[after - 1][1]) for first, after in runs),
+    ]:
+        span = (kind, *tokens(text[start:end]))
+        gone.update(range(start, end) if span in seen else [])
+        seen.add(span)
+    return "".join(character for at, character in enumerate(text) if at not in gone)
+
+
+@pytest.mark.parametrize("rule", [SpanRule(), SpanRule(2, 1, 1_000, 1_000), SpanRule(3, 8, 9, 14)])
 def test_removals_equal_those_of_a_single_pass(spark, monkeypatch, rule):
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 3)
     chance = random.Random(0)
@@ -42,14 +80,8 @@ def test_removals_equal_those_of_a_single_pass(spark, monkeypatch, rule):
         [part + chance.choice([" ", "\n", "  "]) for part in chance.choices(pool, k=size % 12)]
         for size in range(80)
     ]
-    seen, expected = set(), {}
-    for doc_id, sentences in enumerate(corpus):
-        gone = set()
-        for first, after in spans_of(sentences, rule):
-            span = tuple(tokens(" ".join(sentences[first:after])))
-            gone.update(range(first, after) if span in seen else [])
-            seen.add(span)
-        expected[doc_id] = "".join(part for at, part in enumerate(sentences) if at not in gone)
+    seen = set()
+    expected = dict(enumerate(without_repeats(sentences, rule, seen) for sentences in corpus))
 
     docs = documents(spark, list(enumerate(map("".join, corpus))))
     found = drop_repeated_spans(docs, rule).collect()
@@ -78,6 +110,31 @@ def test_passages_go_while_stock_phrases_and_odd_rows_stay(spark):
     assert_clashing_columns_kept(found)
 
 
+def test_a_passage_pasted_into_a_sentence_is_cut_however_few_stops_it_has(spark):
+    chance, rows, own_parts = random.Random(0), [], {}
+    for number in range(120):
+        stop_share = [0, 0.02, 0.05, 0.2][number % 4]
+        passage = " ".join(
+            word + "." * (chance.random() < stop_share) for word in words(number, 50 + number // 4)
+        )
+        for doc_id in (number, 1_000 + number):
+            before, after = (" ".join(words(doc_id + shift, 40)) for shift in (2_000, 4_000))
+            own_parts[doc_id] = (f"{before} {doc_id} ", f"{doc_id} {after}.")
+            rows.append((doc_id, f"{passage} ".join(own_parts[doc_id])))
+
+    texts = dict(rows)
+    for row in drop_repeated_spans(documents(spark, rows)).collect():
+        lost_words = len(tokens(texts[row.doc_id])) - len(tokens(row.text))
+        assert lost_words >= 20 if row.doc_id >= 1_000 else row.text == texts[row.doc_id]
+        before, after = own_parts[row.doc_id]
+        assert row.text.startswith(before) and row.text.endswith(after)
+
+
+def test_a_quoted_sentence_is_no_copy_of_its_own_words(spark):
+    rows = [(n, " ".join(f"“{sentence(9 * n + at, 30)}”" for at in range(9))) for n in range(40)]
+    assert drop_repeated_spans(documents(spark, rows)).where("removed_bytes > 0").isEmpty()
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_a_table_without_sentences_comes_back_unchanged(spark, rows):
     found = drop_repeated_spans(documents(spark, rows)).collect()
