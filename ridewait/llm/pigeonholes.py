@@ -81,7 +81,7 @@ class Buckets:
             return roots
 
         members = self._bordering(with_roots(self._crowded_rows(), roots))
-        cells = self._across_groups(members).withColumn("node", F.col("root"))
+        cells = _across_groups(members, self._store).withColumn("node", F.col("root"))
         merges = connected_components(_map_cells(cells, link, LINKS), self._store)
         merged = with_roots(roots.toDF("member", "node"), merges).select("member", "root")
         return self._store(merges.union(merged))
@@ -95,28 +95,40 @@ class Buckets:
             return self._store(members)
         key = ["bucket", "node"]
         search = partial(_near_another, radius=self._radius, group="root", columns=key)
-        cells = self._across_groups(members.drop("text"))
+        cells = _across_groups(members.drop("text"), self._store)
         close = _map_cells(cells, search, "bucket bigint, node bigint")
         return self._store(members.join(close, key, "left_semi"))
 
-    def _across_groups(self, members: DataFrame) -> DataFrame:
-        """Make a cell of each two chunks of a bucket, unless both are of its largest group."""
-        groups = members.groupBy("bucket", "root").agg(F.sum(_bytes(members)).alias("bytes"))
-        plans = groups.groupBy("bucket").agg(
-            F.max(F.struct("bytes", "root"))["root"].alias("largest"),
-            _chunks(F.max("bytes")).alias("inner"),
-            _chunks(F.sum("bytes") - F.max("bytes")).alias("outer"),
-        )
-        # The outer chunks, of all other groups, are numbered first.
-        inner, outer, is_inner = F.col("inner"), F.col("outer"), F.col("root") == F.col("largest")
-        own = F.when(is_inner, outer + F.pmod(_salt(), inner)).otherwise(F.pmod(_salt(), outer))
-        partners = F.sequence(F.lit(0), F.when(is_inner, outer).otherwise(outer + inner) - 1)
-        cell = F.xxhash64("bucket", F.sort_array(F.array(own, "other"))).alias("cell")
-        return (
-            members.join(self._store(plans.where(outer > 0)), "bucket")
-            .withColumn("other", F.explode(F.array_remove(partners, own)))
-            .select(*members.columns, cell)
-        )
+
+def map_chunks(members: DataFrame, work: CellWork, schema: str) -> DataFrame:
+    """Apply ``work`` to random chunks of each ``bucket``, which has ``size`` members."""
+    cell = F.xxhash64("bucket", F.pmod(_salt(), _chunks(F.col("size") * _ROW_BYTES)))
+    return _map_cells(members.withColumn("cell", cell).drop("bucket", "size"), work, schema)
+
+
+def map_across_groups(members: DataFrame, work: CellWork, schema: str, store: Store) -> DataFrame:
+    """Apply ``work`` to cells in which all members of a ``bucket`` that differ in ``root`` meet."""
+    return _map_cells(_across_groups(members, store).drop("bucket"), work, schema)
+
+
+def _across_groups(members: DataFrame, store: Store) -> DataFrame:
+    """Make a cell of each two chunks of a bucket, unless both are of its largest group."""
+    groups = members.groupBy("bucket", "root").agg(F.sum(_bytes(members)).alias("bytes"))
+    plans = groups.groupBy("bucket").agg(
+        F.max(F.struct("bytes", "root"))["root"].alias("largest"),
+        _chunks(F.max("bytes")).alias("inner"),
+        _chunks(F.sum("bytes") - F.max("bytes")).alias("outer"),
+    )
+    # The outer chunks, of all other groups, are numbered first.
+    inner, outer, is_inner = F.col("inner"), F.col("outer"), F.col("root") == F.col("largest")
+    own = F.when(is_inner, outer + F.pmod(_salt(), inner)).otherwise(F.pmod(_salt(), outer))
+    partners = F.sequence(F.lit(0), F.when(is_inner, outer).otherwise(outer + inner) - 1)
+    cell = F.xxhash64("bucket", F.sort_array(F.array(own, "other"))).alias("cell")
+    return (
+        members.join(store(plans.where(outer > 0)), "bucket")
+        .withColumn("other", F.explode(F.array_remove(partners, own)))
+        .select(*members.columns, cell)
+    )
 
 
 def _bytes(rows: DataFrame) -> Column:
