@@ -1,12 +1,12 @@
 """Finding documents that hold benchmark items, even with their parts reordered."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridewait.llm.bloom import BloomFilter, broadcast_filter
@@ -33,19 +33,21 @@ def benchmark_overlaps(
     benchmark: DataFrame,
     min_match: int = MIN_MATCH,
     min_coverage: float = MIN_COVERAGE,
+    min_tokens: int | None = None,
 ) -> DataFrame:
     """Each ``doc_id`` and ``item_id`` whose ``tiles`` reach a ``coverage`` of ``min_coverage``.
 
     ``benchmark`` has an integer ``item_id`` and a ``text``. Tokens are words, whatever their case
     and the punctuation between them. Tiles are shared runs of at least ``min_match`` tokens, marked
     longest first so that no token is used twice; they may lie in any order. Their starts count
-    tokens from 0. ``coverage`` is the share of the item's tokens that lie in tiles.
+    tokens from 0. ``coverage`` is the share of the item's tokens that lie in tiles. With
+    ``min_tokens``, a pair also counts if its tiles hold that many tokens, however long the item is.
 
     An item of fewer than ``min_match`` tokens, such as a null or empty one, matches nothing. A
     repeated item counts once, and one without an id is reported with a null id. :mod:`.documents`
     has the rules for documents.
     """
-    return _overlaps(docs, benchmark, min_match, min_coverage).drop(*KEY)
+    return _overlaps(docs, benchmark, min_match, min_coverage, min_tokens).drop(*KEY)
 
 
 def flag_contaminated(
@@ -53,6 +55,7 @@ def flag_contaminated(
     benchmark: DataFrame,
     min_match: int = MIN_MATCH,
     min_coverage: float = MIN_COVERAGE,
+    min_tokens: int | None = None,
 ) -> DataFrame:
     """Add to every row whether it has any of the :func:`benchmark_overlaps`: ``contaminated``.
 
@@ -61,7 +64,7 @@ def flag_contaminated(
     """
     order = F.struct(-F.col("coverage"), "item_id", "tiles")
     worst = (
-        _overlaps(docs, benchmark, min_match, min_coverage)
+        _overlaps(docs, benchmark, min_match, min_coverage, min_tokens)
         .groupBy(*KEY)
         .agg(F.min_by(F.struct("item_id", "coverage", "tiles"), order).alias("overlap"))
         .select(*KEY, F.lit(True).alias("contaminated"), "overlap.*")
@@ -74,16 +77,21 @@ def drop_contaminated(
     benchmark: DataFrame,
     min_match: int = MIN_MATCH,
     min_coverage: float = MIN_COVERAGE,
+    min_tokens: int | None = None,
 ) -> DataFrame:
     """The rows, with all their columns, that have none of the :func:`benchmark_overlaps`."""
     items = unused_name()
-    overlaps = _overlaps(docs, benchmark, min_match, min_coverage)
+    overlaps = _overlaps(docs, benchmark, min_match, min_coverage, min_tokens)
     leaks = stored(overlaps.groupBy(*KEY).agg(F.count("*").alias(items)))
     return with_few_findings(docs, leaks).where(F.col(items).isNull()).drop(items)
 
 
 def _overlaps(
-    docs: DataFrame, benchmark: DataFrame, min_match: int, min_coverage: float
+    docs: DataFrame,
+    benchmark: DataFrame,
+    min_match: int,
+    min_coverage: float,
+    min_tokens: int | None,
 ) -> DataFrame:
     """Tile every pair that its shared seeds, the runs of ``min_match`` tokens, do not rule out.
 
@@ -92,6 +100,13 @@ def _overlaps(
     """
     if min_match < 1 or not 0 < min_coverage <= 1:
         raise ValueError("min_match must be positive, and min_coverage above 0 and at most 1")
+    if min_tokens is not None and min_tokens < 1:
+        raise ValueError("min_tokens must be positive")
+
+    def is_enough(covered: Column) -> Column:
+        by_share = covered / F.col("size") >= min_coverage
+        return by_share if min_tokens is None else by_share | (covered >= min_tokens)
+
     with scratch_tables(docs.sparkSession) as store:
         items = _items(benchmark, min_match, store)
         seeds = F.posexplode("seeds").alias("place", "seed")
@@ -104,7 +119,7 @@ def _overlaps(
                 "places array<int>",
             ).dropDuplicates(KEY)
         )
-        telling = store(_without_templates(item_seeds, min_match, min_coverage))
+        telling = store(_without_templates(item_seeds, min_match, is_enough))
         # Each seed of an item that a document shares covers at most min_match of its tokens.
         most_covered = F.col("presumed") + F.col("count") * min_match
         candidates = (
@@ -112,20 +127,22 @@ def _overlaps(
             .join(telling, "seed")
             .groupBy(*KEY, "item", "size", "presumed")
             .count()
-            .where(most_covered / F.col("size") >= min_coverage)
+            .where(is_enough(most_covered))
         )
         pairs = (
             candidates.join(items.drop("seeds"), "item")
             .repartition(task_count(docs.sparkSession), *KEY)
             .join(excerpts, KEY)
-            .select(*KEY, "doc_id", "item_id", "pattern", "tokens", "places")
+            .select(*KEY, "doc_id", "item_id", "size", "pattern", "tokens", "places")
         )
         tiled = map_batches(
             pairs,
             partial(_tile, min_match=min_match),
-            f"{KEY_SCHEMA}, doc_id bigint, item_id bigint, coverage double, tiles {_TILES}",
+            f"{KEY_SCHEMA}, doc_id bigint, item_id bigint, size int, coverage double, "
+            f"tiles {_TILES}",
         )
-        return stored(tiled.where(F.col("coverage") >= min_coverage))
+        covered = F.aggregate("tiles", F.lit(0), lambda total, tile: total + tile["length"])
+        return stored(tiled.where(is_enough(covered)).drop("size"))
 
 
 def _items(benchmark: DataFrame, width: int, store: Store) -> DataFrame:
@@ -144,7 +161,9 @@ def _items(benchmark: DataFrame, width: int, store: Store) -> DataFrame:
     return store(map_texts(numbered, tokenize, schema))
 
 
-def _without_templates(item_seeds: DataFrame, width: int, min_coverage: float) -> DataFrame:
+def _without_templates(
+    item_seeds: DataFrame, width: int, is_enough: Callable[[Column], Column]
+) -> DataFrame:
     """Leave out the seeds that many items share, and count their tokens as ``presumed`` matched.
 
     They would pair each document that has a stock phrase with each item that has it. This is done
@@ -158,7 +177,7 @@ def _without_templates(item_seeds: DataFrame, width: int, min_coverage: float) -
         .select("item", "size", token)
         .groupBy("item", "size")
         .agg(F.count_distinct("token").alias("presumed"))
-        .where(F.col("presumed") / F.col("size") < min_coverage)
+        .where(~is_enough(F.col("presumed")))
     )
     return (
         marked.join(templates, ["item", "size"], "left")

@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+import corpus_pipeline
 from ridewait.llm import bloom
 from ridewait.llm.decontamination import benchmark_overlaps, drop_contaminated, flag_contaminated
 from ridewait.llm.tables import TABLE_SCHEMAS
@@ -64,6 +65,17 @@ def test_overlaps_equal_those_of_all_pairs(spark, monkeypatch, least, share, fil
     assert sorted((*row[:3], [*map(tuple, row.tiles)]) for row in found.collect()) == expected
 
 
+def test_the_pipeline_drops_thirteen_words_of_an_item_of_any_length(spark, tmp_path):
+    item, template = words(5, 48), words(6, 13)
+    items = [item, *(template + words(seed, 30) for seed in range(10, 20))]
+    rows = list(enumerate(map(" ".join, items)))
+    table(spark, TABLE_SCHEMAS["benchmark"], rows).write.parquet(f"{tmp_path}/benchmark.parquet")
+    texts = [item[:12], item[:13], item[30:37] + item[:6], template, template[:12]]
+    docs = documents(spark, list(enumerate(map(" ".join, texts))))
+    kept = corpus_pipeline.decontaminate(spark, docs, str(tmp_path))
+    assert {row.doc_id for row in kept.collect()} == {0, 4}
+
+
 def test_reordered_and_partial_items_are_flagged_and_nothing_else(spark):
     docs = with_clashing_columns(documents(spark, LEAKS + CLEAN))
     found = flag_contaminated(docs, benchmark(spark, ITEMS)).collect()
