@@ -8,6 +8,8 @@ No piece reaches over the start of a run of spaces, so the lattice falls apart i
 distinct word is filtered once, all of them a byte at a time, and each occurrence is sampled anew.
 """
 
+import math
+from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -16,10 +18,10 @@ import pandas as pd
 import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 
-from ridewait.llm.kernels.arrays import GOLDEN, mix, offsets_of, owners
+from ridewait.llm.kernels.arrays import GOLDEN, mix, offsets_of, owners, sums
 from ridewait.llm.kernels.text import SPACE, binary_array, chunk_offsets, utf8_bytes
 
-# A longer run without a space is sampled in parts of this size, between which a piece always ends.
+# A longer word is cut wherever no piece crosses. A part that is still longer is sampled on its own.
 LONGEST_WORD_BYTES = 1024
 
 _SPACE_MARK = "▁"
@@ -80,15 +82,18 @@ class Vocabulary:
             data = np.insert(data, offsets[:-1][is_filled], SPACE)
             offsets = offsets + offsets_of(is_filled)
 
-        cuts = chunk_offsets(data, offsets, b" ", LONGEST_WORD_BYTES)
-        occurrences = binary_array(data, cuts).dictionary_encode()
-        longest_first = np.argsort(-np.diff(utf8_bytes(occurrences.dictionary)[1]))
-        lattice = self._filter_forward(occurrences.dictionary.take(longest_first), alpha)
-
+        cuts = self._cut_long_words(data, chunk_offsets(data, offsets, b" "))
         text_of = owners(np.searchsorted(cuts, offsets))
         streams = seeds[text_of] + (cuts[:-1] - offsets[text_of]).astype(np.uint64) * GOLDEN
-        words = np.argsort(longest_first)[occurrences.indices.to_numpy()]
-        piece_from = _sample_backward(lattice, words, cuts, streams)
+        piece_from = np.full(len(data), -1, np.int32)
+        is_short = np.diff(cuts) <= LONGEST_WORD_BYTES
+        if is_short.any():
+            words = binary_array(data, cuts).filter(is_short)
+            drawn = self._sample_together(words, streams[is_short], alpha)
+            piece_from[np.repeat(is_short, np.diff(cuts))] = drawn
+        for word in np.flatnonzero(~is_short):
+            span = slice(cuts[word], cuts[word + 1])
+            piece_from[span] = self._sample_alone(data[span], streams[word], alpha)
         starts = np.flatnonzero(piece_from >= 0)
         return piece_from[starts], np.searchsorted(starts, offsets)
 
@@ -99,10 +104,67 @@ class Vocabulary:
         added = b" " if self._adds_space else b""
         return [text.removeprefix(added).decode(errors="replace") for text in texts]
 
+    def _log_weights(self, alpha: float) -> np.ndarray:
+        return np.where(self._is_fallback, _FALLBACK_LOG_WEIGHT, alpha * self._log_probabilities)
+
+    def _matches(self, word: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The starts, ends and ids of the pieces that match in a word, by rising length."""
+        starts, node, length = np.arange(len(word)), word.astype(np.int64), 1
+        while len(starts):
+            complete = np.flatnonzero(self._piece_at[node] >= 0)
+            yield starts[complete], starts[complete] + length, self._piece_at[node[complete]]
+            starts = starts[starts + length < len(word)]
+            steps = self._steps.get_indexer(node[: len(starts)] << 8 | word[starts + length])
+            starts, node, length = starts[steps >= 0], steps[steps >= 0] + 256, length + 1
+
+    def _cut_long_words(self, data: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+        """Add the places in long words that no piece crosses, since every path leads through."""
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[cuts] = True
+        for word in np.flatnonzero(np.diff(cuts) > LONGEST_WORD_BYTES):
+            start, end = cuts[word : word + 2]
+            places = np.arange(1, end - start + 1)
+            reach = places.copy()
+            for starts, ends, _ in self._matches(data[start:end]):
+                reach[starts] = ends
+            is_cut[start + 1 : end + 1] = np.maximum.accumulate(reach) == places
+        return np.flatnonzero(is_cut)
+
+    def _sample_together(self, words: pa.Array, streams: np.ndarray, alpha: float) -> np.ndarray:
+        """For each byte of the words, the piece drawn to start there, or -1."""
+        occurrences = words.dictionary_encode()
+        longest_first = np.argsort(-np.diff(utf8_bytes(occurrences.dictionary)[1]))
+        lattice = self._filter_forward(occurrences.dictionary.take(longest_first), alpha)
+        numbers = np.argsort(longest_first)[occurrences.indices.to_numpy()]
+        return _sample_backward(lattice, numbers, utf8_bytes(words)[1], streams)
+
+    def _sample_alone(self, word: np.ndarray, stream: np.uint64, alpha: float) -> np.ndarray:
+        """The same for one long word, for which plain loops beat an array step for each byte."""
+        starts, ends, pieces = map(np.concatenate, zip(*self._matches(word)))
+        order = np.lexsort([starts, ends])
+        starts, ends, pieces = starts[order], ends[order], pieces[order]
+        weights, log_mass = self._log_weights(alpha)[pieces], [0.0] + [-math.inf] * len(word)
+        for start, end, weight in zip(starts.data, ends.data, weights.data):
+            old, new = log_mass[end], log_mass[start] + weight
+            log_mass[end] = max(old, new) + math.log1p(math.exp(-abs(old - new)))
+
+        owner = ends - 1
+        counts = np.bincount(owner)
+        _, chances = _normalize(np.array(log_mass)[starts] + weights, owner, counts)
+        is_passed = chances <= _draws(stream, np.arange(1, len(word) + 1))[owner]
+        first_edges = offsets_of(counts)
+        edges = first_edges[:-1] + sums(is_passed, first_edges)
+        piece_from, left = np.full(len(word), -1, np.int32), len(word)
+        while left:
+            edge = edges[left - 1]
+            left = starts[edge]
+            piece_from[left] = pieces[edge]
+        return piece_from
+
     def _filter_forward(self, words: pa.Array, alpha: float) -> _Lattice:
         """The lattices of distinct words, which are sorted by falling length."""
         data, offsets = utf8_bytes(words)
-        weights = np.where(self._is_fallback, _FALLBACK_LOG_WEIGHT, alpha * self._log_probabilities)
+        weights = self._log_weights(alpha)
         level_sizes = np.bincount(np.diff(offsets))[::-1].cumsum()[::-1]
         level_starts = offsets_of(level_sizes)
         log_mass, edge_counts = np.zeros(level_starts[-1]), np.zeros(level_starts[-1], np.int32)
@@ -153,6 +215,11 @@ def _normalize(
     return tops + np.log(totals / 2**32), shares.astype(np.float32)
 
 
+def _draws(streams: np.ndarray | np.uint64, places: np.ndarray) -> np.ndarray:
+    """The random number, from 0 to below 1, at a place of each stream."""
+    return (mix(streams + places.view(np.uint64) * GOLDEN) >> 40).astype("f4") / 2**24
+
+
 def _sample_backward(
     lattice: _Lattice, words: np.ndarray, cuts: np.ndarray, streams: np.ndarray
 ) -> np.ndarray:
@@ -160,7 +227,7 @@ def _sample_backward(
     piece_from = np.full(cuts[-1], -1, np.int32)
     starts, left = cuts[:-1], np.diff(cuts)
     while len(left):
-        draws = (mix(streams + left.view(np.uint64) * GOLDEN) >> 40).astype("f4") / 2**24
+        draws = _draws(streams, left)
         edges = lattice.first_edges[lattice.level_starts[left] + words]
         passed = np.flatnonzero(lattice.chances[edges] <= draws)
         while len(passed):

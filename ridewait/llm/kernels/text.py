@@ -7,7 +7,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from ridewait.llm.kernels.arrays import offsets_of, range_hashes, ranges
+from ridewait.llm.kernels.arrays import offsets_of, range_hashes
 
 SPACE, NEWLINE = ord(" "), ord("\n")
 # Unicode has no letter, digit or white space from here on.
@@ -57,10 +57,8 @@ def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
-def chunk_offsets(
-    data: np.ndarray, offsets: np.ndarray, before: bytes, longest: int | None = None
-) -> np.ndarray:
-    """Cut UTF-8 texts where white space begins with one of ``before``, and after ``longest`` bytes.
+def chunk_offsets(data: np.ndarray, offsets: np.ndarray, before: bytes) -> np.ndarray:
+    """Cut UTF-8 texts where white space begins with one of ``before``.
 
     Subword tokenizers join nothing across the start of white space, so equal chunks can share
     their work. No chunk is empty or lies in two texts.
@@ -70,10 +68,6 @@ def chunk_offsets(
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[places[~_ends_white_space()[last_two]]] = True
     is_cut[offsets] = True
-    if longest:
-        cuts = np.flatnonzero(is_cut)
-        more = (np.diff(cuts) - 1) // longest
-        is_cut[np.repeat(cuts[:-1], more) + longest * ranges(1, more)] = True
     return np.flatnonzero(is_cut)
 
 

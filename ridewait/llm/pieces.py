@@ -27,7 +27,7 @@ def sample_pieces(
     raised to ``alpha`` (Kudo, 2018): 0 makes all equally likely, and a large value leaves only the
     best. A BPE model has no probabilities, so its pieces get those of Zipf's law. The draw depends
     on ``seed``, the row's id and its text alone, not on partitions or retries. Use another seed for
-    each epoch. In a run of over 1024 bytes without a space, a piece ends at every 1024th.
+    each epoch.
 
     The text is not normalized, and what no piece covers is spelled in byte pieces, even the model's
     own mark for a space. ``lossless`` confirms that decoding the ids gave the text back.

@@ -11,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
+from ridewait.llm.kernels import lattice
 from ridewait.llm.kernels.arrays import mix
 from ridewait.llm.kernels.lattice import vocabulary_for
 from ridewait.llm.pieces import decode_pieces, sample_pieces
@@ -63,6 +64,16 @@ def test_byte_pieces_spell_only_what_no_other_piece_does():
     assert [LIBRARY.is_byte(piece) for piece in ids][-6:] == [False, *[True] * 5]
 
 
+@pytest.mark.parametrize("alpha", [0, 0.3, 50])
+def test_long_runs_without_a_space_are_drawn_as_from_their_whole_lattice(monkeypatch, alpha):
+    texts = ["a" + "語" * 800, "x" * 2_500, "so " + "there" * 500, prose(1, 50).replace(" ", "")]
+    drawn = sample(texts, alpha)
+    assert not any(map(LIBRARY.is_byte, drawn[0]))
+    assert sample(texts[1:2], alpha, seeds=[1]) == drawn[1:2]
+    monkeypatch.setattr(lattice, "LONGEST_WORD_BYTES", 10**6)
+    assert drawn == sample(texts, alpha)
+
+
 def test_a_draw_depends_on_its_own_seed_and_text_alone():
     alone, other_seed = sample([prose(1)] * 2, seeds=[7, 8])
     assert sample([prose(2), "", prose(1)], seeds=[1, 2, 7])[-1] == alone != other_seed
