@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridewait.session import task_count
+from ridewait.session import task_count, tasks_for
 
 HOT_KEY_ROWS = 50_000
 
@@ -37,16 +37,23 @@ def salted_join(
     """An inner or left join of ``rows`` with a ``lookup`` that has one row per key.
 
     The rows of each hot key are dealt out by a hash of ``row_id``, and its lookup row is repeated
-    for each share. With ``distinct``, copies among the rows are dropped: within the join's own
-    shuffle if no key is hot, and else before it, since copies cannot be dealt apart. If the lookup
+    for each share. With ``distinct``, copies among the rows are dropped within the join's own
+    shuffle, and those of hot keys before it, since copies cannot be dealt apart. If the lookup
     has ``counted`` each key's rows in a column, the rows are not read to find the hot keys.
     """
+
+    def joined(left: DataFrame, right: DataFrame, *keys: str) -> DataFrame:
+        if distinct:
+            # A task holds all of its distinct rows, so the number of tasks follows the rows.
+            left = left.repartition(tasks_for(rows.sparkSession, rows.count()), *keys).distinct()
+        return left.join(right, list(keys), how)
+
     is_hot = hot_key_test(lookup, key, counted) if counted else hot_key_test(rows, key)
     if is_hot is None:
-        return (rows.repartition(key).distinct() if distinct else rows).join(lookup, key, how)
+        return joined(rows, lookup, key)
 
     shares = F.when(is_hot, _SHARES_PER_TASK * task_count(rows.sparkSession)).otherwise(1)
-    rows = rows.distinct() if distinct else rows
-    dealt = rows.withColumn("_salt", F.pmod(F.hash(row_id), shares))
+    thinned = rows.where(is_hot).distinct().union(rows.where(~is_hot)) if distinct else rows
+    dealt = thinned.withColumn("_salt", F.pmod(F.hash(row_id), shares))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), shares - 1)))
-    return dealt.join(repeated, [key, "_salt"], how).drop("_salt")
+    return joined(dealt, repeated, key, "_salt").drop("_salt")

@@ -22,6 +22,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+# A task that sorts or groups narrow rows is given about this many.
+ROWS_PER_TASK = 2**18
+
 _MAX_SPREAD = 8
 _short_lived: ContextVar[ExitStack | None] = ContextVar("short_lived", default=None)
 
@@ -91,6 +94,11 @@ def task_count(spark: SparkSession) -> int:
     return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """:func:`task_count`, or more for so many ``rows`` that a task's share would keep growing."""
+    return max(task_count(spark), -(-rows // ROWS_PER_TASK))
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Deal a scan out over more tasks before costly work, if its splits leave most cores idle."""
     cores, splits = scan.sparkSession.sparkContext.defaultParallelism, scan.rdd.getNumPartitions()
