@@ -29,7 +29,7 @@ from ridewait.functions.times import (
 from ridewait.kernels.sweep import sweep_block
 from ridewait.operators.rides import filter_in_grid, filter_pickups
 from ridewait.schemas import CELL, PROFILE, STATS
-from ridewait.session import empty_table, materialize, task_count
+from ridewait.session import empty_table, materialize, task_count, tasks_for
 
 TALLIES = "zone int, time_bucket int, steps int, pickups bigint"
 P90 = 0.9
@@ -122,7 +122,8 @@ def fine_profile_from_tallies(
     tallies, zone = materialize(tallies), [*keys, "zone"]
     waits_per_bucket = F.sum(F.col("steps") * period) / DAY
     crowding = tallies.groupBy(*zone).agg((waits_per_bucket >= _CROWDED).alias("is_crowded"))
-    crowded = crowding.where("is_crowded")
+    # The grid bounds this table. A shuffle by zone would hand a crowded zone to one task whole.
+    crowded = F.broadcast(crowding.where("is_crowded"))
     spread = profile_from_tallies(tallies.join(crowded, zone, "left_anti"), keys, period)
     return spread.union(_sweep_blocks(tallies.join(crowded, zone, "left_semi"), keys, period))
 
@@ -140,8 +141,6 @@ def _sweep_blocks(tallies: DataFrame, keys: Sequence[str], period: Column | int)
         .where(first <= last)
         .withColumn("block", F.explode(F.sequence(first - first % _BLOCK, last, F.lit(_BLOCK))))
         .withColumns({"first": F.greatest(first, block), "last": F.least(last, block + _BLOCK - 1)})
-        .groupBy(*keys, "zone", "block", "first", "last", "end")
-        .agg(F.sum("pickups").alias("pickups"))
     )
     group = [*keys, "zone", "block"]
 
@@ -149,8 +148,11 @@ def _sweep_blocks(tallies: DataFrame, keys: Sequence[str], period: Column | int)
         return sweep_block(rows, P90).assign(**dict(zip(group, key)))
 
     swept = "time_bucket int, ride_count bigint, mean double, percentile double"
+    # Equal waits are added up after the shuffle, where a task's share of them is bounded.
     cells = (
-        waits.repartition(task_count(tallies.sparkSession), *group)
+        waits.repartition(tasks_for(tallies.sparkSession, waits.count()), *group)
+        .groupBy(*group, "first", "last", "end")
+        .agg(F.sum("pickups").alias("pickups"))
         .groupBy(*group)
         .applyInPandas(sweep, f"{waits.select(*group).schema.toDDL()}, {swept}")
     )

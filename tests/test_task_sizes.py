@@ -1,14 +1,17 @@
 """More rows must give more tasks, not larger ones."""
 
+import re
 from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from ridewait import session
+from ridewait.functions.grid import Grid
 from ridewait.functions.messages import PICKUP, REQUEST, UPDATE
 from ridewait.models.eta_correction import fit_eta_model
-from ridewait.operators.rides import labelled_estimates
+from ridewait.operators.profile import GridSetting, typical_day_by_grid
+from ridewait.operators.rides import filter_pickups, labelled_estimates
 from ridewait.primitives import skew
 from tests.samples import at, table
 
@@ -28,6 +31,11 @@ def messages(spark, monkeypatch):
     return table(spark, f"{schema}, zone int", rows)
 
 
+def tasks_by(key, plan):
+    """The number of tasks behind each explicit shuffle whose last column is ``key``."""
+    return [int(tasks) for tasks in re.findall(rf"\b{key}#\w+, (\d+)\), REPARTITION", plan)]
+
+
 @pytest.mark.parametrize("hot_key_rows", [10, skew.HOT_KEY_ROWS])
 def test_the_eta_model_learns_from_small_shares_without_copies(messages, monkeypatch, hot_key_rows):
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", hot_key_rows)
@@ -35,3 +43,14 @@ def test_the_eta_model_learns_from_small_shares_without_copies(messages, monkeyp
     shares = dict(labelled_estimates(twice).groupBy(F.spark_partition_id()).count().collect())
     assert sum(shares.values()) == 9 * RIDES and max(shares.values()) < 2 * ROWS_PER_TASK
     assert {row.factor for row in fit_eta_model(twice).collect()} == {1}
+
+
+def test_a_crowded_zone_is_swept_in_small_shares(messages, capsys):
+    columns = {"longitude": F.lit(0.5), "latitude": F.lit(0.5), "wait_time": F.lit(1_280.0)}
+    pickups = filter_pickups(messages).withColumns(columns)
+    cells = typical_day_by_grid(pickups, [GridSetting(1, Grid(0, 1, 0, 1, 1, 1), 1)])
+    cells.explain()
+    plan = capsys.readouterr().out
+    assert min(tasks_by("block", plan)) >= 10 * RIDES / ROWS_PER_TASK
+    assert "SortMergeJoin" not in plan
+    assert sum(row.ride_count for row in cells.collect()) == 1_280 * RIDES
