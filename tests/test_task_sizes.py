@@ -10,6 +10,7 @@ from ridewait import session
 from ridewait.functions.grid import Grid
 from ridewait.functions.messages import PICKUP, REQUEST, UPDATE
 from ridewait.models.eta_correction import fit_eta_model
+from ridewait.operators import audits
 from ridewait.operators.profile import GridSetting, typical_day_by_grid
 from ridewait.operators.rides import filter_pickups, labelled_estimates
 from ridewait.primitives import skew
@@ -54,3 +55,14 @@ def test_a_crowded_zone_is_swept_in_small_shares(messages, capsys):
     assert min(tasks_by("block", plan)) >= 10 * RIDES / ROWS_PER_TASK
     assert "SortMergeJoin" not in plan
     assert sum(row.ride_count for row in cells.collect()) == 1_280 * RIDES
+
+
+def test_estimates_are_judged_in_small_shares(messages, monkeypatch, capsys):
+    def explained(rows):
+        rows.explain()
+        return session.materialize(rows)
+
+    monkeypatch.setattr(audits, "materialize", explained)
+    (group,) = audits.eta_accuracy(messages).collect()
+    assert min(tasks_by("ride_id", capsys.readouterr().out)) >= 9 * RIDES / ROWS_PER_TASK
+    assert (group.estimate_count, group.p90_abs_error) == (9 * RIDES, 0)
