@@ -26,7 +26,7 @@ from ridewait.primitives.ordered import (
 )
 from ridewait.primitives.quantiles import describe
 from ridewait.primitives.skew import salted_join
-from ridewait.session import materialize
+from ridewait.session import materialize, tasks_for
 
 _TRIP_CONTENT = (
     "pickup_ts",
@@ -133,12 +133,13 @@ def update_gaps(messages: DataFrame, step: int = UPDATE_STEP) -> DataFrame:
         "ride_id", epoch_seconds("ts").alias("second"), "seq", "wait_time"
     )
     sliced = with_slices_unflooded(estimates, ["second", "seq"])
+    tasks = tasks_for(messages.sparkSession, estimates.count())
     # One shuffle serves both to drop the copies and for the windows.
-    slices = _summarise_steps(sliced.repartition("ride_id", SLICE).distinct(), step)
+    slices = _summarise_steps(sliced.repartition(tasks, "ride_id", SLICE).distinct(), step)
 
     in_ride = Window.partitionBy("ride_id").orderBy(SLICE)
     offset = F.sum("size").over(in_ride) - F.col("size")
-    linked = slices.withColumns(
+    linked = slices.repartition(tasks, "ride_id").withColumns(
         {
             "gap": F.col("first_second") - F.lag("last_second").over(in_ride),
             "change": F.col("first_wait") - F.lag("last_wait").over(in_ride),

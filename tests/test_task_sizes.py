@@ -66,3 +66,12 @@ def test_estimates_are_judged_in_small_shares(messages, monkeypatch, capsys):
     (group,) = audits.eta_accuracy(messages).collect()
     assert min(tasks_by("ride_id", capsys.readouterr().out)) >= 9 * RIDES / ROWS_PER_TASK
     assert (group.estimate_count, group.p90_abs_error) == (9 * RIDES, 0)
+
+
+def test_gaps_are_measured_in_small_shares(messages, capsys):
+    rides = audits.update_gaps(messages)
+    rides.explain()
+    plan = capsys.readouterr().out
+    for key in ("_slice", "ride_id"):
+        assert min(tasks_by(key, plan)) >= 9 * RIDES / ROWS_PER_TASK
+    assert [(row.step_count, row.max_gap) for row in rides.collect()] == [(8, 2)] * RIDES
