@@ -75,3 +75,10 @@ def test_gaps_are_measured_in_small_shares(messages, capsys):
     for key in ("_slice", "ride_id"):
         assert min(tasks_by(key, plan)) >= 9 * RIDES / ROWS_PER_TASK
     assert [(row.step_count, row.max_gap) for row in rides.collect()] == [(8, 2)] * RIDES
+
+
+def test_rides_are_audited_in_small_shares(messages, capsys):
+    rides = audits.ride_log_audit(messages.union(messages))
+    rides.explain()
+    assert min(tasks_by("ride_id", capsys.readouterr().out)) >= 20 * RIDES / ROWS_PER_TASK
+    assert [(row.update_count, row.sound) for row in rides.collect()] == [(8, True)] * RIDES
