@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ridewait.functions.messages import PICKUP, REQUEST, UPDATE, is_type
 from ridewait.functions.times import seconds_between, shift_seconds, wall_clock
 from ridewait.primitives.ordered import position
-from ridewait.primitives.skew import salted_join
+from ridewait.primitives.skew import distinct_with_minima
 
 _FIRST_MESSAGE = "struct<ts timestamp_ntz, seq bigint, wait_time double>"
 RIDE_SUMMARY = (
@@ -52,13 +52,11 @@ def served_rides(messages: DataFrame) -> DataFrame:
 
 def labelled_estimates(messages: DataFrame) -> DataFrame:
     """Each estimate of a served ride up to its pickup, once, with the ``actual_wait`` left then."""
-    estimates = messages.where(is_type(REQUEST, UPDATE)).select(
-        "seq", "ride_id", "ts", "wait_time", "msg_type"
-    )
-    pickups = filter_pickups(messages).groupBy("ride_id").agg(F.min("ts").alias("pickup_ts"))
+    narrow = messages.select("ride_id", "seq", "ts", "wait_time", "msg_type")
+    pickup = {"pickup_ts": F.when(is_type(PICKUP), F.col("ts"))}
     return (
-        salted_join(estimates, pickups, "ride_id", row_id="seq", distinct=True)
-        .where(F.col("ts") <= F.col("pickup_ts"))
+        distinct_with_minima(narrow.where(F.isnotnull("ride_id")), "ride_id", pickup)
+        .where(is_type(REQUEST, UPDATE) & (F.col("ts") <= F.col("pickup_ts")))
         .withColumn("actual_wait", seconds_between("ts", "pickup_ts"))
     )
 

@@ -1,6 +1,8 @@
-"""A lookup join that spreads very frequent keys over many tasks."""
+"""A lookup join and a window that spread very frequent keys over many tasks."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable, Mapping
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridewait.session import task_count, tasks_for
@@ -57,3 +59,38 @@ def salted_join(
     dealt = thinned.withColumn("_salt", F.pmod(F.hash(row_id), shares))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), shares - 1)))
     return joined(dealt, repeated, key, "_salt").drop("_salt")
+
+
+def distinct_with_minima(
+    rows: DataFrame,
+    key: str,
+    minima: Mapping[str, Column],
+    then: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
+    """Each row once, with the ``minima`` over all rows of its ``key``; null is a key too.
+
+    One sort drops the copies and finds the minima, in tasks whose number follows the rows. The rows
+    of a hot key are never brought together: its minima are broadcast. ``then`` is applied to the
+    two kinds of keys apart, so that an aggregate by key does not shuffle the ordinary ones again.
+    """
+    others = [name for name in rows.columns if name != key]
+    in_key = Window.partitionBy(key).orderBy(*others)
+    whole_key = in_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    columns = {name: F.min(value).over(whole_key) for name, value in minima.items()}
+    is_copy = F.row_number().over(in_key) > F.rank().over(in_key)
+    is_hot = hot_key_test(rows, key)
+    ordinary = (
+        (rows if is_hot is None else rows.where(~is_hot))
+        .repartition(tasks_for(rows.sparkSession, rows.count()), key)
+        .withColumns(columns | {"_is_copy": is_copy})
+        .where(~F.col("_is_copy"))
+        .drop("_is_copy")
+    )
+    if is_hot is None:
+        return then(ordinary)
+
+    hot = rows.where(is_hot).distinct()
+    aggregates = (F.min(value).alias(name) for name, value in minima.items())
+    least = F.broadcast(hot.groupBy(F.col(key).alias("_key")).agg(*aggregates))
+    joined = hot.join(least, F.col(key).eqNullSafe(F.col("_key"))).drop("_key")
+    return then(ordinary).unionByName(then(joined))

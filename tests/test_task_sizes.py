@@ -82,3 +82,36 @@ def test_rides_are_audited_in_small_shares(messages, capsys):
     rides.explain()
     assert min(tasks_by("ride_id", capsys.readouterr().out)) >= 20 * RIDES / ROWS_PER_TASK
     assert [(row.update_count, row.sound) for row in rides.collect()] == [(8, True)] * RIDES
+
+
+@pytest.fixture
+def with_stuck_ride(messages, monkeypatch):
+    """Every message twice. Ride 0 is hot: it sends its updates ten more times after its pickup."""
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 100)
+    updates = messages.where((F.col("ride_id") == 0) & (F.col("msg_type") == UPDATE))
+    later = F.array(*(F.col("seq") + 10 * RIDES * turn for turn in range(1, 11)))
+    once = messages.union(updates.withColumn("seq", F.explode(later)))
+    return once.union(once)
+
+
+def rows_in_fixed_shuffles(result):
+    """The rows of each shuffle behind a collected result whose number of tasks is the session's."""
+    counts, steps = [], [result._jdf.queryExecution().executedPlan()]
+    while steps:
+        step = steps.pop()
+        if step.nodeName() == "AdaptiveSparkPlan":
+            steps.append(step.executedPlan())
+        elif step.nodeName().endswith("QueryStage"):
+            steps.append(step.plan())
+        elif step.nodeName() == "Exchange" and "ENSURE" in step.shuffleOrigin().toString():
+            counts.append(step.metrics().apply("shuffleRecordsWritten").value())
+        steps += (step.children().apply(n) for n in range(step.children().size()))
+    return counts
+
+
+def test_no_fixed_set_of_tasks_holds_the_pickups_of_all_rides(with_stuck_ride):
+    estimates = labelled_estimates(with_stuck_ride)
+    assert [row.actual_wait - row.wait_time for row in estimates.collect()] == [0] * 5_480
+    assert max(rows_in_fixed_shuffles(estimates)) < ROWS_PER_TASK
+    (group,) = audits.eta_accuracy(with_stuck_ride).collect()
+    assert (group.estimate_count, group.p90_abs_error) == (9 * RIDES + 80, 0)
