@@ -25,7 +25,7 @@ from ridewait.primitives.ordered import (
     with_slices_unflooded,
 )
 from ridewait.primitives.quantiles import describe
-from ridewait.primitives.skew import salted_join
+from ridewait.primitives.skew import distinct_with_minima, salted_join
 from ridewait.session import materialize, tasks_for
 
 _TRIP_CONTENT = (
@@ -87,24 +87,22 @@ def log_file_audit(parsed: DataFrame) -> DataFrame:
 def ride_log_audit(messages: DataFrame) -> DataFrame:
     """Whether each ride sent one request, then updates, then one pickup with the right wait."""
     request, pickup = first_of_type(REQUEST), first_of_type(PICKUP, "wait_time")
-    ends = (
-        messages.where(is_type(REQUEST, PICKUP))
-        .groupBy("ride_id")
-        .agg(
-            F.min(F.when(is_type(PICKUP), F.col("seq"))).alias("closing_seq"),
-            (seconds_between(request["ts"], pickup["ts"]) - pickup["wait_time"]).alias("wait_gap"),
+    wait_gap = seconds_between(request["ts"], pickup["ts"]) - pickup["wait_time"]
+    is_straggler = ~is_type(PICKUP) & (F.col("seq") > F.col("closing_seq"))
+
+    def summarise(marked: DataFrame) -> DataFrame:
+        return marked.groupBy("ride_id").agg(
+            *counts_by_type(),
+            F.count_if(is_straggler).alias("after_pickup_count"),
+            F.size(F.collect_set("zone")).alias("zone_count"),
+            wait_gap.alias("wait_gap"),
         )
-    )
-    narrow = messages.select("seq", "ride_id", "msg_type", "zone")
-    marked = salted_join(narrow, ends, "ride_id", row_id="seq", how="left", distinct=True)
 
-    is_straggler = ~is_type(PICKUP) & (F.col("seq") > F.col("closing_seq"))
-    rides = marked.groupBy("ride_id").agg(
-        *counts_by_type(),
-        F.count_if(is_straggler).alias("after_pickup_count"),
-        F.count_distinct("zone").cast("int").alias("zone_count"),
-        F.max("wait_gap").alias("wait_gap"),
-    )
+    # Only requests and pickups need their time and wait.
+    ends = (F.when(~is_type(UPDATE), F.col(name)).alias(name) for name in ("ts", "wait_time"))
+    narrow = messages.select("ride_id", "seq", "msg_type", "zone", *ends)
+    closing = {"closing_seq": F.when(is_type(PICKUP), F.col("seq"))}
+    rides = distinct_with_minima(narrow, "ride_id", closing, then=summarise)
     complete = (F.col("request_count") == 1) & (F.col("pickup_count") == 1)
     consistent = (F.col("after_pickup_count") == 0) & (F.col("wait_gap") == 0)
     return rides.withColumn("sound", complete & consistent)

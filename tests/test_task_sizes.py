@@ -115,3 +115,11 @@ def test_no_fixed_set_of_tasks_holds_the_pickups_of_all_rides(with_stuck_ride):
     assert max(rows_in_fixed_shuffles(estimates)) < ROWS_PER_TASK
     (group,) = audits.eta_accuracy(with_stuck_ride).collect()
     assert (group.estimate_count, group.p90_abs_error) == (9 * RIDES + 80, 0)
+
+
+def test_a_stuck_ride_does_not_send_the_others_through_a_fixed_set_of_tasks(with_stuck_ride):
+    rides = audits.ride_log_audit(with_stuck_ride)
+    stuck, *others = sorted(map(tuple, rides.collect()))
+    assert stuck == (0, 1, 88, 1, 80, 1, 0, False)
+    assert others == [(ride, 1, 8, 1, 0, 1, 0, True) for ride in range(1, RIDES)]
+    assert max(rows_in_fixed_shuffles(rides)) < ROWS_PER_TASK
