@@ -107,13 +107,15 @@ def build_message_log(
 ) -> DataFrame:
     """Write one day's complete ``log`` straight from the trips, and return its messages.
 
-    Only that day is read, so the quarantine has just the unusable rows that name it.
+    Only that day is read, so the quarantine has just the unusable rows that name it. It shares one
+    reading with the sort that numbers the rides and with the sample for that sort.
     """
-    with new_output(trip_rows.sparkSession, output) as folder:
-        log = eventlog.message_log(eventlog.rides_of_day(trip_rows, day), step)
+    day_rows = eventlog.filter_day(trip_rows, day)
+    with new_output(trip_rows.sparkSession, output) as folder, cached(day_rows):
+        log = eventlog.message_log(eventlog.rides_of_day(day_rows, day), step)
         run_together(
             trip_rows.sparkSession,
-            lambda: _quarantine_trips(eventlog.filter_day(trip_rows, day), folder),
+            lambda: _quarantine_trips(day_rows, folder),
             lambda: write_message_log(log, f"{folder}/log"),
         )
     return log

@@ -75,11 +75,13 @@ class LiveZones(OpenRides):
 
     def advance(self, batch: DataFrame, draft: Draft) -> None:
         with cached(batch):
-            run_together(
-                self.spark,
-                lambda: self._write_view(accepted(batch), draft),
-                lambda: self._note_times_and_rejects(batch, draft),
-            )
+            # This fills the cache. Actions started together on an empty one each parse the batch.
+            has_rejects = self._note_times_and_rejects(batch, draft)
+            writes = [lambda: self._write_view(accepted(batch), draft)]
+            if has_rejects:
+                rejects = batch.where(is_rejected())
+                writes.append(lambda: self.quarantine.append(draft.number, rejects))
+            run_together(self.spark, *writes)
         if draft.notes["clock"] is not None:
             self._announce(draft)
 
@@ -91,11 +93,11 @@ class LiveZones(OpenRides):
             view = sketched_zone_stats(rides)
         draft.write("current", current_record(view))
 
-    def _note_times_and_rejects(self, batch: DataFrame, draft: Draft) -> None:
+    def _note_times_and_rejects(self, batch: DataFrame, draft: Draft) -> bool:
+        """Note the batch's clock and newest time, and say whether it has unusable records."""
         draft.notes["clock"], newest, has_rejects = batch.agg(*self._batch_facts).first()
         draft.keep_greatest("newest", newest)
-        if has_rejects:
-            self.quarantine.append(draft.number, batch.where(is_rejected()))
+        return bool(has_rejects)
 
     @cached_property
     def _batch_facts(self) -> list[Column]:
