@@ -10,6 +10,7 @@ from ridewait.functions.messages import PICKUP, WAIT_TOLERANCE, is_type, verdict
 from ridewait.functions.times import MINUTE, floor_div
 from ridewait.operators.profile import P90, sketched_stats
 from ridewait.operators.rides import filter_in_grid, ride_state, sets_zone
+from ridewait.primitives import quantiles
 from ridewait.primitives.ordered import last_before, with_running, with_slices
 from ridewait.primitives.quantiles import describe
 from ridewait.primitives.spans import starts_and_ends
@@ -202,4 +203,11 @@ def leaving_zone_stats(
         .join(_periods(messages).select("period", "prior"), "period", "left")
         .withColumn("period", F.when(F.col("period") > last, last).otherwise(F.col("prior")))
     )
+    if most_etas > quantiles.MAX_VALUES_IN_MEMORY:
+        # Each eta is the wait of a message, so bounding their number does not take the spans.
+        estimates = messages.where(~is_type(PICKUP))
+        most_etas = estimates.agg(F.approx_count_distinct("wait_time")).first()[0]
+    if most_etas > quantiles.MAX_VALUES_IN_MEMORY:
+        # Percentiles among so many values read their rows twice.
+        leaving = reusable(leaving)
     return live_zone_stats(leaving, ["period"], most_etas=most_etas)

@@ -5,7 +5,10 @@ from datetime import date
 import pytest
 
 from ridewait.jobs.logs import build_message_log
+from ridewait.operators.live import leaving_zone_stats, open_spans
+from ridewait.primitives import quantiles
 from ridewait.schemas import TOPIC_RECORDS
+from ridewait.session import short_lived_results
 from ridewait.streaming import live
 from ridewait.streaming.rehearsal import rehearse_day
 from tests.compare import rows_of
@@ -16,6 +19,7 @@ TRIPS = (
     "trip_id bigint, pickup_datetime string, pickup_longitude double, pickup_latitude double, "
     "wait_time int"
 )
+PERIODIC = "seq bigint, period bigint, ride_id bigint, zone int, wait_time double, msg_type string"
 
 
 class RowCounter:
@@ -89,3 +93,33 @@ def test_a_live_batch_is_parsed_before_its_writes_begin(spark, counter, tmp_path
     assert rows_of(job.result()) == [("current", 267, 1, 60, 60)]
     assert rows_of(job.quarantine.read()) == [(2, None, "fields")]
     assert parsed_before == [counter.rows.value] == [len(records)]
+
+
+@pytest.mark.parametrize("most_values", [0, quantiles.MAX_VALUES_IN_MEMORY])
+def test_last_known_views_build_their_spans_once(spark, counter, monkeypatch, most_values):
+    monkeypatch.setattr(quantiles, "MAX_VALUES_IN_MEMORY", most_values)
+    monkeypatch.setattr(
+        "ridewait.operators.live.open_spans", lambda *given: counter.watch(open_spans(*given))
+    )
+    rows = [
+        *[(0, 1, 1, 5, 60.5, "REQ")] * 2,
+        (1, 1, 2, 6, 30, "REQ"),
+        (2, 1, 3, None, 20, "REQ"),
+        (3, 4, 1, None, 50, "ETA"),
+        (4, 4, 2, 6, 3, "PKP"),
+        (5, 7, None, 5, 50, "REQ"),
+    ]
+    messages = table(spark, PERIODIC, rows)
+    with short_lived_results():
+        assert rows_of(leaving_zone_stats(messages, ["seq"], 7)) == [
+            (1, 5, 1, 60.5, 60.5),
+            (1, 6, 1, 30, 30),
+            (4, 5, 1, 50, 50),
+            (7, 5, 2, 50, 50),
+        ]
+    assert counter.rows.value == open_spans(messages, ["seq"]).count()
+
+
+@pytest.mark.parametrize("rows", [[], [(0, 1, 1, 5, 60, "PKP")]])
+def test_no_view_is_known_without_an_open_ride(spark, rows):
+    assert leaving_zone_stats(table(spark, PERIODIC, rows), ["seq"], 1).isEmpty()
