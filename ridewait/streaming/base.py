stream_dedupe: find first copies in one reading of the topic

Symptom: Every micro-batch was read and parsed twice, and its messages were shuffled three times over.
Evidence: The state only counted copies, so the batch was read again and regrouped with the counts to find the new messages. On 1,000,950 records that regrouping caused 69 of 98 MB of shuffle.
Fix: The state now holds the batch number and place of each message's first copy, so one aggregate gives the new messages. Its layout changes: a running job needs a new checkpoint and folder, and must read the topic again.
Effect: at 1 GB of input CPU 843 -> 744 s, shuffle 1.09 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 4.87 -> 2.07 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 2676 -> 2273 s, shuffle 6.58 -> 2.62 GB, spill 0.00 -> 0.00 GB, read 29.09 -> 12.29 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 724 -> 682 s, shuffle 1.09 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 4.87 -> 2.07 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from threading import Lock
 from typing import ClassVar
 
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -150,6 +151,8 @@ class RememberingJob(StreamJob):
     a batch reads and writes only the keys that it holds. Without a watermark, nothing is too late.
     """
 
+    # Whether the job is given a batch's rows beside the summaries. They take a second reading.
+    needs_rows: ClassVar[bool] = True
     output_mode = "update"
     settings = {
         "spark.sql.streaming.stateStore.providerClass": (
@@ -169,6 +172,8 @@ class RememberingJob(StreamJob):
     def parse(self, records: DataFrame) -> DataFrame:
         rows = super().parse(records)
         summaries = self.summarise(rows).select(F.struct("*").alias("summary"))
+        if not self.needs_rows:
+            return summaries.withColumn("row", F.lit(None).cast(rows.schema))
         return summaries.unionByName(rows.select(F.struct("*").alias("row")), True)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -179,6 +184,15 @@ class RememberingJob(StreamJob):
                 self.record(*parts, batch_id)
 
 
+def current_batch_id(spark: SparkSession) -> Column:
+    """In the streaming part of a job, the number of the micro-batch. A retry has the same one.
+
+    Spark has no function for it but tells it to each task, so a one-row subquery asks once a batch.
+    """
+    ask = F.udf(lambda: int(TaskContext.get().getLocalProperty("streaming.sql.batchId")), "bigint")
+    return spark.range(1, numPartitions=1).select(ask()).scalar()
+
+
 def touched_parts(batch: DataFrame, part: Column) -> list[int]:
     """The parts of a table that a batch falls into. Their number must not grow with its rows."""
     return batch.agg(F.collect_set(part)).first()[0]

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridewait.functions.messages import PICKUP, is_type
+from ridewait.functions.messages import PICKUP, TYPE_NAMES, is_type, type_rank
 from ridewait.operators.parsing import accepted, is_rejected
-from ridewait.schemas import LOG_FIELDS, MESSAGES
+from ridewait.schemas import LOG_FIELDS, MESSAGES, PART_FIELDS
 from ridewait.session import cached
 from ridewait.sources.archive import HOUR_FOLDERS, append_to_archive, scan_archive
 from ridewait.streaming.base import (
@@ -14,6 +14,7 @@ from ridewait.streaming.base import (
     AppendingJob,
     RememberingJob,
     StreamJob,
+    current_batch_id,
 )
 
 _NUMBERED_MESSAGES = f"record_no bigint, {MESSAGES}"
@@ -63,24 +64,26 @@ class HourlyArchiver(StreamJob):
 class Deduplicator(RememberingJob):
     """Appends the first copy of each message to the table ``clean``, however far apart they come.
 
-    ``dropDuplicates`` would keep an arbitrary copy of a batch. So the state counts the copies, and
-    a message is new if its batch holds all of them.
+    ``dropDuplicates`` would keep an arbitrary copy of a batch. So the state has the batch and the
+    place of each message's first copy, and a message is new in that batch alone.
     """
 
+    needs_rows = False
+
     def prepare(self, parsed: DataFrame) -> DataFrame:
         return parsed.select(*ARRIVAL_ORDER, *LOG_FIELDS)
 
     def summarise(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*LOG_FIELDS).agg(F.count("*").alias("copies"))
+        numbered = rows.withColumn("batch_id", current_batch_id(rows.sparkSession))
+        first = F.min(F.struct("batch_id", *ARRIVAL_ORDER)).alias("first")
+        # As a number, the type takes less room than its text in every sort and in the state.
+        rank = type_rank(F.col("msg_type")).cast("int").alias("type_rank")
+        return numbered.groupBy("seq", *PART_FIELDS, rank).agg(first)
 
     def record(self, rows: DataFrame, summaries: DataFrame, batch_id: int) -> None:
-        place = F.when(F.isnull("copies"), F.struct(*ARRIVAL_ORDER))
-        first_copies = (
-            rows.unionByName(summaries, allowMissingColumns=True)
-            .groupBy(*LOG_FIELDS)
-            .agg(F.min(place).alias("first"), (F.count(place) == F.max("copies")).alias("is_new"))
-        )
-        new = first_copies.where("is_new").select("first.record_no", *LOG_FIELDS)
+        is_new = F.col("first.batch_id") == batch_id
+        msg_type = F.element_at(F.lit(list(TYPE_NAMES)), F.col("type_rank")).alias("msg_type")
+        new = summaries.where(is_new).select("first.record_no", "seq", *PART_FIELDS, msg_type)
         self._table("clean", _NUMBERED_MESSAGES).append(batch_id, new)
 
     def result(self) -> DataFrame:

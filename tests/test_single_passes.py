@@ -9,11 +9,13 @@ from ridewait.operators.live import leaving_zone_stats, open_spans
 from ridewait.primitives import quantiles
 from ridewait.schemas import TOPIC_RECORDS
 from ridewait.session import short_lived_results
+from ridewait.sources.topic import stream_records
 from ridewait.streaming import live
+from ridewait.streaming.landing import Deduplicator
 from ridewait.streaming.rehearsal import rehearse_day
 from tests.compare import rows_of
 from tests.samples import MIDTOWN, at, table
-from tests.topics import message
+from tests.topics import Topic, message
 
 TRIPS = (
     "trip_id bigint, pickup_datetime string, pickup_longitude double, pickup_latitude double, "
@@ -123,3 +125,34 @@ def test_last_known_views_build_their_spans_once(spark, counter, monkeypatch, mo
 @pytest.mark.parametrize("rows", [[], [(0, 1, 1, 5, 60, "PKP")]])
 def test_no_view_is_known_without_an_open_ride(spark, rows):
     assert leaving_zone_stats(table(spark, PERIODIC, rows), ["seq"], 1).isEmpty()
+
+
+def test_copies_are_dropped_in_one_reading_of_the_topic(spark, counter, tmp_path):
+    one, two, three, four = (message(ride, "REQ", MIDTOWN, 60) for ride in range(1, 5))
+    early, late = at("2013-01-07 08:00:00"), at("2013-01-07 09:00:00")
+    deliveries = [
+        [(0, late, one), (2, early, one), (1, early, one), (3, early, two), (4, None, two)],
+        [(5, late, None), (6, late, ""), (7, late, f"{three.strip()},")],
+        [(1, early, one), (8, None, message(1, "REQ", MIDTOWN, 60.0)), *[(9, late, three)] * 2],
+        [(10, early, f"{three.strip()}\r\n"), (11, early, four)],
+    ]
+    job, topic = Deduplicator(spark, f"{tmp_path}/job"), Topic(spark, tmp_path)
+    records = counter.watch(stream_records(spark, [str(topic.folder)]))
+    query = job.start(records, str(topic.checkpoint), interval="0 seconds")
+    try:
+        for delivery in deliveries:
+            rows = [(no, 0, arrived_at, payload) for no, arrived_at, payload in delivery]
+            topic.add(table(spark, TOPIC_RECORDS, rows).coalesce(1))
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(job.result().select("record_no", "ride_id")) == [(1, 1), (4, 2), (9, 3), (11, 4)]
+    assert counter.rows.value == sum(map(len, deliveries))
+
+
+def test_copies_agree_in_their_type_but_not_in_the_sign_of_zero(spark, tmp_path):
+    topic, types = Topic(spark, tmp_path), ("REQ", "ETA", "PKP")
+    topic.send(*(message(1, kind, (zero, zero), 5) for zero in (-0.0, 0.0) for kind in types))
+    clean = topic.feed(Deduplicator(spark, f"{tmp_path}/job"))
+    kept = clean.select("record_no", "msg_type", clean.longitude.cast("string"))
+    assert rows_of(kept) == [(no, kind, "0.0") for no, kind in enumerate(types)]
